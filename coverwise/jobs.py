@@ -165,3 +165,275 @@ def monthly_kpi_dashboard(spark, raw_dir, store=None, write=True):
     lay = layers(spark, raw_dir)
     df = gold.monthly_kpi_dashboard(lay.kpi_loss_ratio, lay.kpi_claim_processing_lag, lay.kpi_frequency_severity)
     return _publish(spark, df, "kpi_monthly_dashboard", store, write)
+
+
+# Claims and payments ---------------------------------------------------------
+
+def claims_development_triangle(spark, raw_dir):
+    """Paid-loss development triangle by accident month."""
+    from coverwise.plans import claims
+
+    lay = layers(spark, raw_dir)
+    return claims.claims_development_triangle(lay.bronze_claims, lay.bronze_payouts)
+
+
+def claim_aging_open(spark, raw_dir):
+    """Open claims by type and age bucket at the report day."""
+    from coverwise.plans import claims
+
+    return claims.claim_aging_open(layers(spark, raw_dir).fact_claims_lifecycle, REPORT_AS_OF)
+
+
+def overpaid_claims(spark, raw_dir):
+    """Claims paid more than claimed, each payment counted once."""
+    from coverwise.plans import claims
+
+    lay = layers(spark, raw_dir)
+    return claims.overpaid_claims(lay.bronze_claims, lay.bronze_payouts)
+
+
+def paid_claims_outside_cover(spark, raw_dir):
+    """Paid claims whose incident lies outside the cover, with the reason."""
+    from coverwise.plans import claims
+
+    return claims.paid_claims_outside_cover(layers(spark, raw_dir).fact_claims_lifecycle)
+
+
+def approx_claim_amount_quantiles(spark, raw_dir):
+    """Sketch-based claim amount quantiles per claim type."""
+    from coverwise.plans import claims
+
+    return claims.approx_claim_amount_quantiles(layers(spark, raw_dir).bronze_claims)
+
+
+def claim_reporting_delay(spark, raw_dir):
+    """Incident-to-filing delay per claim type."""
+    from coverwise.plans import claims
+
+    return claims.claim_reporting_delay(layers(spark, raw_dir).bronze_claims)
+
+
+def repeat_claimants(spark, raw_dir):
+    """Policyholders with three or more incidents within one year."""
+    from coverwise.plans import claims
+
+    return claims.repeat_claimants(layers(spark, raw_dir).fact_claims_lifecycle)
+
+
+def payment_method_monthly(spark, raw_dir):
+    """Monthly payout volume and amount by payment method."""
+    from coverwise.plans import claims
+
+    return claims.payment_method_monthly(layers(spark, raw_dir).bronze_payouts)
+
+
+# Telematics ------------------------------------------------------------------
+
+def approx_distinct_devices_monthly(spark, raw_dir):
+    """Monthly readings with distinct device and policy estimates."""
+    from coverwise.plans import telematics
+
+    return telematics.approx_distinct_devices_monthly(layers(spark, raw_dir).bronze_iot_telematics)
+
+
+def approx_top_reading_policies(spark, raw_dir):
+    """The twenty policies sending the most readings."""
+    from coverwise.plans import telematics
+
+    return telematics.top_reading_policies(layers(spark, raw_dir).bronze_iot_telematics, 20)
+
+
+def telematics_policy_summary(spark, raw_dir):
+    """Driving summary and rule-based risk for every policy id in the feed."""
+    from coverwise.plans import telematics
+
+    return telematics.telematics_policy_summary(layers(spark, raw_dir).bronze_iot_telematics)
+
+
+def telematics_daily_driving(spark, raw_dir):
+    """Daily driving per policy and device."""
+    from coverwise.plans import telematics
+
+    return telematics.telematics_daily_driving(layers(spark, raw_dir).bronze_iot_telematics)
+
+
+def odometer_rollbacks(spark, raw_dir):
+    """Readings whose odometer went backwards."""
+    from coverwise.plans import telematics
+
+    return telematics.odometer_rollbacks(layers(spark, raw_dir).bronze_iot_telematics)
+
+
+def device_reporting_gaps(spark, raw_dir):
+    """Silences of more than seven days per device."""
+    from coverwise.plans import telematics
+
+    return telematics.device_reporting_gaps(layers(spark, raw_dir).bronze_iot_telematics)
+
+
+def speeding_by_hour_of_day(spark, raw_dir):
+    """Speeding and hard-braking shares per hour of day."""
+    from coverwise.plans import telematics
+
+    return telematics.speeding_by_hour_of_day(layers(spark, raw_dir).bronze_iot_telematics)
+
+
+def trip_sessions(spark, raw_dir):
+    """Device trips split by thirty minutes of silence."""
+    from coverwise.plans import telematics
+
+    return telematics.trip_sessions(layers(spark, raw_dir).bronze_iot_telematics)
+
+
+def reading_lateness_profile(spark, raw_dir):
+    """Arrival delay of readings by reading month."""
+    from coverwise.plans import telematics
+
+    return telematics.reading_lateness_profile(layers(spark, raw_dir).bronze_iot_telematics)
+
+
+def top_risky_policies(spark, raw_dir):
+    """The 100 policies with the highest telematics risk score."""
+    from coverwise.plans import telematics
+
+    return telematics.top_risky_policies(layers(spark, raw_dir).fact_policy_risk_profile, 100)
+
+
+def premium_per_mile(spark, raw_dir):
+    """Premium per 1,000 miles driven, ranked within policy type."""
+    from coverwise.plans import telematics
+
+    return telematics.premium_per_mile(layers(spark, raw_dir).fact_policy_risk_profile)
+
+
+# Portfolio -------------------------------------------------------------------
+
+def customer_360(spark, raw_dir):
+    """One summary row per current customer."""
+    from coverwise.plans import portfolio
+
+    lay = layers(spark, raw_dir)
+    return portfolio.customer_360(lay.dim_customers, lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
+
+
+def _loss_ratio_by(spark, raw_dir, risk_key, claim_key, name):
+    from coverwise.plans import portfolio
+
+    lay = layers(spark, raw_dir)
+    return portfolio.loss_ratio_by(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle, risk_key, claim_key, name)
+
+
+def loss_ratio_by_policy_type(spark, raw_dir):
+    """Whole-period loss ratio per policy type."""
+    from pyspark.sql import functions as F
+
+    return _loss_ratio_by(spark, raw_dir, F.col("policy_type"), F.col("policy_type"), "policy_type")
+
+
+def loss_ratio_by_state(spark, raw_dir):
+    """Whole-period loss ratio per customer state."""
+    from pyspark.sql import functions as F
+
+    return _loss_ratio_by(spark, raw_dir, F.col("state"), F.col("state"), "state")
+
+
+def loss_ratio_by_credit_band(spark, raw_dir):
+    """Whole-period loss ratio per credit-score band."""
+    from coverwise.functions.business import credit_band
+
+    return _loss_ratio_by(spark, raw_dir, credit_band("credit_score"), credit_band("credit_score"), "credit_band")
+
+
+def loss_ratio_by_risk_category(spark, raw_dir):
+    """Loss ratio and claim rate per telematics risk band."""
+    from coverwise.plans import portfolio
+
+    lay = layers(spark, raw_dir)
+    return portfolio.loss_ratio_by_risk_category(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
+
+
+def earned_premium_monthly(spark, raw_dir):
+    """Premium earned per calendar month and policy type."""
+    from coverwise.plans import portfolio
+
+    return portfolio.earned_premium_monthly(layers(spark, raw_dir).bronze_policies)
+
+
+def policies_in_force_monthly(spark, raw_dir):
+    """Policies in force at each month end, by policy type."""
+    from coverwise.plans import portfolio
+
+    return portfolio.policies_in_force_monthly(layers(spark, raw_dir).bronze_policies)
+
+
+def multi_identity_customers(spark, raw_dir):
+    """People under several customer ids with one name and birth date."""
+    from coverwise.plans import portfolio
+
+    return portfolio.multi_identity_customers(layers(spark, raw_dir).bronze_customers)
+
+
+def customer_identity_clusters(spark, raw_dir):
+    """Customer ids grouped into parties by name and birth date or address."""
+    from coverwise.plans import portfolio
+
+    return portfolio.customer_identity_clusters(layers(spark, raw_dir).bronze_customers)
+
+
+def policy_renewal_chains(spark, raw_dir):
+    """Successive policy terms linked into renewal chains."""
+    from coverwise.plans import portfolio
+
+    return portfolio.policy_renewal_chains(layers(spark, raw_dir).bronze_policies)
+
+
+def coverage_gaps(spark, raw_dir):
+    """Uncovered periods between two covered periods of a vehicle."""
+    from coverwise.plans import portfolio
+
+    return portfolio.coverage_gaps(layers(spark, raw_dir).bronze_policies)
+
+
+def policy_overlaps_by_interval(spark, raw_dir):
+    """Policies whose cover dates really overlap another of the same vehicle."""
+    from coverwise.plans import portfolio
+
+    return portfolio.policy_overlaps_by_interval(layers(spark, raw_dir).bronze_policies)
+
+
+def policy_customer_as_of_start(spark, raw_dir):
+    """Each policy with the customer version valid on its start date."""
+    from coverwise.plans import portfolio
+
+    lay = layers(spark, raw_dir)
+    return portfolio.policy_customer_as_of_start(lay.bronze_policies, lay.dim_customers)
+
+
+# Data quality ----------------------------------------------------------------
+
+def feed_quality_report(spark, raw_dir):
+    """Flagged, clear and unknown counts per feed and quality flag."""
+    from coverwise.plans import quality
+
+    lay = layers(spark, raw_dir)
+    return quality.feed_quality_report({
+        "policyholders": lay.bronze_customers, "policies": lay.bronze_policies, "claims": lay.bronze_claims,
+        "payouts": lay.bronze_payouts, "iot_telematics": lay.bronze_iot_telematics,
+    })
+
+
+def duplicate_key_report(spark, raw_dir):
+    """Repeated and conflicting keys per raw feed."""
+    from coverwise.plans import quality
+
+    lay = layers(spark, raw_dir)
+    return quality.duplicate_key_report({f: lay.raw(f) for f in quality.FEED_KEYS})
+
+
+def orphan_records_report(spark, raw_dir):
+    """Every dangling reference across the feeds."""
+    from coverwise.plans import quality
+    from coverwise.sources.feeds import FEEDS
+
+    lay = layers(spark, raw_dir)
+    return quality.orphan_records_report({f: lay.raw(f) for f in FEEDS}, lay.dim_customers)

@@ -31,17 +31,20 @@ def flag_repeated(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     return join_null_safe(df, counts, keys, "left")
 
 
-def latest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+def latest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str],
+                     earliest: bool = False) -> DataFrame:
     """One row per group of ``keys``: the row with the largest ``order`` values.
 
     ``order`` expressions are compared left to right (put a not-null test
     first to rank NULLs last); ``columns`` are returned and also break ties,
-    which makes the choice deterministic.  Implemented as ``max`` over a
-    struct, so each map task keeps only its best row per group before the
-    shuffle, which keeps hot groups cheap.
+    which makes the choice deterministic.  ``earliest`` takes the smallest
+    instead.  Implemented as ``max``/``min`` over a struct, so each map task
+    keeps only its best row per group before the shuffle, which keeps hot
+    groups cheap.
     """
     order_fields = [o.alias(f"__o{i}") for i, o in enumerate(order)]
-    best = F.max(F.struct(*order_fields, *[F.col(c) for c in columns])).alias("__best")
+    pick = F.min if earliest else F.max
+    best = pick(F.struct(*order_fields, *[F.col(c) for c in columns])).alias("__best")
     return df.groupBy(*[F.col(k).alias(f"__g{i}") for i, k in enumerate(keys)]).agg(best).select(
         *[F.col("__best").getField(c).alias(c) for c in columns]
     )
