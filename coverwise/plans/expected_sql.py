@@ -323,3 +323,406 @@ SELECT coalesce(e.month, s.month) AS month, coalesce(e.policy_type, s.policy_typ
   CASE WHEN e.total_policies > 0 THEN coalesce(s.total_claims, 0) / e.total_policies * 1000 END
     AS claims_per_1000_policies
 FROM exposure e FULL JOIN severity s ON e.month = s.month AND e.policy_type = s.policy_type"""
+
+MONTHLY_KPI_DASHBOARD = f"""WITH {FREQUENCY_CTES},
+loss_base AS (
+  SELECT p.month, p.total_premiums_collected,
+    CASE WHEN p.total_premiums_collected > 0 THEN (coalesce(pd.total_claims_paid, 0.0)
+      + coalesce(r.claims_reserved, 0.0)) / p.total_premiums_collected * 100 ELSE 0.0 END AS loss_ratio_percentage
+  FROM (SELECT {_MONTH.format('start_date')} AS month, sum(premium_amount) AS total_premiums_collected
+        FROM fact_policy_risk_profile WHERE start_date IS NOT NULL AND premium_amount IS NOT NULL GROUP BY 1) p
+  LEFT JOIN (SELECT {_MONTH.format('last_payment_date')} AS month, sum(total_amount_paid) AS total_claims_paid
+        FROM fact_claims_lifecycle WHERE status = 'CLOSED' AND last_payment_date IS NOT NULL GROUP BY 1) pd
+    ON p.month = pd.month
+  LEFT JOIN (SELECT {_MONTH.format('filed_date')} AS month, sum(claim_amount) AS claims_reserved
+        FROM fact_claims_lifecycle WHERE status IN ('OPEN', 'REOPENED') AND filed_date IS NOT NULL GROUP BY 1) r
+    ON p.month = r.month),
+loss AS (
+  SELECT *, CASE WHEN loss_ratio_percentage > 300 THEN 'EXTREME' WHEN loss_ratio_percentage > 150 THEN 'HIGH'
+    ELSE 'NORMAL' END AS loss_ratio_flag FROM loss_base),
+lag AS ({_lag_sql('fact_claims_lifecycle')}),
+freq AS (
+  SELECT e.month, sum(e.total_policies) AS total_policies, sum(coalesce(s.total_claims, 0)) AS total_claims
+  FROM exposure e LEFT JOIN severity s ON e.month = s.month AND e.policy_type = s.policy_type GROUP BY e.month),
+months AS (SELECT month FROM loss UNION SELECT month FROM lag UNION SELECT month FROM freq)
+SELECT m.month, l.total_premiums_collected, l.loss_ratio_percentage, l.loss_ratio_flag,
+  CAST(coalesce(g.total_claims_processed, 0) AS BIGINT) AS total_claims_processed,
+  CAST(coalesce(f.total_policies, 0) AS BIGINT) AS total_policies,
+  CAST(coalesce(f.total_claims, 0) AS BIGINT) AS total_claims,
+  CASE WHEN coalesce(f.total_policies, 0) > 0 THEN coalesce(f.total_claims, 0) / f.total_policies * 1000 END
+    AS claims_per_1000_policies
+FROM months m LEFT JOIN loss l ON m.month = l.month LEFT JOIN lag g ON m.month = g.month
+LEFT JOIN freq f ON m.month = f.month"""
+
+_FIRST_PAYMENTS = """
+first_payments AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY received_at) AS rn
+                 FROM bronze_payouts WHERE {cond}) WHERE rn = 1)"""
+
+CLAIMS_DEVELOPMENT_TRIANGLE = f"""WITH {BRONZE_CTES},
+{_FIRST_PAYMENTS.format(cond='payment_date IS NOT NULL AND amount_paid IS NOT NULL').strip()},
+accident AS (
+  SELECT claim_id, {_MONTH.format('min(incident_date)')} AS accident_month
+  FROM bronze_claims WHERE claim_id IS NOT NULL AND incident_date IS NOT NULL GROUP BY claim_id),
+cells AS (
+  SELECT a.accident_month,
+    greatest(0, (year(p.payment_date) - year(a.accident_month)) * 12 + month(p.payment_date)
+      - month(a.accident_month)) AS dev_month,
+    sum(p.amount_paid) AS paid_in_period, count(*) AS payment_count
+  FROM first_payments p JOIN accident a ON p.claim_id = a.claim_id GROUP BY 1, 2),
+grid AS (
+  SELECT accident_month, unnest(generate_series(0, max(dev_month))) AS dev_month FROM cells GROUP BY accident_month)
+SELECT g.accident_month, CAST(g.dev_month AS INTEGER) AS dev_month, coalesce(c.paid_in_period, 0.0) AS paid_in_period,
+  sum(coalesce(c.paid_in_period, 0.0)) OVER (PARTITION BY g.accident_month ORDER BY g.dev_month
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_paid,
+  CAST(coalesce(c.payment_count, 0) AS BIGINT) AS payment_count
+FROM grid g LEFT JOIN cells c ON g.accident_month = c.accident_month AND g.dev_month = c.dev_month"""
+
+CLAIM_AGING_OPEN = f"""WITH {SILVER_CTES},
+per_claim AS (
+  SELECT claim_type, claim_id, max(claim_amount) AS claim_amount, min(filed_date) AS filed_date
+  FROM fact_claims_lifecycle WHERE status IN ('OPEN', 'REOPENED') AND filed_date <= DATE '2024-06-30'
+  GROUP BY claim_type, claim_id),
+aged AS (
+  SELECT *, date_diff('day', filed_date, DATE '2024-06-30') AS age FROM per_claim)
+SELECT claim_type, CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90'
+    WHEN age <= 180 THEN '91-180' ELSE '181+' END AS age_bucket,
+  count(*) AS open_claims, coalesce(sum(claim_amount), 0.0) AS reserved_amount, min(filed_date) AS oldest_filed_date
+FROM aged GROUP BY 1, 2"""
+
+OVERPAID_CLAIMS = f"""WITH {BRONZE_CTES},
+{_FIRST_PAYMENTS.format(cond='claim_id IS NOT NULL AND amount_paid IS NOT NULL').strip()},
+claimed AS (
+  SELECT claim_id, min(policy_id) AS policy_id, max(claim_amount) AS claim_amount
+  FROM bronze_claims WHERE claim_id IS NOT NULL AND claim_amount IS NOT NULL GROUP BY claim_id),
+totals AS (SELECT claim_id, sum(amount_paid) AS total_paid, count(*) AS payment_count FROM first_payments GROUP BY 1)
+SELECT c.claim_id, c.policy_id, c.claim_amount, t.total_paid, t.payment_count, t.total_paid - c.claim_amount AS excess
+FROM claimed c JOIN totals t ON c.claim_id = t.claim_id WHERE t.total_paid > c.claim_amount"""
+
+PAID_CLAIMS_OUTSIDE_COVER = f"""WITH {SILVER_CTES}
+SELECT DISTINCT claim_id, policy_id, incident_date, start_date, end_date, total_amount_paid,
+  CASE WHEN incident_date IS NULL THEN 'NO_INCIDENT_DATE' WHEN start_date IS NULL THEN 'NO_START_DATE'
+    WHEN incident_date < start_date THEN 'BEFORE_START' ELSE 'AFTER_END' END AS reason
+FROM fact_claims_lifecycle WHERE NOT is_valid_claim AND total_amount_paid > 0"""
+
+CLAIM_REPORTING_DELAY = f"""WITH {BRONZE_CTES},
+firsts AS (
+  SELECT * FROM (SELECT claim_id, claim_type, filed_date, incident_date,
+      row_number() OVER (PARTITION BY claim_id ORDER BY filed_date, incident_date, claim_type NULLS FIRST) AS rn
+    FROM bronze_claims WHERE claim_id IS NOT NULL AND incident_date IS NOT NULL AND filed_date IS NOT NULL)
+  WHERE rn = 1)
+SELECT claim_type, count(*) AS claims, avg(delay) AS avg_delay_days,
+  CAST(quantile_disc(delay, 0.5) AS INTEGER) AS median_delay_days,
+  CAST(quantile_disc(delay, 0.9) AS INTEGER) AS p90_delay_days,
+  count(*) FILTER (WHERE delay < 0) AS negative_delays
+FROM (SELECT *, date_diff('day', incident_date, filed_date) AS delay FROM firsts) GROUP BY claim_type"""
+
+REPEAT_CLAIMANTS = f"""WITH {SILVER_CTES},
+per_claim AS (
+  SELECT policy_customer_id AS customer_id, claim_id, min(incident_date) AS incident_date,
+    max(total_amount_paid) AS total_amount_paid
+  FROM fact_claims_lifecycle WHERE policy_customer_id IS NOT NULL AND incident_date IS NOT NULL GROUP BY 1, 2),
+spans AS (
+  SELECT a.customer_id, a.claim_id, count(*) AS in_span
+  FROM per_claim a JOIN per_claim b ON a.customer_id = b.customer_id
+    AND b.incident_date >= a.incident_date AND b.incident_date <= a.incident_date + 364
+  GROUP BY 1, 2),
+best AS (SELECT customer_id, max(in_span) AS m FROM spans GROUP BY 1)
+SELECT b.customer_id, CAST(b.m AS BIGINT) AS max_claims_in_365_days, count(*) AS total_claims,
+  min(p.incident_date) AS first_incident, max(p.incident_date) AS last_incident, sum(p.total_amount_paid) AS total_paid
+FROM best b JOIN per_claim p ON b.customer_id = p.customer_id WHERE b.m >= 3 GROUP BY b.customer_id, b.m"""
+
+PAYMENT_METHOD_MONTHLY = f"""WITH {BRONZE_CTES},
+{_FIRST_PAYMENTS.format(cond='payment_date IS NOT NULL').strip()}
+SELECT {_MONTH.format('payment_date')} AS month, payment_method, count(*) AS payments,
+  coalesce(sum(amount_paid), 0.0) AS amount, count(*) FILTER (WHERE amount_paid < 0) AS reversals
+FROM first_payments GROUP BY 1, 2"""
+
+APPROX_TOP_READING_POLICIES = f"""WITH {BRONZE_CTES}
+SELECT CAST(row_number() OVER (ORDER BY n DESC, policy_id) AS INTEGER) AS rank, policy_id,
+  CAST(n AS DOUBLE) AS readings_est
+FROM (SELECT policy_id, count(*) AS n FROM bronze_iot_telematics WHERE policy_id IS NOT NULL GROUP BY 1)
+QUALIFY row_number() OVER (ORDER BY n DESC, policy_id) <= 20"""
+
+TELEMATICS_POLICY_SUMMARY = f"""WITH {BRONZE_CTES},
+s AS (
+  SELECT policy_id, count(*) AS readings, max(mileage) - min(mileage) AS total_miles_driven,
+    count(*) FILTER (WHERE hard_braking_event) AS hard_braking_count,
+    count(*) FILTER (WHERE speed > 80) AS speeding_events_count,
+    min("timestamp") AS first_reading, max("timestamp") AS last_reading, count(DISTINCT device_id) AS devices
+  FROM bronze_iot_telematics GROUP BY policy_id),
+r AS (SELECT *, CASE WHEN total_miles_driven > 0
+        THEN (hard_braking_count + speeding_events_count) / (total_miles_driven / 100) ELSE 0.0 END AS risk_score
+      FROM s)
+SELECT policy_id, readings, total_miles_driven, hard_braking_count, speeding_events_count, risk_score,
+  CASE WHEN risk_score <= 2 THEN 'LOW' WHEN risk_score <= 5 THEN 'MEDIUM' ELSE 'HIGH' END AS risk_category,
+  first_reading, last_reading, devices
+FROM r"""
+
+_DISTINCT_READINGS = """
+distinct_readings AS (
+  SELECT DISTINCT policy_id, device_id, "timestamp", speed, mileage, hard_braking_event
+  FROM bronze_iot_telematics WHERE {cond})"""
+
+TELEMATICS_DAILY_DRIVING = f"""WITH {BRONZE_CTES},
+{_DISTINCT_READINGS.format(cond='policy_id IS NOT NULL AND "timestamp" IS NOT NULL').strip()}
+SELECT policy_id, device_id, CAST("timestamp" AS DATE) AS day, count(*) AS readings,
+  max(CASE WHEN mileage >= 0 THEN mileage END) - min(CASE WHEN mileage >= 0 THEN mileage END) AS miles,
+  max(CASE WHEN speed >= 0 THEN speed END) AS max_speed, avg(CASE WHEN speed >= 0 THEN speed END) AS avg_speed,
+  count(*) FILTER (WHERE hard_braking_event) AS braking_events, count(*) FILTER (WHERE speed > 80) AS speeding_readings
+FROM distinct_readings GROUP BY 1, 2, 3"""
+
+ODOMETER_ROLLBACKS = f"""WITH {BRONZE_CTES},
+valid AS (SELECT DISTINCT device_id, policy_id, "timestamp", mileage FROM bronze_iot_telematics
+          WHERE "timestamp" IS NOT NULL AND mileage IS NOT NULL),
+pts AS (SELECT device_id, "timestamp", max(mileage) AS m FROM valid GROUP BY 1, 2),
+prev AS (SELECT device_id, "timestamp", lag(m) OVER (PARTITION BY device_id ORDER BY "timestamp") AS previous_mileage
+         FROM pts)
+SELECT v.device_id, v.policy_id, v."timestamp", v.mileage, p.previous_mileage, p.previous_mileage - v.mileage AS drop_miles
+FROM valid v JOIN prev p ON v.device_id = p.device_id AND v."timestamp" = p."timestamp"
+WHERE v.mileage < p.previous_mileage"""
+
+DEVICE_REPORTING_GAPS = f"""WITH {BRONZE_CTES},
+pts AS (SELECT device_id, "timestamp", min(policy_id) AS policy_id FROM bronze_iot_telematics
+        WHERE "timestamp" IS NOT NULL GROUP BY 1, 2),
+seq AS (SELECT device_id, lag("timestamp") OVER w AS gap_start, "timestamp" AS gap_end, lag(policy_id) OVER w AS policy_id
+        FROM pts WINDOW w AS (PARTITION BY device_id ORDER BY "timestamp"))
+SELECT device_id, gap_start, gap_end, epoch_us(gap_end - gap_start) / 3600000000.0 AS gap_hours, policy_id
+FROM seq WHERE gap_start IS NOT NULL AND epoch_us(gap_end - gap_start) > 604800000000"""
+
+SPEEDING_BY_HOUR_OF_DAY = f"""WITH {BRONZE_CTES}
+SELECT CAST(hour("timestamp") AS INTEGER) AS hour_of_day, count(*) AS readings,
+  count(*) FILTER (WHERE speed > 80) AS speeding_readings, count(*) FILTER (WHERE hard_braking_event) AS braking_events,
+  count(*) FILTER (WHERE speed > 80) / count(*) AS speeding_share,
+  count(*) FILTER (WHERE hard_braking_event) / count(*) AS braking_share
+FROM bronze_iot_telematics WHERE "timestamp" IS NOT NULL GROUP BY 1"""
+
+TRIP_SESSIONS = f"""WITH {BRONZE_CTES},
+{_DISTINCT_READINGS.format(cond='"timestamp" IS NOT NULL').strip()},
+pts AS (SELECT DISTINCT device_id, "timestamp" FROM distinct_readings),
+flagged AS (
+  SELECT device_id, "timestamp",
+    CASE WHEN lag("timestamp") OVER w IS NULL
+      OR epoch_us("timestamp" - lag("timestamp") OVER w) > 1800000000 THEN 1 ELSE 0 END AS new_trip
+  FROM pts WINDOW w AS (PARTITION BY device_id ORDER BY "timestamp")),
+numbered AS (
+  SELECT device_id, "timestamp", sum(new_trip) OVER (PARTITION BY device_id ORDER BY "timestamp"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trip_no FROM flagged)
+SELECT r.device_id, min(r."timestamp") AS trip_start, max(r."timestamp") AS trip_end, count(*) AS readings,
+  min(r.policy_id) AS policy_id,
+  max(CASE WHEN r.mileage >= 0 THEN r.mileage END) - min(CASE WHEN r.mileage >= 0 THEN r.mileage END) AS distance,
+  max(CASE WHEN r.speed >= 0 THEN r.speed END) AS max_speed, count(*) FILTER (WHERE r.hard_braking_event) AS braking_events
+FROM distinct_readings r JOIN numbered n ON r.device_id = n.device_id AND r."timestamp" = n."timestamp"
+GROUP BY r.device_id, n.trip_no"""
+
+READING_LATENESS_PROFILE = f"""WITH {BRONZE_CTES},
+d AS (SELECT CAST(date_trunc('month', "timestamp") AS TIMESTAMP) AS month,
+        epoch_us(received_at) - epoch_us("timestamp") AS delay, "timestamp" IS NULL AS unknown
+      FROM bronze_iot_telematics)
+SELECT month, CASE WHEN unknown THEN 'UNKNOWN' WHEN delay < 0 THEN 'EARLY' WHEN delay < 300000000 THEN 'UNDER_5_MIN'
+    WHEN delay < 3600000000 THEN 'UNDER_1_HOUR' WHEN delay < 86400000000 THEN 'UNDER_1_DAY'
+    WHEN delay < 604800000000 THEN 'UNDER_7_DAYS' ELSE '7_DAYS_PLUS' END AS bucket,
+  count(*) AS readings, max(delay) / 3600000000.0 AS max_delay_hours
+FROM d GROUP BY 1, 2"""
+
+TOP_RISKY_POLICIES = f"""WITH {SILVER_CTES},
+p AS (SELECT policy_id, min(customer_id) AS customer_id, max(risk_score) AS risk_score,
+        max(total_miles_driven) AS total_miles_driven, max(hard_braking_count) AS hard_braking_count,
+        max(speeding_events_count) AS speeding_events_count
+      FROM fact_policy_risk_profile GROUP BY policy_id)
+SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, policy_id) AS INTEGER) AS rank, policy_id, customer_id,
+  risk_score, total_miles_driven, hard_braking_count, speeding_events_count
+FROM p QUALIFY row_number() OVER (ORDER BY risk_score DESC, policy_id) <= 100"""
+
+PREMIUM_PER_MILE = f"""WITH {SILVER_CTES},
+pp AS (
+  SELECT policy_id, (array_agg(policy_type ORDER BY premium_amount DESC, policy_type DESC NULLS LAST))[1]
+      AS policy_type,
+    max(premium_amount) AS premium_amount, max(total_miles_driven) AS total_miles_driven,
+    max(risk_category) AS risk_category
+  FROM fact_policy_risk_profile WHERE total_miles_driven > 0 AND premium_amount IS NOT NULL
+  GROUP BY policy_id),
+r AS (SELECT *, premium_amount / total_miles_driven * 1000 AS premium_per_1000_miles FROM pp)
+SELECT a.policy_id, a.policy_type, a.premium_amount, a.total_miles_driven, a.risk_category, a.premium_per_1000_miles,
+  (SELECT count(*) FILTER (WHERE b.premium_per_1000_miles < a.premium_per_1000_miles) / count(*)
+   FROM r b WHERE b.policy_type IS NOT DISTINCT FROM a.policy_type) AS type_rank_pct
+FROM r a"""
+
+CUSTOMER_360 = f"""WITH {SILVER_CTES},
+cust AS (SELECT customer_id, count(*) AS current_versions FROM dim_customers WHERE is_current GROUP BY 1),
+pol AS (SELECT customer_id, count(*) AS policy_count, coalesce(sum(premium), 0.0) AS total_premium,
+          max(risk_score) AS max_risk_score
+        FROM (SELECT customer_id, policy_id, max(premium_amount) AS premium, max(risk_score) AS risk_score
+              FROM fact_policy_risk_profile WHERE policy_id IS NOT NULL GROUP BY 1, 2) GROUP BY 1),
+clm AS (SELECT customer_id, count(DISTINCT claim_id) AS claim_count,
+          count(*) FILTER (WHERE valid AND claim_id IS NOT NULL) AS valid_claim_count,
+          coalesce(sum(paid), 0.0) AS total_paid
+        FROM (SELECT policy_customer_id AS customer_id, claim_id, bool_or(is_valid_claim) AS valid,
+                max(total_amount_paid) AS paid FROM fact_claims_lifecycle GROUP BY 1, 2) GROUP BY 1)
+SELECT c.customer_id, c.current_versions, coalesce(p.policy_count, 0) AS policy_count,
+  coalesce(p.total_premium, 0.0) AS total_premium, p.max_risk_score, coalesce(k.claim_count, 0) AS claim_count,
+  coalesce(k.valid_claim_count, 0) AS valid_claim_count, coalesce(k.total_paid, 0.0) AS total_paid,
+  CASE WHEN coalesce(p.total_premium, 0.0) <> 0 THEN coalesce(k.total_paid, 0.0) / p.total_premium * 100 END
+    AS loss_ratio_pct
+FROM cust c LEFT JOIN pol p ON c.customer_id = p.customer_id LEFT JOIN clm k ON c.customer_id = k.customer_id"""
+
+
+def _loss_ratio_by_sql(key_expr: str, name: str) -> str:
+    return f"""WITH {SILVER_CTES},
+m AS (
+  SELECT {key_expr} AS k, 'premium' AS measure, premium_amount AS amount FROM fact_policy_risk_profile
+    WHERE premium_amount IS NOT NULL
+  UNION ALL SELECT {key_expr}, 'paid', total_amount_paid FROM fact_claims_lifecycle WHERE status = 'CLOSED'
+  UNION ALL SELECT {key_expr}, 'reserved', claim_amount FROM fact_claims_lifecycle
+    WHERE status IN ('OPEN', 'REOPENED') AND claim_amount IS NOT NULL),
+s AS (
+  SELECT k AS {name}, coalesce(sum(amount) FILTER (WHERE measure = 'premium'), 0.0) AS total_premiums_collected,
+    coalesce(sum(amount) FILTER (WHERE measure = 'paid'), 0.0) AS total_claims_paid,
+    coalesce(sum(amount) FILTER (WHERE measure = 'reserved'), 0.0) AS claims_reserved
+  FROM m GROUP BY k)
+SELECT *, CASE WHEN total_premiums_collected > 0
+  THEN (total_claims_paid + claims_reserved) / total_premiums_collected * 100 END AS loss_ratio_percentage
+FROM s"""
+
+
+LOSS_RATIO_BY_POLICY_TYPE = _loss_ratio_by_sql("policy_type", "policy_type")
+LOSS_RATIO_BY_STATE = _loss_ratio_by_sql("state", "state")
+LOSS_RATIO_BY_CREDIT_BAND = _loss_ratio_by_sql(
+    "CASE WHEN credit_score IS NULL THEN 'UNKNOWN' WHEN credit_score < 580 THEN 'POOR' WHEN credit_score < 670 "
+    "THEN 'FAIR' WHEN credit_score < 740 THEN 'GOOD' WHEN credit_score < 800 THEN 'VERY_GOOD' ELSE 'EXCELLENT' END",
+    "credit_band",
+)
+
+LOSS_RATIO_BY_RISK_CATEGORY = f"""WITH {SILVER_CTES},
+m AS (
+  SELECT risk_category AS k, 'premium' AS measure, premium_amount AS amount FROM fact_policy_risk_profile
+    WHERE premium_amount IS NOT NULL
+  UNION ALL SELECT risk_category, 'paid', total_amount_paid FROM fact_claims_lifecycle WHERE status = 'CLOSED'
+  UNION ALL SELECT risk_category, 'reserved', claim_amount FROM fact_claims_lifecycle
+    WHERE status IN ('OPEN', 'REOPENED') AND claim_amount IS NOT NULL),
+s AS (
+  SELECT k AS risk_category, coalesce(sum(amount) FILTER (WHERE measure = 'premium'), 0.0) AS premiums,
+    coalesce(sum(amount) FILTER (WHERE measure = 'paid'), 0.0) AS paid,
+    coalesce(sum(amount) FILTER (WHERE measure = 'reserved'), 0.0) AS reserved
+  FROM m GROUP BY k),
+pol AS (SELECT risk_category, count(DISTINCT policy_id) AS policies FROM fact_policy_risk_profile GROUP BY 1),
+cl AS (SELECT risk_category, count(DISTINCT claim_id) AS claims FROM fact_claims_lifecycle GROUP BY 1)
+SELECT p.risk_category, p.policies, coalesce(s.premiums, 0.0) AS total_premiums_collected,
+  coalesce(s.paid, 0.0) AS total_claims_paid, coalesce(s.reserved, 0.0) AS claims_reserved,
+  CASE WHEN s.premiums > 0 THEN (s.paid + s.reserved) / s.premiums * 100 END AS loss_ratio_percentage,
+  coalesce(c.claims, 0) AS claims, coalesce(c.claims, 0) / p.policies * 1000 AS claims_per_1000_policies
+FROM pol p LEFT JOIN s ON p.risk_category = s.risk_category LEFT JOIN cl c ON p.risk_category = c.risk_category"""
+
+EARNED_PREMIUM_MONTHLY = f"""WITH {BRONZE_CTES},
+terms AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY policy_id ORDER BY premium_amount DESC, end_date DESC, start_date ASC,
+      policy_type DESC NULLS LAST) AS rn
+    FROM bronze_policies WHERE policy_id IS NOT NULL AND start_date IS NOT NULL AND end_date IS NOT NULL
+      AND end_date >= start_date AND premium_amount > 0) WHERE rn = 1),
+days AS (
+  SELECT policy_id, policy_type, premium_amount / (date_diff('day', start_date, end_date) + 1) AS daily,
+    unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS day
+  FROM terms)
+SELECT CAST(date_trunc('month', day) AS TIMESTAMP) AS month, policy_type, sum(daily) AS earned_premium,
+  count(DISTINCT policy_id) AS policies_earning
+FROM days GROUP BY 1, 2"""
+
+POLICIES_IN_FORCE_MONTHLY = f"""WITH {BRONZE_CTES},
+month_ends AS (SELECT unnest(generate_series(DATE '2021-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS m),
+rows AS (SELECT * FROM bronze_policies WHERE policy_id IS NOT NULL AND start_date IS NOT NULL AND policy_type IS NOT NULL
+           AND (end_date IS NULL OR end_date >= start_date)),
+inforce AS (
+  SELECT CAST(e.m AS TIMESTAMP) AS month, r.policy_type, r.policy_id,
+    max(CASE WHEN r.premium_amount > 0 THEN r.premium_amount END) AS premium
+  FROM month_ends e JOIN rows r ON r.start_date <= last_day(e.m) AND (r.end_date IS NULL OR r.end_date >= last_day(e.m))
+  GROUP BY 1, 2, 3)
+SELECT month, policy_type, count(*) AS policies_in_force, coalesce(sum(premium), 0.0) AS premium_in_force
+FROM inforce GROUP BY 1, 2"""
+
+MULTI_IDENTITY_CUSTOMERS = f"""WITH {BRONZE_CTES}
+SELECT lower(trim(name)) AS name_key, dob, count(DISTINCT customer_id) AS id_count, count(*) AS row_count,
+  min(customer_id) AS first_customer_id, max(customer_id) AS last_customer_id
+FROM bronze_customers WHERE customer_id IS NOT NULL AND name IS NOT NULL AND dob IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT customer_id) >= 2"""
+
+COVERAGE_GAPS = f"""WITH {BRONZE_CTES},
+v AS (SELECT customer_id, vehicle_id, start_date, coalesce(end_date, DATE '9999-12-31') AS e FROM bronze_policies
+      WHERE customer_id IS NOT NULL AND vehicle_id IS NOT NULL AND start_date IS NOT NULL
+        AND (end_date IS NULL OR end_date >= start_date)),
+r AS (SELECT *, max(e) OVER (PARTITION BY customer_id, vehicle_id ORDER BY start_date, e
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_to FROM v)
+SELECT DISTINCT customer_id, vehicle_id, covered_to + 1 AS gap_start, start_date - 1 AS gap_end,
+  CAST(date_diff('day', covered_to, start_date) - 1 AS INTEGER) AS gap_days
+FROM r WHERE covered_to IS NOT NULL AND start_date > covered_to + 1"""
+
+POLICY_OVERLAPS_BY_INTERVAL = f"""WITH {BRONZE_CTES},
+p AS (SELECT row_number() OVER () AS rid, * FROM bronze_policies),
+c AS (SELECT * FROM p WHERE start_date IS NOT NULL AND (end_date IS NULL OR end_date >= start_date))
+SELECT policy_id, customer_id, vehicle_id, start_date, end_date,
+  EXISTS (SELECT 1 FROM c b WHERE b.rid <> a.rid AND a.rid IN (SELECT rid FROM c)
+    AND b.customer_id IS NOT DISTINCT FROM a.customer_id AND b.vehicle_id IS NOT DISTINCT FROM a.vehicle_id
+    AND b.start_date <= coalesce(a.end_date, DATE '9999-12-31')
+    AND a.start_date <= coalesce(b.end_date, DATE '9999-12-31')) AS has_overlapping_policies
+FROM p a"""
+
+POLICY_CUSTOMER_AS_OF_START = f"""WITH {SILVER_CTES}
+SELECT p.policy_id, p.customer_id, p.start_date, d.name, d.state, d.credit_score, d.valid_from
+FROM bronze_policies p LEFT JOIN dim_customers d ON p.customer_id = d.customer_id
+  AND d.valid_from <= CAST(p.start_date AS TIMESTAMP)
+  AND (d.valid_to IS NULL OR d.valid_to > CAST(p.start_date AS TIMESTAMP))
+WHERE p.customer_id IS NOT NULL AND p.start_date IS NOT NULL"""
+
+
+def _flag_rows_sql(feed: str, table: str, flags: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{feed}' AS feed, '{f}' AS flag, count(*) AS total_rows, count(*) FILTER (WHERE {f}) AS true_rows, "
+        f"count(*) FILTER (WHERE NOT {f}) AS false_rows, count(*) FILTER (WHERE {f} IS NULL) AS null_rows, "
+        f"count(*) FILTER (WHERE {f}) / count(*) AS flagged_share FROM {table}"
+        for f in flags
+    )
+
+
+FEED_QUALITY_REPORT = f"WITH {BRONZE_CTES}\n" + " UNION ALL ".join([
+    _flag_rows_sql("policyholders", "bronze_customers",
+                   ["is_duplicate_customer", "invalid_credit_score", "invalid_dob", "invalid_address_json"]),
+    _flag_rows_sql("policies", "bronze_policies",
+                   ["is_duplicate_policy", "invalid_premium_amount", "invalid_coverage_limit", "invalid_policy_dates",
+                    "has_overlapping_policies"]),
+    _flag_rows_sql("claims", "bronze_claims", ["is_duplicate_claim", "invalid_claim_amount", "invalid_incident_date"]),
+    _flag_rows_sql("payouts", "bronze_payouts", ["invalid_amount_paid", "invalid_payment_date"]),
+    _flag_rows_sql("iot_telematics", "bronze_iot_telematics", ["invalid_speed", "invalid_mileage", "invalid_timestamp"]),
+])
+
+
+def _dup_sql(feed: str, key: str) -> str:
+    return f"""SELECT '{feed}' AS feed, count(*) AS keys, count(*) FILTER (WHERE n > 1) AS repeated_keys,
+  count(*) FILTER (WHERE distinct_rows > 1) AS conflicting_keys, coalesce(sum(n), 0) - count(*) AS extra_rows,
+  (SELECT count(*) FROM {feed} WHERE {key} IS NULL) AS null_key_rows
+FROM (SELECT {key}, count(*) AS n, count(DISTINCT t) AS distinct_rows
+      FROM (SELECT {key}, {feed} AS t FROM {feed}) WHERE {key} IS NOT NULL GROUP BY {key})"""
+
+
+DUPLICATE_KEY_REPORT = " UNION ALL ".join(
+    f"SELECT * FROM ({_dup_sql(f, k)})"
+    for f, k in (("policyholders", "customer_id"), ("policies", "policy_id"), ("claims", "claim_id"),
+                 ("payouts", "payment_id"))
+)
+
+
+def _orphan_sql(check: str, feed: str, ref: str, target: str, key: str) -> str:
+    return (f"SELECT '{check}' AS \"check\", {ref} AS missing_id, count(*) AS rows FROM {feed} "
+            f"WHERE {ref} IS NOT NULL AND {ref} NOT IN (SELECT {key} FROM {target} WHERE {key} IS NOT NULL) "
+            f"GROUP BY {ref}")
+
+
+ORPHAN_RECORDS_REPORT = f"WITH {SILVER_CTES}\n" + " UNION ALL ".join([
+    _orphan_sql("policy_customer", "policies", "customer_id", "policyholders", "customer_id"),
+    _orphan_sql("claim_policy", "claims", "policy_id", "policies", "policy_id"),
+    _orphan_sql("payout_claim", "payouts", "claim_id", "claims", "claim_id"),
+    _orphan_sql("reading_policy", "iot_telematics", "policy_id", "policies", "policy_id"),
+    "SELECT 'policy_without_current_customer', policy_id, count(*) FROM policies WHERE policy_id IS NOT NULL "
+    "AND customer_id IN (SELECT customer_id FROM policyholders WHERE customer_id IS NOT NULL) "
+    "AND customer_id NOT IN (SELECT customer_id FROM dim_customers WHERE is_current AND customer_id IS NOT NULL) "
+    "GROUP BY policy_id",
+])

@@ -19,11 +19,11 @@ def customer_360(dim: DataFrame, risk: DataFrame, lifecycle: DataFrame) -> DataF
     customers = dim.filter(F.col("is_current")).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("current_versions")
     )
-    per_policy = risk.groupBy("customer_id", "policy_id").agg(
+    per_policy = risk.filter(F.col("policy_id").isNotNull()).groupBy("customer_id", "policy_id").agg(
         F.max("premium_amount").alias("premium"), F.max("risk_score").alias("risk_score")
     )
     policies = per_policy.groupBy("customer_id").agg(
-        F.count_distinct("policy_id").alias("policy_count"),
+        F.count(F.lit(1)).alias("policy_count"),
         F.coalesce(F.sum("premium"), F.lit(0.0)).alias("total_premium"),
         F.max("risk_score").alias("max_risk_score"),
     )

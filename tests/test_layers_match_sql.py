@@ -1,4 +1,4 @@
-"""Each layer table equals independent DuckDB SQL over the same raw feeds."""
+"""Each layer table and report equals independent DuckDB SQL over the same raw feeds."""
 
 import inspect
 
@@ -17,6 +17,41 @@ CHECKED = [
     "premium_gap_all_active_policies", "kpi_frequency_severity", "kpi_frequency_severity_all_months",
 ]
 
+ANALYTICS = [
+    "monthly_kpi_dashboard",
+    "claims_development_triangle",
+    "claim_aging_open",
+    "overpaid_claims",
+    "paid_claims_outside_cover",
+    "claim_reporting_delay",
+    "repeat_claimants",
+    "payment_method_monthly",
+    "approx_top_reading_policies",
+    "telematics_policy_summary",
+    "telematics_daily_driving",
+    "odometer_rollbacks",
+    "device_reporting_gaps",
+    "speeding_by_hour_of_day",
+    "trip_sessions",
+    "reading_lateness_profile",
+    "top_risky_policies",
+    "premium_per_mile",
+    "customer_360",
+    "loss_ratio_by_policy_type",
+    "loss_ratio_by_state",
+    "loss_ratio_by_credit_band",
+    "loss_ratio_by_risk_category",
+    "earned_premium_monthly",
+    "policies_in_force_monthly",
+    "multi_identity_customers",
+    "coverage_gaps",
+    "policy_overlaps_by_interval",
+    "policy_customer_as_of_start",
+    "feed_quality_report",
+    "duplicate_key_report",
+    "orphan_records_report",
+]
+
 
 def run_job(spark, name, raw_dir):
     fn = getattr(jobs, name)
@@ -29,3 +64,10 @@ def run_job(spark, name, raw_dir):
 def test_table_matches_sql(spark, name, sf):
     raw = data_dir(sf)
     assert diff(run_job(spark, name, raw), getattr(expected_sql, name.upper()), raw) == ""
+
+
+@pytest.mark.parametrize("name", ANALYTICS)
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_report_matches_sql(spark, name, sf):
+    raw = data_dir(sf)
+    assert diff(run_job(spark, name, raw), getattr(expected_sql, name.upper()), raw) == ""
