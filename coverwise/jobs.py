@@ -437,3 +437,65 @@ def orphan_records_report(spark, raw_dir):
 
     lay = layers(spark, raw_dir)
     return quality.orphan_records_report({f: lay.raw(f) for f in FEEDS}, lay.dim_customers)
+
+
+# Incremental and whole-stack jobs ----------------------------------------------
+
+def _run_store(spark: SparkSession, label: str) -> TableStore:
+    """A table store of its own for one run, inside the shared work folder."""
+    import uuid
+
+    from coverwise.session import work_root
+
+    return TableStore(spark, f"{work_root(spark)}/{label}/{uuid.uuid4().hex}")
+
+
+def refresh_all_layers(spark, raw_dir, store=None, rules=REPORT_RULES):
+    """Rebuild the twelve layer tables in dependency order; returns row counts."""
+    from coverwise.plans import refresh
+
+    prepare(spark)
+    return refresh.refresh_all_layers(spark, raw_dir, store or TableStore.in_work_root(spark), rules)
+
+
+UPSERT_CUTOFF = "2023-07-01 00:00:00"
+MERGE_CUTOFF = "2024-01-01 00:00:00"
+
+
+def upsert_dim_customers(spark, raw_dir, store=None):
+    """Build the dimension from changes before the cutoff, then merge the rest."""
+    from pyspark.sql import functions as F
+
+    from coverwise.plans import incremental, silver
+
+    lay = layers(spark, raw_dir)
+    store = store or _run_store(spark, "upsert_dim_customers")
+    cutoff = F.to_timestamp(F.lit(UPSERT_CUTOFF))
+    early = F.col("updated_at").isNull() | (F.col("updated_at") < cutoff)
+    changes = lay.bronze_customers
+    store.write(silver.dim_customers(changes.filter(early), REPORT_RULES), "dim_customers",
+                silver.COMMENTS["dim_customers"])
+    incremental.upsert_dim_customers(store, changes.filter(~early), REPORT_RULES)
+    return incremental.upsert_dim_customers(store, changes.filter(~early), REPORT_RULES)
+
+
+def merge_claims_lifecycle_incremental(spark, raw_dir, store=None):
+    """Build the claims fact from the first batch, then merge the second (twice)."""
+    from pyspark.sql import functions as F
+
+    from coverwise.plans import incremental
+
+    lay = layers(spark, raw_dir)
+    store = store or _run_store(spark, "merge_claims_lifecycle")
+    cutoff = F.to_timestamp(F.lit(MERGE_CUTOFF))
+    claims_first = F.col("filed_date").isNull() | (F.col("filed_date").cast("timestamp") < cutoff)
+    paid_first = F.col("received_at") < cutoff
+    risk = lay.fact_policy_risk_profile
+    claims, payouts = lay.bronze_claims, lay.bronze_payouts
+    incremental.start_claims_lifecycle(store, claims.filter(claims_first), risk, payouts.filter(paid_first), "first")
+    incremental.merge_claims_lifecycle(store, claims.filter(~claims_first), risk, payouts.filter(~paid_first),
+                                       "second")
+    merged = incremental.merge_claims_lifecycle(store, claims.filter(~claims_first), risk,
+                                                payouts.filter(~paid_first), "second")
+    return merged.select("claim_id", "policy_id", "status", "total_amount_paid", "last_payment_date",
+                         "is_valid_claim")
