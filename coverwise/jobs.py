@@ -499,3 +499,73 @@ def merge_claims_lifecycle_incremental(spark, raw_dir, store=None):
                                                 payouts.filter(~paid_first), "second")
     return merged.select("claim_id", "policy_id", "status", "total_amount_paid", "last_payment_date",
                          "is_valid_claim")
+
+
+# Streaming ------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    """Output and checkpoint folders of one streaming run in the shared work folder."""
+    import uuid
+
+    from coverwise.session import work_root
+
+    base = f"{work_root(spark)}/{label}/{uuid.uuid4().hex}"
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_bronze_iot_telematics(spark, raw_dir):
+    """Append-only stream of typed telematics readings into the bronze table."""
+    from coverwise.streaming import jobs as streaming
+
+    out, ckpt = _stream_dirs(prepare(spark), "stream_bronze_iot_telematics")
+    return streaming.ingest_bronze(spark, raw_dir, "iot_telematics", out, ckpt)
+
+
+def stream_bronze_payouts(spark, raw_dir):
+    """Append-only stream of typed payouts into the bronze table."""
+    from coverwise.streaming import jobs as streaming
+
+    out, ckpt = _stream_dirs(prepare(spark), "stream_bronze_payouts")
+    return streaming.ingest_bronze(spark, raw_dir, "payouts", out, ckpt)
+
+
+def stream_speeding_windows_hourly(spark, raw_dir):
+    """Hourly per-policy counts from the reading stream, readings up to a day late."""
+    from coverwise.streaming import jobs as streaming
+
+    out, ckpt = _stream_dirs(prepare(spark), "stream_speeding_windows_hourly")
+    state = TableStore(spark, out.rsplit("/", 1)[0] + "/state", register=False)
+    return streaming.stream_speeding_windows_hourly(spark, raw_dir, state, out, ckpt)
+
+
+def stream_late_arrival_monitor(spark, raw_dir):
+    """Per arrival hour feed-health counts from the reading stream."""
+    from coverwise.streaming import jobs as streaming
+
+    out, ckpt = _stream_dirs(prepare(spark), "stream_late_arrival_monitor")
+    return streaming.stream_late_arrival_monitor(spark, raw_dir, out, ckpt)
+
+
+def stream_trip_sessions(spark, raw_dir):
+    """Per-device trips from the reading stream, readings up to two hours late."""
+    from coverwise.streaming import jobs as streaming
+
+    out, ckpt = _stream_dirs(prepare(spark), "stream_trip_sessions")
+    state = TableStore(spark, out.rsplit("/", 1)[0] + "/state", register=False)
+    return streaming.stream_trip_sessions(spark, raw_dir, state, out, ckpt)
+
+
+def stream_payout_totals(spark, raw_dir):
+    """Per-claim payout totals kept current from the payment stream."""
+    from coverwise.streaming import jobs as streaming
+
+    out, ckpt = _stream_dirs(prepare(spark), "stream_payout_totals")
+    return streaming.stream_payout_totals(spark, raw_dir, TableStore(spark, out, register=False), ckpt)
+
+
+def stream_policy_risk_running(spark, raw_dir):
+    """Running per-policy driving summary and risk from the reading stream."""
+    from coverwise.streaming import jobs as streaming
+
+    out, ckpt = _stream_dirs(prepare(spark), "stream_policy_risk_running")
+    return streaming.stream_policy_risk_running(spark, raw_dir, TableStore(spark, out, register=False), ckpt)

@@ -68,9 +68,22 @@ def read_feed(spark: SparkSession, raw_dir: str, feed: str, fmt: str = "parquet"
     return reader.parquet(path) if fmt == "parquet" else reader.json(path)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def stream_feed(spark: SparkSession, raw_dir: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one raw Parquet feed with its declared schema."""
+    """Streaming read of one raw Parquet feed with its declared schema.
+
+    Files arriving in ``<raw_dir>/<feed>/`` are picked up in arrival order;
+    without that folder, the file ``<raw_dir>/<feed>.parquet`` is the input.
+    """
     reader = spark.readStream.schema(RAW_SCHEMAS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(feed_path(raw_dir, feed))
+    folder = f"{raw_dir.rstrip('/')}/{feed}"
+    if _is_dir(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{feed}.parquet").parquet(raw_dir)

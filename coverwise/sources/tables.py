@@ -28,9 +28,10 @@ def _fs(spark: SparkSession, path: str):
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, register: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.register = register
 
     @classmethod
     def in_work_root(cls, spark: SparkSession, name: str = "tables") -> "TableStore":
@@ -80,10 +81,23 @@ class TableStore:
             stream.close()
         return data.decode("utf-8")
 
-    def write(self, df: DataFrame, name: str, comment: str = "", partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new version of ``name``; returns the version path."""
+    def current_tag(self, name: str) -> int | None:
+        """Tag of the current version (for example the last stream batch applied)."""
+        found = self.versions(name)
+        if not found or "_t" not in found[0].rsplit("/", 1)[1]:
+            return None
+        return int(found[0].rsplit("_t", 1)[1])
+
+    def write(self, df: DataFrame, name: str, comment: str = "", partition_by: list[str] | None = None,
+              tag: int | None = None) -> str:
+        """Write ``df`` as a new version of ``name``; returns the version path.
+
+        ``tag`` is stored in the version name, so a writer can tell atomically
+        which input (such as a stream batch) the current version includes.
+        """
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        path = f"{self.table_dir(name)}/v_{stamp}_{uuid.uuid4().hex[:8]}"
+        suffix = f"_t{tag:012d}" if tag is not None else ""
+        path = f"{self.table_dir(name)}/v_{stamp}_{uuid.uuid4().hex[:8]}{suffix}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -95,7 +109,8 @@ class TableStore:
                 out.write(bytearray(comment.encode("utf-8")))
             finally:
                 out.close()
-        self._register(name, path, comment)
+        if self.register:
+            self._register(name, path, comment)
         return path
 
     def _register(self, name: str, path: str, comment: str) -> None:
