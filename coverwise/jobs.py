@@ -569,3 +569,21 @@ def stream_policy_risk_running(spark, raw_dir):
 
     out, ckpt = _stream_dirs(prepare(spark), "stream_policy_risk_running")
     return streaming.stream_policy_risk_running(spark, raw_dir, TableStore(spark, out, register=False), ckpt)
+
+
+# Learned models ---------------------------------------------------------------------
+
+def claim_frequency_model(spark, raw_dir):
+    """Expected annual claim count per policy from a Poisson model."""
+    from coverwise.plans import models
+
+    lay = layers(spark, raw_dir)
+    return models.claim_frequency_model(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
+
+
+def driving_style_clusters(spark, raw_dir):
+    """Policies grouped into driving styles by k-means on daily driving."""
+    from coverwise.plans import models, telematics
+
+    return models.driving_style_clusters(
+        telematics.telematics_daily_driving(layers(spark, raw_dir).bronze_iot_telematics))
