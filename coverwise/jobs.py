@@ -24,8 +24,10 @@ from coverwise.sources.tables import TableStore
 REPORT_RULES = dataclasses.replace(DEFAULT_RULES, as_of=REPORT_AS_OF)
 
 
-def layers(spark: SparkSession, raw_dir: str, rules: Rules = REPORT_RULES) -> Layers:
-    return Layers(prepare(spark), raw_dir, rules)
+def layers(spark: SparkSession, raw_dir: str, rules: Rules = REPORT_RULES, materialize: bool = False) -> Layers:
+    """All layers over one landing directory; ``materialize`` checkpoints the
+    silver tables for jobs that read them more than once."""
+    return Layers(prepare(spark), raw_dir, rules, materialize=materialize)
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, store: TableStore | None, write: bool) -> DataFrame:
@@ -110,13 +112,13 @@ def fact_claims_lifecycle(spark, raw_dir, store=None, write=True):
 
 def kpi_loss_ratio(spark, raw_dir, store=None, write=True):
     """Monthly loss ratio with severity band."""
-    return _publish(spark, layers(spark, raw_dir).kpi_loss_ratio, "kpi_loss_ratio", store, write)
+    return _publish(spark, layers(spark, raw_dir, materialize=True).kpi_loss_ratio, "kpi_loss_ratio", store, write)
 
 
 def kpi_loss_ratio_all_months(spark, raw_dir):
     """Monthly loss ratio keeping months with claims but no new premiums."""
     rules = dataclasses.replace(REPORT_RULES, keep_claim_only_months=True)
-    return layers(spark, raw_dir, rules).kpi_loss_ratio
+    return layers(spark, raw_dir, rules, materialize=True).kpi_loss_ratio
 
 
 def kpi_claim_processing_lag(spark, raw_dir, store=None, write=True):
@@ -133,36 +135,36 @@ def kpi_claim_processing_lag_no_reopen(spark, raw_dir):
 def kpi_premium_leakage_analysis(spark, raw_dir, store=None, write=True):
     """Active high-risk policies priced low for their type (as of the report day)."""
     return _publish(
-        spark, layers(spark, raw_dir).kpi_premium_leakage_analysis, "kpi_premium_leakage_analysis", store, write
+        spark, layers(spark, raw_dir, materialize=True).kpi_premium_leakage_analysis, "kpi_premium_leakage_analysis", store, write
     )
 
 
 def kpi_premium_leakage_exact(spark, raw_dir):
     """Premium leakage list using the exact lower-quartile premium per type."""
     rules = dataclasses.replace(REPORT_RULES, exact_percentiles=True)
-    return layers(spark, raw_dir, rules).kpi_premium_leakage_analysis
+    return layers(spark, raw_dir, rules, materialize=True).kpi_premium_leakage_analysis
 
 
 def premium_gap_all_active_policies(spark, raw_dir):
     """Expected premium, shortfall and recommendation for every active policy row."""
-    lay = layers(spark, raw_dir)
+    lay = layers(spark, raw_dir, materialize=True)
     return gold.premium_gap_all_active(lay.fact_policy_risk_profile, lay.dim_customers, REPORT_RULES)
 
 
 def kpi_frequency_severity(spark, raw_dir, store=None, write=True):
     """Claim frequency per 1,000 new policies and severity by month and type."""
-    return _publish(spark, layers(spark, raw_dir).kpi_frequency_severity, "kpi_frequency_severity", store, write)
+    return _publish(spark, layers(spark, raw_dir, materialize=True).kpi_frequency_severity, "kpi_frequency_severity", store, write)
 
 
 def kpi_frequency_severity_all_months(spark, raw_dir):
     """Frequency and severity keeping groups with claims but no new policies."""
     rules = dataclasses.replace(REPORT_RULES, keep_claim_only_months=True)
-    return layers(spark, raw_dir, rules).kpi_frequency_severity
+    return layers(spark, raw_dir, rules, materialize=True).kpi_frequency_severity
 
 
 def monthly_kpi_dashboard(spark, raw_dir, store=None, write=True):
     """One wide row per month from loss ratio, processing lag and frequency."""
-    lay = layers(spark, raw_dir)
+    lay = layers(spark, raw_dir, materialize=True)
     df = gold.monthly_kpi_dashboard(lay.kpi_loss_ratio, lay.kpi_claim_processing_lag, lay.kpi_frequency_severity)
     return _publish(spark, df, "kpi_monthly_dashboard", store, write)
 
@@ -303,7 +305,7 @@ def premium_per_mile(spark, raw_dir):
     """Premium per 1,000 miles driven, ranked within policy type."""
     from coverwise.plans import telematics
 
-    return telematics.premium_per_mile(layers(spark, raw_dir).fact_policy_risk_profile)
+    return telematics.premium_per_mile(layers(spark, raw_dir, materialize=True).fact_policy_risk_profile)
 
 
 # Portfolio -------------------------------------------------------------------
@@ -312,14 +314,14 @@ def customer_360(spark, raw_dir):
     """One summary row per current customer."""
     from coverwise.plans import portfolio
 
-    lay = layers(spark, raw_dir)
+    lay = layers(spark, raw_dir, materialize=True)
     return portfolio.customer_360(lay.dim_customers, lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
 
 
 def _loss_ratio_by(spark, raw_dir, risk_key, claim_key, name):
     from coverwise.plans import portfolio
 
-    lay = layers(spark, raw_dir)
+    lay = layers(spark, raw_dir, materialize=True)
     return portfolio.loss_ratio_by(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle, risk_key, claim_key, name)
 
 
@@ -348,7 +350,7 @@ def loss_ratio_by_risk_category(spark, raw_dir):
     """Loss ratio and claim rate per telematics risk band."""
     from coverwise.plans import portfolio
 
-    lay = layers(spark, raw_dir)
+    lay = layers(spark, raw_dir, materialize=True)
     return portfolio.loss_ratio_by_risk_category(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
 
 
@@ -577,7 +579,7 @@ def claim_frequency_model(spark, raw_dir):
     """Expected annual claim count per policy from a Poisson model."""
     from coverwise.plans import models
 
-    lay = layers(spark, raw_dir)
+    lay = layers(spark, raw_dir, materialize=True)
     return models.claim_frequency_model(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
 
 

@@ -13,13 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverwise.session import work_root
-
-
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{work_root(df.sparkSession)}/checkpoints")
+from coverwise.session import ensure_checkpoint_dir
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
@@ -29,7 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has column ``id``; ``edges`` has columns ``src`` and ``dst``
     (undirected).  Returns ``id``, ``component``.
     """
-    _ensure_checkpoint_dir(nodes)
+    ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id").distinct().select("id", F.col("id").alias("component")).checkpoint()

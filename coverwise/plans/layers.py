@@ -3,6 +3,12 @@
 Each property is a DataFrame plan; nothing runs until an action.  A query
 that needs several tables composes them into one plan, so Spark prunes the
 columns and the shuffles it does not need and reuses identical exchanges.
+
+With ``materialize`` the silver tables are computed once and cut from their
+lineage with a reliable checkpoint in the shared checkpoint folder.  Reports
+that read the fact tables several times then scan the telematics feed once
+instead of once per consumer, and a lost executor recomputes from the
+checkpoint rather than from the raw feeds.
 """
 
 from __future__ import annotations
@@ -13,16 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverwise.config import DEFAULT_RULES, Rules
 from coverwise.plans import bronze, gold, silver
+from coverwise.session import ensure_checkpoint_dir
 from coverwise.sources.feeds import read_feed
 
 
 class Layers:
     def __init__(self, spark: SparkSession, raw_dir: str, rules: Rules = DEFAULT_RULES, fmt: str = "parquet",
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, materialize: bool = False):
         self.spark = spark
         self.raw_dir = raw_dir
         self.rules = rules
         self.fmt = fmt
+        self.materialize = materialize
         for name, df in (overrides or {}).items():
             self.__dict__[name] = df
 
@@ -49,21 +57,27 @@ class Layers:
     def bronze_iot_telematics(self) -> DataFrame:
         return bronze.bronze_iot_telematics(self.raw("iot_telematics"), self.rules)
 
+    def _settle(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return silver.dim_customers(self.bronze_customers, self.rules)
+        return self._settle(silver.dim_customers(self.bronze_customers, self.rules))
 
     @cached_property
     def fact_policy_risk_profile(self) -> DataFrame:
-        return silver.fact_policy_risk_profile(
+        return self._settle(silver.fact_policy_risk_profile(
             self.bronze_policies, self.bronze_iot_telematics, self.dim_customers, self.rules
-        )
+        ))
 
     @cached_property
     def fact_claims_lifecycle(self) -> DataFrame:
-        return silver.fact_claims_lifecycle(
+        return self._settle(silver.fact_claims_lifecycle(
             self.bronze_claims, self.fact_policy_risk_profile, self.bronze_payouts, self.rules
-        )
+        ))
 
     @cached_property
     def kpi_loss_ratio(self) -> DataFrame:
