@@ -10,14 +10,30 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from coverwise.config import DEFAULT_RULES, REPORT_AS_OF, Rules
-from coverwise.plans import bronze, gold
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from coverwise.config import DEFAULT_RULES, INCIDENT_DATE_FORMATS_MONTH_DAY, REPORT_AS_OF, Rules
+from coverwise.functions.business import credit_band
+from coverwise.plans import (
+    bronze,
+    claims,
+    gold,
+    incremental,
+    models,
+    portfolio,
+    quality,
+    refresh,
+    silver,
+    telematics,
+)
 from coverwise.plans.layers import COMMENTS, Layers
-from coverwise.session import prepare
-from coverwise.sources.feeds import read_feed
+from coverwise.session import prepare, work_root
+from coverwise.sources.feeds import FEEDS, read_feed
 from coverwise.sources.tables import TableStore
+from coverwise.streaming import jobs as streaming
 
 # Rules of the reproducible reports: the "active policy" screen is evaluated
 # on a fixed day instead of the run date.
@@ -73,8 +89,6 @@ def bronze_customers_strict_address(spark, raw_dir):
 
 def bronze_claims_month_day_dates(spark, raw_dir):
     """Claim incident dates reading dashed month-day-year text as month then day of month."""
-    from coverwise.config import INCIDENT_DATE_FORMATS_MONTH_DAY
-    from pyspark.sql import functions as F
 
     rules = dataclasses.replace(REPORT_RULES, incident_date_formats=INCIDENT_DATE_FORMATS_MONTH_DAY)
     typed = bronze.type_claims(read_feed(prepare(spark), raw_dir, "claims"), rules)
@@ -93,7 +107,6 @@ def dim_customers(spark, raw_dir, store=None, write=True):
 
 def dim_customers_full_history(spark, raw_dir):
     """Customer dimension keeping every distinct change of each customer id."""
-    from coverwise.plans import silver
 
     return silver.dim_customers(layers(spark, raw_dir).bronze_customers, REPORT_RULES, full_history=True)
 
@@ -173,7 +186,6 @@ def monthly_kpi_dashboard(spark, raw_dir, store=None, write=True):
 
 def claims_development_triangle(spark, raw_dir):
     """Paid-loss development triangle by accident month."""
-    from coverwise.plans import claims
 
     lay = layers(spark, raw_dir)
     return claims.claims_development_triangle(lay.bronze_claims, lay.bronze_payouts)
@@ -181,14 +193,12 @@ def claims_development_triangle(spark, raw_dir):
 
 def claim_aging_open(spark, raw_dir):
     """Open claims by type and age bucket at the report day."""
-    from coverwise.plans import claims
 
     return claims.claim_aging_open(layers(spark, raw_dir).fact_claims_lifecycle, REPORT_AS_OF)
 
 
 def overpaid_claims(spark, raw_dir):
     """Claims paid more than claimed, each payment counted once."""
-    from coverwise.plans import claims
 
     lay = layers(spark, raw_dir)
     return claims.overpaid_claims(lay.bronze_claims, lay.bronze_payouts)
@@ -196,35 +206,30 @@ def overpaid_claims(spark, raw_dir):
 
 def paid_claims_outside_cover(spark, raw_dir):
     """Paid claims whose incident lies outside the cover, with the reason."""
-    from coverwise.plans import claims
 
     return claims.paid_claims_outside_cover(layers(spark, raw_dir).fact_claims_lifecycle)
 
 
 def approx_claim_amount_quantiles(spark, raw_dir):
     """Sketch-based claim amount quantiles per claim type."""
-    from coverwise.plans import claims
 
     return claims.approx_claim_amount_quantiles(layers(spark, raw_dir).bronze_claims)
 
 
 def claim_reporting_delay(spark, raw_dir):
     """Incident-to-filing delay per claim type."""
-    from coverwise.plans import claims
 
     return claims.claim_reporting_delay(layers(spark, raw_dir).bronze_claims)
 
 
 def repeat_claimants(spark, raw_dir):
     """Policyholders with three or more incidents within one year."""
-    from coverwise.plans import claims
 
     return claims.repeat_claimants(layers(spark, raw_dir).fact_claims_lifecycle)
 
 
 def payment_method_monthly(spark, raw_dir):
     """Monthly payout volume and amount by payment method."""
-    from coverwise.plans import claims
 
     return claims.payment_method_monthly(layers(spark, raw_dir).bronze_payouts)
 
@@ -233,77 +238,66 @@ def payment_method_monthly(spark, raw_dir):
 
 def approx_distinct_devices_monthly(spark, raw_dir):
     """Monthly readings with distinct device and policy estimates."""
-    from coverwise.plans import telematics
 
     return telematics.approx_distinct_devices_monthly(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def approx_top_reading_policies(spark, raw_dir):
     """The twenty policies sending the most readings."""
-    from coverwise.plans import telematics
 
     return telematics.top_reading_policies(layers(spark, raw_dir).bronze_iot_telematics, 20)
 
 
 def telematics_policy_summary(spark, raw_dir):
     """Driving summary and rule-based risk for every policy id in the feed."""
-    from coverwise.plans import telematics
 
     return telematics.telematics_policy_summary(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def telematics_daily_driving(spark, raw_dir):
     """Daily driving per policy and device."""
-    from coverwise.plans import telematics
 
     return telematics.telematics_daily_driving(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def odometer_rollbacks(spark, raw_dir):
     """Readings whose odometer went backwards."""
-    from coverwise.plans import telematics
 
     return telematics.odometer_rollbacks(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def device_reporting_gaps(spark, raw_dir):
     """Silences of more than seven days per device."""
-    from coverwise.plans import telematics
 
     return telematics.device_reporting_gaps(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def speeding_by_hour_of_day(spark, raw_dir):
     """Speeding and hard-braking shares per hour of day."""
-    from coverwise.plans import telematics
 
     return telematics.speeding_by_hour_of_day(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def trip_sessions(spark, raw_dir):
     """Device trips split by thirty minutes of silence."""
-    from coverwise.plans import telematics
 
     return telematics.trip_sessions(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def reading_lateness_profile(spark, raw_dir):
     """Arrival delay of readings by reading month."""
-    from coverwise.plans import telematics
 
     return telematics.reading_lateness_profile(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def top_risky_policies(spark, raw_dir):
     """The 100 policies with the highest telematics risk score."""
-    from coverwise.plans import telematics
 
     return telematics.top_risky_policies(layers(spark, raw_dir).fact_policy_risk_profile, 100)
 
 
 def premium_per_mile(spark, raw_dir):
     """Premium per 1,000 miles driven, ranked within policy type."""
-    from coverwise.plans import telematics
 
     return telematics.premium_per_mile(layers(spark, raw_dir, materialize=True).fact_policy_risk_profile)
 
@@ -312,14 +306,12 @@ def premium_per_mile(spark, raw_dir):
 
 def customer_360(spark, raw_dir):
     """One summary row per current customer."""
-    from coverwise.plans import portfolio
 
     lay = layers(spark, raw_dir, materialize=True)
     return portfolio.customer_360(lay.dim_customers, lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
 
 
 def _loss_ratio_by(spark, raw_dir, risk_key, claim_key, name):
-    from coverwise.plans import portfolio
 
     lay = layers(spark, raw_dir, materialize=True)
     return portfolio.loss_ratio_by(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle, risk_key, claim_key, name)
@@ -327,28 +319,24 @@ def _loss_ratio_by(spark, raw_dir, risk_key, claim_key, name):
 
 def loss_ratio_by_policy_type(spark, raw_dir):
     """Whole-period loss ratio per policy type."""
-    from pyspark.sql import functions as F
 
     return _loss_ratio_by(spark, raw_dir, F.col("policy_type"), F.col("policy_type"), "policy_type")
 
 
 def loss_ratio_by_state(spark, raw_dir):
     """Whole-period loss ratio per customer state."""
-    from pyspark.sql import functions as F
 
     return _loss_ratio_by(spark, raw_dir, F.col("state"), F.col("state"), "state")
 
 
 def loss_ratio_by_credit_band(spark, raw_dir):
     """Whole-period loss ratio per credit-score band."""
-    from coverwise.functions.business import credit_band
 
     return _loss_ratio_by(spark, raw_dir, credit_band("credit_score"), credit_band("credit_score"), "credit_band")
 
 
 def loss_ratio_by_risk_category(spark, raw_dir):
     """Loss ratio and claim rate per telematics risk band."""
-    from coverwise.plans import portfolio
 
     lay = layers(spark, raw_dir, materialize=True)
     return portfolio.loss_ratio_by_risk_category(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
@@ -356,56 +344,48 @@ def loss_ratio_by_risk_category(spark, raw_dir):
 
 def earned_premium_monthly(spark, raw_dir):
     """Premium earned per calendar month and policy type."""
-    from coverwise.plans import portfolio
 
     return portfolio.earned_premium_monthly(layers(spark, raw_dir).bronze_policies)
 
 
 def policies_in_force_monthly(spark, raw_dir):
     """Policies in force at each month end, by policy type."""
-    from coverwise.plans import portfolio
 
     return portfolio.policies_in_force_monthly(layers(spark, raw_dir).bronze_policies)
 
 
 def multi_identity_customers(spark, raw_dir):
     """People under several customer ids with one name and birth date."""
-    from coverwise.plans import portfolio
 
     return portfolio.multi_identity_customers(layers(spark, raw_dir).bronze_customers)
 
 
 def customer_identity_clusters(spark, raw_dir):
     """Customer ids grouped into parties by name and birth date or address."""
-    from coverwise.plans import portfolio
 
     return portfolio.customer_identity_clusters(layers(spark, raw_dir).bronze_customers)
 
 
 def policy_renewal_chains(spark, raw_dir):
     """Successive policy terms linked into renewal chains."""
-    from coverwise.plans import portfolio
 
     return portfolio.policy_renewal_chains(layers(spark, raw_dir).bronze_policies)
 
 
 def coverage_gaps(spark, raw_dir):
     """Uncovered periods between two covered periods of a vehicle."""
-    from coverwise.plans import portfolio
 
     return portfolio.coverage_gaps(layers(spark, raw_dir).bronze_policies)
 
 
 def policy_overlaps_by_interval(spark, raw_dir):
     """Policies whose cover dates really overlap another of the same vehicle."""
-    from coverwise.plans import portfolio
 
     return portfolio.policy_overlaps_by_interval(layers(spark, raw_dir).bronze_policies)
 
 
 def policy_customer_as_of_start(spark, raw_dir):
     """Each policy with the customer version valid on its start date."""
-    from coverwise.plans import portfolio
 
     lay = layers(spark, raw_dir)
     return portfolio.policy_customer_as_of_start(lay.bronze_policies, lay.dim_customers)
@@ -415,7 +395,6 @@ def policy_customer_as_of_start(spark, raw_dir):
 
 def feed_quality_report(spark, raw_dir):
     """Flagged, clear and unknown counts per feed and quality flag."""
-    from coverwise.plans import quality
 
     lay = layers(spark, raw_dir)
     return quality.feed_quality_report({
@@ -426,7 +405,6 @@ def feed_quality_report(spark, raw_dir):
 
 def duplicate_key_report(spark, raw_dir):
     """Repeated and conflicting keys per raw feed."""
-    from coverwise.plans import quality
 
     lay = layers(spark, raw_dir)
     return quality.duplicate_key_report({f: lay.raw(f) for f in quality.FEED_KEYS})
@@ -434,8 +412,6 @@ def duplicate_key_report(spark, raw_dir):
 
 def orphan_records_report(spark, raw_dir):
     """Every dangling reference across the feeds."""
-    from coverwise.plans import quality
-    from coverwise.sources.feeds import FEEDS
 
     lay = layers(spark, raw_dir)
     return quality.orphan_records_report({f: lay.raw(f) for f in FEEDS}, lay.dim_customers)
@@ -445,16 +421,12 @@ def orphan_records_report(spark, raw_dir):
 
 def _run_store(spark: SparkSession, label: str) -> TableStore:
     """A table store of its own for one run, inside the shared work folder."""
-    import uuid
-
-    from coverwise.session import work_root
 
     return TableStore(spark, f"{work_root(spark)}/{label}/{uuid.uuid4().hex}")
 
 
 def refresh_all_layers(spark, raw_dir, store=None, rules=REPORT_RULES):
     """Rebuild the twelve layer tables in dependency order; returns row counts."""
-    from coverwise.plans import refresh
 
     prepare(spark)
     return refresh.refresh_all_layers(spark, raw_dir, store or TableStore.in_work_root(spark), rules)
@@ -466,9 +438,7 @@ MERGE_CUTOFF = "2024-01-01 00:00:00"
 
 def upsert_dim_customers(spark, raw_dir, store=None):
     """Build the dimension from changes before the cutoff, then merge the rest."""
-    from pyspark.sql import functions as F
 
-    from coverwise.plans import incremental, silver
 
     lay = layers(spark, raw_dir)
     store = store or _run_store(spark, "upsert_dim_customers")
@@ -483,9 +453,7 @@ def upsert_dim_customers(spark, raw_dir, store=None):
 
 def merge_claims_lifecycle_incremental(spark, raw_dir, store=None):
     """Build the claims fact from the first batch, then merge the second (twice)."""
-    from pyspark.sql import functions as F
 
-    from coverwise.plans import incremental
 
     lay = layers(spark, raw_dir)
     store = store or _run_store(spark, "merge_claims_lifecycle")
@@ -493,11 +461,12 @@ def merge_claims_lifecycle_incremental(spark, raw_dir, store=None):
     claims_first = F.col("filed_date").isNull() | (F.col("filed_date").cast("timestamp") < cutoff)
     paid_first = F.col("received_at") < cutoff
     risk = lay.fact_policy_risk_profile
-    claims, payouts = lay.bronze_claims, lay.bronze_payouts
-    incremental.start_claims_lifecycle(store, claims.filter(claims_first), risk, payouts.filter(paid_first), "first")
-    incremental.merge_claims_lifecycle(store, claims.filter(~claims_first), risk, payouts.filter(~paid_first),
+    claim_rows, payouts = lay.bronze_claims, lay.bronze_payouts
+    incremental.start_claims_lifecycle(store, claim_rows.filter(claims_first), risk, payouts.filter(paid_first),
+                                       "first")
+    incremental.merge_claims_lifecycle(store, claim_rows.filter(~claims_first), risk, payouts.filter(~paid_first),
                                        "second")
-    merged = incremental.merge_claims_lifecycle(store, claims.filter(~claims_first), risk,
+    merged = incremental.merge_claims_lifecycle(store, claim_rows.filter(~claims_first), risk,
                                                 payouts.filter(~paid_first), "second")
     return merged.select("claim_id", "policy_id", "status", "total_amount_paid", "last_payment_date",
                          "is_valid_claim")
@@ -507,9 +476,6 @@ def merge_claims_lifecycle_incremental(spark, raw_dir, store=None):
 
 def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
     """Output and checkpoint folders of one streaming run in the shared work folder."""
-    import uuid
-
-    from coverwise.session import work_root
 
     base = f"{work_root(spark)}/{label}/{uuid.uuid4().hex}"
     return f"{base}/table", f"{base}/checkpoint"
@@ -517,7 +483,6 @@ def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def stream_bronze_iot_telematics(spark, raw_dir):
     """Append-only stream of typed telematics readings into the bronze table."""
-    from coverwise.streaming import jobs as streaming
 
     out, ckpt = _stream_dirs(prepare(spark), "stream_bronze_iot_telematics")
     return streaming.ingest_bronze(spark, raw_dir, "iot_telematics", out, ckpt)
@@ -525,7 +490,6 @@ def stream_bronze_iot_telematics(spark, raw_dir):
 
 def stream_bronze_payouts(spark, raw_dir):
     """Append-only stream of typed payouts into the bronze table."""
-    from coverwise.streaming import jobs as streaming
 
     out, ckpt = _stream_dirs(prepare(spark), "stream_bronze_payouts")
     return streaming.ingest_bronze(spark, raw_dir, "payouts", out, ckpt)
@@ -533,7 +497,6 @@ def stream_bronze_payouts(spark, raw_dir):
 
 def stream_speeding_windows_hourly(spark, raw_dir):
     """Hourly per-policy counts from the reading stream, readings up to a day late."""
-    from coverwise.streaming import jobs as streaming
 
     out, ckpt = _stream_dirs(prepare(spark), "stream_speeding_windows_hourly")
     state = TableStore(spark, out.rsplit("/", 1)[0] + "/state", register=False)
@@ -542,7 +505,6 @@ def stream_speeding_windows_hourly(spark, raw_dir):
 
 def stream_late_arrival_monitor(spark, raw_dir):
     """Per arrival hour feed-health counts from the reading stream."""
-    from coverwise.streaming import jobs as streaming
 
     out, ckpt = _stream_dirs(prepare(spark), "stream_late_arrival_monitor")
     return streaming.stream_late_arrival_monitor(spark, raw_dir, out, ckpt)
@@ -550,7 +512,6 @@ def stream_late_arrival_monitor(spark, raw_dir):
 
 def stream_trip_sessions(spark, raw_dir):
     """Per-device trips from the reading stream, readings up to two hours late."""
-    from coverwise.streaming import jobs as streaming
 
     out, ckpt = _stream_dirs(prepare(spark), "stream_trip_sessions")
     state = TableStore(spark, out.rsplit("/", 1)[0] + "/state", register=False)
@@ -559,7 +520,6 @@ def stream_trip_sessions(spark, raw_dir):
 
 def stream_payout_totals(spark, raw_dir):
     """Per-claim payout totals kept current from the payment stream."""
-    from coverwise.streaming import jobs as streaming
 
     out, ckpt = _stream_dirs(prepare(spark), "stream_payout_totals")
     return streaming.stream_payout_totals(spark, raw_dir, TableStore(spark, out, register=False), ckpt)
@@ -567,7 +527,6 @@ def stream_payout_totals(spark, raw_dir):
 
 def stream_policy_risk_running(spark, raw_dir):
     """Running per-policy driving summary and risk from the reading stream."""
-    from coverwise.streaming import jobs as streaming
 
     out, ckpt = _stream_dirs(prepare(spark), "stream_policy_risk_running")
     return streaming.stream_policy_risk_running(spark, raw_dir, TableStore(spark, out, register=False), ckpt)
@@ -577,7 +536,6 @@ def stream_policy_risk_running(spark, raw_dir):
 
 def claim_frequency_model(spark, raw_dir):
     """Expected annual claim count per policy from a Poisson model."""
-    from coverwise.plans import models
 
     lay = layers(spark, raw_dir, materialize=True)
     return models.claim_frequency_model(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
@@ -585,7 +543,6 @@ def claim_frequency_model(spark, raw_dir):
 
 def driving_style_clusters(spark, raw_dir):
     """Policies grouped into driving styles by k-means on daily driving."""
-    from coverwise.plans import models, telematics
 
     return models.driving_style_clusters(
         telematics.telematics_daily_driving(layers(spark, raw_dir).bronze_iot_telematics))

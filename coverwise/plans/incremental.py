@@ -19,7 +19,7 @@ from coverwise.operators.keys import join_null_safe, latest_per_group
 from coverwise.plans import silver
 from coverwise.sources.tables import TableStore
 
-_DIM_VERSION = silver._VERSION_COLUMNS
+_DIM_VERSION = silver.VERSION_COLUMNS
 
 
 def merge_customer_changes(dim: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -68,7 +68,7 @@ def read_feed(spark: SparkSession, raw_dir: str, feed: str, fmt: str = "parquet"
     return reader.parquet(path) if fmt == "parquet" else reader.json(path)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_dir(spark: SparkSession, path: str) -> bool:
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
@@ -84,6 +84,6 @@ def stream_feed(spark: SparkSession, raw_dir: str, feed: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder = f"{raw_dir.rstrip('/')}/{feed}"
-    if _is_dir(spark, folder):
+    if is_dir(spark, folder):
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{feed}.parquet").parquet(raw_dir)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from coverwise.config import DEFAULT_RULES, Rules
 from coverwise.functions.business import risk_category, risk_score
 from coverwise.plans import bronze, claims, telematics
-from coverwise.sources.feeds import stream_feed
+from coverwise.sources.feeds import RAW_SCHEMAS, is_dir, stream_feed
 from coverwise.sources.tables import TableStore
 
 
@@ -118,9 +118,7 @@ def _write_output(out_dir: str, df: DataFrame, batch_id: int) -> None:
 
 
 def _read_output(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame | None:
-    from coverwise.sources.feeds import _is_dir
-
-    return spark.read.parquet(out_dir).select(*columns) if _is_dir(spark, out_dir) else None
+    return spark.read.parquet(out_dir).select(*columns) if is_dir(spark, out_dir) else None
 
 
 def windows_batch(store: TableStore, out_dir: str, batch: DataFrame, batch_id: int, lateness_hours: int,
@@ -145,12 +143,13 @@ def windows_batch(store: TableStore, out_dir: str, batch: DataFrame, batch_id: i
     deadline = F.col("window_end") + F.expr(f"INTERVAL {lateness_hours} HOURS") + F.expr(
         f"INTERVAL {tolerance_minutes} MINUTES")
     final = F.lit(mark) > deadline if mark is not None else F.lit(False)
-    part = part.withColumn("__final", final)
+    part = part.withColumn("__final", final).persist()
     _write_output(out_dir, part.filter("__final").drop("__final"), batch_id)
     if mark is not None:
         store.write(batch.sparkSession.createDataFrame([(mark,)], "mark timestamp"), CLOCK, tag=batch_id)
     store.write(part.filter(~F.col("__final")).drop("__final"), WINDOW_STATE, "Hourly windows still open",
                 tag=batch_id)
+    part.unpersist()
 
 
 WINDOW_COLUMNS = ["policy_id", "window_start", "window_end", "readings", "speeding_readings", "braking_events",
@@ -214,11 +213,9 @@ def stream_late_arrival_monitor(spark: SparkSession, source_dir: str, out_dir: s
 
 def _batch_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     """The same input as the stream, read as a batch."""
-    from coverwise.sources.feeds import RAW_SCHEMAS, _is_dir
-
     folder = f"{source_dir.rstrip('/')}/{feed}"
     reader = spark.read.schema(RAW_SCHEMAS[feed])
-    if _is_dir(spark, folder):
+    if is_dir(spark, folder):
         return reader.parquet(folder)
     return reader.parquet(f"{source_dir.rstrip('/')}/{feed}.parquet")
 
@@ -252,8 +249,8 @@ def trips_batch(store: TableStore, out_dir: str, batch: DataFrame, batch_id: int
     fresh = trip_input(batch, lateness_hours)
     mark = _arrival_mark(store, batch, batch_id).first()["mark"]
     pending = store.read(TRIP_STATE).unionByName(fresh) if store.exists(TRIP_STATE) else fresh
-    pending = pending.dropDuplicates()
-    starts = telematics.trip_sessions(pending, gap_seconds)
+    pending = pending.dropDuplicates().persist()
+    starts = telematics.trip_sessions(pending, gap_seconds).persist()
     horizon = F.expr(f"INTERVAL {gap_seconds} SECONDS") + F.expr(f"INTERVAL {lateness_hours} HOURS") + F.expr(
         f"INTERVAL {tolerance_minutes} MINUTES")
     closed = starts.filter(F.lit(mark) > F.col("trip_end") + horizon) if mark is not None else starts.limit(0)
@@ -268,6 +265,8 @@ def trips_batch(store: TableStore, out_dir: str, batch: DataFrame, batch_id: int
     if mark is not None:
         store.write(batch.sparkSession.createDataFrame([(mark,)], "mark timestamp"), CLOCK, tag=batch_id)
     store.write(still_open, TRIP_STATE, "Readings of trips still open", tag=batch_id)
+    starts.unpersist()
+    pending.unpersist()
 
 
 def stream_trip_sessions(spark: SparkSession, source_dir: str, store: TableStore, out_dir: str, checkpoint: str,
