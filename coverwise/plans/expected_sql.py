@@ -726,3 +726,102 @@ ORPHAN_RECORDS_REPORT = f"WITH {SILVER_CTES}\n" + " UNION ALL ".join([
     "AND customer_id NOT IN (SELECT customer_id FROM dim_customers WHERE is_current AND customer_id IS NOT NULL) "
     "GROUP BY policy_id",
 ])
+
+BRONZE_CUSTOMERS_STRICT_ADDRESS = """
+WITH c AS (
+  SELECT customer_id, address,
+    CASE WHEN json_valid(address) THEN CASE WHEN json_type(CASE WHEN json_valid(address) THEN address END) = 'OBJECT'
+      THEN true ELSE false END ELSE false END AS is_object
+  FROM policyholders)
+SELECT customer_id, address,
+  CASE WHEN is_object THEN struct_pack(
+    street := json_extract_string(CASE WHEN is_object THEN address END, '$.street'),
+    city := json_extract_string(CASE WHEN is_object THEN address END, '$.city'),
+    state := json_extract_string(CASE WHEN is_object THEN address END, '$.state'),
+    zip := json_extract_string(CASE WHEN is_object THEN address END, '$.zip')) END AS address_struct,
+  CASE WHEN address IS NOT NULL THEN NOT is_object END AS invalid_address_json
+FROM c"""
+
+BRONZE_CLAIMS_MONTH_DAY_DATES = f"""
+SELECT claim_id, policy_id, incident_date, filed_date,
+  incident_date IS NULL AND filed_date IS NOT NULL AS invalid_incident_date
+FROM (SELECT claim_id, policy_id,
+        {date_sql('incident_date', ('yyyy-MM-dd', 'dd-MM-yyyy', 'MM-dd-yyyy', 'MM/dd/yyyy', 'yyyy/MM/dd', 'dd/MM/yyyy'))}
+          AS incident_date,
+        {date_sql('filed_date')} AS filed_date
+      FROM claims)"""
+
+DIM_CUSTOMERS_FULL_HISTORY = f"""WITH {SILVER_CTES},
+full_latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY name DESC NULLS LAST,
+      dob DESC NULLS LAST, street DESC NULLS LAST, city DESC NULLS LAST, state DESC NULLS LAST,
+      zip_code DESC NULLS LAST, credit_score DESC NULLS LAST, occupation_clean DESC NULLS LAST) AS rn
+    FROM dim_clean) WHERE rn = 1)
+SELECT customer_id, name, dob, street, city, state, zip_code, credit_score, occupation_clean,
+  updated_at AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM (SELECT *, lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at ASC NULLS FIRST,
+        name ASC NULLS FIRST, dob ASC NULLS FIRST, street ASC NULLS FIRST, city ASC NULLS FIRST,
+        state ASC NULLS FIRST, zip_code ASC NULLS FIRST, credit_score ASC NULLS FIRST,
+        occupation_clean ASC NULLS FIRST) AS valid_to
+      FROM full_latest)"""
+
+UPSERT_DIM_CUSTOMERS = DIM_CUSTOMERS
+
+MERGE_CLAIMS_LIFECYCLE_INCREMENTAL = f"""WITH {SILVER_CTES}
+SELECT claim_id, policy_id, status, total_amount_paid, last_payment_date, is_valid_claim FROM fact_claims_lifecycle"""
+
+STREAM_BRONZE_IOT_TELEMATICS = BRONZE_IOT_TELEMATICS
+STREAM_BRONZE_PAYOUTS = BRONZE_PAYOUTS
+
+STREAM_SPEEDING_WINDOWS_HOURLY = f"""WITH {BRONZE_CTES},
+r AS (SELECT *, date_trunc('hour', "timestamp") AS window_start FROM bronze_iot_telematics
+      WHERE policy_id IS NOT NULL AND "timestamp" IS NOT NULL)
+SELECT policy_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS readings,
+  count(*) FILTER (WHERE speed > 80) AS speeding_readings, count(*) FILTER (WHERE hard_braking_event) AS braking_events,
+  max(speed) AS max_speed
+FROM r WHERE received_at <= window_start + INTERVAL 25 HOUR
+GROUP BY policy_id, window_start"""
+
+STREAM_LATE_ARRIVAL_MONITOR = f"""WITH {BRONZE_CTES}
+SELECT date_trunc('hour', received_at) AS arrival_hour, count(*) AS readings,
+  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us("timestamp") > 3600000000) AS late_readings,
+  count(*) FILTER (WHERE "timestamp" IS NULL) AS unknown_time,
+  max(epoch_us(received_at) - epoch_us("timestamp")) / 3600000000.0 AS max_delay_hours
+FROM bronze_iot_telematics GROUP BY 1"""
+
+STREAM_TRIP_SESSIONS = TRIP_SESSIONS.replace(
+    """WHERE "timestamp" IS NOT NULL)""",
+    """WHERE "timestamp" IS NOT NULL AND received_at <= "timestamp" + INTERVAL 2 HOUR)""",
+)
+
+STREAM_PAYOUT_TOTALS = f"""WITH {BRONZE_CTES},
+{_FIRST_PAYMENTS.format(cond='claim_id IS NOT NULL').strip()}
+SELECT claim_id, sum(amount_paid) AS total_paid, count(*) AS payments, max(payment_date) AS last_payment_date,
+  max(received_at) AS last_received_at
+FROM first_payments GROUP BY claim_id"""
+
+STREAM_POLICY_RISK_RUNNING = TELEMATICS_POLICY_SUMMARY
+
+REFRESH_ALL_LAYERS = f"""WITH {FREQUENCY_CTES},{_ACTIVE},
+p25 AS (SELECT policy_type, quantile_disc(premium_amount, 0.25) AS p25 FROM active GROUP BY policy_type),
+leakage AS (
+  SELECT g.policy_id FROM gap g LEFT JOIN p25 q ON g.policy_type IS NOT DISTINCT FROM q.policy_type
+  WHERE (g.risk_category = 'HIGH' AND g.premium_amount <= q.p25) OR (g.risk_score > 5 AND g.premium_amount < 500))
+SELECT * FROM (VALUES
+  ('bronze_customers', (SELECT count(*) FROM bronze_customers)),
+  ('bronze_policies', (SELECT count(*) FROM bronze_policies)),
+  ('bronze_claims', (SELECT count(*) FROM bronze_claims)),
+  ('bronze_payouts', (SELECT count(*) FROM bronze_payouts)),
+  ('bronze_iot_telematics', (SELECT count(*) FROM bronze_iot_telematics)),
+  ('dim_customers', (SELECT count(*) FROM dim_customers)),
+  ('fact_policy_risk_profile', (SELECT count(*) FROM fact_policy_risk_profile)),
+  ('fact_claims_lifecycle', (SELECT count(*) FROM fact_claims_lifecycle)),
+  ('kpi_loss_ratio', (SELECT count(DISTINCT {_MONTH.format('start_date')}) FROM fact_policy_risk_profile
+                      WHERE start_date IS NOT NULL AND premium_amount IS NOT NULL)),
+  ('kpi_claim_processing_lag', (SELECT count(DISTINCT {_MONTH.format('filed_date')}) FROM fact_claims_lifecycle
+      WHERE status = 'CLOSED' AND filed_date IS NOT NULL AND last_payment_date IS NOT NULL
+        AND last_payment_date >= filed_date)),
+  ('kpi_premium_leakage_analysis', (SELECT count(*) FROM leakage)),
+  ('kpi_frequency_severity', (SELECT count(*) FROM exposure))
+) AS t(table_name, row_count)"""

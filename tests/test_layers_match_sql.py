@@ -52,6 +52,23 @@ ANALYTICS = [
     "orphan_records_report",
 ]
 
+# Jobs that write tables, merge batches or run streams, checked on their final tables.
+STATEFUL = [
+    "bronze_customers_strict_address",
+    "bronze_claims_month_day_dates",
+    "dim_customers_full_history",
+    "upsert_dim_customers",
+    "merge_claims_lifecycle_incremental",
+    "stream_bronze_iot_telematics",
+    "stream_bronze_payouts",
+    "stream_speeding_windows_hourly",
+    "stream_late_arrival_monitor",
+    "stream_trip_sessions",
+    "stream_payout_totals",
+    "stream_policy_risk_running",
+    "refresh_all_layers",
+]
+
 
 def run_job(spark, name, raw_dir):
     fn = getattr(jobs, name)
@@ -71,3 +88,10 @@ def test_table_matches_sql(spark, name, sf):
 def test_report_matches_sql(spark, name, sf):
     raw = data_dir(sf)
     assert diff(run_job(spark, name, raw), getattr(expected_sql, name.upper()), raw) == ""
+
+
+@pytest.mark.parametrize("name", STATEFUL)
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_final_table_matches_sql(spark, name, sf):
+    raw = data_dir(sf)
+    assert diff(run_job(spark, name, raw), getattr(expected_sql, name.upper()), raw) == ""
