@@ -16,6 +16,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverwise.operators.keys import join_null_safe
+
 
 def previous_point(points: DataFrame, key: str, ts: str, values: Mapping[str, str]) -> DataFrame:
     """For each distinct (key, ts) point, the previous point of the same key.
@@ -38,7 +40,7 @@ def previous_point(points: DataFrame, key: str, ts: str, values: Mapping[str, st
     carried = last_of_day.select(
         key, "__day", F.lag("__last").over(Window.partitionBy(key).orderBy("__day")).alias("__carry")
     )
-    joined = local.join(carried, [key, "__day"], "left")
+    joined = join_null_safe(local, carried, [key, "__day"], "left")
     first_in_day = F.col(f"prev_{ts}").isNull()
     return joined.select(
         *[c for c in points.columns],
@@ -66,7 +68,7 @@ def session_start(points: DataFrame, key: str, ts: str, gap_seconds: int) -> Dat
     per_day = starts.groupBy(key, "__day").agg(F.max("__start").alias("__day_start"))
     w_days = Window.partitionBy(key).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_day.select(key, "__day", F.max("__day_start").over(w_days).alias("__carry"))
-    return local.join(carried, [key, "__day"], "left").select(
+    return join_null_safe(local, carried, [key, "__day"], "left").select(
         *points.columns, F.coalesce(F.col("__local"), F.col("__carry")).alias("session_start")
     )
 
@@ -82,3 +84,24 @@ def count_in_trailing_span(events: DataFrame, key: str, day: Column, span_days:
     return daily.select(key, F.sum("__n").over(w).alias("__in_span")).groupBy(key).agg(
         F.max("__in_span").alias("max_in_span")
     )
+
+
+def next_point(points: DataFrame, key: str, ts: str) -> DataFrame:
+    """For each distinct (key, ts) point, the time of the next point of the same key.
+
+    NULL times order first, so the next point after a NULL time is the key's
+    earliest time.  Adds ``next_<ts>``; NULL for the last point of a key.
+    """
+    timed = points.filter(F.col(ts).isNotNull()).withColumn("__day", F.to_date(F.col(ts)))
+    w_day = Window.partitionBy(key, "__day").orderBy(ts)
+    local = timed.withColumn("__next", F.lead(ts).over(w_day))
+    first_of_day = timed.groupBy(key, "__day").agg(F.min(ts).alias("__first"))
+    carried = first_of_day.select(
+        key, "__day", F.lead("__first").over(Window.partitionBy(key).orderBy("__day")).alias("__carry")
+    )
+    with_next = join_null_safe(local, carried, [key, "__day"], "left").select(
+        key, ts, F.coalesce("__next", "__carry").alias(f"next_{ts}")
+    )
+    earliest = timed.groupBy(key).agg(F.min(ts).alias(f"next_{ts}"))
+    untimed = points.filter(F.col(ts).isNull()).select(key, ts)
+    return with_next.unionByName(join_null_safe(untimed, earliest, [key], "left"))

@@ -11,6 +11,7 @@ from coverwise.functions.business import ratio_pct
 from coverwise.functions.text import name_key
 from coverwise.operators.components import connected_components
 from coverwise.operators.keys import join_null_safe, latest_per_group
+from coverwise.operators.ranking import count_lower_in_group
 from coverwise.plans.gold import loss_measures
 
 
@@ -210,13 +211,21 @@ def policy_renewal_chains(policies: DataFrame, before_days: int = 30, after_days
         & (F.col("b_start") <= F.date_add("end_date", after_days))
     ).select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"))
     labels = connected_components(nodes.select(F.col("policy_id").alias("id")), edges)
-    chained = nodes.join(labels.withColumnRenamed("id", "policy_id"), "policy_id")
-    w_size = Window.partitionBy("component")
-    w_pos = Window.partitionBy("component").orderBy("start_date", "policy_id")
-    return chained.select(
+    chained = nodes.join(labels.withColumnRenamed("id", "policy_id"), "policy_id").withColumn(
+        "start_day", F.unix_date("start_date").cast("double")
+    ).withColumn("policy_key", F.col("policy_id").cast("double"))
+    # Position = chain members starting earlier + members starting the same day
+    # with a smaller id + 1; both counts come from bucketed exact ranks, so a
+    # very long chain (such as a fleet label shared by many vehicles) is not
+    # sorted in one task.
+    by_start = count_lower_in_group(chained, ["component"], "start_day").withColumnRenamed(
+        "lower_count", "earlier").withColumnRenamed("group_size", "chain_length")
+    by_id = count_lower_in_group(by_start, ["component", "start_date"], "policy_key").withColumnRenamed(
+        "lower_count", "same_day_before")
+    return by_id.select(
         "policy_id", "customer_id", "vehicle_id", "start_date", F.col("component").alias("chain_id"),
-        F.count(F.lit(1)).over(w_size).alias("chain_length"),
-        F.row_number().over(w_pos).alias("chain_position"),
+        F.col("chain_length").cast("long").alias("chain_length"),
+        (F.col("earlier") + F.col("same_day_before") + 1).cast("int").alias("chain_position"),
     )
 
 

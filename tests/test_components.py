@@ -72,8 +72,13 @@ def test_renewal_chains_match_union_find(spark):
             if b[0] != a[0] and b[1] == a[1] and b[2] == a[2] and \
                     a[4] - dt.timedelta(days=30) <= b[3] <= a[4] + dt.timedelta(days=31):
                 uf.union(a[0], b[0])
-    got = {r.policy_id: (r.chain_id, r.chain_length) for r in jobs.policy_renewal_chains(spark, raw).collect()}
-    sizes = {}
-    for i in uf.parent:
-        sizes[uf.find(i)] = sizes.get(uf.find(i), 0) + 1
-    assert got == {i: (uf.find(i), sizes[uf.find(i)]) for i in uf.parent}
+    got = {r.policy_id: (r.chain_id, r.chain_length, r.chain_position)
+           for r in jobs.policy_renewal_chains(spark, raw).collect()}
+    members = {}
+    for pid, _, _, start, _ in items:
+        members.setdefault(uf.find(pid), []).append((start, pid))
+    expected = {}
+    for root, chain in members.items():
+        for pos, (_, pid) in enumerate(sorted(chain), start=1):
+            expected[pid] = (root, len(chain), pos)
+    assert got == expected
