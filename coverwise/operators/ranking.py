@@ -1,9 +1,10 @@
 """Exact within-group ranks without sorting a whole group in one task.
 
-Each group's value range is cut at approximate quantiles into buckets; rows
-are ranked inside their (group, bucket) and offset by the row counts of the
-lower buckets.  The result is exact, while a single group is spread over as
-many tasks as it has buckets.
+Rows are first counted per distinct (group, value), so repeated values
+collapse map-side.  Each group's value range is cut at approximate quantiles
+into buckets; distinct values are ranked inside their (group, bucket) and
+offset by the row counts of the lower buckets.  The result is exact, and a
+single group is spread over as many tasks as it has buckets.
 """
 
 from __future__ import annotations
@@ -19,18 +20,21 @@ from coverwise.operators.keys import join_null_safe
 def count_lower_in_group(df: DataFrame, groups: Sequence[str], value: str, buckets: int = 64) -> DataFrame:
     """Add ``lower_count`` (rows of the group with a strictly smaller ``value``)
     and ``group_size`` (rows of the group) to every row; NULL groups are one group."""
+    groups = list(groups)
+    per_value = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*groups).agg(
-        F.percentile_approx(value, probs, 1000).alias("__bounds"), F.count(F.lit(1)).alias("group_size")
+    bounds = per_value.groupBy(*groups).agg(
+        F.percentile_approx(value, probs, 1000).alias("__bounds"), F.sum("__n").alias("group_size")
     )
-    tagged = join_null_safe(df, bounds, list(groups), "left").withColumn(
+    tagged = join_null_safe(per_value, bounds, groups, "left").withColumn(
         "__b", F.size(F.filter("__bounds", lambda b: b < F.col(value)))
     ).drop("__bounds")
-    per_bucket = tagged.groupBy(*groups, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    per_bucket = tagged.groupBy(*groups, "__b").agg(F.sum("__n").alias("__bn"))
     w_offset = Window.partitionBy(*groups).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*groups, "__b", F.coalesce(F.sum("__n").over(w_offset), F.lit(0)).alias("__off"))
-    w_local = Window.partitionBy(*groups, "__b").orderBy(value)
-    local = tagged.withColumn("__r", F.rank().over(w_local))
-    return join_null_safe(local, offsets, [*groups, "__b"], "left").select(
-        *df.columns, (F.col("__off") + F.col("__r") - 1).cast("long").alias("lower_count"), "group_size"
+    offsets = per_bucket.select(*groups, "__b", F.coalesce(F.sum("__bn").over(w_offset), F.lit(0)).alias("__off"))
+    w_local = Window.partitionBy(*groups, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("__below", F.coalesce(F.sum("__n").over(w_local), F.lit(0)))
+    ranked = join_null_safe(local, offsets, [*groups, "__b"], "left").select(
+        *groups, value, (F.col("__off") + F.col("__below")).cast("long").alias("lower_count"), "group_size"
     )
+    return join_null_safe(df, ranked, [*groups, value], "left").select(*df.columns, "lower_count", "group_size")

@@ -1,12 +1,12 @@
 """Ordered operations per key that stay parallel when one key is huge.
 
 A plain ``lag`` or running sum over ``Window.partitionBy(key)`` puts every
-row of a key into one task.  Here each key's timeline is cut into calendar-day
-buckets: the ordered window runs per (key, day), and what crosses a bucket
-boundary (the last time of the previous day, the latest trip start) is carried
-by a second window over the per-day summaries, which has at most one row per
-day of history.  So a device that sends a third of all readings is still
-spread over as many tasks as it has days.
+row of a key into one task.  Here each key's timeline is cut into hourly
+buckets: the ordered window runs per (key, hour), and what crosses a bucket
+boundary (the last time of the previous hour, the latest trip start) is
+carried by a second window over the per-hour summaries, which has at most one
+row per hour of history.  So a device label shared by many vehicles, sending
+a third of all readings, is still spread over as many tasks as it has hours.
 """
 
 from __future__ import annotations
@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 from coverwise.operators.keys import join_null_safe
 
 
+def _bucket(ts: str) -> Column:
+    """Bucket of the ordered scans: the hour of the time."""
+    return F.date_trunc("hour", F.col(ts))
+
+
 def previous_point(points: DataFrame, key: str, ts: str, values: Mapping[str, str]) -> DataFrame:
     """For each distinct (key, ts) point, the previous point of the same key.
 
@@ -26,27 +31,26 @@ def previous_point(points: DataFrame, key: str, ts: str, values: Mapping[str, st
     ``prev_<value>`` for each column named in ``values``; NULL for the first
     point of a key.
     """
-    day = F.to_date(F.col(ts))
-    pts = points.withColumn("__day", day)
-    w_day = Window.partitionBy(key, "__day").orderBy(ts)
+    pts = points.withColumn("__hour", _bucket(ts))
+    w_hour = Window.partitionBy(key, "__hour").orderBy(ts)
     local = pts.select(
         "*",
-        F.lag(ts).over(w_day).alias(f"prev_{ts}"),
-        *[F.lag(v).over(w_day).alias(f"prev_{v}") for v in values],
+        F.lag(ts).over(w_hour).alias(f"prev_{ts}"),
+        *[F.lag(v).over(w_hour).alias(f"prev_{v}") for v in values],
     )
-    last_of_day = pts.groupBy(key, "__day").agg(
+    last_of_hour = pts.groupBy(key, "__hour").agg(
         F.max_by(F.struct(F.col(ts).alias("t"), *[F.col(v).alias(v) for v in values]), F.col(ts)).alias("__last")
     )
-    carried = last_of_day.select(
-        key, "__day", F.lag("__last").over(Window.partitionBy(key).orderBy("__day")).alias("__carry")
+    carried = last_of_hour.select(
+        key, "__hour", F.lag("__last").over(Window.partitionBy(key).orderBy("__hour")).alias("__carry")
     )
-    joined = join_null_safe(local, carried, [key, "__day"], "left")
-    first_in_day = F.col(f"prev_{ts}").isNull()
+    joined = join_null_safe(local, carried, [key, "__hour"], "left")
+    first_in_hour = F.col(f"prev_{ts}").isNull()
     return joined.select(
         *[c for c in points.columns],
-        F.when(first_in_day, F.col("__carry.t")).otherwise(F.col(f"prev_{ts}")).alias(f"prev_{ts}"),
+        F.when(first_in_hour, F.col("__carry.t")).otherwise(F.col(f"prev_{ts}")).alias(f"prev_{ts}"),
         *[
-            F.when(first_in_day, F.col(f"__carry.{v}")).otherwise(F.col(f"prev_{v}")).alias(f"prev_{v}")
+            F.when(first_in_hour, F.col(f"__carry.{v}")).otherwise(F.col(f"prev_{v}")).alias(f"prev_{v}")
             for v in values
         ],
     )
@@ -62,13 +66,13 @@ def session_start(points: DataFrame, key: str, ts: str, gap_seconds: int) -> Dat
     gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"prev_{ts}"))
     starts = with_prev.withColumn(
         "__start", F.when(F.col(f"prev_{ts}").isNull() | (gap > gap_seconds * 1_000_000), F.col(ts))
-    ).withColumn("__day", F.to_date(F.col(ts)))
-    w_local = Window.partitionBy(key, "__day").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    ).withColumn("__hour", _bucket(ts))
+    w_local = Window.partitionBy(key, "__hour").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
     local = starts.withColumn("__local", F.max("__start").over(w_local))
-    per_day = starts.groupBy(key, "__day").agg(F.max("__start").alias("__day_start"))
-    w_days = Window.partitionBy(key).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_day.select(key, "__day", F.max("__day_start").over(w_days).alias("__carry"))
-    return join_null_safe(local, carried, [key, "__day"], "left").select(
+    per_hour = starts.groupBy(key, "__hour").agg(F.max("__start").alias("__hour_start"))
+    w_hours = Window.partitionBy(key).orderBy("__hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_hour.select(key, "__hour", F.max("__hour_start").over(w_hours).alias("__carry"))
+    return join_null_safe(local, carried, [key, "__hour"], "left").select(
         *points.columns, F.coalesce(F.col("__local"), F.col("__carry")).alias("session_start")
     )
 
@@ -92,14 +96,14 @@ def next_point(points: DataFrame, key: str, ts: str) -> DataFrame:
     NULL times order first, so the next point after a NULL time is the key's
     earliest time.  Adds ``next_<ts>``; NULL for the last point of a key.
     """
-    timed = points.filter(F.col(ts).isNotNull()).withColumn("__day", F.to_date(F.col(ts)))
-    w_day = Window.partitionBy(key, "__day").orderBy(ts)
-    local = timed.withColumn("__next", F.lead(ts).over(w_day))
-    first_of_day = timed.groupBy(key, "__day").agg(F.min(ts).alias("__first"))
-    carried = first_of_day.select(
-        key, "__day", F.lead("__first").over(Window.partitionBy(key).orderBy("__day")).alias("__carry")
+    timed = points.filter(F.col(ts).isNotNull()).withColumn("__hour", _bucket(ts))
+    w_hour = Window.partitionBy(key, "__hour").orderBy(ts)
+    local = timed.withColumn("__next", F.lead(ts).over(w_hour))
+    first_of_hour = timed.groupBy(key, "__hour").agg(F.min(ts).alias("__first"))
+    carried = first_of_hour.select(
+        key, "__hour", F.lead("__first").over(Window.partitionBy(key).orderBy("__hour")).alias("__carry")
     )
-    with_next = join_null_safe(local, carried, [key, "__day"], "left").select(
+    with_next = join_null_safe(local, carried, [key, "__hour"], "left").select(
         key, ts, F.coalesce("__next", "__carry").alias(f"next_{ts}")
     )
     earliest = timed.groupBy(key).agg(F.min(ts).alias(f"next_{ts}"))
