@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from coverwise.session import work_root
@@ -70,16 +71,9 @@ class TableStore:
             return None
         stream = fs.open(path)
         try:
-            data = bytearray()
-            buf = self.spark.sparkContext._gateway.new_array(self.spark.sparkContext._jvm.byte, 65536)
-            while True:
-                n = stream.read(buf)
-                if n <= 0:
-                    break
-                data.extend(bytes(buf)[:n])
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return data.decode("utf-8")
 
     def current_tag(self, name: str) -> int | None:
         """Tag of the current version (for example the last stream batch applied)."""
@@ -114,10 +108,21 @@ class TableStore:
         return path
 
     def _register(self, name: str, path: str, comment: str) -> None:
-        """Point a catalog table at the new version (an atomic metadata swap)."""
+        """Point a catalog table at the new version (an atomic metadata swap).
+
+        Registration is a convenience for SQL users: the folder is the table,
+        so a name already taken by a view, or a catalog that refuses the
+        change, leaves the published version as it is.
+        """
         quoted = comment.replace("'", "\\'")
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {name}")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}' COMMENT '{quoted}'")
+        try:
+            existing = [t for t in self.spark.catalog.listTables() if t.name == name]
+            if existing and (existing[0].isTemporary or existing[0].tableType == "VIEW"):
+                return
+            if existing:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.sql(f"REFRESH TABLE {name}")
+            else:
+                self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}' COMMENT '{quoted}'")
+        except AnalysisException:
+            return

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from coverwise import jobs
 from coverwise.plans import incremental, silver
-from coverwise.plans.layers import ALL_TABLES
+from coverwise.plans.layers import ALL_TABLES, COMMENTS
 from coverwise.sources.tables import TableStore
 from tests.compare import rows_match
 from tests.conftest import data_dir
@@ -57,7 +57,7 @@ def test_refresh_writes_every_table_with_comments(spark, scratch_dir):
     assert set(first) == set(ALL_TABLES)
     for name in ALL_TABLES:
         assert store.read(name).count() == first[name]
-        assert store.comment(name)
+        assert store.comment(name) == COMMENTS[name]
     second = dict(rows(jobs.refresh_all_layers(spark, raw, store=store)))
     assert second == first
     assert rows_match(rows(store.read("kpi_loss_ratio")), rows(jobs.kpi_loss_ratio(spark, raw, write=False)))
