@@ -17,28 +17,33 @@ from coverwise.functions.text import name_key
 from coverwise.operators.history import scd2_intervals
 from coverwise.operators.keys import join_null_safe, latest_per_group
 from coverwise.plans import silver
+from coverwise.session import ensure_checkpoint_dir
 from coverwise.sources.tables import TableStore
 
 _DIM_VERSION = silver.VERSION_COLUMNS
 
 
-def merge_customer_changes(dim: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def merge_customer_changes(dim: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES,
+                           with_changed_ids: bool = False):
     """The dimension after adding a batch of bronze customer rows.
 
     Only (name key, birth date) groups present in ``changes`` can get a new
     surviving row, and only customers that gain or lose a surviving row need
     their validity intervals recomputed; every other row is kept as it is.
     """
+    ensure_checkpoint_dir(dim.sparkSession)
     clean = silver.clean_customers(changes, rules).drop("name_key")
     survivors = dim.select(*_DIM_VERSION, F.col("valid_from").alias("updated_at"))
-    keyed_new = clean.withColumn("__nk", name_key("name"))
+    # The batch's rows and what they touch are read by several branches below;
+    # checkpointing them computes each once (their size follows the batch).
+    keyed_new = clean.withColumn("__nk", name_key("name")).checkpoint()
     keyed_old = survivors.withColumn("__nk", name_key("name"))
     groups = keyed_new.select("__nk", "dob").distinct()
-    touched_old = join_null_safe(keyed_old, groups, ["__nk", "dob"], "left_semi")
+    touched_old = join_null_safe(keyed_old, groups, ["__nk", "dob"], "left_semi").checkpoint()
     ts = F.col("updated_at")
     best = latest_per_group(
         touched_old.unionByName(keyed_new), ["__nk", "dob"], [ts.isNotNull(), ts], [*_DIM_VERSION, "updated_at"]
-    )
+    ).checkpoint()
     row_id = F.struct(*[F.col(c) for c in [*_DIM_VERSION, "updated_at"]])
     old_ids = touched_old.select(row_id.alias("__r"), "customer_id")
     new_ids = best.select(row_id.alias("__r"), "customer_id")
@@ -46,6 +51,7 @@ def merge_customer_changes(dim: DataFrame, changes: DataFrame, rules: Rules = DE
         old_ids.join(new_ids, "__r", "left_anti").select("customer_id")
         .union(new_ids.join(old_ids, "__r", "left_anti").select("customer_id"))
         .distinct()
+        .checkpoint()
     )
     untouched_groups = join_null_safe(keyed_old, groups, ["__nk", "dob"], "left_anti").drop("__nk")
     all_survivors = untouched_groups.unionByName(best)
@@ -54,13 +60,20 @@ def merge_customer_changes(dim: DataFrame, changes: DataFrame, rules: Rules = DE
         *silver.DIM_COLUMNS
     )
     kept = join_null_safe(dim, changed_ids, ["customer_id"], "left_anti")
-    return kept.unionByName(rebuilt)
+    merged = kept.unionByName(rebuilt)
+    return (merged, changed_ids) if with_changed_ids else merged
 
 
 def upsert_dim_customers(store: TableStore, changes: DataFrame, rules: Rules = DEFAULT_RULES,
                          table: str = "dim_customers") -> DataFrame:
-    """Merge ``changes`` into the stored dimension and publish the new version."""
-    merged = merge_customer_changes(store.read(table), changes, rules)
+    """Merge ``changes`` into the stored dimension and publish the new version.
+
+    When no customer gains or loses a version (for example a batch merged a
+    second time), nothing is written.
+    """
+    merged, changed_ids = merge_customer_changes(store.read(table), changes, rules, with_changed_ids=True)
+    if changed_ids.limit(1).count() == 0:
+        return store.read(table)
     store.write(merged, table, silver.COMMENTS["dim_customers"])
     return store.read(table)
 
