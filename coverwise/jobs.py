@@ -9,7 +9,6 @@ publish a table write it to the table store in the shared work folder
 from __future__ import annotations
 
 import dataclasses
-
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession

@@ -23,6 +23,7 @@ COMMENTS = {
     "kpi_claim_processing_lag": "Monthly days from filing to last payment for closed claims",
     "kpi_premium_leakage_analysis": "Active high-risk policies priced low against their policy type",
     "kpi_frequency_severity": "Claims per 1,000 new policies and mean and median claim by month and policy type",
+    "kpi_monthly_dashboard": "One row per month: loss ratio, claims processed and claim frequency",
 }
 
 
