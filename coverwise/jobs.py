@@ -528,7 +528,7 @@ def stream_policy_risk_running(spark, raw_dir):
     """Running per-policy driving summary and risk from the reading stream."""
 
     out, ckpt = _stream_dirs(prepare(spark), "stream_policy_risk_running")
-    return streaming.stream_policy_risk_running(spark, raw_dir, TableStore(spark, out, register=False), ckpt)
+    return streaming.stream_policy_risk_running(spark, raw_dir, out, ckpt)
 
 
 # Learned models ---------------------------------------------------------------------

@@ -7,9 +7,10 @@ restarted between micro-batches:
   makes each batch land exactly once;
 * windowed counts and trips use event-time watermarks, so state stays
   bounded and each window or trip is written once, when it is final;
-* running tables are maintained with ``foreachBatch`` upserts that are
+* running tables are maintained with ``foreachBatch`` writes that are
   idempotent per batch id (the id is stored atomically with each table
-  version), so a batch replayed after a failure changes nothing.
+  version, or names the batch's folder of a change log), so a batch replayed
+  after a failure changes nothing.
 
 Windows on reading time and trips are finalised by arrival time (the latest
 ``received_at`` seen), not by reading time: some readings carry times far
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from coverwise.config import DEFAULT_RULES, Rules
 from coverwise.functions.business import risk_category, risk_score
+from coverwise.operators.keys import latest_per_group
 from coverwise.plans import bronze, claims, telematics
 from coverwise.sources.feeds import RAW_SCHEMAS, is_dir, stream_feed
 from coverwise.sources.tables import TableStore
@@ -349,16 +351,13 @@ def stream_payout_totals(spark: SparkSession, source_dir: str, store: TableStore
     return store.read("claim_payout_totals")
 
 
-SUMMARY_TABLE = "policy_driving_summary"
+def policy_summary_aggregates(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Running per-policy aggregates, kept by Spark's state store in a stream.
 
-
-def policy_risk_batch(store: TableStore, batch: DataFrame, batch_id: int, rules: Rules = DEFAULT_RULES) -> None:
-    """Fold one micro-batch of typed readings into the running per-policy summary."""
-    if not _apply_once(store, SUMMARY_TABLE, batch_id):
-        return
-    spark = batch.sparkSession
-    pairs_dir = f"{store.root}/policy_devices"
-    part = batch.groupBy("policy_id").agg(
+    Every aggregate merges across batches (counts, extremes and the set of
+    device ids, which is bounded by the devices of one policy).
+    """
+    return readings.groupBy("policy_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.max("mileage").alias("max_mileage"),
         F.min("mileage").alias("min_mileage"),
@@ -366,45 +365,29 @@ def policy_risk_batch(store: TableStore, batch: DataFrame, batch_id: int, rules:
         F.count_if(F.col("speed") > rules.speeding_mph).alias("speeding_events_count"),
         F.min("timestamp").alias("first_reading"),
         F.max("timestamp").alias("last_reading"),
+        F.size(F.collect_set("device_id")).cast("long").alias("devices"),
     )
-    pairs = batch.select("policy_id", "device_id").distinct()
-    known = _ledger(spark, pairs_dir, before=batch_id)
-    if known is not None:
-        pairs = pairs.join(known.select("policy_id", "device_id"), ["policy_id", "device_id"], "left_anti")
-    pairs.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{pairs_dir}/batch={batch_id:012d}")
-    new_devices = spark.read.parquet(f"{pairs_dir}/batch={batch_id:012d}").groupBy("policy_id").agg(
-        F.count(F.lit(1)).alias("new_devices"))
-    part = part.join(new_devices, part["policy_id"].eqNullSafe(new_devices["policy_id"]), "left").drop(
-        new_devices["policy_id"])
-    if store.exists(SUMMARY_TABLE):
-        old = store.read(SUMMARY_TABLE)
-        merged = old.alias("o").join(part.alias("n"), F.col("o.policy_id").eqNullSafe(F.col("n.policy_id")), "full")
-
-        def add(c):
-            return (F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))).alias(c)
-
-        state = merged.select(
-            F.coalesce("o.policy_id", "n.policy_id").alias("policy_id"),
-            add("readings"),
-            F.greatest("o.max_mileage", "n.max_mileage").alias("max_mileage"),
-            F.least("o.min_mileage", "n.min_mileage").alias("min_mileage"),
-            add("hard_braking_count"), add("speeding_events_count"),
-            F.least("o.first_reading", "n.first_reading").alias("first_reading"),
-            F.greatest("o.last_reading", "n.last_reading").alias("last_reading"),
-            (F.coalesce(F.col("o.devices"), F.lit(0)) + F.coalesce(F.col("n.new_devices"), F.lit(0))).alias("devices"),
-        )
-    else:
-        state = part.select(
-            "policy_id", "readings", "max_mileage", "min_mileage", "hard_braking_count", "speeding_events_count",
-            "first_reading", "last_reading", F.coalesce("new_devices", F.lit(0)).alias("devices"),
-        )
-    state = state.select(
-        "policy_id", F.col("readings").cast("long").alias("readings"), "max_mileage", "min_mileage",
-        F.col("hard_braking_count").cast("long").alias("hard_braking_count"),
-        F.col("speeding_events_count").cast("long").alias("speeding_events_count"),
-        "first_reading", "last_reading", F.col("devices").cast("long").alias("devices"),
-    )
-    store.write(state, SUMMARY_TABLE, "Running per-policy driving summary", tag=batch_id)
+
+
+def append_changes(log_dir: str):
+    """A ``foreachBatch`` sink writing each batch's changed rows under its batch id.
+
+    A replayed batch overwrites its own folder with the same rows, so the
+    change log holds every batch exactly once.
+    """
+    def write(changed: DataFrame, batch_id: int) -> None:
+        _write_output(log_dir, changed, batch_id)
+
+    return write
+
+
+def latest_rows(log: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The current table of a change log: each key's row from its latest batch."""
+    return latest_per_group(log, [key], [F.col("batch")], columns)
+
+
+SUMMARY_COLUMNS = ["policy_id", "readings", "max_mileage", "min_mileage", "hard_braking_count",
+                   "speeding_events_count", "first_reading", "last_reading", "devices"]
 
 
 def policy_risk_view(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -419,12 +402,17 @@ def policy_risk_view(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
                          "devices")
 
 
-def stream_policy_risk_running(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
+def stream_policy_risk_running(spark: SparkSession, source_dir: str, log_dir: str, checkpoint: str,
                                rules: Rules = DEFAULT_RULES, available_now: bool = True,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each policy's driving summary and risk, kept current as readings stream in."""
+    """Each policy's driving summary and risk, kept current as readings stream in.
+
+    The running aggregates live in the stream's state store; each batch
+    appends only the policies it changed to a change log, and the current
+    summary is the latest row per policy.
+    """
     readings = _typed_readings(spark, source_dir, rules, max_files_per_trigger)
-    writer = readings.writeStream.foreachBatch(lambda df, bid: policy_risk_batch(store, df, bid, rules)).option(
-        "checkpointLocation", checkpoint)
+    writer = policy_summary_aggregates(readings, rules).writeStream.outputMode("update").foreachBatch(
+        append_changes(log_dir)).option("checkpointLocation", checkpoint)
     _run(writer, available_now)
-    return policy_risk_view(store.read(SUMMARY_TABLE), rules)
+    return policy_risk_view(latest_rows(spark.read.parquet(log_dir), "policy_id", SUMMARY_COLUMNS), rules)

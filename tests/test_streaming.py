@@ -95,14 +95,15 @@ def test_payout_totals_survive_restart(spark, scratch_dir):
 
 @pytest.mark.parametrize("replay", [False, True])
 def test_policy_risk_survives_restart_and_replay(spark, scratch_dir, replay):
-    store = TableStore(spark, os.path.join(scratch_dir, "tables"), register=False)
-    ckpt = os.path.join(scratch_dir, "ckpt")
+    log_dir, ckpt = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "ckpt")
     result = run_twice(spark, "iot_telematics", scratch_dir, lambda src, first_run: (
-        streaming.stream_policy_risk_running(spark, src, store, ckpt, max_files_per_trigger=1)))
-    if replay:
-        # Re-applying an already folded batch must change nothing.
-        batch = bronze.bronze_iot_telematics(read_feed(spark, data_dir("sf0.01"), "iot_telematics"))
-        streaming.policy_risk_batch(store, batch, 0)
-        result = streaming.policy_risk_view(store.read(streaming.SUMMARY_TABLE))
+        streaming.stream_policy_risk_running(spark, src, log_dir, ckpt, max_files_per_trigger=1)))
     readings = bronze.bronze_iot_telematics(read_feed(spark, data_dir("sf0.01"), "iot_telematics"))
+    if replay:
+        # A batch replayed after a failure rewrites its own changes, nothing more.
+        logged = spark.read.parquet(log_dir).filter(F.col("batch") == 0).drop("batch")
+        first = spark.createDataFrame(logged.collect(), logged.schema)
+        streaming.append_changes(log_dir)(first, 0)
+        log = spark.read.parquet(log_dir)
+        result = streaming.policy_risk_view(streaming.latest_rows(log, "policy_id", streaming.SUMMARY_COLUMNS))
     assert rows_match(rows(result), rows(telematics.telematics_policy_summary(readings)))
