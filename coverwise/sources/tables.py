@@ -116,13 +116,12 @@ class TableStore:
         """
         quoted = comment.replace("'", "\\'")
         try:
-            existing = [t for t in self.spark.catalog.listTables() if t.name == name]
-            if existing and (existing[0].isTemporary or existing[0].tableType == "VIEW"):
-                return
-            if existing:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-                self.spark.sql(f"REFRESH TABLE {name}")
-            else:
+            if not self.spark.catalog.tableExists(name):
                 self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}' COMMENT '{quoted}'")
+                return
+            table = self.spark.catalog.getTable(name)
+            if table.isTemporary or table.tableType == "VIEW":
+                return
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         except AnalysisException:
             return
