@@ -104,8 +104,9 @@ class Rules:
     # True uses the exact percentile instead of Spark's sketch.
     exact_percentiles: bool = False
 
-    # Claim lifecycle: a CLOSED claim paid after filing is relabelled REOPENED.
-    relabel_reopened: bool = True
+    # Claim lifecycle: a CLOSED claim whose last payment is more than this many
+    # days after filing is relabelled REOPENED; None switches the relabel off.
+    reopen_after_days: int | None = 0
 
     # Keep months or groups that have claims but no premiums/new policies.
     keep_claim_only_months: bool = False

@@ -140,7 +140,7 @@ def kpi_claim_processing_lag(spark, raw_dir, store=None, write=True):
 
 def kpi_claim_processing_lag_no_reopen(spark, raw_dir):
     """Processing lag with the REOPENED relabel switched off."""
-    rules = dataclasses.replace(REPORT_RULES, relabel_reopened=False)
+    rules = dataclasses.replace(REPORT_RULES, reopen_after_days=None)
     return layers(spark, raw_dir, rules).kpi_claim_processing_lag
 
 

@@ -131,8 +131,9 @@ def merge_claims_lifecycle(store: TableStore, claims: DataFrame, risk: DataFrame
     status = F.col("status")
     refreshed = stale.join(new_totals, "claim_id", "left").withColumn(
         "status",
-        F.when((status == "CLOSED") & (F.col("__last") > F.col("filed_date")), F.lit("REOPENED")).otherwise(status)
-        if rules.relabel_reopened else status,
+        F.when((status == "CLOSED") & (F.col("__last") > F.date_add("filed_date", rules.reopen_after_days)),
+               F.lit("REOPENED")).otherwise(status)
+        if rules.reopen_after_days is not None else status,
     ).withColumn("total_amount_paid", F.coalesce("__paid", F.lit(0.0))).withColumn(
         "last_payment_date", F.col("__last")
     ).select(*fact.columns)

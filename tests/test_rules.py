@@ -123,3 +123,19 @@ def test_active_policy_and_leakage_screen(spark):
     dim = spark.createDataFrame([(9, True)], "customer_id long, is_current boolean")
     kept = sorted(r.policy_id for r in gold.kpi_premium_leakage_analysis(risk, dim, rules).collect())
     assert kept == [2, 7, 8]
+
+
+def test_reopen_threshold_in_days(spark):
+    claims = [{"claim_id": i, "policy_id": 1, "incident_date": "2024-02-01", "filed_date": "2024-02-10",
+               "status": "closed"} for i in range(3)]
+    payouts = [{"payment_id": i, "claim_id": i, "payment_date": d, "amount_paid": "5"}
+               for i, d in enumerate(["2024-02-11", "2024-02-15", "2024-02-16"])]
+    policies = raw(spark, "policies", [{"policy_id": 1, "customer_id": 7, "start_date": "2024-01-01"}])
+    customers = raw(spark, "policyholders", [{"customer_id": 7, "name": "Z", "updated_at": "2024-01-01 00:00:00"}])
+    rules = dataclasses.replace(DEFAULT_RULES, reopen_after_days=5)
+    dim = silver.dim_customers(bronze.bronze_customers(customers))
+    risk = silver.fact_policy_risk_profile(bronze.bronze_policies(policies),
+                                           bronze.bronze_iot_telematics(raw(spark, "iot_telematics", [])), dim)
+    out = silver.fact_claims_lifecycle(bronze.bronze_claims(raw(spark, "claims", claims)), risk,
+                                       bronze.bronze_payouts(raw(spark, "payouts", payouts)), rules)
+    assert [r.status for r in out.orderBy("claim_id").collect()] == ["CLOSED", "CLOSED", "REOPENED"]

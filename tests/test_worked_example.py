@@ -141,7 +141,7 @@ def test_kpis(book, spark):
         (M(2025, 1, 1), 1000.0, 0.0, 0.0, "NORMAL")]
     assert [round(r[4], 6) for r in loss] == [192.857143, 400.0, 0.0]
     assert [tuple(r) for r in book.kpi_claim_processing_lag.collect()] == [(M(2024, 1, 1), 1, 0.0, 0, 1, 0)]
-    no_reopen = Layers(spark, book.raw_dir, dataclasses.replace(RULES, relabel_reopened=False), fmt="json")
+    no_reopen = Layers(spark, book.raw_dir, dataclasses.replace(RULES, reopen_after_days=None), fmt="json")
     assert [tuple(r) for r in no_reopen.kpi_claim_processing_lag.collect()] == [(M(2024, 1, 1), 2, 33.5, 0, 1, 1)]
     assert [tuple(r) for r in book.kpi_premium_leakage_analysis.collect()] == [
         (103, 2, 8.0, "HIGH", 300.0, 850.0, 1150, "Increase Premium on Renewal")]
