@@ -1,8 +1,8 @@
 """Business constants and switches shared by every layer.
 
-The values define what the published tables mean: changing one changes
-what a published table means, so they live in one frozen object that callers
-can copy with ``dataclasses.replace`` to run a variant.
+The values define what the published tables mean, so they live in one
+frozen object that callers can copy with ``dataclasses.replace`` to run a
+variant.
 """
 
 from __future__ import annotations
