@@ -347,6 +347,12 @@ def earned_premium_monthly(spark, raw_dir):
     return portfolio.earned_premium_monthly(layers(spark, raw_dir).bronze_policies)
 
 
+def earned_loss_ratio_monthly(spark, raw_dir):
+    """Monthly payments against premium earned day by day over each cover."""
+    lay = layers(spark, raw_dir)
+    return portfolio.earned_loss_ratio_monthly(lay.bronze_policies, lay.bronze_payouts)
+
+
 def policies_in_force_monthly(spark, raw_dir):
     """Policies in force at each month end, by policy type."""
 

@@ -825,3 +825,24 @@ SELECT * FROM (VALUES
   ('kpi_premium_leakage_analysis', (SELECT count(*) FROM leakage)),
   ('kpi_frequency_severity', (SELECT count(*) FROM exposure))
 ) AS t(table_name, row_count)"""
+
+EARNED_LOSS_RATIO_MONTHLY = f"""WITH {BRONZE_CTES},
+terms AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY policy_id ORDER BY premium_amount DESC, end_date DESC, start_date ASC,
+      policy_type DESC NULLS LAST) AS rn
+    FROM bronze_policies WHERE policy_id IS NOT NULL AND start_date IS NOT NULL AND end_date IS NOT NULL
+      AND end_date >= start_date AND premium_amount > 0) WHERE rn = 1),
+days AS (
+  SELECT premium_amount / (date_diff('day', start_date, end_date) + 1) AS daily,
+    unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS day
+  FROM terms),
+earned AS (SELECT CAST(date_trunc('month', day) AS TIMESTAMP) AS month, sum(daily) AS earned_premium FROM days GROUP BY 1),
+{_FIRST_PAYMENTS.format(cond='payment_date IS NOT NULL AND amount_paid IS NOT NULL').strip()},
+paid AS (SELECT {_MONTH.format('payment_date')} AS month, sum(amount_paid) AS claims_paid, count(*) AS payments
+         FROM first_payments GROUP BY 1)
+SELECT coalesce(e.month, p.month) AS month, coalesce(e.earned_premium, 0.0) AS earned_premium,
+  coalesce(p.claims_paid, 0.0) AS claims_paid, coalesce(p.payments, 0) AS payments,
+  CASE WHEN coalesce(e.earned_premium, 0.0) > 0 THEN coalesce(p.claims_paid, 0.0) / e.earned_premium * 100 END
+    AS earned_loss_ratio_percentage
+FROM earned e FULL JOIN paid p ON e.month = p.month"""

@@ -12,6 +12,7 @@ from coverwise.functions.text import name_key
 from coverwise.operators.components import connected_components
 from coverwise.operators.keys import join_null_safe, latest_per_group
 from coverwise.operators.ranking import count_lower_in_group
+from coverwise.plans.claims import distinct_payments
 from coverwise.plans.gold import loss_measures
 
 
@@ -310,3 +311,25 @@ def policy_customer_as_of_start(policies: DataFrame, dim: DataFrame) -> DataFram
         "policy_id", "customer_id", "start_date", "name", "state", "credit_score", "valid_from"
     )
 
+
+
+def earned_loss_ratio_monthly(policies: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Monthly payments against premium earned in the month.
+
+    The written-premium loss ratio books a whole term's premium in its start
+    month; here premium is earned day by day over the cover, and each payment
+    counts once in the month it was paid.
+    """
+    earned = earned_premium_monthly(policies).groupBy("month").agg(F.sum("earned_premium").alias("earned_premium"))
+    paid = distinct_payments(payouts.filter(F.col("payment_date").isNotNull() & F.col("amount_paid").isNotNull()))
+    monthly_paid = paid.groupBy(F.date_trunc("month", "payment_date").alias("month")).agg(
+        F.sum("amount_paid").alias("claims_paid"), F.count(F.lit(1)).alias("payments")
+    )
+    joined = earned.join(monthly_paid, "month", "full")
+    premium = F.coalesce("earned_premium", F.lit(0.0))
+    claims_paid = F.coalesce("claims_paid", F.lit(0.0))
+    return joined.select(
+        "month", premium.alias("earned_premium"), claims_paid.alias("claims_paid"),
+        F.coalesce("payments", F.lit(0)).cast("long").alias("payments"),
+        F.when(premium > 0, claims_paid / premium * 100).alias("earned_loss_ratio_percentage"),
+    )

@@ -43,6 +43,7 @@ ANALYTICS = [
     "loss_ratio_by_risk_category",
     "earned_premium_monthly",
     "policies_in_force_monthly",
+    "earned_loss_ratio_monthly",
     "multi_identity_customers",
     "coverage_gaps",
     "policy_overlaps_by_interval",
