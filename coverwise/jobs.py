@@ -377,6 +377,11 @@ def policy_renewal_chains(spark, raw_dir):
     return portfolio.policy_renewal_chains(layers(spark, raw_dir).bronze_policies)
 
 
+def policy_lapse_rates(spark, raw_dir):
+    """Monthly terms ended and the share not renewed, by policy type."""
+    return portfolio.policy_lapse_rates(layers(spark, raw_dir).bronze_policies)
+
+
 def coverage_gaps(spark, raw_dir):
     """Uncovered periods between two covered periods of a vehicle."""
 

@@ -846,3 +846,21 @@ SELECT coalesce(e.month, p.month) AS month, coalesce(e.earned_premium, 0.0) AS e
   CASE WHEN coalesce(e.earned_premium, 0.0) > 0 THEN coalesce(p.claims_paid, 0.0) / e.earned_premium * 100 END
     AS earned_loss_ratio_percentage
 FROM earned e FULL JOIN paid p ON e.month = p.month"""
+
+POLICY_LAPSE_RATES = f"""WITH {BRONZE_CTES},
+terms AS (
+  SELECT * FROM (
+    SELECT policy_id, customer_id, vehicle_id, start_date, end_date, policy_type,
+      row_number() OVER (PARTITION BY policy_id ORDER BY start_date ASC, end_date IS NULL DESC, end_date DESC,
+        customer_id DESC, vehicle_id DESC, policy_type DESC NULLS LAST) AS rn
+    FROM bronze_policies WHERE policy_id IS NOT NULL AND customer_id IS NOT NULL AND vehicle_id IS NOT NULL
+      AND start_date IS NOT NULL) WHERE rn = 1),
+horizon AS (SELECT max(start_date) AS h FROM terms),
+judged AS (
+  SELECT a.*, EXISTS (SELECT 1 FROM terms b WHERE b.policy_id <> a.policy_id AND b.customer_id = a.customer_id
+      AND b.vehicle_id = a.vehicle_id AND b.start_date BETWEEN a.end_date - 30 AND a.end_date + 31) AS renewed
+  FROM terms a, horizon WHERE a.end_date IS NOT NULL AND a.end_date + 31 <= horizon.h)
+SELECT CAST(date_trunc('month', end_date) AS TIMESTAMP) AS month, policy_type, count(*) AS ended,
+  count(*) FILTER (WHERE renewed) AS renewed, count(*) - count(*) FILTER (WHERE renewed) AS lapsed,
+  (count(*) - count(*) FILTER (WHERE renewed)) / count(*) AS lapse_rate
+FROM judged GROUP BY 1, 2"""

@@ -179,38 +179,48 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     )
 
 
-def policy_renewal_chains(policies: DataFrame, before_days: int = 30, after_days: int = 31,
-                          bucket_days: int = 32) -> DataFrame:
-    """Successive terms on one customer and vehicle linked into renewal chains.
-
-    Candidate successors are found by an equi-join on (customer, vehicle,
-    start bucket) over the few buckets covering each term's renewal window,
-    so only terms close in time are compared, never all pairs of a fleet.
-    """
+def renewal_terms(policies: DataFrame) -> DataFrame:
+    """One term per policy id: its earliest start and, among rows with that
+    start, its latest end (an open end counts as latest)."""
     rows = policies.filter(
         F.col("policy_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("vehicle_id").isNotNull()
         & F.col("start_date").isNotNull()
     )
-    nodes = latest_per_group(
+    return latest_per_group(
         rows, ["policy_id"],
         [-F.unix_date("start_date"), F.col("end_date").isNull(), F.col("end_date")],
-        ["policy_id", "customer_id", "vehicle_id", "start_date", "end_date"],
+        ["policy_id", "customer_id", "vehicle_id", "start_date", "end_date", "policy_type"],
     )
-    succ = nodes.select(
+
+
+def renewal_links(terms: DataFrame, before_days: int = 30, after_days: int = 31, bucket_days: int = 32) -> DataFrame:
+    """Edges (src, dst): term ``dst`` starts within the renewal window of term ``src``.
+
+    Candidate successors are found by an equi-join on (customer, vehicle,
+    start bucket) over the few buckets covering each term's renewal window,
+    so only terms close in time are compared, never all pairs of a fleet.
+    """
+    succ = terms.select(
         F.col("policy_id").alias("b_id"), "customer_id", "vehicle_id", F.col("start_date").alias("b_start"),
         F.floor(F.unix_date("start_date") / bucket_days).alias("bucket"),
     )
     lo = F.floor((F.unix_date("end_date") - before_days) / bucket_days)
     hi = F.floor((F.unix_date("end_date") + after_days) / bucket_days)
-    pred = nodes.filter(F.col("end_date").isNotNull()).select(
+    pred = terms.filter(F.col("end_date").isNotNull()).select(
         F.col("policy_id").alias("a_id"), "customer_id", "vehicle_id", "end_date",
         F.explode(F.sequence(lo, hi)).alias("bucket"),
     )
-    edges = pred.join(succ, ["customer_id", "vehicle_id", "bucket"]).filter(
+    return pred.join(succ, ["customer_id", "vehicle_id", "bucket"]).filter(
         (F.col("a_id") != F.col("b_id"))
         & (F.col("b_start") >= F.date_sub("end_date", before_days))
         & (F.col("b_start") <= F.date_add("end_date", after_days))
     ).select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"))
+
+
+def policy_renewal_chains(policies: DataFrame) -> DataFrame:
+    """Successive terms on one customer and vehicle linked into renewal chains."""
+    nodes = renewal_terms(policies)
+    edges = renewal_links(nodes)
     labels = connected_components(nodes.select(F.col("policy_id").alias("id")), edges)
     chained = nodes.join(labels.withColumnRenamed("id", "policy_id"), "policy_id").withColumn(
         "start_day", F.unix_date("start_date").cast("double")
@@ -333,3 +343,24 @@ def earned_loss_ratio_monthly(policies: DataFrame, payouts: DataFrame) -> DataFr
         F.coalesce("payments", F.lit(0)).cast("long").alias("payments"),
         F.when(premium > 0, claims_paid / premium * 100).alias("earned_loss_ratio_percentage"),
     )
+
+
+def policy_lapse_rates(policies: DataFrame, after_days: int = 31) -> DataFrame:
+    """Terms ending each month, by policy type, and the share not renewed.
+
+    A term is renewed when another term of the same customer and vehicle
+    starts within its renewal window.  Only terms whose window has closed
+    before the latest start date in the book are judged.
+    """
+    terms = renewal_terms(policies)
+    horizon = terms.agg(F.max("start_date")).first()[0]
+    renewed = renewal_links(terms).select(F.col("src").alias("policy_id")).distinct().withColumn("renewed", F.lit(True))
+    ended = terms.filter(F.col("end_date").isNotNull() & (F.date_add("end_date", after_days) <= F.lit(horizon)))
+    judged = ended.join(renewed, "policy_id", "left")
+    return judged.groupBy(F.date_trunc("month", "end_date").alias("month"), "policy_type").agg(
+        F.count(F.lit(1)).alias("ended"),
+        F.count_if(F.col("renewed").isNotNull()).alias("renewed"),
+    ).select(
+        "month", "policy_type", "ended", "renewed", (F.col("ended") - F.col("renewed")).alias("lapsed"),
+        ((F.col("ended") - F.col("renewed")) / F.col("ended")).alias("lapse_rate"),
+    )

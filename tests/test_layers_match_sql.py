@@ -44,6 +44,7 @@ ANALYTICS = [
     "earned_premium_monthly",
     "policies_in_force_monthly",
     "earned_loss_ratio_monthly",
+    "policy_lapse_rates",
     "multi_identity_customers",
     "coverage_gaps",
     "policy_overlaps_by_interval",
