@@ -39,9 +39,16 @@ from coverwise.streaming import jobs as streaming
 REPORT_RULES = dataclasses.replace(DEFAULT_RULES, as_of=REPORT_AS_OF)
 
 
-def layers(spark: SparkSession, raw_dir: str, rules: Rules = REPORT_RULES, materialize: bool = False) -> Layers:
+# Silver tables a job reads more than once, checkpointed so each is built once.
+RISK = frozenset({"fact_policy_risk_profile"})
+RISK_AND_CLAIMS = frozenset({"fact_policy_risk_profile", "fact_claims_lifecycle"})
+DIM_AND_RISK = frozenset({"dim_customers", "fact_policy_risk_profile"})
+
+
+def layers(spark: SparkSession, raw_dir: str, rules: Rules = REPORT_RULES,
+           materialize: bool | frozenset[str] = False) -> Layers:
     """All layers over one landing directory; ``materialize`` checkpoints the
-    silver tables for jobs that read them more than once."""
+    silver tables (all, or the named ones) for jobs that read them more than once."""
     return Layers(prepare(spark), raw_dir, rules, materialize=materialize)
 
 
@@ -88,7 +95,6 @@ def bronze_customers_strict_address(spark, raw_dir):
 
 def bronze_claims_month_day_dates(spark, raw_dir):
     """Claim incident dates reading dashed month-day-year text as month then day of month."""
-
     rules = dataclasses.replace(REPORT_RULES, incident_date_formats=INCIDENT_DATE_FORMATS_MONTH_DAY)
     typed = bronze.type_claims(read_feed(prepare(spark), raw_dir, "claims"), rules)
     return typed.select(
@@ -106,7 +112,6 @@ def dim_customers(spark, raw_dir, store=None, write=True):
 
 def dim_customers_full_history(spark, raw_dir):
     """Customer dimension keeping every distinct change of each customer id."""
-
     return silver.dim_customers(layers(spark, raw_dir).bronze_customers, REPORT_RULES, full_history=True)
 
 
@@ -124,13 +129,13 @@ def fact_claims_lifecycle(spark, raw_dir, store=None, write=True):
 
 def kpi_loss_ratio(spark, raw_dir, store=None, write=True):
     """Monthly loss ratio with severity band."""
-    return _publish(spark, layers(spark, raw_dir, materialize=True).kpi_loss_ratio, "kpi_loss_ratio", store, write)
+    return _publish(spark, layers(spark, raw_dir, materialize=RISK).kpi_loss_ratio, "kpi_loss_ratio", store, write)
 
 
 def kpi_loss_ratio_all_months(spark, raw_dir):
     """Monthly loss ratio keeping months with claims but no new premiums."""
     rules = dataclasses.replace(REPORT_RULES, keep_claim_only_months=True)
-    return layers(spark, raw_dir, rules, materialize=True).kpi_loss_ratio
+    return layers(spark, raw_dir, rules, materialize=RISK).kpi_loss_ratio
 
 
 def kpi_claim_processing_lag(spark, raw_dir, store=None, write=True):
@@ -147,36 +152,36 @@ def kpi_claim_processing_lag_no_reopen(spark, raw_dir):
 def kpi_premium_leakage_analysis(spark, raw_dir, store=None, write=True):
     """Active high-risk policies priced low for their type (as of the report day)."""
     return _publish(
-        spark, layers(spark, raw_dir, materialize=True).kpi_premium_leakage_analysis, "kpi_premium_leakage_analysis", store, write
+        spark, layers(spark, raw_dir, materialize=DIM_AND_RISK).kpi_premium_leakage_analysis, "kpi_premium_leakage_analysis", store, write
     )
 
 
 def kpi_premium_leakage_exact(spark, raw_dir):
     """Premium leakage list using the exact lower-quartile premium per type."""
     rules = dataclasses.replace(REPORT_RULES, exact_percentiles=True)
-    return layers(spark, raw_dir, rules, materialize=True).kpi_premium_leakage_analysis
+    return layers(spark, raw_dir, rules, materialize=DIM_AND_RISK).kpi_premium_leakage_analysis
 
 
 def premium_gap_all_active_policies(spark, raw_dir):
     """Expected premium, shortfall and recommendation for every active policy row."""
-    lay = layers(spark, raw_dir, materialize=True)
+    lay = layers(spark, raw_dir, materialize=DIM_AND_RISK)
     return gold.premium_gap_all_active(lay.fact_policy_risk_profile, lay.dim_customers, REPORT_RULES)
 
 
 def kpi_frequency_severity(spark, raw_dir, store=None, write=True):
     """Claim frequency per 1,000 new policies and severity by month and type."""
-    return _publish(spark, layers(spark, raw_dir, materialize=True).kpi_frequency_severity, "kpi_frequency_severity", store, write)
+    return _publish(spark, layers(spark, raw_dir, materialize=RISK).kpi_frequency_severity, "kpi_frequency_severity", store, write)
 
 
 def kpi_frequency_severity_all_months(spark, raw_dir):
     """Frequency and severity keeping groups with claims but no new policies."""
     rules = dataclasses.replace(REPORT_RULES, keep_claim_only_months=True)
-    return layers(spark, raw_dir, rules, materialize=True).kpi_frequency_severity
+    return layers(spark, raw_dir, rules, materialize=RISK).kpi_frequency_severity
 
 
 def monthly_kpi_dashboard(spark, raw_dir, store=None, write=True):
     """One wide row per month from loss ratio, processing lag and frequency."""
-    lay = layers(spark, raw_dir, materialize=True)
+    lay = layers(spark, raw_dir, materialize=RISK_AND_CLAIMS)
     df = gold.monthly_kpi_dashboard(lay.kpi_loss_ratio, lay.kpi_claim_processing_lag, lay.kpi_frequency_severity)
     return _publish(spark, df, "kpi_monthly_dashboard", store, write)
 
@@ -185,51 +190,43 @@ def monthly_kpi_dashboard(spark, raw_dir, store=None, write=True):
 
 def claims_development_triangle(spark, raw_dir):
     """Paid-loss development triangle by accident month."""
-
     lay = layers(spark, raw_dir)
     return claims.claims_development_triangle(lay.bronze_claims, lay.bronze_payouts)
 
 
 def claim_aging_open(spark, raw_dir):
     """Open claims by type and age bucket at the report day."""
-
     return claims.claim_aging_open(layers(spark, raw_dir).fact_claims_lifecycle, REPORT_AS_OF)
 
 
 def overpaid_claims(spark, raw_dir):
     """Claims paid more than claimed, each payment counted once."""
-
     lay = layers(spark, raw_dir)
     return claims.overpaid_claims(lay.bronze_claims, lay.bronze_payouts)
 
 
 def paid_claims_outside_cover(spark, raw_dir):
     """Paid claims whose incident lies outside the cover, with the reason."""
-
     return claims.paid_claims_outside_cover(layers(spark, raw_dir).fact_claims_lifecycle)
 
 
 def approx_claim_amount_quantiles(spark, raw_dir):
     """Sketch-based claim amount quantiles per claim type."""
-
     return claims.approx_claim_amount_quantiles(layers(spark, raw_dir).bronze_claims)
 
 
 def claim_reporting_delay(spark, raw_dir):
     """Incident-to-filing delay per claim type."""
-
     return claims.claim_reporting_delay(layers(spark, raw_dir).bronze_claims)
 
 
 def repeat_claimants(spark, raw_dir):
     """Policyholders with three or more incidents within one year."""
-
     return claims.repeat_claimants(layers(spark, raw_dir).fact_claims_lifecycle)
 
 
 def payment_method_monthly(spark, raw_dir):
     """Monthly payout volume and amount by payment method."""
-
     return claims.payment_method_monthly(layers(spark, raw_dir).bronze_payouts)
 
 
@@ -237,113 +234,96 @@ def payment_method_monthly(spark, raw_dir):
 
 def approx_distinct_devices_monthly(spark, raw_dir):
     """Monthly readings with distinct device and policy estimates."""
-
     return telematics.approx_distinct_devices_monthly(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def approx_top_reading_policies(spark, raw_dir):
     """The twenty policies sending the most readings."""
-
     return telematics.top_reading_policies(layers(spark, raw_dir).bronze_iot_telematics, 20)
 
 
 def telematics_policy_summary(spark, raw_dir):
     """Driving summary and rule-based risk for every policy id in the feed."""
-
     return telematics.telematics_policy_summary(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def telematics_daily_driving(spark, raw_dir):
     """Daily driving per policy and device."""
-
     return telematics.telematics_daily_driving(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def odometer_rollbacks(spark, raw_dir):
     """Readings whose odometer went backwards."""
-
     return telematics.odometer_rollbacks(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def device_reporting_gaps(spark, raw_dir):
     """Silences of more than seven days per device."""
-
     return telematics.device_reporting_gaps(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def speeding_by_hour_of_day(spark, raw_dir):
     """Speeding and hard-braking shares per hour of day."""
-
     return telematics.speeding_by_hour_of_day(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def trip_sessions(spark, raw_dir):
     """Device trips split by thirty minutes of silence."""
-
     return telematics.trip_sessions(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def reading_lateness_profile(spark, raw_dir):
     """Arrival delay of readings by reading month."""
-
     return telematics.reading_lateness_profile(layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def top_risky_policies(spark, raw_dir):
     """The 100 policies with the highest telematics risk score."""
-
     return telematics.top_risky_policies(layers(spark, raw_dir).fact_policy_risk_profile, 100)
 
 
 def premium_per_mile(spark, raw_dir):
     """Premium per 1,000 miles driven, ranked within policy type."""
-
-    return telematics.premium_per_mile(layers(spark, raw_dir, materialize=True).fact_policy_risk_profile)
+    return telematics.premium_per_mile(layers(spark, raw_dir, materialize=RISK).fact_policy_risk_profile)
 
 
 # Portfolio -------------------------------------------------------------------
 
 def customer_360(spark, raw_dir):
     """One summary row per current customer."""
-
-    lay = layers(spark, raw_dir, materialize=True)
+    lay = layers(spark, raw_dir, materialize=DIM_AND_RISK)
     return portfolio.customer_360(lay.dim_customers, lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
 
 
 def _loss_ratio_by(spark, raw_dir, risk_key, claim_key, name):
 
-    lay = layers(spark, raw_dir, materialize=True)
+    lay = layers(spark, raw_dir, materialize=RISK)
     return portfolio.loss_ratio_by(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle, risk_key, claim_key, name)
 
 
 def loss_ratio_by_policy_type(spark, raw_dir):
     """Whole-period loss ratio per policy type."""
-
     return _loss_ratio_by(spark, raw_dir, F.col("policy_type"), F.col("policy_type"), "policy_type")
 
 
 def loss_ratio_by_state(spark, raw_dir):
     """Whole-period loss ratio per customer state."""
-
     return _loss_ratio_by(spark, raw_dir, F.col("state"), F.col("state"), "state")
 
 
 def loss_ratio_by_credit_band(spark, raw_dir):
     """Whole-period loss ratio per credit-score band."""
-
     return _loss_ratio_by(spark, raw_dir, credit_band("credit_score"), credit_band("credit_score"), "credit_band")
 
 
 def loss_ratio_by_risk_category(spark, raw_dir):
     """Loss ratio and claim rate per telematics risk band."""
-
-    lay = layers(spark, raw_dir, materialize=True)
+    lay = layers(spark, raw_dir, materialize=RISK_AND_CLAIMS)
     return portfolio.loss_ratio_by_risk_category(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
 
 
 def earned_premium_monthly(spark, raw_dir):
     """Premium earned per calendar month and policy type."""
-
     return portfolio.earned_premium_monthly(layers(spark, raw_dir).bronze_policies)
 
 
@@ -355,25 +335,21 @@ def earned_loss_ratio_monthly(spark, raw_dir):
 
 def policies_in_force_monthly(spark, raw_dir):
     """Policies in force at each month end, by policy type."""
-
     return portfolio.policies_in_force_monthly(layers(spark, raw_dir).bronze_policies)
 
 
 def multi_identity_customers(spark, raw_dir):
     """People under several customer ids with one name and birth date."""
-
     return portfolio.multi_identity_customers(layers(spark, raw_dir).bronze_customers)
 
 
 def customer_identity_clusters(spark, raw_dir):
     """Customer ids grouped into parties by name and birth date or address."""
-
     return portfolio.customer_identity_clusters(layers(spark, raw_dir).bronze_customers)
 
 
 def policy_renewal_chains(spark, raw_dir):
     """Successive policy terms linked into renewal chains."""
-
     return portfolio.policy_renewal_chains(layers(spark, raw_dir).bronze_policies)
 
 
@@ -384,19 +360,16 @@ def policy_lapse_rates(spark, raw_dir):
 
 def coverage_gaps(spark, raw_dir):
     """Uncovered periods between two covered periods of a vehicle."""
-
     return portfolio.coverage_gaps(layers(spark, raw_dir).bronze_policies)
 
 
 def policy_overlaps_by_interval(spark, raw_dir):
     """Policies whose cover dates really overlap another of the same vehicle."""
-
     return portfolio.policy_overlaps_by_interval(layers(spark, raw_dir).bronze_policies)
 
 
 def policy_customer_as_of_start(spark, raw_dir):
     """Each policy with the customer version valid on its start date."""
-
     lay = layers(spark, raw_dir)
     return portfolio.policy_customer_as_of_start(lay.bronze_policies, lay.dim_customers)
 
@@ -405,7 +378,6 @@ def policy_customer_as_of_start(spark, raw_dir):
 
 def feed_quality_report(spark, raw_dir):
     """Flagged, clear and unknown counts per feed and quality flag."""
-
     lay = layers(spark, raw_dir)
     return quality.feed_quality_report({
         "policyholders": lay.bronze_customers, "policies": lay.bronze_policies, "claims": lay.bronze_claims,
@@ -415,14 +387,12 @@ def feed_quality_report(spark, raw_dir):
 
 def duplicate_key_report(spark, raw_dir):
     """Repeated and conflicting keys per raw feed."""
-
     lay = layers(spark, raw_dir)
     return quality.duplicate_key_report({f: lay.raw(f) for f in quality.FEED_KEYS})
 
 
 def orphan_records_report(spark, raw_dir):
     """Every dangling reference across the feeds."""
-
     lay = layers(spark, raw_dir)
     return quality.orphan_records_report({f: lay.raw(f) for f in FEEDS}, lay.dim_customers)
 
@@ -431,13 +401,11 @@ def orphan_records_report(spark, raw_dir):
 
 def _run_store(spark: SparkSession, label: str) -> TableStore:
     """A table store of its own for one run, inside the shared work folder."""
-
     return TableStore(spark, f"{work_root(spark)}/{label}/{uuid.uuid4().hex}")
 
 
 def refresh_all_layers(spark, raw_dir, store=None, rules=REPORT_RULES):
     """Rebuild the twelve layer tables in dependency order; returns row counts."""
-
     prepare(spark)
     return refresh.refresh_all_layers(spark, raw_dir, store or TableStore.in_work_root(spark), rules)
 
@@ -448,8 +416,6 @@ MERGE_CUTOFF = "2024-01-01 00:00:00"
 
 def upsert_dim_customers(spark, raw_dir, store=None):
     """Build the dimension from changes before the cutoff, then merge the rest."""
-
-
     lay = layers(spark, raw_dir)
     store = store or _run_store(spark, "upsert_dim_customers")
     cutoff = F.to_timestamp(F.lit(UPSERT_CUTOFF))
@@ -463,9 +429,7 @@ def upsert_dim_customers(spark, raw_dir, store=None):
 
 def merge_claims_lifecycle_incremental(spark, raw_dir, store=None):
     """Build the claims fact from the first batch, then merge the second (twice)."""
-
-
-    lay = layers(spark, raw_dir, materialize=True)
+    lay = layers(spark, raw_dir, materialize=RISK)
     store = store or _run_store(spark, "merge_claims_lifecycle")
     cutoff = F.to_timestamp(F.lit(MERGE_CUTOFF))
     claims_first = F.col("filed_date").isNull() | (F.col("filed_date").cast("timestamp") < cutoff)
@@ -486,28 +450,24 @@ def merge_claims_lifecycle_incremental(spark, raw_dir, store=None):
 
 def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
     """Output and checkpoint folders of one streaming run in the shared work folder."""
-
     base = f"{work_root(spark)}/{label}/{uuid.uuid4().hex}"
     return f"{base}/table", f"{base}/checkpoint"
 
 
 def stream_bronze_iot_telematics(spark, raw_dir):
     """Append-only stream of typed telematics readings into the bronze table."""
-
     out, ckpt = _stream_dirs(prepare(spark), "stream_bronze_iot_telematics")
     return streaming.ingest_bronze(spark, raw_dir, "iot_telematics", out, ckpt)
 
 
 def stream_bronze_payouts(spark, raw_dir):
     """Append-only stream of typed payouts into the bronze table."""
-
     out, ckpt = _stream_dirs(prepare(spark), "stream_bronze_payouts")
     return streaming.ingest_bronze(spark, raw_dir, "payouts", out, ckpt)
 
 
 def stream_speeding_windows_hourly(spark, raw_dir):
     """Hourly per-policy counts from the reading stream, readings up to a day late."""
-
     out, ckpt = _stream_dirs(prepare(spark), "stream_speeding_windows_hourly")
     state = TableStore(spark, out.rsplit("/", 1)[0] + "/state", register=False)
     return streaming.stream_speeding_windows_hourly(spark, raw_dir, state, out, ckpt)
@@ -515,14 +475,12 @@ def stream_speeding_windows_hourly(spark, raw_dir):
 
 def stream_late_arrival_monitor(spark, raw_dir):
     """Per arrival hour feed-health counts from the reading stream."""
-
     out, ckpt = _stream_dirs(prepare(spark), "stream_late_arrival_monitor")
     return streaming.stream_late_arrival_monitor(spark, raw_dir, out, ckpt)
 
 
 def stream_trip_sessions(spark, raw_dir):
     """Per-device trips from the reading stream, readings up to two hours late."""
-
     out, ckpt = _stream_dirs(prepare(spark), "stream_trip_sessions")
     state = TableStore(spark, out.rsplit("/", 1)[0] + "/state", register=False)
     return streaming.stream_trip_sessions(spark, raw_dir, state, out, ckpt)
@@ -530,14 +488,12 @@ def stream_trip_sessions(spark, raw_dir):
 
 def stream_payout_totals(spark, raw_dir):
     """Per-claim payout totals kept current from the payment stream."""
-
     out, ckpt = _stream_dirs(prepare(spark), "stream_payout_totals")
     return streaming.stream_payout_totals(spark, raw_dir, TableStore(spark, out, register=False), ckpt)
 
 
 def stream_policy_risk_running(spark, raw_dir):
     """Running per-policy driving summary and risk from the reading stream."""
-
     out, ckpt = _stream_dirs(prepare(spark), "stream_policy_risk_running")
     return streaming.stream_policy_risk_running(spark, raw_dir, out, ckpt)
 
@@ -546,13 +502,11 @@ def stream_policy_risk_running(spark, raw_dir):
 
 def claim_frequency_model(spark, raw_dir):
     """Expected annual claim count per policy from a Poisson model."""
-
-    lay = layers(spark, raw_dir, materialize=True)
+    lay = layers(spark, raw_dir, materialize=RISK)
     return models.claim_frequency_model(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
 
 
 def driving_style_clusters(spark, raw_dir):
     """Policies grouped into driving styles by k-means on daily driving."""
-
     return models.driving_style_clusters(
         telematics.telematics_daily_driving(layers(spark, raw_dir).bronze_iot_telematics))

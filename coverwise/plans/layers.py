@@ -4,8 +4,9 @@ Each property is a DataFrame plan; nothing runs until an action.  A query
 that needs several tables composes them into one plan, so Spark prunes the
 columns and the shuffles it does not need and reuses identical exchanges.
 
-With ``materialize`` the silver tables are computed once and cut from their
-lineage with a reliable checkpoint in the shared checkpoint folder.  Reports
+With ``materialize`` (True for all, or a set of table names) the named silver
+tables are computed once and cut from their lineage with a reliable checkpoint
+in the shared checkpoint folder.  Reports
 that read the fact tables several times then scan the telematics feed once
 instead of once per consumer, and a lost executor recomputes from the
 checkpoint rather than from the raw feeds.
@@ -25,7 +26,7 @@ from coverwise.sources.feeds import read_feed
 
 class Layers:
     def __init__(self, spark: SparkSession, raw_dir: str, rules: Rules = DEFAULT_RULES, fmt: str = "parquet",
-                 overrides: dict[str, DataFrame] | None = None, materialize: bool = False):
+                 overrides: dict[str, DataFrame] | None = None, materialize: bool | frozenset[str] = False):
         self.spark = spark
         self.raw_dir = raw_dir
         self.rules = rules
@@ -57,27 +58,28 @@ class Layers:
     def bronze_iot_telematics(self) -> DataFrame:
         return bronze.bronze_iot_telematics(self.raw("iot_telematics"), self.rules)
 
-    def _settle(self, df: DataFrame) -> DataFrame:
-        if not self.materialize:
+    def _settle(self, df: DataFrame, name: str) -> DataFrame:
+        wanted = self.materialize if isinstance(self.materialize, bool) else name in self.materialize
+        if not wanted:
             return df
         ensure_checkpoint_dir(self.spark)
         return df.checkpoint(eager=True)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return self._settle(silver.dim_customers(self.bronze_customers, self.rules))
+        return self._settle(silver.dim_customers(self.bronze_customers, self.rules), "dim_customers")
 
     @cached_property
     def fact_policy_risk_profile(self) -> DataFrame:
         return self._settle(silver.fact_policy_risk_profile(
             self.bronze_policies, self.bronze_iot_telematics, self.dim_customers, self.rules
-        ))
+        ), "fact_policy_risk_profile")
 
     @cached_property
     def fact_claims_lifecycle(self) -> DataFrame:
         return self._settle(silver.fact_claims_lifecycle(
             self.bronze_claims, self.fact_policy_risk_profile, self.bronze_payouts, self.rules
-        ))
+        ), "fact_claims_lifecycle")
 
     @cached_property
     def kpi_loss_ratio(self) -> DataFrame:
