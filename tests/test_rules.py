@@ -3,7 +3,6 @@
 import dataclasses
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from coverwise.config import DEFAULT_RULES
 from coverwise.functions.business import loss_ratio_flag
