@@ -13,6 +13,7 @@ import pytest
 
 from coverwise.config import DEFAULT_RULES
 from coverwise.plans.layers import Layers
+from coverwise.sources.feeds import read_feed
 
 FEEDS = {
     "policyholders": [
@@ -148,3 +149,13 @@ def test_kpis(book, spark):
     assert sorted(tuple(r) for r in book.kpi_frequency_severity.collect()) == [
         (M(2024, 1, 1), "AUTO", 2, 2, 700.0, 500.0, 1000.0), (M(2024, 2, 1), "HOME", 2, 0, 0.0, 0.0, 0.0),
         (M(2025, 1, 1), "AUTO", 1, 0, 0.0, 0.0, 0.0)]
+
+
+def test_malformed_json_line_is_kept_as_nulls(spark, tmp_path):
+    # The second line is deliberately broken, as a sender's truncated record would be.
+    os.makedirs(tmp_path / "payouts")
+    (tmp_path / "payouts" / "part-0.json").write_text(
+        '{"payment_id": 1, "claim_id": 2, "amount_paid": "5"}\n{"payment_id": 3, "claim_\n')
+    rows = read_feed(spark, str(tmp_path), "payouts", fmt="json").collect()
+    assert len(rows) == 2
+    assert rows[0].payment_id == 1 and all(v is None for v in rows[1])
