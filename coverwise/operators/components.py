@@ -43,17 +43,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _apart(lowest: DataFrame) -> DataFrame:
+    """The same rows, with ``src`` computed anew from ``low <= src``.
+
+    Spark then no longer takes the aggregate's partitions for the join's, but
+    shuffles both sides for the join, and only such a join has its hot keys split.
+    """
+    return lowest.select(F.greatest("src", "low").alias("src"), "low")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     lowest = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
-    return both.filter(F.col("dst") > F.col("src")).join(lowest, "src").select(
+    return both.filter(F.col("dst") > F.col("src")).join(_apart(lowest), "src").select(
         F.col("dst").alias("src"), F.col("low").alias("dst")
     ).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("src").agg(F.min("dst").alias("low"))
-    moved = edges.join(lowest, "src").filter(F.col("dst") != F.col("low")).select(
+    moved = edges.join(_apart(lowest), "src").filter(F.col("dst") != F.col("low")).select(
         F.col("dst").alias("src"), F.col("low").alias("dst")
     )
     return moved.union(lowest).distinct()
