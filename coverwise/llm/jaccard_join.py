@@ -93,7 +93,8 @@ def _labelled(keyed: DataFrame, texts: DataFrame, linked: DataFrame) -> DataFram
     texts = texts.select("text_key", "copies", "first_id").join(members, "text_key", "left").select(
         "text_key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "first_id",
         F.when(F.col("head_key").isNull(), F.col("first_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce(F.col("head_key") == F.col("text_key"), F.lit(True)).alias("heads"))
+        F.coalesce(F.col("head_key") == F.col("text_key"), F.lit(True)).alias("heads")
+    ).checkpoint()  # both sides of the next join are then shuffled for it, so a text with very many copies is split
     rows = keyed.select("doc_id", "text_key").join(texts, "text_key", "left")
     known = F.col("heads").isNotNull()
     return rows.select(
