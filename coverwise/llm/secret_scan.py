@@ -91,13 +91,25 @@ def scan_texts(texts: DataFrame, ledger: str | None = None, rules: tuple[Rule, .
             F.filter("spans", lambda s: F.array_contains(ours, s["kind"])))))).alias("spans"))
 
 
+def _findings(docs: DataFrame, ledger: str | None, rules: tuple[Rule, ...], text_col: str) -> DataFrame:
+    """Blobs with findings, to join to all rows.
+
+    Rows stay where they are while the findings fit in memory.  Beyond that
+    both sides are shuffled, and adaptive execution splits a blob with very
+    many copies.
+    """
+    found = scan_texts(docs, ledger, rules, text_col).filter(F.size("spans") > 0).checkpoint()
+    few = (found.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_SPANS
+    return F.broadcast(found) if few else found
+
+
 def find_secrets(docs: DataFrame, ledger: str | None = None, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``spans`` of every row: repeated rows and copies each have their findings.
 
     Null and empty texts have no spans.  Other columns are ignored.
     """
-    found = scan_texts(docs, ledger, rules, text_col).filter(F.size("spans") > 0)
+    found = _findings(docs, ledger, rules, text_col)
     rows = docs.select(F.col(id_col).alias("doc_id"), blob_of(F.col(text_col)).alias("blob"))
     return rows.join(found, "blob", "left").select(
         "doc_id", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
@@ -106,11 +118,7 @@ def find_secrets(docs: DataFrame, ledger: str | None = None, rules: tuple[Rule,
 def redact_secrets(docs: DataFrame, ledger: str | None = None, rules: tuple[Rule, ...] = RULES, text_col: str = "text",
                    mask: str = "[secret]") -> DataFrame:
     """All rows and columns, with every found span of the text replaced by ``mask``; overlapping spans become one."""
-    found = scan_texts(docs, ledger, rules, text_col).filter(F.size("spans") > 0).select(
-        F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
-    # Texts stay where they are while the findings fit in memory; beyond that both sides are shuffled.
-    if (found.agg(F.sum(F.size("_spans"))).first()[0] or 0) <= BROADCAST_SPANS:
-        found = F.broadcast(found)
+    found = _findings(docs, ledger, rules, text_col).withColumnsRenamed({"blob": "_blob", "spans": "_spans"})
     text = F.col(text_col)
     clean = F.aggregate(
         "_spans", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
