@@ -120,6 +120,8 @@ def is_json_object(col: Column | str) -> Column:
         t.startswith("{")
         & t.endswith("}")
         & F.json_object_keys(c).isNotNull()
+        # the text is one value: as an array it has one element, and nothing follows the object
+        & (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
         & F.from_json(
             c,
             StructType(

@@ -81,3 +81,13 @@ def test_permissive_and_strict_address(spark):
     assert strict[3].asDict() == {"street": None, "city": None, "state": None, "zip": None}
     flags = one_col(spark, values, is_json_object)
     assert flags == [True, False, False, True, False, False, None]
+
+
+def test_only_one_whole_json_object_is_well_formed(spark):
+    from coverwise.functions.parsing import is_json_object
+
+    texts = {'{"street":"a"}': True, ' {"street":{"b":[1,{}]}} ': True, "{}": True, '{"a":"} {"}': True,
+             '{"street":"a"} x}': False, '{"street":"a"} {"city":"b"}': False, '{"street":"a"}, {"city":"b"}': False,
+             '{"street":"a"': False, "[]": False, "": False, "{street:1}": False, None: None}
+    rows = spark.createDataFrame([(t, e) for t, e in texts.items()], "t string, expected boolean")
+    assert [r.t for r in rows.withColumn("got", is_json_object("t")).collect() if r.got != r.expected] == []
