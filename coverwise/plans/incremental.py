@@ -4,7 +4,8 @@ Without a transactional table format, a merge computes only the changed rows
 (the groups and keys a batch touches) and publishes the result as a new table
 version, carrying untouched rows over unchanged.  Both merges are idempotent:
 the dimension merge because picking the best row per group is, the claims
-merge because applied batches are recorded in a log table and skipped.
+merge because batches are numbered and every version of the fact carries the
+number of the last batch in it.
 """
 
 from __future__ import annotations
@@ -92,17 +93,21 @@ def _combine_totals(old: DataFrame, new: DataFrame) -> DataFrame:
 
 LOG_TABLE = "claims_lifecycle_merge_log"
 TOTALS_TABLE = "claim_payout_totals"
+TOTALS_COMMENT = "Per-claim payout totals applied to the claims lifecycle"
 
 
 def start_claims_lifecycle(store: TableStore, claims: DataFrame, risk: DataFrame, payouts: DataFrame,
                            batch_id: str, rules: Rules = DEFAULT_RULES, table: str = "fact_claims_lifecycle") -> None:
     """Build the lifecycle fact from a first batch and record its payout totals."""
-    spark = claims.sparkSession
-    totals = silver.payout_totals(payouts)
-    store.write(totals, TOTALS_TABLE, "Per-claim payout totals applied to the claims lifecycle")
-    store.write(silver.fact_claims_lifecycle(claims, risk, payouts, rules, totals=store.read(TOTALS_TABLE)), table,
-                silver.COMMENTS["fact_claims_lifecycle"])
-    store.write(spark.createDataFrame([(batch_id,)], "batch_id string"), LOG_TABLE, "Applied merge batches")
+    store.write(silver.payout_totals(payouts), TOTALS_TABLE, TOTALS_COMMENT, tag=0)
+    _log_batch(store, None, batch_id, 0)
+    store.write(silver.fact_claims_lifecycle(claims, risk, payouts, rules, totals=store.read(TOTALS_TABLE, tag=0)), table,
+                silver.COMMENTS["fact_claims_lifecycle"], tag=0)
+
+
+def _log_batch(store: TableStore, applied: DataFrame | None, batch_id: str, number: int) -> None:
+    entry = store.spark.createDataFrame([(batch_id, number)], "batch_id string, number long")
+    store.write(entry if applied is None else applied.unionByName(entry), LOG_TABLE, "Merge batches by number")
 
 
 def merge_claims_lifecycle(store: TableStore, claims: DataFrame, risk: DataFrame, payouts: DataFrame,
@@ -112,16 +117,22 @@ def merge_claims_lifecycle(store: TableStore, claims: DataFrame, risk: DataFrame
 
     Claims whose payments changed get new totals, last payment date and
     status; new claims are added with totals over every payment seen so far.
-    A batch id already in the merge log is skipped.
+    Writing the fact, as version ``number``, is what applies a batch.  Totals
+    and log are written before it and count only up to the fact's number, so a
+    merge that broke off anywhere is simply repeated, and a batch that the
+    fact includes is skipped.
     """
-    log = store.read(LOG_TABLE)
-    if log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    current = store.current_tag(table)
+    number = current + 1
+    applied = store.read(LOG_TABLE).filter(F.col("number") <= current)
+    if applied.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return store.read(table)
     fact = store.read(table)
     batch_totals = silver.payout_totals(payouts)
-    totals = _combine_totals(store.read(TOTALS_TABLE), batch_totals)
-    store.write(totals, TOTALS_TABLE, "Per-claim payout totals applied to the claims lifecycle")
-    totals = store.read(TOTALS_TABLE)
+    totals = _combine_totals(store.read(TOTALS_TABLE, tag=current), batch_totals)
+    store.write(totals, TOTALS_TABLE, TOTALS_COMMENT, tag=number)
+    totals = store.read(TOTALS_TABLE, tag=number)
+    _log_batch(store, applied, batch_id, number)
 
     changed = batch_totals.select("claim_id")
     stale = fact.join(changed, "claim_id", "left_semi")
@@ -138,7 +149,5 @@ def merge_claims_lifecycle(store: TableStore, claims: DataFrame, risk: DataFrame
         "last_payment_date", F.col("__last")
     ).select(*fact.columns)
     added = silver.fact_claims_lifecycle(claims, risk, payouts, rules, totals=totals).select(*fact.columns)
-    store.write(kept.unionByName(refreshed).unionByName(added), table, silver.COMMENTS["fact_claims_lifecycle"])
-    store.write(log.unionByName(claims.sparkSession.createDataFrame([(batch_id,)], "batch_id string")), LOG_TABLE,
-                "Applied merge batches")
+    store.write(kept.unionByName(refreshed).unionByName(added), table, silver.COMMENTS["fact_claims_lifecycle"], tag=number)
     return store.read(table)

@@ -62,8 +62,14 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.current_path(name))
+    def read(self, name: str, tag: int | None = None) -> DataFrame:
+        """The current version, or the newest one with ``tag``."""
+        if tag is None:
+            return self.spark.read.parquet(self.current_path(name))
+        tagged = [path for path in self.versions(name) if path.endswith(f"_t{tag:012d}")]
+        if not tagged:
+            raise FileNotFoundError(f"table {name} has no committed version {tag} under {self.table_dir(name)}")
+        return self.spark.read.parquet(tagged[0])
 
     def comment(self, name: str) -> str | None:
         fs, path = _fs(self.spark, self.current_path(name) + "/_comment/comment.txt")

@@ -1,5 +1,6 @@
 """Incremental merges equal a full rebuild; published tables are all-or-nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from coverwise import jobs
@@ -50,6 +51,35 @@ def test_claims_merge_equals_rebuild(spark, scratch_dir):
     assert rows_match(rows(merged), rows(full))
 
 
+@pytest.mark.parametrize("finished_writes", [0, 1, 2])
+def test_claims_merge_can_be_repeated_after_a_crash(spark, scratch_dir, finished_writes):
+    raw = data_dir("sf0.001")
+    lay = jobs.layers(spark, raw, materialize=jobs.RISK)
+    store = TableStore(spark, scratch_dir, register=False)
+    cutoff = F.to_timestamp(F.lit(jobs.MERGE_CUTOFF))
+    early_claim = F.col("filed_date").isNull() | (F.col("filed_date").cast("timestamp") < cutoff)
+    early_pay = F.col("received_at") < cutoff
+    claims, paid, risk = lay.bronze_claims, lay.bronze_payouts, lay.fact_policy_risk_profile
+    incremental.start_claims_lifecycle(store, claims.filter(early_claim), risk, paid.filter(early_pay), "first")
+    write, left = store.write, [finished_writes]
+
+    def crash_later(*args, **kwargs):
+        if not left[0]:
+            raise ConnectionError("the cluster is gone")
+        left[0] -= 1
+        return write(*args, **kwargs)
+
+    store.write = crash_later
+    with pytest.raises(ConnectionError):
+        incremental.merge_claims_lifecycle(store, claims.filter(~early_claim), risk, paid.filter(~early_pay), "second")
+    store.write = write
+    for _ in range(2):
+        merged = incremental.merge_claims_lifecycle(
+            store, claims.filter(~early_claim), risk, paid.filter(~early_pay), "second")
+    full = lay.fact_claims_lifecycle.select(*merged.columns)
+    assert rows_match(rows(merged), rows(full))
+
+
 def test_refresh_writes_every_table_with_comments(spark, scratch_dir):
     raw = data_dir("sf0.001")
     store = TableStore(spark, scratch_dir)
