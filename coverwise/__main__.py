@@ -1,11 +1,12 @@
 """Command line: rebuild the layer tables or run one report.
 
     python -m coverwise refresh RAW_DIR [--as-of 2024-06-30] [--tables DIR]
-    python -m coverwise run NAME RAW_DIR OUT_DIR
+    python -m coverwise run NAME RAW_DIR OUT_DIR [--as-of 2024-06-30] [--folder DIR]
 
 ``refresh`` writes the twelve bronze, silver and gold tables into the table
 store (default: ``tables`` under ``spark.checkpoint.dir``).  ``run`` writes one
-job's result as Parquet to ``OUT_DIR``.  Both work under ``spark-submit``.
+job's result as Parquet to ``OUT_DIR``; a streaming job given the same
+``--folder`` again goes on where it stopped.  Both work under ``spark-submit``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import datetime as dt
+import inspect
 
 from coverwise import jobs
 from coverwise.session import build_session
@@ -31,6 +33,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("name")
     run.add_argument("raw_dir")
     run.add_argument("out_dir")
+    run.add_argument("--as-of", type=dt.date.fromisoformat, default=None,
+                     help="day that reports on active policies or open claims look at (default: today)")
+    run.add_argument("--folder", default=None, help="folder in which a streaming job keeps its table and progress")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -42,7 +47,9 @@ def main(argv: list[str] | None = None) -> None:
         job = getattr(jobs, args.name, None)
         if job is None or args.name.startswith("_"):
             parser.error(f"unknown job {args.name}")
-        job(spark, args.raw_dir).write.mode("errorifexists").parquet(args.out_dir)
+        takes = inspect.signature(job).parameters
+        options = {name: getattr(args, name) for name in ("as_of", "folder") if name in takes}
+        job(spark, args.raw_dir, **options).write.mode("errorifexists").parquet(args.out_dir)
 
 
 if __name__ == "__main__":

@@ -9,6 +9,7 @@ publish a table write it to the table store in the shared work folder
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,23 +150,25 @@ def kpi_claim_processing_lag_no_reopen(spark, raw_dir):
     return layers(spark, raw_dir, rules).kpi_claim_processing_lag
 
 
-def kpi_premium_leakage_analysis(spark, raw_dir, store=None, write=True):
-    """Active high-risk policies priced low for their type (as of the report day)."""
+def kpi_premium_leakage_analysis(spark, raw_dir, store=None, write=True, as_of=REPORT_AS_OF):
+    """High-risk policies active on ``as_of`` (None: today) and priced low for their type."""
+    rules = dataclasses.replace(REPORT_RULES, as_of=as_of)
     return _publish(
-        spark, layers(spark, raw_dir, materialize=DIM_AND_RISK).kpi_premium_leakage_analysis, "kpi_premium_leakage_analysis", store, write
+        spark, layers(spark, raw_dir, rules, materialize=DIM_AND_RISK).kpi_premium_leakage_analysis, "kpi_premium_leakage_analysis", store, write
     )
 
 
-def kpi_premium_leakage_exact(spark, raw_dir):
+def kpi_premium_leakage_exact(spark, raw_dir, as_of=REPORT_AS_OF):
     """Premium leakage list using the exact lower-quartile premium per type."""
-    rules = dataclasses.replace(REPORT_RULES, exact_percentiles=True)
+    rules = dataclasses.replace(REPORT_RULES, exact_percentiles=True, as_of=as_of)
     return layers(spark, raw_dir, rules, materialize=DIM_AND_RISK).kpi_premium_leakage_analysis
 
 
-def premium_gap_all_active_policies(spark, raw_dir):
-    """Expected premium, shortfall and recommendation for every active policy row."""
-    lay = layers(spark, raw_dir, materialize=DIM_AND_RISK)
-    return gold.premium_gap_all_active(lay.fact_policy_risk_profile, lay.dim_customers, REPORT_RULES)
+def premium_gap_all_active_policies(spark, raw_dir, as_of=REPORT_AS_OF):
+    """Expected premium, shortfall and recommendation for every policy row active on ``as_of`` (None: today)."""
+    rules = dataclasses.replace(REPORT_RULES, as_of=as_of)
+    lay = layers(spark, raw_dir, rules, materialize=DIM_AND_RISK)
+    return gold.premium_gap_all_active(lay.fact_policy_risk_profile, lay.dim_customers, rules)
 
 
 def kpi_frequency_severity(spark, raw_dir, store=None, write=True):
@@ -194,9 +197,9 @@ def claims_development_triangle(spark, raw_dir):
     return claims.claims_development_triangle(lay.bronze_claims, lay.bronze_payouts)
 
 
-def claim_aging_open(spark, raw_dir):
-    """Open claims by type and age bucket at the report day."""
-    return claims.claim_aging_open(layers(spark, raw_dir).fact_claims_lifecycle, REPORT_AS_OF)
+def claim_aging_open(spark, raw_dir, as_of=REPORT_AS_OF):
+    """Open claims by type and age bucket on ``as_of`` (None: today)."""
+    return claims.claim_aging_open(layers(spark, raw_dir).fact_claims_lifecycle, as_of or dt.date.today())
 
 
 def overpaid_claims(spark, raw_dir):
@@ -400,8 +403,8 @@ def orphan_records_report(spark, raw_dir):
 # Incremental and whole-stack jobs ----------------------------------------------
 
 def _run_store(spark: SparkSession, label: str) -> TableStore:
-    """A table store of its own for one run, inside the shared work folder."""
-    return TableStore(spark, f"{work_root(spark)}/{label}/{uuid.uuid4().hex}")
+    """A table store of its own for one run, inside the shared work folder and outside the catalog."""
+    return TableStore(spark, f"{work_root(spark)}/{label}/{uuid.uuid4().hex}", register=False)
 
 
 def refresh_all_layers(spark, raw_dir, store=None, rules=REPORT_RULES):
@@ -448,53 +451,57 @@ def merge_claims_lifecycle_incremental(spark, raw_dir, store=None):
 
 # Streaming ------------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
-    """Output and checkpoint folders of one streaming run in the shared work folder."""
-    base = f"{work_root(spark)}/{label}/{uuid.uuid4().hex}"
+# Each job keeps its table, state and progress in ``folder`` and goes on from
+# there when it is given the same folder again.  Without one, it starts anew in
+# a folder of its own under the shared work folder.
+
+def _stream_dirs(spark: SparkSession, label: str, folder: str | None) -> tuple[str, str]:
+    """Output and checkpoint folders of one stream."""
+    base = folder.rstrip("/") if folder else f"{work_root(spark)}/{label}/{uuid.uuid4().hex}"
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def stream_bronze_iot_telematics(spark, raw_dir):
+def stream_bronze_iot_telematics(spark, raw_dir, folder=None):
     """Append-only stream of typed telematics readings into the bronze table."""
-    out, ckpt = _stream_dirs(prepare(spark), "stream_bronze_iot_telematics")
+    out, ckpt = _stream_dirs(prepare(spark), "stream_bronze_iot_telematics", folder)
     return streaming.ingest_bronze(spark, raw_dir, "iot_telematics", out, ckpt)
 
 
-def stream_bronze_payouts(spark, raw_dir):
+def stream_bronze_payouts(spark, raw_dir, folder=None):
     """Append-only stream of typed payouts into the bronze table."""
-    out, ckpt = _stream_dirs(prepare(spark), "stream_bronze_payouts")
+    out, ckpt = _stream_dirs(prepare(spark), "stream_bronze_payouts", folder)
     return streaming.ingest_bronze(spark, raw_dir, "payouts", out, ckpt)
 
 
-def stream_speeding_windows_hourly(spark, raw_dir):
+def stream_speeding_windows_hourly(spark, raw_dir, folder=None):
     """Hourly per-policy counts from the reading stream, readings up to a day late."""
-    out, ckpt = _stream_dirs(prepare(spark), "stream_speeding_windows_hourly")
+    out, ckpt = _stream_dirs(prepare(spark), "stream_speeding_windows_hourly", folder)
     state = TableStore(spark, out.rsplit("/", 1)[0] + "/state", register=False)
     return streaming.stream_speeding_windows_hourly(spark, raw_dir, state, out, ckpt)
 
 
-def stream_late_arrival_monitor(spark, raw_dir):
+def stream_late_arrival_monitor(spark, raw_dir, folder=None):
     """Per arrival hour feed-health counts from the reading stream."""
-    out, ckpt = _stream_dirs(prepare(spark), "stream_late_arrival_monitor")
+    out, ckpt = _stream_dirs(prepare(spark), "stream_late_arrival_monitor", folder)
     return streaming.stream_late_arrival_monitor(spark, raw_dir, out, ckpt)
 
 
-def stream_trip_sessions(spark, raw_dir):
+def stream_trip_sessions(spark, raw_dir, folder=None):
     """Per-device trips from the reading stream, readings up to two hours late."""
-    out, ckpt = _stream_dirs(prepare(spark), "stream_trip_sessions")
+    out, ckpt = _stream_dirs(prepare(spark), "stream_trip_sessions", folder)
     state = TableStore(spark, out.rsplit("/", 1)[0] + "/state", register=False)
     return streaming.stream_trip_sessions(spark, raw_dir, state, out, ckpt)
 
 
-def stream_payout_totals(spark, raw_dir):
+def stream_payout_totals(spark, raw_dir, folder=None):
     """Per-claim payout totals kept current from the payment stream."""
-    out, ckpt = _stream_dirs(prepare(spark), "stream_payout_totals")
+    out, ckpt = _stream_dirs(prepare(spark), "stream_payout_totals", folder)
     return streaming.stream_payout_totals(spark, raw_dir, TableStore(spark, out, register=False), ckpt)
 
 
-def stream_policy_risk_running(spark, raw_dir):
+def stream_policy_risk_running(spark, raw_dir, folder=None):
     """Running per-policy driving summary and risk from the reading stream."""
-    out, ckpt = _stream_dirs(prepare(spark), "stream_policy_risk_running")
+    out, ckpt = _stream_dirs(prepare(spark), "stream_policy_risk_running", folder)
     return streaming.stream_policy_risk_running(spark, raw_dir, out, ckpt)
 
 

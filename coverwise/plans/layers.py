@@ -25,7 +25,7 @@ from coverwise.sources.feeds import read_feed
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, raw_dir: str, rules: Rules = DEFAULT_RULES, fmt: str = "parquet",
+    def __init__(self, spark: SparkSession, raw_dir: str, rules: Rules = DEFAULT_RULES, fmt: str | None = None,
                  overrides: dict[str, DataFrame] | None = None, materialize: bool | frozenset[str] = False):
         self.spark = spark
         self.raw_dir = raw_dir

@@ -57,17 +57,25 @@ def feed_path(raw_dir: str, feed: str, fmt: str = "parquet") -> str:
     return f"{raw_dir.rstrip('/')}/{feed}.{fmt}" if fmt == "parquet" else f"{raw_dir.rstrip('/')}/{feed}"
 
 
-def read_feed(spark: SparkSession, raw_dir: str, feed: str, fmt: str = "parquet") -> DataFrame:
+def read_feed(spark: SparkSession, raw_dir: str, feed: str, fmt: str | None = None) -> DataFrame:
     """Batch read of one raw feed with its declared schema.
 
     ``fmt`` is ``parquet`` (``<raw_dir>/<feed>.parquet``) or ``json``
-    (a directory of JSON lines ``<raw_dir>/<feed>``).
+    (a directory of JSON lines ``<raw_dir>/<feed>``).  By default it is JSON if
+    only that directory exists.
     """
+    if fmt is None:
+        fmt = "parquet" if exists(spark, feed_path(raw_dir, feed)) or not is_dir(spark, feed_path(raw_dir, feed, "json")) else "json"
     reader = spark.read.schema(RAW_SCHEMAS[feed])
     path = feed_path(raw_dir, feed, fmt)
     return reader.parquet(path) if fmt == "parquet" else reader.json(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

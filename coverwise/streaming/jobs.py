@@ -17,15 +17,14 @@ Windows on reading time and trips are finalised by arrival time (the latest
 ahead of their arrival, and an event-time watermark would let them close
 other windows early.  With ``available_now`` a job processes everything
 present and stops; what is still open then is returned alongside the final
-rows.
+rows.  Otherwise it returns the running query, which the caller may stop.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from coverwise.config import DEFAULT_RULES, Rules
 from coverwise.functions.business import risk_category, risk_score
@@ -50,20 +49,11 @@ def _run(writer, available_now: bool = True, processing_time: str | None = None)
     return query
 
 
-def _used_watermark(query) -> dt.datetime | None:
-    """Watermark the last micro-batch evicted state with (UTC)."""
-    for progress in reversed(query.recentProgress or []):
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            return dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ")
-    return None
-
-
 # Append-only ingestion ------------------------------------------------------------
 
 def ingest_bronze(spark: SparkSession, source_dir: str, feed: str, out_dir: str, checkpoint: str,
                   rules: Rules = DEFAULT_RULES, available_now: bool = True,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Stream a raw feed through its row-level bronze typing into Parquet files.
 
     Supported for feeds whose bronze flags look at one row only (payouts,
@@ -72,7 +62,9 @@ def ingest_bronze(spark: SparkSession, source_dir: str, feed: str, out_dir: str,
     typing = {"payouts": bronze.bronze_payouts, "iot_telematics": bronze.bronze_iot_telematics}[feed]
     typed = typing(stream_feed(spark, source_dir, feed, max_files_per_trigger), rules)
     writer = typed.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    query = _run(writer, available_now)
+    if not available_now:
+        return query
     return spark.read.parquet(out_dir)
 
 
@@ -161,7 +153,7 @@ WINDOW_COLUMNS = ["policy_id", "window_start", "window_end", "readings", "speedi
 def stream_speeding_windows_hourly(spark: SparkSession, source_dir: str, store: TableStore, out_dir: str,
                                    checkpoint: str, lateness_hours: int = 24, tolerance_minutes: int = 60,
                                    rules: Rules = DEFAULT_RULES, available_now: bool = True,
-                                   max_files_per_trigger: int | None = None) -> DataFrame:
+                                   max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Hourly per-policy reading counts, each window written once when final.
 
     Returns the final windows plus, for a finite input, the windows still
@@ -171,7 +163,9 @@ def stream_speeding_windows_hourly(spark: SparkSession, source_dir: str, store:
     writer = readings.writeStream.foreachBatch(
         lambda df, bid: windows_batch(store, out_dir, df, bid, lateness_hours, tolerance_minutes, rules)
     ).option("checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    query = _run(writer, available_now)
+    if not available_now:
+        return query
     parts = [df for df in (_read_output(spark, out_dir, WINDOW_COLUMNS),
                            store.read(WINDOW_STATE) if store.exists(WINDOW_STATE) else None) if df is not None]
     result = parts[0]
@@ -193,24 +187,24 @@ def arrival_hour_health(readings: DataFrame) -> DataFrame:
 
 def stream_late_arrival_monitor(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                                 rules: Rules = DEFAULT_RULES, available_now: bool = True,
-                                max_files_per_trigger: int | None = None, drain: bool = True) -> DataFrame:
+                                max_files_per_trigger: int | None = None, drain: bool = True) -> DataFrame | StreamingQuery:
     """Feed-health counts per arrival hour, each hour written once when complete."""
     readings = _typed_readings(spark, source_dir, rules, max_files_per_trigger).withWatermark(
         "received_at", "1 hour")
     writer = arrival_hour_health(readings).writeStream.outputMode("append").format("parquet").option(
         "path", out_dir).option("checkpointLocation", checkpoint)
     query = _run(writer, available_now)
+    if not available_now:
+        return query
     final = spark.read.parquet(out_dir)
-    if not (available_now and drain):
+    if not drain:
         return final
-    mark = _used_watermark(query)
+    # Hours are written in order, so those after the last written one are still open.
+    written = final.agg(F.max("arrival_hour") + _hour()).first()[0]
     batch = bronze.bronze_iot_telematics(_batch_feed(spark, source_dir, "iot_telematics"), rules)
-    if mark is not None:
-        batch = batch.filter(F.col("received_at") >= F.lit(mark) - _hour())
-    open_hours = arrival_hour_health(batch)
-    if mark is not None:
-        open_hours = open_hours.filter(F.col("arrival_hour") + _hour() > F.lit(mark))
-    return final.unionByName(open_hours)
+    if written is not None:
+        batch = batch.filter(F.col("received_at") >= F.lit(written))
+    return final.unionByName(arrival_hour_health(batch))
 
 
 def _batch_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
@@ -274,7 +268,7 @@ def trips_batch(store: TableStore, out_dir: str, batch: DataFrame, batch_id: int
 def stream_trip_sessions(spark: SparkSession, source_dir: str, store: TableStore, out_dir: str, checkpoint: str,
                          gap_seconds: int = 1800, lateness_hours: int = 2, tolerance_minutes: int = 60,
                          rules: Rules = DEFAULT_RULES, available_now: bool = True,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Per-device trips closed by ``gap_seconds`` of silence, each written once when closed.
 
     Returns the closed trips plus, for a finite input, the trips still open
@@ -284,7 +278,9 @@ def stream_trip_sessions(spark: SparkSession, source_dir: str, store: TableStore
     writer = readings.writeStream.foreachBatch(
         lambda df, bid: trips_batch(store, out_dir, df, bid, gap_seconds, lateness_hours, tolerance_minutes)
     ).option("checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    query = _run(writer, available_now)
+    if not available_now:
+        return query
     closed = _read_output(spark, out_dir, TRIP_COLUMNS)
     still_open = telematics.trip_sessions(store.read(TRIP_STATE), gap_seconds) if store.exists(TRIP_STATE) else None
     parts = [df for df in (closed, still_open) if df is not None]
@@ -338,7 +334,7 @@ def _ledger(spark: SparkSession, ledger_dir: str, before: int) -> DataFrame | No
 
 def stream_payout_totals(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
                          rules: Rules = DEFAULT_RULES, available_now: bool = True,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Per-claim payout totals kept current from the payment stream.
 
     Each payment id counts once with its first-received row: a batch keeps the
@@ -347,7 +343,9 @@ def stream_payout_totals(spark: SparkSession, source_dir: str, store: TableStore
     typed = bronze.bronze_payouts(stream_feed(spark, source_dir, "payouts", max_files_per_trigger), rules)
     writer = typed.writeStream.foreachBatch(lambda df, bid: payout_totals_batch(store, df, bid)).option(
         "checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    query = _run(writer, available_now)
+    if not available_now:
+        return query
     return store.read("claim_payout_totals")
 
 
@@ -404,7 +402,7 @@ def policy_risk_view(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def stream_policy_risk_running(spark: SparkSession, source_dir: str, log_dir: str, checkpoint: str,
                                rules: Rules = DEFAULT_RULES, available_now: bool = True,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Each policy's driving summary and risk, kept current as readings stream in.
 
     The running aggregates live in the stream's state store; each batch
@@ -414,5 +412,7 @@ def stream_policy_risk_running(spark: SparkSession, source_dir: str, log_dir: st
     readings = _typed_readings(spark, source_dir, rules, max_files_per_trigger)
     writer = policy_summary_aggregates(readings, rules).writeStream.outputMode("update").foreachBatch(
         append_changes(log_dir)).option("checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    query = _run(writer, available_now)
+    if not available_now:
+        return query
     return policy_risk_view(latest_rows(spark.read.parquet(log_dir), "policy_id", SUMMARY_COLUMNS), rules)

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from coverwise import jobs
 from coverwise.plans import bronze, claims, telematics
 from coverwise.sources.feeds import read_feed
 from coverwise.sources.tables import TableStore
@@ -107,3 +108,21 @@ def test_policy_risk_survives_restart_and_replay(spark, scratch_dir, replay):
         log = spark.read.parquet(log_dir)
         result = streaming.policy_risk_view(streaming.latest_rows(log, "policy_id", streaming.SUMMARY_COLUMNS))
     assert rows_match(rows(result), rows(telematics.telematics_policy_summary(readings)))
+
+
+@pytest.mark.parametrize("name", [
+    "stream_bronze_payouts", "stream_speeding_windows_hourly", "stream_late_arrival_monitor", "stream_trip_sessions",
+    "stream_payout_totals", "stream_policy_risk_running"])
+def test_a_job_goes_on_in_its_folder(spark, scratch_dir, name):
+    raw = data_dir("sf0.001")
+    first = rows(getattr(jobs, name)(spark, raw, folder=scratch_dir))
+    assert first and rows_match(first, rows(getattr(jobs, name)(spark, raw, folder=scratch_dir)))
+
+
+def test_continuous_ingestion_returns_the_running_query(spark, scratch_dir):
+    query = streaming.ingest_bronze(spark, data_dir("sf0.001"), "payouts", f"{scratch_dir}/out", f"{scratch_dir}/ckpt",
+                                    available_now=False)
+    try:
+        assert query.isActive
+    finally:
+        query.stop()
