@@ -202,6 +202,29 @@ def claim_aging_open(spark, raw_dir, as_of=REPORT_AS_OF):
     return claims.claim_aging_open(layers(spark, raw_dir).fact_claims_lifecycle, as_of or dt.date.today())
 
 
+def claims_by_storm_event(spark, raw_dir):
+    """Storm months against normal months, by claim type."""
+    lay = layers(spark, raw_dir)
+    return claims.claims_by_storm_event(lay.bronze_claims, lay.bronze_payouts)
+
+
+def adjuster_note_keywords(spark, raw_dir):
+    """Claims and amounts by word of the adjuster notes."""
+    return claims.adjuster_note_keywords(layers(spark, raw_dir).bronze_claims)
+
+
+def fleet_exposure_report(spark, raw_dir):
+    """Readings, miles and risk of each device on fleet policies."""
+    lay = layers(spark, raw_dir)
+    return telematics.fleet_exposure_report(lay.bronze_policies, lay.bronze_iot_telematics)
+
+
+def claim_incident_telematics(spark, raw_dir):
+    """Claims beside their policy's readings around the incident."""
+    lay = layers(spark, raw_dir)
+    return telematics.claim_incident_telematics(lay.bronze_claims, lay.bronze_iot_telematics)
+
+
 def overpaid_claims(spark, raw_dir):
     """Claims paid more than claimed, each payment counted once."""
     lay = layers(spark, raw_dir)

@@ -169,3 +169,41 @@ def payment_method_monthly(payouts: DataFrame) -> DataFrame:
         F.coalesce(F.sum("amount_paid"), F.lit(0.0)).alias("amount"),
         F.count_if(F.col("amount_paid") < 0).alias("reversals"),
     )
+
+
+STORM_MONTHS = ("2022-05", "2023-08", "2024-04")
+
+
+def claims_by_storm_event(claims: DataFrame, payouts: DataFrame, storm_months: tuple[str, ...] = STORM_MONTHS) -> DataFrame:
+    """Claim counts, amounts and payout speed of storm months against all normal months, by claim type."""
+    month = F.date_format("incident_date", "yyyy-MM")
+    per_claim = claims.groupBy("claim_id", F.trim("claim_type").alias("claim_type")).agg(
+        F.min("incident_date").alias("incident_date"), F.min("filed_date").alias("filed_date"),
+        F.max("claim_amount").alias("claim_amount"),
+    ).filter(F.col("incident_date").isNotNull()).withColumn("month", month).withColumn(
+        "event", F.when(F.col("month").isin(*storm_months), F.col("month")).otherwise("NORMAL"))
+    paid = distinct_payments(payouts).groupBy("claim_id").agg(
+        F.sum("amount_paid").alias("paid"), F.max("payment_date").alias("last_payment_date"))
+    days = F.datediff("last_payment_date", "filed_date")
+    rows = per_claim.join(paid, "claim_id", "left").withColumn("days", F.when(days >= 0, days))
+    months = per_claim.groupBy("event").agg(F.count_distinct("month").alias("months"))
+    return rows.groupBy("event", "claim_type").agg(
+        F.count(F.lit(1)).alias("claims"), F.coalesce(F.sum("claim_amount"), F.lit(0.0)).alias("total_claim_amount"),
+        F.avg("claim_amount").alias("avg_claim_amount"), F.coalesce(F.sum("paid"), F.lit(0.0)).alias("total_paid"),
+        F.avg("days").alias("avg_processing_days"), F.count_if(F.col("days") <= 30).alias("paid_within_30_days"),
+    ).join(months, "event").select(
+        "event", "claim_type", "claims", (F.col("claims") / F.col("months")).alias("claims_per_month"), "total_claim_amount",
+        "avg_claim_amount", "total_paid", "avg_processing_days", "paid_within_30_days")
+
+
+def adjuster_note_keywords(claims: DataFrame, min_letters: int = 4) -> DataFrame:
+    """Claims and claimed amounts by word of the adjuster notes, to see what drives cost.
+
+    A keyword is a whole run of ``min_letters`` or more letters, in lower case.
+    """
+    words = F.regexp_extract_all("notes", F.lit(rf"([\p{{L}}\p{{M}}]{{{min_letters},}})"), F.lit(1))
+    mentioned = claims.select("claim_id", F.explode(F.array_distinct(F.transform(words, F.lower))).alias("keyword")).distinct()
+    amounts = claims.groupBy("claim_id").agg(F.max("claim_amount").alias("amount"))
+    return mentioned.join(amounts, "claim_id").groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("claims"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_claim_amount"),
+        F.avg("amount").alias("avg_claim_amount"))

@@ -10,7 +10,7 @@ from coverwise.functions.business import month_start, risk_category, risk_score
 from coverwise.operators.ranking import count_lower_in_group
 from coverwise.operators.sequences import previous_point, session_start
 
-READING_COLUMNS = ["policy_id", "device_id", "timestamp", "speed", "mileage", "hard_braking_event"]
+READING_COLUMNS = ["policy_id", "device_id", "timestamp", "speed", "mileage", "hard_braking_event", "received_at"]
 
 
 def approx_distinct_devices_monthly(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -193,3 +193,52 @@ def premium_per_mile(risk: DataFrame) -> DataFrame:
     return ranked.select(
         *per_policy.columns, (F.col("lower_count") / F.col("group_size")).alias("type_rank_pct")
     )
+
+
+def fleet_exposure_report(policies: DataFrame, readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Readings, miles and risk of each device on fleet policies, to price a fleet by vehicle.
+
+    A policy is a fleet's if any of its rows insures a vehicle labelled
+    ``FLEET``.  Repeats are removed over whole readings, so a large fleet is
+    spread over all tasks before its devices are summed.
+    """
+    fleets = policies.filter(
+        F.col("policy_id").isNotNull() & F.upper(F.trim("vehicle_id")).startswith("FLEET")).select("policy_id").distinct()
+    distinct = readings.select("policy_id", *READING_COLUMNS[1:]).join(fleets, "policy_id", "left_semi").dropDuplicates()
+    miles = F.when(F.col("mileage") > 0, F.col("mileage"))
+    devices = distinct.groupBy("policy_id", "device_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct(F.to_date("timestamp")).alias("active_days"),
+        (F.max(miles) - F.min(miles)).alias("miles"),
+        F.count_if(F.col("hard_braking_event")).alias("braking_events"),
+        F.count_if(F.col("speed") > rules.speeding_mph).alias("speeding_readings"),
+    )
+    events = F.col("braking_events") + F.col("speeding_readings")
+    return devices.withColumn(
+        "risk_score", F.when(F.col("miles") > 0, events / (F.col("miles") / 100)).otherwise(F.lit(0.0))
+    ).withColumn("risk_category", risk_category("risk_score", rules))
+
+
+def claim_incident_telematics(claims: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each claim beside its policy's readings on the day of the incident, and the nearest readings around it.
+
+    Readings are summed per policy and day first, so the ordered window sees
+    at most one row for each day of a policy.
+    """
+    keys = ["claim_id", "policy_id", "incident_date", "claim_type"]
+    reported = claims.filter(F.col("policy_id").isNotNull() & F.col("incident_date").isNotNull()).select(*keys).distinct()
+    speed = F.when(F.col("speed") >= 0, F.col("speed"))
+    days = readings.filter(F.col("policy_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        *READING_COLUMNS).dropDuplicates().groupBy("policy_id", F.to_date("timestamp").alias("incident_date")).agg(
+        F.count(F.lit(1)).alias("day_readings"), F.count_if(F.col("hard_braking_event")).alias("day_braking_events"),
+        F.max(speed).alias("day_max_speed"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    days = days.join(reported.select("policy_id", "incident_date").distinct(), ["policy_id", "incident_date"], "full")
+    order = Window.partitionBy("policy_id").orderBy("incident_date")
+    around = days.select(
+        "policy_id", "incident_date", F.coalesce("day_readings", F.lit(0)).alias("day_readings"),
+        F.coalesce("day_braking_events", F.lit(0)).alias("day_braking_events"), "day_max_speed",
+        F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("last_reading_before"),
+        F.min("first").over(order.rowsBetween(1, Window.unboundedFollowing)).alias("first_reading_after"))
+    monitored = (F.col("day_readings") > 0) | F.col("last_reading_before").isNotNull() | F.col("first_reading_after").isNotNull()
+    return reported.join(around.filter(monitored), ["policy_id", "incident_date"]).select(
+        *keys, "day_readings", "day_braking_events", "day_max_speed", "last_reading_before", "first_reading_after")
