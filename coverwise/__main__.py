@@ -1,12 +1,14 @@
 """Command line: rebuild the layer tables or run one report.
 
     python -m coverwise refresh RAW_DIR [--as-of 2024-06-30] [--tables DIR]
-    python -m coverwise run NAME RAW_DIR OUT_DIR [--as-of 2024-06-30] [--folder DIR]
+    python -m coverwise run NAME RAW_DIR OUT_DIR [--as-of 2024-06-30] [--folder DIR] [--published]
 
 ``refresh`` writes the twelve bronze, silver and gold tables into the table
 store (default: ``tables`` under ``spark.checkpoint.dir``).  ``run`` writes one
 job's result as Parquet to ``OUT_DIR``; a streaming job given the same
-``--folder`` again goes on where it stopped.  Both work under ``spark-submit``.
+``--folder`` again goes on where it stopped.  With ``--published``, ``RAW_DIR``
+is a table store that ``refresh`` has written, and no raw feed is read.  Both
+work under ``spark-submit``.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--as-of", type=dt.date.fromisoformat, default=None,
                      help="day that reports on active policies or open claims look at (default: today)")
     run.add_argument("--folder", default=None, help="folder in which a streaming job keeps its table and progress")
+    run.add_argument("--published", action="store_true", help="raw_dir is a table store written by refresh")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -49,7 +52,8 @@ def main(argv: list[str] | None = None) -> None:
             parser.error(f"unknown job {args.name}")
         takes = inspect.signature(job).parameters
         options = {name: getattr(args, name) for name in ("as_of", "folder") if name in takes}
-        job(spark, args.raw_dir, **options).write.mode("errorifexists").parquet(args.out_dir)
+        source = TableStore(spark, args.raw_dir, register=False) if args.published else args.raw_dir
+        job(spark, source, **options).write.mode("errorifexists").parquet(args.out_dir)
 
 
 if __name__ == "__main__":

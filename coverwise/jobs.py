@@ -1,7 +1,9 @@
 """Runnable jobs: each takes a session and a landing directory of raw feeds.
 
 A job prepares the session (UTC clock, adaptive execution), builds the plan
-it needs from the raw feeds and returns the result as a DataFrame.  Jobs that
+it needs from the raw feeds and returns the result as a DataFrame.  Batch jobs
+also take a ``TableStore`` in place of the directory, and then start from the
+tables that ``refresh_all_layers`` has published there.  Jobs that
 publish a table write it to the table store in the shared work folder
 (``spark.checkpoint.dir``) and return what was written.
 """
@@ -29,9 +31,9 @@ from coverwise.plans import (
     silver,
     telematics,
 )
-from coverwise.plans.layers import COMMENTS, Layers
+from coverwise.plans.layers import BRONZE_TABLES, COMMENTS, SILVER_TABLES, Layers
 from coverwise.session import prepare, work_root
-from coverwise.sources.feeds import FEEDS, read_feed
+from coverwise.sources.feeds import FEEDS
 from coverwise.sources.tables import TableStore
 from coverwise.streaming import jobs as streaming
 
@@ -46,11 +48,28 @@ RISK_AND_CLAIMS = frozenset({"fact_policy_risk_profile", "fact_claims_lifecycle"
 DIM_AND_RISK = frozenset({"dim_customers", "fact_policy_risk_profile"})
 
 
-def layers(spark: SparkSession, raw_dir: str, rules: Rules = REPORT_RULES,
-           materialize: bool | frozenset[str] = False) -> Layers:
-    """All layers over one landing directory; ``materialize`` checkpoints the
-    silver tables (all, or the named ones) for jobs that read them more than once."""
-    return Layers(prepare(spark), raw_dir, rules, materialize=materialize)
+def layers(spark: SparkSession, source: str | TableStore, rules: Rules = REPORT_RULES,
+           materialize: bool | frozenset[str] = False, flags: bool = True) -> Layers:
+    """All layers over one landing directory, or over the tables published in a store.
+
+    ``materialize`` checkpoints the silver tables (all, or the named ones) for
+    jobs that read them more than once; ``flags`` adds the quality flags.  From
+    a store, bronze and silver tables are read as published and no feed is parsed.
+    """
+    prepare(spark)
+    if not isinstance(source, TableStore):
+        return Layers(spark, source, rules, materialize=materialize, flags=flags)
+    published = [name for name in (*BRONZE_TABLES, *SILVER_TABLES) if source.exists(name)]
+    if rules.reopen_after_days != REPORT_RULES.reopen_after_days:  # published claims carry the usual status
+        published = [name for name in published if name != "fact_claims_lifecycle"]
+    return Layers(spark, None, rules, overrides={name: source.read(name) for name in published},
+                  materialize=materialize, flags=flags)
+
+
+def _report_layers(spark: SparkSession, source: str | TableStore, rules: Rules = REPORT_RULES,
+                   materialize: bool | frozenset[str] = False) -> Layers:
+    """Layers for reports that use no quality flag."""
+    return layers(spark, source, rules, materialize, flags=False)
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, store: TableStore | None, write: bool) -> DataFrame:
@@ -90,14 +109,13 @@ def bronze_iot_telematics(spark, raw_dir, store=None, write=True):
 
 def bronze_customers_strict_address(spark, raw_dir):
     """Customer addresses checked as complete, well-formed JSON objects."""
-    prepare(spark)
-    return bronze.bronze_customers_strict_address(read_feed(spark, raw_dir, "policyholders"))
+    return bronze.bronze_customers_strict_address(layers(spark, raw_dir).raw("policyholders"))
 
 
 def bronze_claims_month_day_dates(spark, raw_dir):
     """Claim incident dates reading dashed month-day-year text as month then day of month."""
     rules = dataclasses.replace(REPORT_RULES, incident_date_formats=INCIDENT_DATE_FORMATS_MONTH_DAY)
-    typed = bronze.type_claims(read_feed(prepare(spark), raw_dir, "claims"), rules)
+    typed = bronze.type_claims(layers(spark, raw_dir).raw("claims"), rules)
     return typed.select(
         "claim_id", "policy_id", "incident_date", "filed_date",
         (F.col("incident_date").isNull() & F.col("filed_date").isNotNull()).alias("invalid_incident_date"),
@@ -108,12 +126,12 @@ def bronze_claims_month_day_dates(spark, raw_dir):
 
 def dim_customers(spark, raw_dir, store=None, write=True):
     """Versioned customer dimension (one version per person and birth date)."""
-    return _publish(spark, layers(spark, raw_dir).dim_customers, "dim_customers", store, write)
+    return _publish(spark, _report_layers(spark, raw_dir).dim_customers, "dim_customers", store, write)
 
 
 def dim_customers_full_history(spark, raw_dir):
     """Customer dimension keeping every distinct change of each customer id."""
-    return silver.dim_customers(layers(spark, raw_dir).bronze_customers, REPORT_RULES, full_history=True)
+    return silver.dim_customers(_report_layers(spark, raw_dir).bronze_customers, REPORT_RULES, full_history=True)
 
 
 def fact_policy_risk_profile(spark, raw_dir, store=None, write=True):
@@ -130,61 +148,61 @@ def fact_claims_lifecycle(spark, raw_dir, store=None, write=True):
 
 def kpi_loss_ratio(spark, raw_dir, store=None, write=True):
     """Monthly loss ratio with severity band."""
-    return _publish(spark, layers(spark, raw_dir, materialize=RISK).kpi_loss_ratio, "kpi_loss_ratio", store, write)
+    return _publish(spark, _report_layers(spark, raw_dir, materialize=RISK).kpi_loss_ratio, "kpi_loss_ratio", store, write)
 
 
 def kpi_loss_ratio_all_months(spark, raw_dir):
     """Monthly loss ratio keeping months with claims but no new premiums."""
     rules = dataclasses.replace(REPORT_RULES, keep_claim_only_months=True)
-    return layers(spark, raw_dir, rules, materialize=RISK).kpi_loss_ratio
+    return _report_layers(spark, raw_dir, rules, materialize=RISK).kpi_loss_ratio
 
 
 def kpi_claim_processing_lag(spark, raw_dir, store=None, write=True):
     """Monthly filing-to-payment lag of closed claims."""
-    return _publish(spark, layers(spark, raw_dir).kpi_claim_processing_lag, "kpi_claim_processing_lag", store, write)
+    return _publish(spark, _report_layers(spark, raw_dir).kpi_claim_processing_lag, "kpi_claim_processing_lag", store, write)
 
 
 def kpi_claim_processing_lag_no_reopen(spark, raw_dir):
     """Processing lag with the REOPENED relabel switched off."""
     rules = dataclasses.replace(REPORT_RULES, reopen_after_days=None)
-    return layers(spark, raw_dir, rules).kpi_claim_processing_lag
+    return _report_layers(spark, raw_dir, rules).kpi_claim_processing_lag
 
 
 def kpi_premium_leakage_analysis(spark, raw_dir, store=None, write=True, as_of=REPORT_AS_OF):
     """High-risk policies active on ``as_of`` (None: today) and priced low for their type."""
     rules = dataclasses.replace(REPORT_RULES, as_of=as_of)
     return _publish(
-        spark, layers(spark, raw_dir, rules, materialize=DIM_AND_RISK).kpi_premium_leakage_analysis, "kpi_premium_leakage_analysis", store, write
+        spark, _report_layers(spark, raw_dir, rules, materialize=DIM_AND_RISK).kpi_premium_leakage_analysis, "kpi_premium_leakage_analysis", store, write
     )
 
 
 def kpi_premium_leakage_exact(spark, raw_dir, as_of=REPORT_AS_OF):
     """Premium leakage list using the exact lower-quartile premium per type."""
     rules = dataclasses.replace(REPORT_RULES, exact_percentiles=True, as_of=as_of)
-    return layers(spark, raw_dir, rules, materialize=DIM_AND_RISK).kpi_premium_leakage_analysis
+    return _report_layers(spark, raw_dir, rules, materialize=DIM_AND_RISK).kpi_premium_leakage_analysis
 
 
 def premium_gap_all_active_policies(spark, raw_dir, as_of=REPORT_AS_OF):
     """Expected premium, shortfall and recommendation for every policy row active on ``as_of`` (None: today)."""
     rules = dataclasses.replace(REPORT_RULES, as_of=as_of)
-    lay = layers(spark, raw_dir, rules, materialize=DIM_AND_RISK)
+    lay = _report_layers(spark, raw_dir, rules, materialize=DIM_AND_RISK)
     return gold.premium_gap_all_active(lay.fact_policy_risk_profile, lay.dim_customers, rules)
 
 
 def kpi_frequency_severity(spark, raw_dir, store=None, write=True):
     """Claim frequency per 1,000 new policies and severity by month and type."""
-    return _publish(spark, layers(spark, raw_dir, materialize=RISK).kpi_frequency_severity, "kpi_frequency_severity", store, write)
+    return _publish(spark, _report_layers(spark, raw_dir, materialize=RISK).kpi_frequency_severity, "kpi_frequency_severity", store, write)
 
 
 def kpi_frequency_severity_all_months(spark, raw_dir):
     """Frequency and severity keeping groups with claims but no new policies."""
     rules = dataclasses.replace(REPORT_RULES, keep_claim_only_months=True)
-    return layers(spark, raw_dir, rules, materialize=RISK).kpi_frequency_severity
+    return _report_layers(spark, raw_dir, rules, materialize=RISK).kpi_frequency_severity
 
 
 def monthly_kpi_dashboard(spark, raw_dir, store=None, write=True):
     """One wide row per month from loss ratio, processing lag and frequency."""
-    lay = layers(spark, raw_dir, materialize=RISK_AND_CLAIMS)
+    lay = _report_layers(spark, raw_dir, materialize=RISK_AND_CLAIMS)
     df = gold.monthly_kpi_dashboard(lay.kpi_loss_ratio, lay.kpi_claim_processing_lag, lay.kpi_frequency_severity)
     return _publish(spark, df, "kpi_monthly_dashboard", store, write)
 
@@ -193,137 +211,136 @@ def monthly_kpi_dashboard(spark, raw_dir, store=None, write=True):
 
 def claims_development_triangle(spark, raw_dir):
     """Paid-loss development triangle by accident month."""
-    lay = layers(spark, raw_dir)
+    lay = _report_layers(spark, raw_dir)
     return claims.claims_development_triangle(lay.bronze_claims, lay.bronze_payouts)
 
 
 def claim_aging_open(spark, raw_dir, as_of=REPORT_AS_OF):
     """Open claims by type and age bucket on ``as_of`` (None: today)."""
-    return claims.claim_aging_open(layers(spark, raw_dir).fact_claims_lifecycle, as_of or dt.date.today())
+    return claims.claim_aging_open(_report_layers(spark, raw_dir).fact_claims_lifecycle, as_of or dt.date.today())
 
 
 def claims_by_storm_event(spark, raw_dir):
     """Storm months against normal months, by claim type."""
-    lay = layers(spark, raw_dir)
+    lay = _report_layers(spark, raw_dir)
     return claims.claims_by_storm_event(lay.bronze_claims, lay.bronze_payouts)
 
 
 def adjuster_note_keywords(spark, raw_dir):
     """Claims and amounts by word of the adjuster notes."""
-    return claims.adjuster_note_keywords(layers(spark, raw_dir).bronze_claims)
+    return claims.adjuster_note_keywords(_report_layers(spark, raw_dir).bronze_claims)
 
 
 def fleet_exposure_report(spark, raw_dir):
     """Readings, miles and risk of each device on fleet policies."""
-    lay = layers(spark, raw_dir)
+    lay = _report_layers(spark, raw_dir)
     return telematics.fleet_exposure_report(lay.bronze_policies, lay.bronze_iot_telematics)
 
 
 def claim_incident_telematics(spark, raw_dir):
     """Claims beside their policy's readings around the incident."""
-    lay = layers(spark, raw_dir)
+    lay = _report_layers(spark, raw_dir)
     return telematics.claim_incident_telematics(lay.bronze_claims, lay.bronze_iot_telematics)
 
 
 def overpaid_claims(spark, raw_dir):
     """Claims paid more than claimed, each payment counted once."""
-    lay = layers(spark, raw_dir)
+    lay = _report_layers(spark, raw_dir)
     return claims.overpaid_claims(lay.bronze_claims, lay.bronze_payouts)
 
 
 def paid_claims_outside_cover(spark, raw_dir):
     """Paid claims whose incident lies outside the cover, with the reason."""
-    return claims.paid_claims_outside_cover(layers(spark, raw_dir).fact_claims_lifecycle)
+    return claims.paid_claims_outside_cover(_report_layers(spark, raw_dir).fact_claims_lifecycle)
 
 
 def approx_claim_amount_quantiles(spark, raw_dir):
     """Sketch-based claim amount quantiles per claim type."""
-    return claims.approx_claim_amount_quantiles(layers(spark, raw_dir).bronze_claims)
+    return claims.approx_claim_amount_quantiles(_report_layers(spark, raw_dir).bronze_claims)
 
 
 def claim_reporting_delay(spark, raw_dir):
     """Incident-to-filing delay per claim type."""
-    return claims.claim_reporting_delay(layers(spark, raw_dir).bronze_claims)
+    return claims.claim_reporting_delay(_report_layers(spark, raw_dir).bronze_claims)
 
 
 def repeat_claimants(spark, raw_dir):
     """Policyholders with three or more incidents within one year."""
-    return claims.repeat_claimants(layers(spark, raw_dir).fact_claims_lifecycle)
+    return claims.repeat_claimants(_report_layers(spark, raw_dir).fact_claims_lifecycle)
 
 
 def payment_method_monthly(spark, raw_dir):
     """Monthly payout volume and amount by payment method."""
-    return claims.payment_method_monthly(layers(spark, raw_dir).bronze_payouts)
+    return claims.payment_method_monthly(_report_layers(spark, raw_dir).bronze_payouts)
 
 
 # Telematics ------------------------------------------------------------------
 
 def approx_distinct_devices_monthly(spark, raw_dir):
     """Monthly readings with distinct device and policy estimates."""
-    return telematics.approx_distinct_devices_monthly(layers(spark, raw_dir).bronze_iot_telematics)
+    return telematics.approx_distinct_devices_monthly(_report_layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def approx_top_reading_policies(spark, raw_dir):
     """The twenty policies sending the most readings."""
-    return telematics.top_reading_policies(layers(spark, raw_dir).bronze_iot_telematics, 20)
+    return telematics.top_reading_policies(_report_layers(spark, raw_dir).bronze_iot_telematics, 20)
 
 
 def telematics_policy_summary(spark, raw_dir):
     """Driving summary and rule-based risk for every policy id in the feed."""
-    return telematics.telematics_policy_summary(layers(spark, raw_dir).bronze_iot_telematics)
+    return telematics.telematics_policy_summary(_report_layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def telematics_daily_driving(spark, raw_dir):
     """Daily driving per policy and device."""
-    return telematics.telematics_daily_driving(layers(spark, raw_dir).bronze_iot_telematics)
+    return telematics.telematics_daily_driving(_report_layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def odometer_rollbacks(spark, raw_dir):
     """Readings whose odometer went backwards."""
-    return telematics.odometer_rollbacks(layers(spark, raw_dir).bronze_iot_telematics)
+    return telematics.odometer_rollbacks(_report_layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def device_reporting_gaps(spark, raw_dir):
     """Silences of more than seven days per device."""
-    return telematics.device_reporting_gaps(layers(spark, raw_dir).bronze_iot_telematics)
+    return telematics.device_reporting_gaps(_report_layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def speeding_by_hour_of_day(spark, raw_dir):
     """Speeding and hard-braking shares per hour of day."""
-    return telematics.speeding_by_hour_of_day(layers(spark, raw_dir).bronze_iot_telematics)
+    return telematics.speeding_by_hour_of_day(_report_layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def trip_sessions(spark, raw_dir):
     """Device trips split by thirty minutes of silence."""
-    return telematics.trip_sessions(layers(spark, raw_dir).bronze_iot_telematics)
+    return telematics.trip_sessions(_report_layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def reading_lateness_profile(spark, raw_dir):
     """Arrival delay of readings by reading month."""
-    return telematics.reading_lateness_profile(layers(spark, raw_dir).bronze_iot_telematics)
+    return telematics.reading_lateness_profile(_report_layers(spark, raw_dir).bronze_iot_telematics)
 
 
 def top_risky_policies(spark, raw_dir):
     """The 100 policies with the highest telematics risk score."""
-    return telematics.top_risky_policies(layers(spark, raw_dir).fact_policy_risk_profile, 100)
+    return telematics.top_risky_policies(_report_layers(spark, raw_dir).fact_policy_risk_profile, 100)
 
 
 def premium_per_mile(spark, raw_dir):
     """Premium per 1,000 miles driven, ranked within policy type."""
-    return telematics.premium_per_mile(layers(spark, raw_dir, materialize=RISK).fact_policy_risk_profile)
+    return telematics.premium_per_mile(_report_layers(spark, raw_dir, materialize=RISK).fact_policy_risk_profile)
 
 
 # Portfolio -------------------------------------------------------------------
 
 def customer_360(spark, raw_dir):
     """One summary row per current customer."""
-    lay = layers(spark, raw_dir, materialize=DIM_AND_RISK)
+    lay = _report_layers(spark, raw_dir, materialize=DIM_AND_RISK)
     return portfolio.customer_360(lay.dim_customers, lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
 
 
 def _loss_ratio_by(spark, raw_dir, risk_key, claim_key, name):
-
-    lay = layers(spark, raw_dir, materialize=RISK)
+    lay = _report_layers(spark, raw_dir, materialize=RISK)
     return portfolio.loss_ratio_by(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle, risk_key, claim_key, name)
 
 
@@ -344,59 +361,59 @@ def loss_ratio_by_credit_band(spark, raw_dir):
 
 def loss_ratio_by_risk_category(spark, raw_dir):
     """Loss ratio and claim rate per telematics risk band."""
-    lay = layers(spark, raw_dir, materialize=RISK_AND_CLAIMS)
+    lay = _report_layers(spark, raw_dir, materialize=RISK_AND_CLAIMS)
     return portfolio.loss_ratio_by_risk_category(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
 
 
 def earned_premium_monthly(spark, raw_dir):
     """Premium earned per calendar month and policy type."""
-    return portfolio.earned_premium_monthly(layers(spark, raw_dir).bronze_policies)
+    return portfolio.earned_premium_monthly(_report_layers(spark, raw_dir).bronze_policies)
 
 
 def earned_loss_ratio_monthly(spark, raw_dir):
     """Monthly payments against premium earned day by day over each cover."""
-    lay = layers(spark, raw_dir)
+    lay = _report_layers(spark, raw_dir)
     return portfolio.earned_loss_ratio_monthly(lay.bronze_policies, lay.bronze_payouts)
 
 
 def policies_in_force_monthly(spark, raw_dir):
     """Policies in force at each month end, by policy type."""
-    return portfolio.policies_in_force_monthly(layers(spark, raw_dir).bronze_policies)
+    return portfolio.policies_in_force_monthly(_report_layers(spark, raw_dir).bronze_policies)
 
 
 def multi_identity_customers(spark, raw_dir):
     """People under several customer ids with one name and birth date."""
-    return portfolio.multi_identity_customers(layers(spark, raw_dir).bronze_customers)
+    return portfolio.multi_identity_customers(_report_layers(spark, raw_dir).bronze_customers)
 
 
 def customer_identity_clusters(spark, raw_dir):
     """Customer ids grouped into parties by name and birth date or address."""
-    return portfolio.customer_identity_clusters(layers(spark, raw_dir).bronze_customers)
+    return portfolio.customer_identity_clusters(_report_layers(spark, raw_dir).bronze_customers)
 
 
 def policy_renewal_chains(spark, raw_dir):
     """Successive policy terms linked into renewal chains."""
-    return portfolio.policy_renewal_chains(layers(spark, raw_dir).bronze_policies)
+    return portfolio.policy_renewal_chains(_report_layers(spark, raw_dir).bronze_policies)
 
 
 def policy_lapse_rates(spark, raw_dir):
     """Monthly terms ended and the share not renewed, by policy type."""
-    return portfolio.policy_lapse_rates(layers(spark, raw_dir).bronze_policies)
+    return portfolio.policy_lapse_rates(_report_layers(spark, raw_dir).bronze_policies)
 
 
 def coverage_gaps(spark, raw_dir):
     """Uncovered periods between two covered periods of a vehicle."""
-    return portfolio.coverage_gaps(layers(spark, raw_dir).bronze_policies)
+    return portfolio.coverage_gaps(_report_layers(spark, raw_dir).bronze_policies)
 
 
 def policy_overlaps_by_interval(spark, raw_dir):
     """Policies whose cover dates really overlap another of the same vehicle."""
-    return portfolio.policy_overlaps_by_interval(layers(spark, raw_dir).bronze_policies)
+    return portfolio.policy_overlaps_by_interval(_report_layers(spark, raw_dir).bronze_policies)
 
 
 def policy_customer_as_of_start(spark, raw_dir):
     """Each policy with the customer version valid on its start date."""
-    lay = layers(spark, raw_dir)
+    lay = _report_layers(spark, raw_dir)
     return portfolio.policy_customer_as_of_start(lay.bronze_policies, lay.dim_customers)
 
 
@@ -419,7 +436,7 @@ def duplicate_key_report(spark, raw_dir):
 
 def orphan_records_report(spark, raw_dir):
     """Every dangling reference across the feeds."""
-    lay = layers(spark, raw_dir)
+    lay = _report_layers(spark, raw_dir)
     return quality.orphan_records_report({f: lay.raw(f) for f in FEEDS}, lay.dim_customers)
 
 
@@ -532,11 +549,11 @@ def stream_policy_risk_running(spark, raw_dir, folder=None):
 
 def claim_frequency_model(spark, raw_dir):
     """Expected annual claim count per policy from a Poisson model."""
-    lay = layers(spark, raw_dir, materialize=RISK)
+    lay = _report_layers(spark, raw_dir, materialize=RISK_AND_CLAIMS)
     return models.claim_frequency_model(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
 
 
 def driving_style_clusters(spark, raw_dir):
     """Policies grouped into driving styles by k-means on daily driving."""
     return models.driving_style_clusters(
-        telematics.telematics_daily_driving(layers(spark, raw_dir).bronze_iot_telematics))
+        telematics.telematics_daily_driving(_report_layers(spark, raw_dir).bronze_iot_telematics))

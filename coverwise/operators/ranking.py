@@ -20,6 +20,12 @@ from coverwise.operators.keys import join_null_safe
 def count_lower_in_group(df: DataFrame, groups: Sequence[str], value: str, buckets: int = 64) -> DataFrame:
     """Add ``lower_count`` (rows of the group with a strictly smaller ``value``)
     and ``group_size`` (rows of the group) to every row; NULL groups are one group."""
+    ranked = ranked_values(df, groups, value, buckets)
+    return join_null_safe(df, ranked, [*groups, value], "left").select(*df.columns, "lower_count", "group_size")
+
+
+def ranked_values(df: DataFrame, groups: Sequence[str], value: str, buckets: int = 64) -> DataFrame:
+    """Each distinct (group, value) with its ``lower_count`` and ``group_size``."""
     groups = list(groups)
     per_value = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
     probs = [i / buckets for i in range(1, buckets)]
@@ -34,7 +40,6 @@ def count_lower_in_group(df: DataFrame, groups: Sequence[str], value: str, bucke
     offsets = per_bucket.select(*groups, "__b", F.coalesce(F.sum("__bn").over(w_offset), F.lit(0)).alias("__off"))
     w_local = Window.partitionBy(*groups, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("__below", F.coalesce(F.sum("__n").over(w_local), F.lit(0)))
-    ranked = join_null_safe(local, offsets, [*groups, "__b"], "left").select(
+    return join_null_safe(local, offsets, [*groups, "__b"], "left").select(
         *groups, value, (F.col("__off") + F.col("__below")).cast("long").alias("lower_count"), "group_size"
     )
-    return join_null_safe(df, ranked, [*groups, value], "left").select(*df.columns, "lower_count", "group_size")

@@ -77,17 +77,15 @@ def session_start(points: DataFrame, key: str, ts: str, gap_seconds: int) -> Dat
     )
 
 
-def count_in_trailing_span(events: DataFrame, key: str, day: Column, span_days: int) -> DataFrame:
-    """Per key, the largest number of events within any ``span_days``-day span.
+def count_in_span(daily: DataFrame, key: str, day: str, count: str, span_days: int) -> DataFrame:
+    """Add ``in_span``: events of a key within the ``span_days`` days that begin with each row's day.
 
-    Events are first counted per (key, day), so the ordered window runs over
-    at most one row per calendar day of a key, however many events it has.
+    ``daily`` has one row per key and day with the number of events in
+    ``count``, so the ordered window runs over at most one row per calendar
+    day of a key, however many events it has.
     """
-    daily = events.groupBy(key, day.alias("__d")).agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy(key).orderBy(F.unix_date("__d")).rangeBetween(0, span_days - 1)
-    return daily.select(key, F.sum("__n").over(w).alias("__in_span")).groupBy(key).agg(
-        F.max("__in_span").alias("max_in_span")
-    )
+    span = Window.partitionBy(key).orderBy(F.unix_date(day)).rangeBetween(0, span_days - 1)
+    return daily.withColumn("in_span", F.sum(count).over(span))
 
 
 def next_point(points: DataFrame, key: str, ts: str) -> DataFrame:

@@ -31,8 +31,9 @@ COMMENTS = {
 }
 
 
-def bronze_customers(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    typed = raw.select(
+def type_customers(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Typed customer columns, before any flag."""
+    return raw.select(
         "customer_id",
         "name",
         parse_date("dob", rules.date_formats).alias("dob"),
@@ -43,6 +44,10 @@ def bronze_customers(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "source_system",
         parse_address("address").alias("address_struct"),
     )
+
+
+def bronze_customers(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    typed = type_customers(raw, rules)
     flagged = flag_repeated(typed, ["customer_id"], "is_duplicate_customer")
     return flagged.select(
         *typed.columns,
@@ -96,6 +101,7 @@ def bronze_policies(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def type_claims(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Typed claim columns, before any flag."""
     return raw.select(
         "claim_id",
         "policy_id",

@@ -11,7 +11,7 @@ from coverwise.config import REPORT_AS_OF
 from coverwise.functions.business import month_start
 from coverwise.operators.keys import latest_per_group
 from coverwise.operators.quantiles import quantile
-from coverwise.operators.sequences import count_in_trailing_span
+from coverwise.operators.sequences import count_in_span
 
 PAYMENT_COLUMNS = ["payment_id", "claim_id", "payment_date", "amount_paid", "payment_method", "received_at"]
 
@@ -148,17 +148,15 @@ def repeat_claimants(lifecycle: DataFrame, min_claims: int = 3, span_days: int =
     ).groupBy(F.col("policy_customer_id").alias("customer_id"), "claim_id").agg(
         F.min("incident_date").alias("incident_date"), F.max("total_amount_paid").alias("total_amount_paid")
     )
-    busiest = count_in_trailing_span(per_claim, "customer_id", F.col("incident_date"), span_days)
-    totals = per_claim.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_claims"),
+    daily = per_claim.groupBy("customer_id", "incident_date").agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("total_amount_paid").alias("paid"))
+    return count_in_span(daily, "customer_id", "incident_date", "claims", span_days).groupBy("customer_id").agg(
+        F.max("in_span").alias("max_claims_in_365_days"),
+        F.sum("claims").alias("total_claims"),
         F.min("incident_date").alias("first_incident"),
         F.max("incident_date").alias("last_incident"),
-        F.sum("total_amount_paid").alias("total_paid"),
-    )
-    return busiest.filter(F.col("max_in_span") >= min_claims).join(totals, "customer_id").select(
-        "customer_id", F.col("max_in_span").cast("long").alias("max_claims_in_365_days"), "total_claims",
-        "first_incident", "last_incident", "total_paid",
-    )
+        F.sum("paid").alias("total_paid"),
+    ).filter(F.col("max_claims_in_365_days") >= min_claims)
 
 
 def payment_method_monthly(payouts: DataFrame) -> DataFrame:

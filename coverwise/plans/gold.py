@@ -16,7 +16,7 @@ from coverwise.functions.business import (
     ratio_pct,
 )
 from coverwise.operators.keys import join_null_safe
-from coverwise.operators.quantiles import quantile
+from coverwise.operators.quantiles import exact_quantiles, quantile
 
 COMMENTS = {
     "kpi_loss_ratio": "Monthly loss ratio: paid plus reserved claims over premiums written, with a severity band",
@@ -130,9 +130,11 @@ def kpi_premium_leakage_analysis(risk: DataFrame, dim: DataFrame, rules: Rules =
     """Active policies that are HIGH risk and priced at or below their type's
     lower quartile, or score above the floor with a premium under the floor."""
     active = active_joined(risk, dim, rules.as_of)
-    quartiles = active.groupBy("policy_type").agg(
-        quantile("premium_amount", rules.leakage_percentile, rules.exact_percentiles).alias("__p25")
-    )
+    if rules.exact_percentiles:
+        quartiles = exact_quantiles(active, ["policy_type"], "premium_amount", rules.leakage_percentile, "__p25")
+    else:
+        quartiles = active.groupBy("policy_type").agg(
+            quantile("premium_amount", rules.leakage_percentile).alias("__p25"))
     with_p25 = join_null_safe(active, quartiles, ["policy_type"], "left")
     premium = F.col("premium_amount")
     underpriced = ((F.col("risk_category") == "HIGH") & (premium <= F.col("__p25"))) | (

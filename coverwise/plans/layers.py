@@ -10,6 +10,9 @@ in the shared checkpoint folder.  Reports
 that read the fact tables several times then scan the telematics feed once
 instead of once per consumer, and a lost executor recomputes from the
 checkpoint rather than from the raw feeds.
+
+Quality flags need a join per repeated key.  Without ``flags`` the tables
+lack these columns, and reports that do not use them scan each feed once.
 """
 
 from __future__ import annotations
@@ -25,30 +28,37 @@ from coverwise.sources.feeds import read_feed
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, raw_dir: str, rules: Rules = DEFAULT_RULES, fmt: str | None = None,
-                 overrides: dict[str, DataFrame] | None = None, materialize: bool | frozenset[str] = False):
+    def __init__(self, spark: SparkSession, raw_dir: str | None, rules: Rules = DEFAULT_RULES, fmt: str | None = None,
+                 overrides: dict[str, DataFrame] | None = None, materialize: bool | frozenset[str] = False,
+                 flags: bool = True):
         self.spark = spark
         self.raw_dir = raw_dir
         self.rules = rules
         self.fmt = fmt
         self.materialize = materialize
+        self.flags = flags
         for name, df in (overrides or {}).items():
             self.__dict__[name] = df
 
     def raw(self, feed: str) -> DataFrame:
+        if self.raw_dir is None:
+            raise ValueError(f"the raw feed {feed} is needed, but only published tables were given")
         return read_feed(self.spark, self.raw_dir, feed, self.fmt)
 
     @cached_property
     def bronze_customers(self) -> DataFrame:
-        return bronze.bronze_customers(self.raw("policyholders"), self.rules)
+        build = bronze.bronze_customers if self.flags else bronze.type_customers
+        return build(self.raw("policyholders"), self.rules)
 
     @cached_property
     def bronze_policies(self) -> DataFrame:
-        return bronze.bronze_policies(self.raw("policies"), self.rules)
+        build = bronze.bronze_policies if self.flags else bronze.type_policies
+        return build(self.raw("policies"), self.rules)
 
     @cached_property
     def bronze_claims(self) -> DataFrame:
-        return bronze.bronze_claims(self.raw("claims"), self.rules)
+        build = bronze.bronze_claims if self.flags else bronze.type_claims
+        return build(self.raw("claims"), self.rules)
 
     @cached_property
     def bronze_payouts(self) -> DataFrame:

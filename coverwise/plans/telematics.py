@@ -9,6 +9,7 @@ from coverwise.config import DEFAULT_RULES, Rules
 from coverwise.functions.business import month_start, risk_category, risk_score
 from coverwise.operators.ranking import count_lower_in_group
 from coverwise.operators.sequences import previous_point, session_start
+from coverwise.session import computed_once
 
 READING_COLUMNS = ["policy_id", "device_id", "timestamp", "speed", "mileage", "hard_braking_event", "received_at"]
 
@@ -78,9 +79,9 @@ def telematics_daily_driving(readings: DataFrame, rules: Rules = DEFAULT_RULES)
 
 def odometer_rollbacks(readings: DataFrame) -> DataFrame:
     """Readings whose odometer is below the device's previous reading."""
-    valid = readings.filter(F.col("timestamp").isNotNull() & F.col("mileage").isNotNull()).select(
+    valid = computed_once(readings.filter(F.col("timestamp").isNotNull() & F.col("mileage").isNotNull()).select(
         "device_id", "policy_id", "timestamp", "mileage"
-    ).distinct()
+    ).distinct())
     points = valid.groupBy("device_id", "timestamp").agg(F.max("mileage").alias("top_mileage"))
     prev = previous_point(points, "device_id", "timestamp", {"top_mileage": "max"})
     return (
@@ -94,9 +95,9 @@ def odometer_rollbacks(readings: DataFrame) -> DataFrame:
 
 def device_reporting_gaps(readings: DataFrame, min_gap_seconds: int = 7 * 24 * 3600) -> DataFrame:
     """Silences longer than ``min_gap_seconds`` between consecutive device readings."""
-    points = readings.filter(F.col("timestamp").isNotNull()).groupBy("device_id", "timestamp").agg(
+    points = computed_once(readings.filter(F.col("timestamp").isNotNull()).groupBy("device_id", "timestamp").agg(
         F.min("policy_id").alias("policy_id")
-    )
+    ))
     prev = previous_point(points, "device_id", "timestamp", {"policy_id": "min"})
     seconds = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     return prev.filter(seconds > min_gap_seconds * 1_000_000).select(
@@ -124,21 +125,39 @@ def speeding_by_hour_of_day(readings: DataFrame, rules: Rules = DEFAULT_RULES) -
 
 
 def trip_sessions(readings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Trips per device: maximal runs of readings at most ``gap_seconds`` apart."""
-    distinct = readings.filter(F.col("timestamp").isNotNull()).select(*READING_COLUMNS).dropDuplicates()
-    points = distinct.select("device_id", "timestamp").distinct()
-    starts = session_start(points, "device_id", "timestamp", gap_seconds)
-    labelled = distinct.join(starts, ["device_id", "timestamp"])
+    """Trips per device: maximal runs of readings at most ``gap_seconds`` apart.
+
+    The readings are scanned once and summed per device and time; the ordered
+    steps, which read their input several times, work on these sums.
+    """
+    return summed_trips(session_start(computed_once(reading_points(readings)), "device_id", "timestamp", gap_seconds))
+
+
+def reading_points(readings: DataFrame) -> DataFrame:
+    """Distinct readings with a known time, summed per device and time."""
     miles = F.when(F.col("mileage") >= 0, F.col("mileage"))
-    return labelled.groupBy("device_id", F.col("session_start").alias("trip_start")).agg(
-        F.max("timestamp").alias("trip_end"),
+    return readings.filter(F.col("timestamp").isNotNull()).select(*READING_COLUMNS).dropDuplicates().groupBy(
+        "device_id", "timestamp"
+    ).agg(
         F.count(F.lit(1)).alias("readings"),
         F.min("policy_id").alias("policy_id"),
-        (F.max(miles) - F.min(miles)).alias("distance"),
+        F.min(miles).alias("min_miles"),
+        F.max(miles).alias("max_miles"),
         F.max(F.when(F.col("speed") >= 0, F.col("speed"))).alias("max_speed"),
         F.count_if(F.col("hard_braking_event")).alias("braking_events"),
-    ).select("device_id", "trip_start", "trip_end", "readings", "policy_id", "distance", "max_speed",
-             "braking_events")
+    )
+
+
+def summed_trips(points: DataFrame) -> DataFrame:
+    """One row per trip from :func:`reading_points` that know their ``session_start``."""
+    return points.groupBy("device_id", F.col("session_start").alias("trip_start")).agg(
+        F.max("timestamp").alias("trip_end"),
+        F.sum("readings").alias("readings"),
+        F.min("policy_id").alias("policy_id"),
+        (F.max("max_miles") - F.min("min_miles")).alias("distance"),
+        F.max("max_speed").alias("max_speed"),
+        F.sum("braking_events").alias("braking_events"),
+    )
 
 
 def reading_lateness_profile(readings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC clock for parsing and month buckets, adaptive
 # execution for runtime join choice, partition coalescing and skew splitting.
@@ -58,3 +58,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and cut from its lineage, for plans that read it several times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

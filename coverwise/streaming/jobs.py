@@ -28,13 +28,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coverwise.config import DEFAULT_RULES, Rules
 from coverwise.functions.business import risk_category, risk_score
-from coverwise.operators.keys import latest_per_group
+from coverwise.operators.keys import join_null_safe, latest_per_group
+from coverwise.operators.sequences import session_start
 from coverwise.plans import bronze, claims, telematics
 from coverwise.sources.feeds import RAW_SCHEMAS, is_dir, stream_feed
 from coverwise.sources.tables import TableStore
 
 
-
 def _hour():
     return F.expr("INTERVAL 1 HOUR")
 
@@ -246,23 +246,21 @@ def trips_batch(store: TableStore, out_dir: str, batch: DataFrame, batch_id: int
     mark = _arrival_mark(store, batch, batch_id).first()["mark"]
     pending = store.read(TRIP_STATE).unionByName(fresh) if store.exists(TRIP_STATE) else fresh
     pending = pending.dropDuplicates().persist()
-    starts = telematics.trip_sessions(pending, gap_seconds).persist()
+    points = session_start(telematics.reading_points(pending), "device_id", "timestamp", gap_seconds).persist()
+    trips = telematics.summed_trips(points)
     horizon = F.expr(f"INTERVAL {gap_seconds} SECONDS") + F.expr(f"INTERVAL {lateness_hours} HOURS") + F.expr(
         f"INTERVAL {tolerance_minutes} MINUTES")
-    closed = starts.filter(F.lit(mark) > F.col("trip_end") + horizon) if mark is not None else starts.limit(0)
+    closed = (trips.filter(F.lit(mark) > F.col("trip_end") + horizon) if mark is not None else trips.limit(0)).persist()
     _write_output(out_dir, closed, batch_id)
-    closed_spans = closed.select("device_id", "trip_start", "trip_end")
-    still_open = pending.join(
-        closed_spans,
-        (pending["device_id"] == closed_spans["device_id"])
-        & (pending["timestamp"] >= closed_spans["trip_start"]) & (pending["timestamp"] <= closed_spans["trip_end"]),
-        "left_anti",
-    )
+    # Equality on device and time keeps a label shared by many devices spread over all tasks.
+    done = join_null_safe(points, closed.select("device_id", F.col("trip_start").alias("session_start")),
+                          ["device_id", "session_start"], "left_semi")
+    still_open = join_null_safe(pending, done.select("device_id", "timestamp"), ["device_id", "timestamp"], "left_anti")
     if mark is not None:
         store.write(batch.sparkSession.createDataFrame([(mark,)], "mark timestamp"), CLOCK, tag=batch_id)
     store.write(still_open, TRIP_STATE, "Readings of trips still open", tag=batch_id)
-    starts.unpersist()
-    pending.unpersist()
+    for held in (closed, points, pending):
+        held.unpersist()
 
 
 def stream_trip_sessions(spark: SparkSession, source_dir: str, store: TableStore, out_dir: str, checkpoint: str,
@@ -350,12 +348,12 @@ def stream_payout_totals(spark: SparkSession, source_dir: str, store: TableStore
 
 
 def policy_summary_aggregates(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Running per-policy aggregates, kept by Spark's state store in a stream.
+    """Running aggregates per policy and device, kept by Spark's state store in a stream.
 
-    Every aggregate merges across batches (counts, extremes and the set of
-    device ids, which is bounded by the devices of one policy).
+    Every state row has a fixed size, however many devices a fleet policy has;
+    :func:`policy_risk_view` sums the devices of a policy.
     """
-    return readings.groupBy("policy_id").agg(
+    return readings.groupBy("policy_id", "device_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.max("mileage").alias("max_mileage"),
         F.min("mileage").alias("min_mileage"),
@@ -363,7 +361,6 @@ def policy_summary_aggregates(readings: DataFrame, rules: Rules = DEFAULT_RULES)
         F.count_if(F.col("speed") > rules.speeding_mph).alias("speeding_events_count"),
         F.min("timestamp").alias("first_reading"),
         F.max("timestamp").alias("last_reading"),
-        F.size(F.collect_set("device_id")).cast("long").alias("devices"),
     )
 
 
@@ -379,20 +376,28 @@ def append_changes(log_dir: str):
     return write
 
 
-def latest_rows(log: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def latest_rows(log: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """The current table of a change log: each key's row from its latest batch."""
-    return latest_per_group(log, [key], [F.col("batch")], columns)
+    return latest_per_group(log, keys, [F.col("batch")], columns)
 
 
-SUMMARY_COLUMNS = ["policy_id", "readings", "max_mileage", "min_mileage", "hard_braking_count",
-                   "speeding_events_count", "first_reading", "last_reading", "devices"]
+SUMMARY_KEYS = ["policy_id", "device_id"]
+SUMMARY_COLUMNS = [*SUMMARY_KEYS, "readings", "max_mileage", "min_mileage", "hard_braking_count",
+                   "speeding_events_count", "first_reading", "last_reading"]
 
 
 def policy_risk_view(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The running summary with distance, risk score and band."""
-    miles = (F.col("max_mileage") - F.col("min_mileage")).alias("total_miles_driven")
-    with_miles = summary.select("*", miles)
-    scored = with_miles.withColumn(
+    """Each policy's driving over all its devices, with distance, risk score and band."""
+    per_policy = summary.groupBy("policy_id").agg(
+        F.sum("readings").alias("readings"),
+        (F.max("max_mileage") - F.min("min_mileage")).alias("total_miles_driven"),
+        F.sum("hard_braking_count").alias("hard_braking_count"),
+        F.sum("speeding_events_count").alias("speeding_events_count"),
+        F.min("first_reading").alias("first_reading"),
+        F.max("last_reading").alias("last_reading"),
+        F.count("device_id").alias("devices"),
+    )
+    scored = per_policy.withColumn(
         "risk_score", risk_score("hard_braking_count", "speeding_events_count", "total_miles_driven", rules)
     ).withColumn("risk_category", risk_category("risk_score", rules))
     return scored.select("policy_id", "readings", "total_miles_driven", "hard_braking_count",
@@ -406,8 +411,8 @@ def stream_policy_risk_running(spark: SparkSession, source_dir: str, log_dir: st
     """Each policy's driving summary and risk, kept current as readings stream in.
 
     The running aggregates live in the stream's state store; each batch
-    appends only the policies it changed to a change log, and the current
-    summary is the latest row per policy.
+    appends only the devices it changed to a change log, and the current
+    summary adds up the latest row of each device of a policy.
     """
     readings = _typed_readings(spark, source_dir, rules, max_files_per_trigger)
     writer = policy_summary_aggregates(readings, rules).writeStream.outputMode("update").foreachBatch(
@@ -415,4 +420,4 @@ def stream_policy_risk_running(spark: SparkSession, source_dir: str, log_dir: st
     query = _run(writer, available_now)
     if not available_now:
         return query
-    return policy_risk_view(latest_rows(spark.read.parquet(log_dir), "policy_id", SUMMARY_COLUMNS), rules)
+    return policy_risk_view(latest_rows(spark.read.parquet(log_dir), SUMMARY_KEYS, SUMMARY_COLUMNS), rules)

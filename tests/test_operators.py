@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from coverwise.operators.components import connected_components
 from coverwise.operators.history import scd2_intervals
 from coverwise.operators.keys import flag_repeated, latest_per_group
+from coverwise.operators.quantiles import exact_quantiles
 from coverwise.operators.ranking import count_lower_in_group
-from coverwise.operators.sequences import count_in_trailing_span, next_point, previous_point, session_start
+from coverwise.operators.sequences import count_in_span, next_point, previous_point, session_start
 
 T = dt.datetime
 
@@ -48,6 +49,14 @@ def test_previous_and_next_point_cross_hours_and_keep_null_keys(spark):
     assert nxt[("d", T(2024, 1, 3))] is None and nxt[(None, T(2024, 1, 1))] == T(2024, 1, 2)
 
 
+def test_exact_quantiles_are_members_at_the_exact_rank(spark):
+    values = {"a": [4.0, 1.0, 3.0, 2.0], "b": [5.0] * 7 + [1.0], None: [9.0, 8.0, None], "c": [None]}
+    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs], "g string, v double")
+    quarter = {r.g: r.q for r in exact_quantiles(df, ["g"], "v", 0.25, "q").collect()}
+    assert quarter == {"a": 1.0, "b": 5.0, None: 8.0}
+    assert {r.g: r.q for r in exact_quantiles(df, ["g"], "v", 1.0, "q").collect()} == {"a": 4.0, "b": 5.0, None: 9.0}
+
+
 def test_sessions_split_only_beyond_the_gap(spark):
     base = T(2024, 1, 1, 23, 50)
     offsets = [0, 1800, 3601, 3601 + 1800, 3601 + 1800 + 1801]
@@ -69,11 +78,11 @@ def test_scd2_ties_and_null_times(spark):
     }
 
 
-def test_trailing_span_counts(spark):
+def test_counts_in_a_span_of_days(spark):
     days = [dt.date(2024, 1, 1), dt.date(2024, 1, 1), dt.date(2024, 12, 30), dt.date(2024, 12, 31)]
     df = spark.createDataFrame([(1, d) for d in days] + [(2, dt.date(2024, 1, 1))], "k long, d date")
-    got = {r.k: r.max_in_span for r in count_in_trailing_span(df, "k", F.col("d"), 365).collect()}
-    assert got == {1: 3, 2: 1}
+    got = {(r.k, r.d): r.in_span for r in count_in_span(df.groupBy("k", "d").count(), "k", "d", "count", 365).collect()}
+    assert got == {(1, days[0]): 3, (1, days[2]): 2, (1, days[3]): 1, (2, days[0]): 1}
 
 
 @settings(max_examples=10, deadline=None)

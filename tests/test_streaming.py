@@ -106,7 +106,8 @@ def test_policy_risk_survives_restart_and_replay(spark, scratch_dir, replay):
         first = spark.createDataFrame(logged.collect(), logged.schema)
         streaming.append_changes(log_dir)(first, 0)
         log = spark.read.parquet(log_dir)
-        result = streaming.policy_risk_view(streaming.latest_rows(log, "policy_id", streaming.SUMMARY_COLUMNS))
+        result = streaming.policy_risk_view(
+            streaming.latest_rows(log, streaming.SUMMARY_KEYS, streaming.SUMMARY_COLUMNS))
     assert rows_match(rows(result), rows(telematics.telematics_policy_summary(readings)))
 
 
