@@ -13,13 +13,16 @@ checkpoint rather than from the raw feeds.
 
 Quality flags need a join per repeated key.  Without ``flags`` the tables
 lack these columns, and reports that do not use them scan each feed once.
+``schemas`` may replace the declared schema of a feed, by its name.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from coverwise.config import DEFAULT_RULES, Rules
 from coverwise.plans import bronze, gold, silver
@@ -30,20 +33,21 @@ from coverwise.sources.feeds import read_feed
 class Layers:
     def __init__(self, spark: SparkSession, raw_dir: str | None, rules: Rules = DEFAULT_RULES, fmt: str | None = None,
                  overrides: dict[str, DataFrame] | None = None, materialize: bool | frozenset[str] = False,
-                 flags: bool = True):
+                 flags: bool = True, schemas: Mapping[str, StructType | str] | None = None):
         self.spark = spark
         self.raw_dir = raw_dir
         self.rules = rules
         self.fmt = fmt
         self.materialize = materialize
         self.flags = flags
+        self.schemas = schemas or {}
         for name, df in (overrides or {}).items():
             self.__dict__[name] = df
 
     def raw(self, feed: str) -> DataFrame:
         if self.raw_dir is None:
             raise ValueError(f"the raw feed {feed} is needed, but only published tables were given")
-        return read_feed(self.spark, self.raw_dir, feed, self.fmt)
+        return read_feed(self.spark, self.raw_dir, feed, self.fmt, self.schemas.get(feed))
 
     @cached_property
     def bronze_customers(self) -> DataFrame:

@@ -57,16 +57,19 @@ def feed_path(raw_dir: str, feed: str, fmt: str = "parquet") -> str:
     return f"{raw_dir.rstrip('/')}/{feed}.{fmt}" if fmt == "parquet" else f"{raw_dir.rstrip('/')}/{feed}"
 
 
-def read_feed(spark: SparkSession, raw_dir: str, feed: str, fmt: str | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, raw_dir: str, feed: str, fmt: str | None = None,
+              schema: StructType | str | None = None) -> DataFrame:
     """Batch read of one raw feed with its declared schema.
 
     ``fmt`` is ``parquet`` (``<raw_dir>/<feed>.parquet``) or ``json``
     (a directory of JSON lines ``<raw_dir>/<feed>``).  By default it is JSON if
-    only that directory exists.
+    only that directory exists.  ``schema`` replaces the declared one, for
+    example where identifiers are text; JSON lines that cannot be read keep
+    their text in its column ``_corrupt_record``, if it has one.
     """
     if fmt is None:
         fmt = "parquet" if exists(spark, feed_path(raw_dir, feed)) or not is_dir(spark, feed_path(raw_dir, feed, "json")) else "json"
-    reader = spark.read.schema(RAW_SCHEMAS[feed])
+    reader = spark.read.schema(schema or RAW_SCHEMAS[feed])
     path = feed_path(raw_dir, feed, fmt)
     return reader.parquet(path) if fmt == "parquet" else reader.json(path)
 
