@@ -24,6 +24,7 @@ from coverwise.plans import (
     claims,
     gold,
     incremental,
+    ingest,
     models,
     portfolio,
     quality,
@@ -31,7 +32,7 @@ from coverwise.plans import (
     silver,
     telematics,
 )
-from coverwise.plans.layers import BRONZE_TABLES, COMMENTS, SILVER_TABLES, Layers
+from coverwise.plans.layers import BRONZE_OF_FEED, BRONZE_TABLES, COMMENTS, SILVER_TABLES, Layers
 from coverwise.session import prepare, work_root
 from coverwise.sources.feeds import FEEDS
 from coverwise.sources.tables import TableStore
@@ -220,6 +221,12 @@ def claim_aging_open(spark, raw_dir, as_of=REPORT_AS_OF):
     return claims.claim_aging_open(_report_layers(spark, raw_dir).fact_claims_lifecycle, as_of or dt.date.today())
 
 
+def ultimate_claims_cost(spark, raw_dir, as_of=REPORT_AS_OF):
+    """Final cost of each accident month's claims, projected from the payments known on ``as_of`` (None: today)."""
+    lay = _report_layers(spark, raw_dir)
+    return claims.ultimate_claims_cost(lay.bronze_claims, lay.bronze_payouts, as_of or dt.date.today())
+
+
 def claims_by_storm_event(spark, raw_dir):
     """Storm months against normal months, by claim type."""
     lay = _report_layers(spark, raw_dir)
@@ -440,6 +447,26 @@ def orphan_records_report(spark, raw_dir):
     return quality.orphan_records_report({f: lay.raw(f) for f in FEEDS}, lay.dim_customers)
 
 
+def quarantine_invalid_rows(spark, raw_dir, store=None):
+    """Publish a clean and a quarantine table of each typed feed; returns the quarantined rows, counted by reason."""
+    lay = layers(spark, raw_dir)
+    return quality.quarantine_invalid_rows(
+        {feed: getattr(lay, table) for feed, table in BRONZE_OF_FEED.items()}, store or TableStore.in_work_root(spark))
+
+
+def loss_ratio_reconciliation(spark, raw_dir):
+    """Premium, payments and reserves from the feeds to the monthly loss ratio, step by step."""
+    lay = _report_layers(spark, raw_dir, materialize=RISK_AND_CLAIMS)
+    return quality.loss_ratio_reconciliation(lay.bronze_policies, lay.bronze_claims, lay.bronze_payouts,
+                                             lay.fact_policy_risk_profile, lay.fact_claims_lifecycle, lay.kpi_loss_ratio)
+
+
+def ingest_json_feeds(spark, raw_dir, store=None):
+    """Load a folder of JSON-lines feeds with text identifiers into bronze tables; returns line counts per feed."""
+    prepare(spark)
+    return ingest.ingest_json_feeds(spark, raw_dir, store or _run_store(spark, "ingest_json_feeds"), REPORT_RULES)
+
+
 # Incremental and whole-stack jobs ----------------------------------------------
 
 def _run_store(spark: SparkSession, label: str) -> TableStore:
@@ -557,3 +584,9 @@ def driving_style_clusters(spark, raw_dir):
     """Policies grouped into driving styles by k-means on daily driving."""
     return models.driving_style_clusters(
         telematics.telematics_daily_driving(_report_layers(spark, raw_dir).bronze_iot_telematics))
+
+
+def open_claim_cost_model(spark, raw_dir):
+    """Expected cost of open claims, learned from settled ones."""
+    lay = _report_layers(spark, raw_dir)
+    return models.open_claim_cost_model(lay.bronze_claims, lay.bronze_payouts)

@@ -12,6 +12,7 @@ from coverwise.functions.business import month_start
 from coverwise.operators.keys import latest_per_group
 from coverwise.operators.quantiles import quantile
 from coverwise.operators.sequences import count_in_span
+from coverwise.session import computed_once
 
 PAYMENT_COLUMNS = ["payment_id", "claim_id", "payment_date", "amount_paid", "payment_method", "received_at"]
 
@@ -62,6 +63,39 @@ def claims_development_triangle(claims: DataFrame, payouts: DataFrame) -> DataFr
     )
 
 
+def ultimate_claims_cost(claims: DataFrame, payouts: DataFrame, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """What the claims of each accident month will finally cost, by the chain ladder method.
+
+    Payments known in the month of ``as_of`` are developed by the average
+    growth that older accident months showed at the same age.  ``paid_later``
+    holds what was paid after that month, to compare.
+    """
+    age = (as_of.year - F.year("accident_month")) * 12 + as_of.month - F.month("accident_month")
+    cells = computed_once(claims_development_triangle(claims, payouts).select(
+        "accident_month", age.alias("age"), "dev_month", "paid_in_period", "payment_count").filter("age >= 0"))
+    known = F.col("dev_month") <= F.col("age")
+    months = cells.groupBy("accident_month", "age").agg(
+        F.sum(F.when(known, F.col("paid_in_period"))).alias("paid_to_date"),
+        F.coalesce(F.sum(F.when(~known, F.col("paid_in_period"))), F.lit(0.0)).alias("paid_later"),
+        F.sum(F.when(known, F.col("payment_count"))).alias("payments"),
+    ).filter("payments > 0")
+    in_order = Window.partitionBy("accident_month").orderBy("dev_month")
+    grid = months.select("accident_month", "age", F.explode(F.sequence(F.lit(0), F.col("age"))).alias("dev_month")).join(
+        cells.select("accident_month", "dev_month", "paid_in_period"), ["accident_month", "dev_month"], "left")
+    paid = grid.withColumn("paid", F.sum(F.coalesce("paid_in_period", F.lit(0.0))).over(
+        in_order.rowsBetween(Window.unboundedPreceding, 0))).withColumn("paid_next", F.lead("paid").over(in_order))
+    growth = paid.filter(F.col("dev_month") < F.col("age")).groupBy("dev_month").agg(
+        F.sum("paid").alias("paid"), F.sum("paid_next").alias("paid_next"))
+    factor = F.when((F.col("paid") > 0) & (F.col("paid_next") > 0), F.col("paid_next") / F.col("paid")).otherwise(1.0)
+    # one row per month of development, so a single ordered window is small at any data size
+    still_ahead = growth.select(F.col("dev_month").alias("age"), factor.alias("factor")).select(
+        "age", F.product("factor").over(Window.orderBy(F.desc("age"))).alias("growth"))
+    ultimate = F.col("paid_to_date") * F.coalesce("growth", F.lit(1.0))
+    return months.join(still_ahead, "age", "left").select(
+        "accident_month", "paid_to_date", ultimate.alias("ultimate_cost"),
+        F.round(ultimate - F.col("paid_to_date"), 2).alias("still_to_pay"), "paid_later")
+
+
 def claim_aging_open(lifecycle: DataFrame, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Open and reopened claims filed by ``as_of``, by claim type and age bucket."""
     day = F.lit(as_of)

@@ -864,3 +864,51 @@ SELECT CAST(date_trunc('month', end_date) AS TIMESTAMP) AS month, policy_type, c
   count(*) FILTER (WHERE renewed) AS renewed, count(*) - count(*) FILTER (WHERE renewed) AS lapsed,
   (count(*) - count(*) FILTER (WHERE renewed)) / count(*) AS lapse_rate
 FROM judged GROUP BY 1, 2"""
+
+
+def _quarantine_sql(feed: str, table: str, key: str, flags: list[str]) -> str:
+    names = ", ".join(f"CASE WHEN {f} THEN '{f}' END" for f in flags)
+    return f"""SELECT '{feed}' AS feed, {key} AS record_id, concat_ws(',', {names}) AS reasons, count(*) AS rows
+FROM {table} WHERE {" OR ".join(flags)} GROUP BY ALL"""
+
+
+QUARANTINE_INVALID_ROWS = f"WITH {BRONZE_CTES}\n" + " UNION ALL ".join([
+    _quarantine_sql("policyholders", "bronze_customers", "customer_id", ["invalid_address_json", "invalid_credit_score", "invalid_dob"]),
+    _quarantine_sql("policies", "bronze_policies", "policy_id",
+                    ["invalid_coverage_limit", "invalid_policy_dates", "invalid_premium_amount"]),
+    _quarantine_sql("claims", "bronze_claims", "claim_id", ["invalid_claim_amount", "invalid_incident_date"]),
+    _quarantine_sql("payouts", "bronze_payouts", "payment_id", ["invalid_amount_paid", "invalid_payment_date"]),
+    _quarantine_sql("iot_telematics", "bronze_iot_telematics", "policy_id", ["invalid_mileage", "invalid_speed", "invalid_timestamp"]),
+])
+
+LOSS_RATIO_RECONCILIATION = f"""WITH {LOSS_RATIO_CTES},
+amounts AS (
+  SELECT 'premium' AS measure, premium_amount AS amount, start_date AS day, TRUE AS chosen FROM fact_policy_risk_profile
+  UNION ALL SELECT 'paid', total_amount_paid, last_payment_date, status = 'CLOSED' FROM fact_claims_lifecycle
+  UNION ALL SELECT 'reserved', claim_amount, filed_date, status IN ('OPEN', 'REOPENED') FROM fact_claims_lifecycle),
+steps AS (
+  SELECT 'premium' AS measure, 'RAW' AS stage, premium_amount AS amount FROM bronze_policies
+  UNION ALL SELECT 'paid', 'RAW', amount_paid FROM bronze_payouts
+  UNION ALL SELECT 'reserved', 'RAW', claim_amount FROM bronze_claims
+  UNION ALL SELECT measure, 'JOINED', amount FROM amounts
+  UNION ALL SELECT measure, 'SELECTED', CASE WHEN chosen AND day IS NOT NULL THEN amount END FROM amounts
+  UNION ALL SELECT measure, 'REPORTED', CASE WHEN chosen AND {_MONTH.format('day')} IN (SELECT month FROM premiums) THEN amount END
+    FROM amounts)
+SELECT measure, stage, count(amount) AS rows, coalesce(sum(amount), 0.0) AS amount FROM steps GROUP BY measure, stage"""
+
+ULTIMATE_CLAIMS_COST = f"""WITH triangle AS ({CLAIMS_DEVELOPMENT_TRIANGLE}),
+aged AS (
+  SELECT *, 2024 * 12 + 6 - year(accident_month) * 12 - month(accident_month) AS n FROM triangle),
+months AS (
+  SELECT accident_month, n, sum(paid_in_period) FILTER (WHERE dev_month <= n) AS paid_to_date,
+    coalesce(sum(paid_in_period) FILTER (WHERE dev_month > n), 0.0) AS paid_later
+  FROM aged WHERE n >= 0 GROUP BY accident_month, n HAVING sum(payment_count) FILTER (WHERE dev_month <= n) > 0),
+ages AS (SELECT unnest(generate_series(0, (SELECT max(n) FROM months) - 1)) AS d),
+factors AS (
+  SELECT d, sum(t.paid_in_period) FILTER (WHERE t.dev_month <= d + 1) AS later,
+    sum(t.paid_in_period) FILTER (WHERE t.dev_month <= d) AS sooner
+  FROM ages JOIN months m ON m.n > d JOIN triangle t ON t.accident_month = m.accident_month GROUP BY d),
+growth AS (SELECT d, CASE WHEN later > 0 AND sooner > 0 THEN later / sooner ELSE 1.0 END AS f FROM factors),
+final AS (
+  SELECT m.*, m.paid_to_date * coalesce((SELECT product(f) FROM growth WHERE d >= m.n), 1.0) AS ultimate_cost FROM months m)
+SELECT accident_month, paid_to_date, ultimate_cost, round(ultimate_cost - paid_to_date, 2) AS still_to_pay, paid_later FROM final"""

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from coverwise.config import DEFAULT_RULES, Rules
 from coverwise.plans import bronze, gold, silver
 from coverwise.session import ensure_checkpoint_dir
-from coverwise.sources.feeds import read_feed
+from coverwise.sources.feeds import FEEDS, read_feed
 
 
 class Layers:
@@ -113,6 +113,7 @@ class Layers:
 
 
 BRONZE_TABLES = ("bronze_customers", "bronze_policies", "bronze_claims", "bronze_payouts", "bronze_iot_telematics")
+BRONZE_OF_FEED = dict(zip(FEEDS, BRONZE_TABLES))
 SILVER_TABLES = ("dim_customers", "fact_policy_risk_profile", "fact_claims_lifecycle")
 GOLD_TABLES = ("kpi_loss_ratio", "kpi_claim_processing_lag", "kpi_premium_leakage_analysis", "kpi_frequency_severity")
 ALL_TABLES = BRONZE_TABLES + SILVER_TABLES + GOLD_TABLES

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverwise.functions.business import month_start
+from coverwise.sources.tables import TableStore
+
 # Quality flag columns of each feed's bronze table, in table order.
 FEED_FLAGS = {
     "policyholders": ["is_duplicate_customer", "invalid_credit_score", "invalid_dob", "invalid_address_json"],
@@ -104,3 +107,66 @@ def orphan_records_report(raw: dict[str, DataFrame], dim: DataFrame) -> DataFram
         .select(F.lit("policy_without_current_customer").alias("check"), "missing_id", "rows")
     )
     return reduce(DataFrame.unionByName, parts + [without_current])
+
+
+RECORD_IDS = {**FEED_KEYS, "iot_telematics": "policy_id"}
+
+
+def with_reasons(bronze: DataFrame) -> DataFrame:
+    """Add ``reasons``: the names of a row's true ``invalid_`` flags, in alphabetical order; empty for a clean row."""
+    flags = sorted(c for c in bronze.columns if c.startswith("invalid_"))
+    return bronze.withColumn("reasons", F.concat_ws(",", *[F.when(F.col(f), F.lit(f)) for f in flags]))
+
+
+def quarantine_invalid_rows(bronze_tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
+    """Split each feed into ``<feed>_clean`` and ``<feed>_quarantine`` tables; returns the quarantined rows, counted.
+
+    A row is quarantined if one of its ``invalid_`` flags is true; unknown
+    flags and repeated keys do not matter.  Both tables together hold exactly
+    the rows given.
+    """
+    parts = []
+    for feed, bronze in bronze_tables.items():
+        checked = with_reasons(bronze)
+        store.write(checked.filter("reasons = ''").drop("reasons"), f"{feed}_clean", f"Rows of {feed} without invalid values")
+        store.write(checked.filter("reasons != ''"), f"{feed}_quarantine", f"Rows of {feed} with invalid values, and the reasons")
+        parts.append(store.read(f"{feed}_quarantine").groupBy(F.col(RECORD_IDS[feed]).alias("record_id"), "reasons").agg(
+            F.count(F.lit(1)).alias("rows")).select(F.lit(feed).alias("feed"), "record_id", "reasons", "rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _steps(measure: str, raw: DataFrame, raw_amount: str, fact: DataFrame, amount: str, selected: Column, day: str,
+           loss_ratio: DataFrame, published: str) -> DataFrame:
+    """Rows and amount of one measure in the feed, the fact table, the report's selection and the report."""
+    fed = raw.agg(F.count(raw_amount).alias("rows"), F.sum(raw_amount).alias("amount")).select(F.lit("RAW").alias("stage"), "rows", "amount")
+    monthly = fact.filter(F.col(amount).isNotNull()).groupBy(F.when(selected, month_start(day)).alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(amount).alias("amount"))
+    monthly = monthly.join(loss_ratio.select("month", F.lit(True).alias("reported"), F.col(published).alias("published")), "month", "full")
+    stages = {"JOINED": F.lit(True), "SELECTED": F.col("month").isNotNull(), "REPORTED": F.col("reported")}
+    totals = monthly.agg(
+        F.coalesce(F.sum("published"), F.lit(0.0)).alias("published"),
+        *[F.struct(F.lit(stage).alias("stage"), F.coalesce(F.sum(F.when(inside, F.col("rows"))), F.lit(0)).alias("rows"),
+                   F.coalesce(F.sum(F.when(inside, F.col("amount"))), F.lit(0.0)).alias("amount")).alias(stage)
+          for stage, inside in stages.items()])
+    agrees = F.abs(F.col("REPORTED.amount") - F.col("published")) <= 1e-6 * F.greatest(F.lit(1.0), F.abs("published"))
+    checked = F.when(agrees, F.array(*stages)).otherwise(
+        F.raise_error(F.lit(f"the loss ratio report does not add up to the {measure} amounts of its source")))
+    return fed.union(totals.select(F.inline(checked))).select(
+        F.lit(measure).alias("measure"), "stage", "rows", F.coalesce("amount", F.lit(0.0)).alias("amount"))
+
+
+def loss_ratio_reconciliation(policies: DataFrame, claims: DataFrame, payouts: DataFrame, risk: DataFrame, lifecycle: DataFrame,
+                              loss_ratio: DataFrame) -> DataFrame:
+    """How much premium, payments and reserves remain from the feeds to the monthly loss ratio, step by step.
+
+    Fails if the amounts of the last step are not the totals of ``loss_ratio``.
+    """
+    status = F.col("status")
+    return reduce(DataFrame.union, [
+        _steps("premium", policies, "premium_amount", risk, "premium_amount", F.lit(True), "start_date",
+               loss_ratio, "total_premiums_collected"),
+        _steps("paid", payouts, "amount_paid", lifecycle, "total_amount_paid", status == "CLOSED", "last_payment_date",
+               loss_ratio, "total_claims_paid"),
+        _steps("reserved", claims, "claim_amount", lifecycle, "claim_amount", status.isin("OPEN", "REOPENED"), "filed_date",
+               loss_ratio, "claims_reserved"),
+    ])

@@ -52,6 +52,8 @@ ANALYTICS = [
     "feed_quality_report",
     "duplicate_key_report",
     "orphan_records_report",
+    "loss_ratio_reconciliation",
+    "ultimate_claims_cost",
 ]
 
 # Jobs that write tables, merge batches or run streams, checked on their final tables.
@@ -69,6 +71,7 @@ STATEFUL = [
     "stream_payout_totals",
     "stream_policy_risk_running",
     "refresh_all_layers",
+    "quarantine_invalid_rows",
 ]
 
 

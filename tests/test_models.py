@@ -47,3 +47,25 @@ def test_styles_are_nearest_centres(spark):
     nearest = [min(centres, key=lambda s: float(((v - centres[s]) ** 2).sum())) for v in z]
     agree = np.mean(np.array(nearest) == pts["style"].to_numpy())
     assert agree > 0.98
+
+
+def test_claim_costs_are_closer_than_the_median(spark):
+    lay = jobs.layers(spark, data_dir("sf0.1"))
+    found = jobs.open_claim_cost_model(spark, data_dir("sf0.1")).cache()
+    costs = models.claim_costs(lay.bronze_claims, lay.bronze_payouts)
+    old = costs.filter(~F.col("is_open") & (F.col("filed_date") < F.lit(models.LEARN_BEFORE)))
+    median = old.agg(F.expr("percentile(cost, 0.5)")).first()[0]
+    error = found.filter(~F.col("is_open")).agg(
+        F.avg(F.abs(F.col("predicted_cost") - F.col("actual_cost"))), F.avg(F.abs(median - F.col("actual_cost")))).first()
+    assert error[0] < 0.8 * error[1]
+    assert found.filter("predicted_cost is null or isnan(predicted_cost) or predicted_cost < 0").count() == 0
+    assert found.filter("is_open = (actual_cost is not null)").count() == 0
+
+
+def test_claim_costs_without_anything_to_learn_from(spark):
+    filed = spark.createDataFrame([(1, "OPEN", None, 50.0), (2, None, None, None), (3, "CLOSED ", None, 9.0), (3, "DENIED", None, 9.0)],
+                                  "claim_id long, status string, filed_date date, claim_amount double")
+    paid = spark.createDataFrame([], "payment_id long, claim_id long, payment_date date, amount_paid double, payment_method string, "
+                                     "received_at timestamp")
+    got = sorted(tuple(r) for r in models.open_claim_cost_model(filed, paid).collect())
+    assert got == [(1, True, 50.0, None), (2, True, 0.0, None)]

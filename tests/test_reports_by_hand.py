@@ -2,7 +2,10 @@
 
 import datetime as dt
 
-from coverwise.plans import claims, telematics
+import pytest
+
+from coverwise.plans import claims, quality, telematics
+from coverwise.sources.tables import TableStore
 
 D, T = dt.date, dt.datetime
 READINGS = ("policy_id long, device_id string, timestamp timestamp, speed double, mileage double, "
@@ -56,3 +59,43 @@ def test_keywords_count_each_claim_once(spark):
         "claim_id long, notes string, claim_amount double")
     got = {r.keyword: tuple(r)[1:] for r in claims.adjuster_note_keywords(notes).collect()}
     assert got == {"wasser": (2, 30.0, 30.0), "schäden": (1, 30.0, 30.0), "dach": (1, 30.0, 30.0), "été": (1, 0.0, None)}
+
+
+def test_ultimate_cost_follows_older_months(spark):
+    filed = spark.createDataFrame([(1, D(2024, 1, 5)), (2, D(2024, 2, 10)), (3, D(2024, 3, 1)), (4, D(2024, 4, 1))],
+                                  "claim_id long, incident_date date")
+    days = [(1, D(2024, 1, 9), 100.0), (1, D(2024, 2, 9), 100.0), (1, D(2024, 3, 9), 50.0), (2, D(2024, 2, 11), 40.0),
+            (2, D(2024, 3, 1), 20.0), (2, D(2024, 4, 1), 30.0), (3, D(2024, 3, 5), 10.0), (4, D(2024, 4, 5), 9.0)]
+    paid = spark.createDataFrame(
+        [(i, *row, "ACH", T(2024, 9, 1)) for i, row in enumerate(days)],
+        "payment_id long, claim_id long, payment_date date, amount_paid double, payment_method string, received_at timestamp")
+    got = {r.accident_month.month: (r.paid_to_date, round(r.ultimate_cost, 4), r.still_to_pay, r.paid_later)
+           for r in claims.ultimate_claims_cost(filed, paid, D(2024, 3, 15)).collect()}
+    # growth after the first month: 260 / 140; after the second: 250 / 200
+    assert got == {1: (250.0, 250.0, 0.0, 0.0), 2: (60.0, 75.0, 15.0, 30.0), 3: (10.0, 23.2143, 13.21, 0.0)}
+
+
+def test_quarantine_names_every_reason(spark, scratch_dir):
+    paid = spark.createDataFrame([(1, True, True), (1, True, True), (2, None, False), (None, False, True), (3, False, False)],
+                                 "payment_id long, invalid_payment_date boolean, invalid_amount_paid boolean")
+    store = TableStore(spark, scratch_dir, register=False)
+    got = {tuple(r) for r in quality.quarantine_invalid_rows({"payouts": paid}, store).collect()}
+    assert got == {("payouts", 1, "invalid_amount_paid,invalid_payment_date", 2), ("payouts", None, "invalid_amount_paid", 1)}
+    assert sorted(r.payment_id for r in store.read("payouts_clean").collect()) == [2, 3]
+    assert store.read("payouts_quarantine").columns == [*paid.columns, "reasons"]
+
+
+def test_reconciliation_refuses_a_report_that_does_not_add_up(spark):
+    policies = spark.createDataFrame([(10.0, D(2024, 1, 3)), (5.0, None), (None, D(2024, 1, 3))], "premium_amount double, start_date date")
+    filed = spark.createDataFrame([], "claim_amount double, total_amount_paid double, status string, filed_date date, last_payment_date date")
+    paid = spark.createDataFrame([(7.0,), (None,)], "amount_paid double")
+    report = spark.createDataFrame([(T(2024, 1, 1), 10.0, 0.0, 0.0)],
+                                   "month timestamp, total_premiums_collected double, total_claims_paid double, claims_reserved double")
+    got = {(r.measure, r.stage): (r.rows, r.amount)
+           for r in quality.loss_ratio_reconciliation(policies, filed, paid, policies, filed, report).collect()}
+    assert len(got) == 12
+    assert [got["premium", s] for s in ("RAW", "JOINED", "SELECTED", "REPORTED")] == [(2, 15.0), (2, 15.0), (1, 10.0), (1, 10.0)]
+    assert got["paid", "RAW"] == (1, 7.0) and got["reserved", "REPORTED"] == (0, 0.0)
+    wrong = report.withColumn("total_premiums_collected", report.total_premiums_collected + 1)
+    with pytest.raises(Exception, match="does not add up"):
+        quality.loss_ratio_reconciliation(policies, filed, paid, policies, filed, wrong).collect()
