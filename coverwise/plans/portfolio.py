@@ -193,28 +193,51 @@ def renewal_terms(policies: DataFrame) -> DataFrame:
     )
 
 
-def renewal_links(terms: DataFrame, before_days: int = 30, after_days: int = 31, bucket_days: int = 32) -> DataFrame:
-    """Edges (src, dst): term ``dst`` starts within the renewal window of term ``src``.
+RENEWAL_KEYS = ["customer_id", "vehicle_id"]
+BEFORE_DAYS, AFTER_DAYS = 30, 31  # a renewal starts this long before or after the end of the old term
 
-    Candidate successors are found by an equi-join on (customer, vehicle,
-    start bucket) over the few buckets covering each term's renewal window,
-    so only terms close in time are compared, never all pairs of a fleet.
+
+def renewal_days(terms: DataFrame) -> DataFrame:
+    """One row per customer, vehicle and day on which terms start or end.
+
+    ``successors`` counts the terms that start in the renewal window of a term
+    that ends that day, ``successor`` is the first of them, ``starter`` the
+    smallest id that starts that day, ``window_end`` the earliest end whose
+    window holds the day, and ``previous`` the last start before it.  The
+    terms of a fleet are counted per day before they are put in order.
     """
-    succ = terms.select(
-        F.col("policy_id").alias("b_id"), "customer_id", "vehicle_id", F.col("start_date").alias("b_start"),
-        F.floor(F.unix_date("start_date") / bucket_days).alias("bucket"),
-    )
-    lo = F.floor((F.unix_date("end_date") - before_days) / bucket_days)
-    hi = F.floor((F.unix_date("end_date") + after_days) / bucket_days)
-    pred = terms.filter(F.col("end_date").isNotNull()).select(
-        F.col("policy_id").alias("a_id"), "customer_id", "vehicle_id", "end_date",
-        F.explode(F.sequence(lo, hi)).alias("bucket"),
-    )
-    return pred.join(succ, ["customer_id", "vehicle_id", "bucket"]).filter(
-        (F.col("a_id") != F.col("b_id"))
-        & (F.col("b_start") >= F.date_sub("end_date", before_days))
-        & (F.col("b_start") <= F.date_add("end_date", after_days))
-    ).select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"))
+    number = lambda c: F.unix_date(c).cast("long").alias("day")
+    starts = terms.select(*RENEWAL_KEYS, number("start_date"), "policy_id", F.lit(False).alias("ends"))
+    ends = terms.filter(F.col("end_date").isNotNull()).select(
+        *RENEWAL_KEYS, number("end_date"), F.lit(None).cast("long").alias("policy_id"), F.lit(True).alias("ends"))
+    days = starts.union(ends).groupBy(*RENEWAL_KEYS, "day").agg(
+        F.min("policy_id").alias("starter"), F.count("policy_id").alias("starting"), F.max("ends").alias("ends"))
+    in_order = Window.partitionBy(*RENEWAL_KEYS).orderBy("day")
+    window = in_order.rangeBetween(-BEFORE_DAYS, AFTER_DAYS)
+    start = F.when(F.col("starter").isNotNull(), F.struct("day", "starter"))
+    return days.select(
+        *RENEWAL_KEYS, "day", "starter", F.sum("starting").over(window).alias("successors"), F.min(start).over(window).alias("successor"),
+        F.min(F.when(F.col("ends"), F.col("day"))).over(in_order.rangeBetween(-AFTER_DAYS, BEFORE_DAYS)).alias("window_end"),
+        F.last(start, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("previous"))
+
+
+def renewal_links(terms: DataFrame) -> DataFrame:
+    """Links (src, dst) that connect each term with all terms that start in its renewal window.
+
+    A term is linked to the first start in its window, starts of one day to
+    each other, and each start to the one before it if one window holds both.
+    That is at most three links per term, however many share a window.
+    """
+    days = renewal_days(terms)
+    in_a_row = days.filter(F.col("starter").isNotNull() & (F.col("window_end") <= F.col("previous.day") + BEFORE_DAYS)).select(
+        F.col("previous.starter").alias("src"), F.col("starter").alias("dst"))
+
+    def on_day(date: str, other: Column) -> DataFrame:
+        at = terms.select("policy_id", *RENEWAL_KEYS, F.unix_date(date).cast("long").alias("day"))
+        return at.join(days, [*RENEWAL_KEYS, "day"]).select(F.col("policy_id").alias("src"), other.alias("dst"))
+
+    same_day = on_day("start_date", F.when(F.col("window_end").isNotNull(), F.col("starter")))
+    return in_a_row.union(same_day).union(on_day("end_date", F.col("successor.starter"))).filter("src != dst")
 
 
 def policy_renewal_chains(policies: DataFrame) -> DataFrame:
@@ -345,7 +368,7 @@ def earned_loss_ratio_monthly(policies: DataFrame, payouts: DataFrame) -> DataFr
     )
 
 
-def policy_lapse_rates(policies: DataFrame, after_days: int = 31) -> DataFrame:
+def policy_lapse_rates(policies: DataFrame) -> DataFrame:
     """Terms ending each month, by policy type, and the share not renewed.
 
     A term is renewed when another term of the same customer and vehicle
@@ -354,12 +377,13 @@ def policy_lapse_rates(policies: DataFrame, after_days: int = 31) -> DataFrame:
     """
     terms = renewal_terms(policies)
     horizon = terms.agg(F.max("start_date")).first()[0]
-    renewed = renewal_links(terms).select(F.col("src").alias("policy_id")).distinct().withColumn("renewed", F.lit(True))
-    ended = terms.filter(F.col("end_date").isNotNull() & (F.date_add("end_date", after_days) <= F.lit(horizon)))
-    judged = ended.join(renewed, "policy_id", "left")
+    ended = terms.filter(F.col("end_date").isNotNull() & (F.date_add("end_date", AFTER_DAYS) <= F.lit(horizon)))
+    own_start = F.datediff("start_date", "end_date").between(-BEFORE_DAYS, AFTER_DAYS)  # a short term starts in its own window
+    judged = ended.withColumn("day", F.unix_date("end_date").cast("long")).join(
+        renewal_days(terms), [*RENEWAL_KEYS, "day"]).withColumn("renewed", F.col("successors") > own_start.cast("long"))
     return judged.groupBy(F.date_trunc("month", "end_date").alias("month"), "policy_type").agg(
         F.count(F.lit(1)).alias("ended"),
-        F.count_if(F.col("renewed").isNotNull()).alias("renewed"),
+        F.count_if("renewed").alias("renewed"),
     ).select(
         "month", "policy_type", "ended", "renewed", (F.col("ended") - F.col("renewed")).alias("lapsed"),
         ((F.col("ended") - F.col("renewed")) / F.col("ended")).alias("lapse_rate"),

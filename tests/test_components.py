@@ -1,8 +1,12 @@
 """Identity clusters and renewal chains equal a brute-force union-find."""
 
+import datetime as dt
+import random
+
 from pyspark.sql import functions as F
 
 from coverwise import jobs
+from coverwise.plans import portfolio
 from tests.conftest import data_dir
 
 
@@ -47,8 +51,6 @@ def test_identity_clusters_match_union_find(spark):
 
 
 def test_renewal_chains_match_union_find(spark):
-    import datetime as dt
-
     raw = data_dir("sf0.01")
     pol = jobs.layers(spark, raw).bronze_policies.filter(
         F.col("policy_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("vehicle_id").isNotNull()
@@ -82,3 +84,29 @@ def test_renewal_chains_match_union_find(spark):
         for pos, (_, pid) in enumerate(sorted(chain), start=1):
             expected[pid] = (root, len(chain), pos)
     assert got == expected
+
+
+def test_fleet_renewals_need_few_links(spark):
+    rng = random.Random(5)
+    day = dt.date(2022, 1, 1)
+    # made-up terms: few and many on one label, short, backwards and open-ended ones among them
+    rows = []
+    for vehicle, n, spread in [("a", 40, 3000), ("b", 40, 900), ("c", 60, 90), ("d", 3, 40)]:
+        for _ in range(n):
+            start = day + dt.timedelta(days=rng.randrange(spread))
+            end = None if rng.random() < 0.1 else start + dt.timedelta(days=rng.choice([-40, 0, 5, 30, 100, 365]))
+            rows.append((len(rows) + 1, 1, vehicle, start, end, "AUTO"))
+    terms = spark.createDataFrame(rows, "policy_id long, customer_id long, vehicle_id string, start_date date, end_date date, policy_type string")
+    uf, renewed = UnionFind(), set()
+    for a, _, vehicle, _, end, _ in rows:
+        uf.find(a)
+        for b, _, other, start, _, _ in rows:
+            if a != b and vehicle == other and end and -30 <= (start - end).days <= 31:
+                uf.union(a, b)
+                renewed.add(a)
+    assert portfolio.renewal_links(terms).count() <= 3 * len(rows)
+    assert {r.policy_id: r.chain_id for r in portfolio.policy_renewal_chains(terms).collect()} == {r[0]: uf.find(r[0]) for r in rows}
+    last = max(r[3] for r in rows)
+    judged = {r[0] for r in rows if r[4] and r[4] + dt.timedelta(days=31) <= last}
+    found = portfolio.policy_lapse_rates(terms).agg(F.sum("ended"), F.sum("renewed")).first()
+    assert tuple(found) == (len(judged), len(judged & renewed))
