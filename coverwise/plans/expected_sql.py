@@ -9,51 +9,51 @@ a signed decimal, and ties are broken in the same column order as the plans.
 
 from __future__ import annotations
 
-from coverwise.config import (
-    DATE_FORMATS,
-    INCIDENT_DATE_FORMATS,
-    READING_TIME_FORMATS,
-    UPDATE_TIME_FORMATS,
-)
-from coverwise.functions.parsing import ISO_PATTERN, NUMBER_PATTERN, format_regex
-
-_STRPTIME = (("yyyy", "%Y"), ("SSS", "%g"), ("MM", "%m"), ("dd", "%d"), ("HH", "%H"), ("mm", "%M"),
-             ("ss", "%S"), ("'T'", "T"))
-
-
-def _strptime_format(fmt: str) -> str:
-    for spark_code, duck_code in _STRPTIME:
-        fmt = fmt.replace(spark_code, duck_code)
-    return fmt
-
-
-def _one_date(col: str, fmt: str) -> str:
-    rx = format_regex(fmt)
-    if "DD" in fmt:
+import re
+
+# Date and time layouts in order of precedence.
+DATES = ("%Y-%m-%d", "%d-%m-%Y", "%m/%d/%Y", "%Y/%m/%d", "%d/%m/%Y")
+INCIDENT_DATES = ("%Y-%m-%d", "%d-%m-%Y", "%m-%j-%Y", "%m/%d/%Y", "%Y/%m/%d", "%d/%m/%Y")
+MONTH_DAY_DATES = ("%Y-%m-%d", "%d-%m-%Y", "%m-%d-%Y", "%m/%d/%Y", "%Y/%m/%d", "%d/%m/%Y")
+UPDATE_TIMES = (
+    "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%d %H:%M:%S.%g", "%Y-%m-%dT%H:%M:%S.%g", "%d-%m-%Y %H:%M:%S",
+    "%m/%d/%Y %H:%M:%S", "%Y/%m/%d %H:%M:%S", "%d/%m/%Y %H:%M:%S", "%Y-%m-%d %H:%M", "%d-%m-%Y %H:%M", "%m/%d/%Y %H:%M",
+    "%Y/%m/%d %H:%M", "%d/%m/%Y %H:%M")
+READING_TIMES = ("%Y-%m-%d %H:%M:%S", "%d-%m-%Y %H:%M:%S", "%m/%d/%Y %H:%M:%S", "%Y/%m/%d %H:%M:%S", "%d/%m/%Y %H:%M:%S",
+                 "%Y-%m-%dT%H:%M:%S")
+ISO_TIME = r"\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?"
+NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+
+
+def _shape(layout: str) -> str:
+    """The exact digits and signs of a text in this layout."""
+    digits = {"%Y": r"\d{4}", "%g": r"\d{3}", ".": r"\."}
+    return re.sub(r"%\w|\.", lambda part: digits.get(part[0], r"\d{2}"), layout)
+
+
+def _one_date(col: str, layout: str) -> str:
+    if layout == "%m-%j-%Y":
         # Month, then day of the year: valid only if that day falls in the month.
-        parts = f"regexp_extract({col}, '{rx[:-1].replace('\\d{2}', '(\\d{2})', 1).replace('\\d{2,3}', '(\\d{2,3})').replace('\\d{4}', '(\\d{4})')}$', ['m', 'doy', 'y'])"
-        day = (f"(make_date(CAST({parts}.y AS INTEGER), 1, 1) "
-               f"+ CAST({parts}.doy AS INTEGER) - 1)")
-        return (f"CASE WHEN regexp_full_match({col}, '{rx[1:-1]}') AND CAST({parts}.doy AS INTEGER) >= 1 "
-                f"AND month({day}) = CAST({parts}.m AS INTEGER) AND year({day}) = CAST({parts}.y AS INTEGER) "
-                f"THEN {day} END")
-    return (f"CASE WHEN regexp_full_match({col}, '{rx[1:-1]}') "
-            f"THEN CAST(try_strptime({col}, '{_strptime_format(fmt)}') AS DATE) END")
+        parts = f"regexp_extract({col}, '^(\\d{{2}})-(\\d{{2,3}})-(\\d{{4}})$', ['m', 'doy', 'y'])"
+        day = f"(make_date(CAST({parts}.y AS INTEGER), 1, 1) + CAST({parts}.doy AS INTEGER) - 1)"
+        return (f"CASE WHEN regexp_full_match({col}, '\\d{{2}}-\\d{{2,3}}-\\d{{4}}') AND CAST({parts}.doy AS INTEGER) >= 1 "
+                f"AND month({day}) = CAST({parts}.m AS INTEGER) AND year({day}) = CAST({parts}.y AS INTEGER) THEN {day} END")
+    return f"CASE WHEN regexp_full_match({col}, '{_shape(layout)}') THEN CAST(try_strptime({col}, '{layout}') AS DATE) END"
 
 
-def date_sql(col: str, formats=DATE_FORMATS) -> str:
+def date_sql(col: str, formats=DATES) -> str:
     return "coalesce(" + ", ".join(_one_date(col, f) for f in formats) + ")"
 
 
 def timestamp_sql(col: str, formats) -> str:
     attempts = [
-        f"CASE WHEN regexp_full_match({col}, '{format_regex(f)[1:-1]}') "
-        f"THEN try_strptime({col}, '{_strptime_format(f)}') END"
+        f"CASE WHEN regexp_full_match({col}, '{_shape(f)}') "
+        f"THEN try_strptime({col}, '{f}') END"
         for f in formats
     ]
     zoned = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)"
     attempts.append(
-        f"CASE WHEN regexp_full_match({col}, '{ISO_PATTERN[1:-1]}') THEN "
+        f"CASE WHEN regexp_full_match({col}, '{ISO_TIME}') THEN "
         f"CASE WHEN regexp_full_match({col}, '{zoned}') "
         f"THEN timezone('UTC', try_cast({col} AS TIMESTAMPTZ)) "
         f"ELSE try_cast({col} AS TIMESTAMP) END END"
@@ -62,7 +62,7 @@ def timestamp_sql(col: str, formats) -> str:
 
 
 def number_sql(col: str) -> str:
-    return (f"CASE WHEN regexp_full_match(trim({col}), '{NUMBER_PATTERN[1:-1]}') "
+    return (f"CASE WHEN regexp_full_match(trim({col}), '{NUMBER}') "
             f"THEN try_cast(trim({col}) AS DOUBLE) END")
 
 
@@ -88,7 +88,7 @@ def address_sql(col: str) -> str:
 BRONZE_CTES = f"""
 bronze_customers_typed AS (
   SELECT customer_id, name, {date_sql('dob')} AS dob,
-    {timestamp_sql('updated_at', UPDATE_TIME_FORMATS)} AS updated_at,
+    {timestamp_sql('updated_at', UPDATE_TIMES)} AS updated_at,
     try_cast(trunc({number_sql('credit_score')}) AS INTEGER) AS credit_score,
     occupation, address, source_system, {address_sql('address')} AS address_struct
   FROM policyholders),
@@ -110,7 +110,7 @@ bronze_policies AS (
     count(*) OVER (PARTITION BY customer_id, vehicle_id) > 1 AS has_overlapping_policies
   FROM bronze_policies_typed),
 bronze_claims_typed AS (
-  SELECT claim_id, policy_id, customer_id, {date_sql('incident_date', INCIDENT_DATE_FORMATS)} AS incident_date,
+  SELECT claim_id, policy_id, customer_id, {date_sql('incident_date', INCIDENT_DATES)} AS incident_date,
     {date_sql('filed_date')} AS filed_date, {number_sql('claim_amount')} AS claim_amount,
     upper(status) AS status, upper(claim_type) AS claim_type, notes
   FROM claims),
@@ -126,7 +126,7 @@ bronze_payouts AS (
           timezone('UTC', received_at) AS received_at FROM payouts)),
 bronze_iot_telematics AS (
   SELECT *, speed < 0 AS invalid_speed, mileage < 0 AS invalid_mileage, "timestamp" IS NULL AS invalid_timestamp
-  FROM (SELECT policy_id, device_id, {timestamp_sql('"timestamp"', READING_TIME_FORMATS)} AS "timestamp",
+  FROM (SELECT policy_id, device_id, {timestamp_sql('"timestamp"', READING_TIMES)} AS "timestamp",
           CAST(speed AS DOUBLE) AS speed, CAST(mileage AS DOUBLE) AS mileage,
           {flag_sql('hard_braking_event')} AS hard_braking_event, timezone('UTC', received_at) AS received_at
         FROM iot_telematics))"""
@@ -746,7 +746,7 @@ BRONZE_CLAIMS_MONTH_DAY_DATES = f"""
 SELECT claim_id, policy_id, incident_date, filed_date,
   incident_date IS NULL AND filed_date IS NOT NULL AS invalid_incident_date
 FROM (SELECT claim_id, policy_id,
-        {date_sql('incident_date', ('yyyy-MM-dd', 'dd-MM-yyyy', 'MM-dd-yyyy', 'MM/dd/yyyy', 'yyyy/MM/dd', 'dd/MM/yyyy'))}
+        {date_sql('incident_date', MONTH_DAY_DATES)}
           AS incident_date,
         {date_sql('filed_date')} AS filed_date
       FROM claims)"""
