@@ -296,8 +296,15 @@ def _apply_once(store: TableStore, table: str, batch_id: int) -> bool:
     return tag is None or tag < batch_id
 
 
+PAYOUT_COLUMNS = ["claim_id", "total_paid", "payments", "last_payment_date", "last_received_at"]
+
+
 def payout_totals_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch of typed payouts into the payment ledger and claim totals."""
+    """Fold one micro-batch of typed payouts into the payment ledger and claim totals.
+
+    Payments new to the ledger are added to the totals of their claims; only
+    these claims are written.
+    """
     spark = batch.sparkSession
     ledger_dir = f"{store.root}/payment_ledger"
     rows = batch.filter(F.col("claim_id").isNotNull())
@@ -306,20 +313,17 @@ def payout_totals_batch(store: TableStore, batch: DataFrame, batch_id: int) -> N
     if seen is not None:
         first = first.join(seen.select("payment_id"), "payment_id", "left_anti")
     first.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{ledger_dir}/batch={batch_id:012d}")
-    if not _apply_once(store, "claim_payout_totals", batch_id):
-        return
-    ledger = _ledger(spark, ledger_dir, before=batch_id + 1)
-    touched = spark.read.parquet(f"{ledger_dir}/batch={batch_id:012d}").select("claim_id").distinct()
-    fresh = ledger.join(touched, "claim_id", "left_semi").groupBy("claim_id").agg(
-        F.sum("amount_paid").alias("total_paid"),
-        F.count(F.lit(1)).alias("payments"),
-        F.max("payment_date").alias("last_payment_date"),
-        F.max("received_at").alias("last_received_at"),
-    )
-    if store.exists("claim_payout_totals"):
-        kept = store.read("claim_payout_totals").join(touched, "claim_id", "left_anti")
-        fresh = kept.unionByName(fresh)
-    store.write(fresh, "claim_payout_totals", "Per-claim totals of distinct payments", tag=batch_id)
+    counted = spark.read.parquet(f"{ledger_dir}/batch={batch_id:012d}").groupBy("claim_id").agg(
+        F.sum("amount_paid").alias("total_paid"), F.count(F.lit(1)).alias("payments"),
+        F.max("payment_date").alias("last_payment_date"), F.max("received_at").alias("last_received_at"))
+    log_dir = f"{store.root}/claim_payout_totals"
+    earlier = read_changes(spark, log_dir, before=batch_id)
+    if earlier is not None:
+        touched = earlier.join(counted.select("claim_id"), "claim_id", "left_semi")
+        counted = counted.unionByName(latest_rows(touched, ["claim_id"], counted.columns)).groupBy("claim_id").agg(
+            F.sum("total_paid").alias("total_paid"), F.sum("payments").alias("payments"),
+            F.max("last_payment_date").alias("last_payment_date"), F.max("last_received_at").alias("last_received_at"))
+    write_changes(log_dir, counted, batch_id, ["claim_id"])
 
 
 def _ledger(spark: SparkSession, ledger_dir: str, before: int) -> DataFrame | None:
@@ -344,7 +348,7 @@ def stream_payout_totals(spark: SparkSession, source_dir: str, store: TableStore
     query = _run(writer, available_now)
     if not available_now:
         return query
-    return store.read("claim_payout_totals")
+    return latest_rows(read_changes(spark, f"{store.root}/claim_payout_totals"), ["claim_id"], PAYOUT_COLUMNS)
 
 
 def policy_summary_aggregates(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -364,16 +368,32 @@ def policy_summary_aggregates(readings: DataFrame, rules: Rules = DEFAULT_RULES)
     )
 
 
-def append_changes(log_dir: str):
-    """A ``foreachBatch`` sink writing each batch's changed rows under its batch id.
+WHOLE_TABLE_EVERY = 50  # batches
+
+
+def write_changes(log_dir: str, changed: DataFrame, batch_id: int, keys: list[str]) -> None:
+    """Append a batch's changed rows to a change log.
 
-    A replayed batch overwrites its own folder with the same rows, so the
-    change log holds every batch exactly once.
+    Every WHOLE_TABLE_EVERY-th batch holds the whole current table, so readers
+    never go further back.  A replayed batch overwrites its own folder with
+    the same rows, so the log holds every batch exactly once.
     """
-    def write(changed: DataFrame, batch_id: int) -> None:
-        _write_output(log_dir, changed, batch_id)
+    if batch_id % WHOLE_TABLE_EVERY == 0:
+        earlier = read_changes(changed.sparkSession, log_dir, before=batch_id)
+        if earlier is not None:
+            rows = earlier.unionByName(changed.withColumn("batch", F.lit(batch_id)))
+            changed = latest_rows(rows, keys, changed.columns)
+    _write_output(log_dir, changed, batch_id)
 
-    return write
+
+def read_changes(spark: SparkSession, log_dir: str, before: int | None = None) -> DataFrame | None:
+    """Rows of a change log since its last whole table, up to the batch ``before``; None if there are none."""
+    if before == 0 or not is_dir(spark, log_dir):
+        return None
+    log = spark.read.parquet(log_dir)
+    last = before - 1 if before is not None else log.agg(F.max("batch")).first()[0] or 0
+    whole = last - last % WHOLE_TABLE_EVERY
+    return log.filter(F.col("batch").between(whole, last))
 
 
 def latest_rows(log: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -416,8 +436,8 @@ def stream_policy_risk_running(spark: SparkSession, source_dir: str, log_dir: st
     """
     readings = _typed_readings(spark, source_dir, rules, max_files_per_trigger)
     writer = policy_summary_aggregates(readings, rules).writeStream.outputMode("update").foreachBatch(
-        append_changes(log_dir)).option("checkpointLocation", checkpoint)
+        lambda changed, batch_id: write_changes(log_dir, changed, batch_id, SUMMARY_KEYS)).option("checkpointLocation", checkpoint)
     query = _run(writer, available_now)
     if not available_now:
         return query
-    return policy_risk_view(latest_rows(spark.read.parquet(log_dir), SUMMARY_KEYS, SUMMARY_COLUMNS), rules)
+    return policy_risk_view(latest_rows(read_changes(spark, log_dir), SUMMARY_KEYS, SUMMARY_COLUMNS), rules)

@@ -104,13 +104,26 @@ def test_policy_risk_survives_restart_and_replay(spark, scratch_dir, replay):
         # A batch replayed after a failure rewrites its own changes, nothing more.
         logged = spark.read.parquet(log_dir).filter(F.col("batch") == 0).drop("batch")
         first = spark.createDataFrame(logged.collect(), logged.schema)
-        streaming.append_changes(log_dir)(first, 0)
+        streaming.write_changes(log_dir, first, 0, streaming.SUMMARY_KEYS)
         log = spark.read.parquet(log_dir)
         result = streaming.policy_risk_view(
             streaming.latest_rows(log, streaming.SUMMARY_KEYS, streaming.SUMMARY_COLUMNS))
     assert rows_match(rows(result), rows(telematics.telematics_policy_summary(readings)))
 
 
+def test_change_log_is_read_from_its_last_whole_table(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streaming, "WHOLE_TABLE_EVERY", 3)
+    log_dir, expected = f"{scratch_dir}/log", {}
+    for batch in range(8):
+        changed = {batch: batch, 0: batch * 10, None: -batch}
+        expected |= changed
+        for _ in range(2):  # the second time is a replay
+            streaming.write_changes(log_dir, spark.createDataFrame(list(changed.items()), "k long, v long"), batch, ["k"])
+    log = streaming.read_changes(spark, log_dir)
+    assert log.agg(F.min("batch")).first()[0] == 6
+    assert {r.k: r.v for r in streaming.latest_rows(log, ["k"], ["k", "v"]).collect()} == expected
+
+
 @pytest.mark.parametrize("name", [
     "stream_bronze_payouts", "stream_speeding_windows_hourly", "stream_late_arrival_monitor", "stream_trip_sessions",
     "stream_payout_totals", "stream_policy_risk_running"])
