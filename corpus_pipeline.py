@@ -23,8 +23,13 @@ SHORT_TEXT = 40  # characters below which that share says too little to reject a
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no known language: without letters, or with mostly unknown letter sequences."""
+    """Drop documents in no known language: without letters, or with mostly unknown letter sequences.
+
+    Without labelled documents no language is known to judge by, so all stay.
+    """
     known = language_id.fit_language_filter(docs)
+    if not known.languages:
+        return docs
     told = (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.length("text") < SHORT_TEXT)
     return language_id.identify_language(docs, known).filter(
         (F.col("lang_pred") != language_id.UNKNOWN) & told).select(*docs.columns)

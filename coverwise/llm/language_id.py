@@ -5,6 +5,9 @@ sets that language's bit in a few slots; the bitwise AND of an n-gram's slots
 gives all languages that contain it, in one look-up.  A text is in the language
 that contains most of its n-grams, after each language's count is corrected
 for the filter's false positives.
+
+Scripts of syllables or ideographs, such as Korean and Chinese, have so many
+characters that few runs of four are frequent; an n-gram has two letters there.
 """
 
 from __future__ import annotations
@@ -26,6 +29,9 @@ from coverwise.llm.shingles import mix
 
 UNKNOWN = "und"
 GRAM = 4
+SHORT_GRAM = 2
+# Code points of syllables and ideographs: Ethiopic to Canadian, kana to Vai, Hangul and compatibility forms, rare ideographs.
+MANY_LETTERS = ((0x1200, 0x1680), (0x3040, 0xA640), (0xAC00, 0xFB00), (0x20000, 0x110000))
 HASHES = 3
 SLOTS_PER_GRAM = 12
 CHUNK_CHARS = 1 << 19
@@ -147,6 +153,14 @@ def _letters() -> np.ndarray:
     return table
 
 
+def _has_many_letters(codes: np.ndarray) -> np.ndarray:
+    """Whether each letter is of a script of syllables or ideographs."""
+    found = codes >= MANY_LETTERS[0][0]
+    at = np.flatnonzero(found)
+    found[at] = np.any([(codes[at] >= low) & (codes[at] < high) for low, high in MANY_LETTERS], axis=0)
+    return found
+
+
 def _grams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, n-gram hashes, starts) for consecutive rows, about CHUNK_CHARS at a time.
 
@@ -169,8 +183,11 @@ def _grams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         text_begin = at[begin]
         codes = np.concatenate([codes[keep], np.zeros(GRAM, "u4")]).astype("u8")
         hashes = np.zeros(at[-1], "u8")
-        for k in range(GRAM):
+        for k in range(SHORT_GRAM):
             hashes += codes[k:k + at[-1]] * _CODES[k]
+        short = _has_many_letters(codes[1:at[-1] + 1])
+        for k in range(SHORT_GRAM, GRAM):
+            np.add(hashes, codes[k:k + at[-1]] * _CODES[k], out=hashes, where=~short)
         inside = codes[1:at[-1] + 1] != 0  # a letter in its second place, so a gram never reaches the next text's letters
         starts = np.concatenate([[0], np.cumsum(inside)])[text_begin]
         yield first, mix(hashes[inside]), starts
