@@ -4,7 +4,9 @@ The markup is cut into blocks.  The first pass decides the clear cases: blocks
 in page furniture (menus, footers, adverts, forms, reader comments and the like)
 and blocks of links are dropped, and long blocks with many stop words are
 kept.  In the second pass every undecided block takes the label of the nearest
-decided blocks before and after it.  An ``article`` or ``main`` element is
+decided blocks before and after it; a long one needs text on one side only.
+Where all long blocks together have few stop words, the page is in a language
+whose words are not known, and long blocks are kept for their length.  An ``article`` or ``main`` element is
 itself evidence: its borders count as decided neighbours, kept on the inside
 and dropped on the outside.
 """
@@ -19,14 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coverwise.llm.runtime import start
-
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = frozenset("""
-a all an and are as at be but by for from had has have he her his in is it its not of on or she that the their they this to was were which with you
-aber als am auch auf aus bei das dass dem den der des die ein eine einer es für hat ich im ist mit nicht sich sie sind und von war werden wie wird zu zum zur
-au aux avec ce cette dans de des du elle en est et il ils la le les leur mais ne nous ou par pas plus pour que qui sa se ses son sont sur un une vous
-al como con del el ella ellos era es esta este ha la las lo los más mi no o para pero por que se ser sin su sus también un una y ya
-""".split())
+from coverwise.llm.stop_words import STOP_WORDS
 
 # Elements whose content is never text of the page.
 UNSEEN = frozenset("script style template noscript iframe object svg math canvas audio video textarea title head".split())
@@ -51,7 +46,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
           "option": ("option",)}
 
-LONG = 70  # characters from which a block can be decided by its words
+LONG = 70  # UTF-8 bytes from which a block can be decided by its words; ideographs say more each, and have more bytes
 STOP_SHARE = 0.3  # of the words, in running text
 LINK_SHARE = 0.5  # of the characters, in lists of links
 
@@ -63,30 +58,41 @@ _WORD = re.compile(r"[^\W\d_]+")
 def main_text(page: str | None) -> str:
     """The kept blocks in page order, one a line; white space inside a block is one space.  Empty for null."""
     blocks = _blocks(page or "")
-    labels = [_first_pass(*block) for block in blocks]
-    return "\n".join(text for (text, *_), keep in zip(blocks, _second_pass(blocks, labels)) if keep)
+    words = [_count_words(*block) for block in blocks]
+    long = [w for w in words if w]
+    known = sum(stop for stop, _ in long) >= STOP_SHARE * sum(n for _, n in long)
+    labels = [_first_pass(*block, counts, known) for block, counts in zip(blocks, words)]
+    return "\n".join(text for (text, *_), keep in zip(blocks, _second_pass(blocks, labels, words)) if keep)
+
+
+def _count_words(text: str, linked: int, furniture: bool, body: int) -> tuple[int, int] | None:
+    """Stop words and all words of a long block that may be text; None for other blocks."""
+    if furniture or linked > LINK_SHARE * len(text) or len(text) < LONG and len(text.encode(errors="replace")) < LONG:
+        return None
+    words = _WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words), len(words)
 
 
-def _first_pass(text: str, linked: int, furniture: bool, body: int) -> bool | None:
+def _first_pass(text: str, linked: int, furniture: bool, body: int, words: tuple[int, int] | None, known: bool) -> bool | None:
     """Keep (True), drop (False), or undecided (None)."""
     if furniture or linked > LINK_SHARE * len(text):
         return False
-    if len(text) < LONG:
-        return None
-    words = _WORD.findall(text.lower())
-    if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
-        return True
-    return None if body else False
+    return True if words and (not known or words[0] >= STOP_SHARE * words[1]) else None
 
 
-def _second_pass(blocks: list[tuple], labels: list[bool | None]) -> list[bool]:
-    """Nearest decided neighbours; where they differ, the nearer one decides, and a tie keeps the block."""
+def _second_pass(blocks: list[tuple], labels: list[bool | None], words: list[tuple[int, int] | None]) -> list[bool]:
+    """Nearest decided neighbours; where they differ, the nearer one decides, and a tie keeps the block.
+
+    A long block is kept if either neighbour is, not counting page furniture.
+    """
     before = _nearest(blocks, labels)
     after = _nearest(blocks[::-1], labels[::-1])[::-1]
     found = []
-    for label, (keep_a, far_a), (keep_b, far_b) in zip(labels, before, after):
+    for label, long, (keep_a, far_a, text_a), (keep_b, far_b, text_b) in zip(labels, words, before, after):
         if label is not None:
             found.append(label)
+        elif long:
+            found.append(text_a or text_b)
         elif keep_a == keep_b or far_a < far_b:
             found.append(keep_a)
         else:
@@ -94,17 +100,17 @@ def _second_pass(blocks: list[tuple], labels: list[bool | None]) -> list[bool]:
     return found
 
 
-def _nearest(blocks: list[tuple], labels: list[bool | None]) -> list[tuple[bool, int]]:
-    """Label of, and steps to, the last decided block or border before each block."""
-    found, keep, far, inside = [], False, 0, 0
+def _nearest(blocks: list[tuple], labels: list[bool | None]) -> list[tuple[bool, int, bool]]:
+    """Label of, and steps to, the last decided block or border before each block; and the last label outside furniture."""
+    found, keep, far, text, inside = [], False, 0, False, 0
     for (_, _, furniture, body), label in zip(blocks, labels):
         if body != inside and not furniture:
-            keep, far, inside = bool(body), 0, body
+            keep, far, text, inside = bool(body), 0, bool(body), body
         far += 1
-        found.append((keep, far))
+        found.append((keep, far, text))
         # inside an article, furniture says nothing about the text around it
         if label is not None and not (body and not label):
-            keep, far = label, 0
+            keep, far, text = label, 0, text if furniture else label
     return found
 
 

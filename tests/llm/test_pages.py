@@ -26,6 +26,21 @@ def test_pages_without_an_article_go_by_their_blocks():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+def test_long_blocks_with_few_stop_words_follow_the_text_around_them():
+    names = "Members: " + ", ".join(["Anna Berg", "Carl Dahl", "Emil Frost", "Greta Holm", "Ivar Jensen", "Karin Lund", "Mats Nilsson"]) + "."
+    page = f"<nav>Menu</nav><p>{names}</p><p>{names}</p><p>{RUNNING}</p><div class=ad>Buy</div><p>{names}</p><div class=ad>Buy</div><p>{RUNNING}</p>"
+    assert html_text.main_text(page).split("\n") == [names, names, RUNNING, names, RUNNING]
+
+
+def test_pages_in_any_language_have_a_text():
+    texts = ["La casa era in fondo alla strada, e nessuno dei vicini sapeva da quanto tempo le finestre fossero rimaste chiuse.",
+             "Maja seisis tänava lõpus ja keegi naabritest ei teadnud, kui kaua olid selle aknad juba suletud olnud.",
+             "那座房子在街道的尽头，邻居们谁也不知道它的窗户已经关了多久。"]
+    for text in texts:
+        page = f"<nav><a href=/>Menu</a></nav><p>{text}</p><p>{text}</p><footer>{RUNNING}</footer>"
+        assert html_text.main_text(page).split("\n") == [text, text]
+
+
 def test_extract_text_keeps_every_row(spark):
     rows = [(1, "u", "<p>" + RUNNING + "</p>", "x"), (2, None, None, "x"), (2, None, None, "x"), (None, "u", "", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
