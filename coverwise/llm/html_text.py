@@ -8,7 +8,8 @@ decided blocks before and after it; a long one needs text on one side only.
 Where all long blocks together have few stop words, the page is in a language
 whose words are not known, and long blocks are kept for their length.  An ``article`` or ``main`` element is
 itself evidence: its borders count as decided neighbours, kept on the inside
-and dropped on the outside.
+and dropped on the outside.  Inside it a block may well be one link, such as a
+headline or a source; only several in a row, as in a menu, are dropped.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,6 +43,7 @@ INLINE = frozenset("""
 a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong
 sub sup time tt u var wbr
 """.split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag of the key closes an open element of the values; any block closes a paragraph.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
@@ -49,6 +52,7 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
 LONG = 70  # UTF-8 bytes from which a block can be decided by its words; ideographs say more each, and have more bytes
 STOP_SHARE = 0.3  # of the words, in running text
 LINK_SHARE = 0.5  # of the characters, in lists of links
+LINK_RUN = 4  # blocks of links in a row that make a list of links inside an article
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+[^>]*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -61,11 +65,21 @@ def main_text(page: str | None) -> str:
     words = [_count_words(*block) for block in blocks]
     long = [w for w in words if w]
     known = sum(stop for stop, _ in long) >= STOP_SHARE * sum(n for _, n in long)
-    labels = [_first_pass(*block, counts, known) for block, counts in zip(blocks, words)]
+    lists = _link_lists(blocks)
+    labels = [_first_pass(*block, counts, known, listed) for block, counts, listed in zip(blocks, words, lists)]
     return "\n".join(text for (text, *_), keep in zip(blocks, _second_pass(blocks, labels, words)) if keep)
 
 
-def _count_words(text: str, linked: int, furniture: bool, body: int) -> tuple[int, int] | None:
+def _link_lists(blocks: list[tuple]) -> list[bool]:
+    """Whether each block belongs to a list of links: inside an article, to LINK_RUN of them in a row without a heading."""
+    found: list[bool] = []
+    for (_, body, heading, links), run in groupby(blocks, lambda b: (*b[2:], b[1] > LINK_SHARE * len(b[0]))):
+        size = len(list(run))
+        found += [links and (not body or not heading and size >= LINK_RUN)] * size
+    return found
+
+
+def _count_words(text: str, linked: int, furniture: bool, body: int, heading: bool) -> tuple[int, int] | None:
     """Stop words and all words of a long block that may be text; None for other blocks."""
     if furniture or linked > LINK_SHARE * len(text) or len(text) < LONG and len(text.encode(errors="replace")) < LONG:
         return None
@@ -73,9 +87,10 @@ def _count_words(text: str, linked: int, furniture: bool, body: int) -> tuple[in
     return sum(w in STOP_WORDS for w in words), len(words)
 
 
-def _first_pass(text: str, linked: int, furniture: bool, body: int, words: tuple[int, int] | None, known: bool) -> bool | None:
+def _first_pass(text: str, linked: int, furniture: bool, body: int, heading: bool, words: tuple[int, int] | None, known: bool,
+                listed: bool) -> bool | None:
     """Keep (True), drop (False), or undecided (None)."""
-    if furniture or linked > LINK_SHARE * len(text):
+    if furniture or listed:
         return False
     return True if words and (not known or words[0] >= STOP_SHARE * words[1]) else None
 
@@ -103,7 +118,7 @@ def _second_pass(blocks: list[tuple], labels: list[bool | None], words: list[tup
 def _nearest(blocks: list[tuple], labels: list[bool | None]) -> list[tuple[bool, int, bool]]:
     """Label of, and steps to, the last decided block or border before each block; and the last label outside furniture."""
     found, keep, far, text, inside = [], False, 0, False, 0
-    for (_, _, furniture, body), label in zip(blocks, labels):
+    for (_, _, furniture, body, _), label in zip(blocks, labels):
         if body != inside and not furniture:
             keep, far, text, inside = bool(body), 0, bool(body), body
         far += 1
@@ -114,9 +129,9 @@ def _nearest(blocks: list[tuple], labels: list[bool | None]) -> list[tuple[bool,
     return found
 
 
-def _blocks(page: str) -> list[tuple[str, int, bool, int]]:
-    """(text, characters in links, in furniture, number of the article around it or 0) of each block."""
-    found: list[tuple[str, int, bool, int]] = []
+def _blocks(page: str) -> list[tuple[str, int, bool, int, bool]]:
+    """(text, characters in links, in furniture, number of the article around it or 0, is a heading) of each block."""
+    found: list[tuple[str, int, bool, int, bool]] = []
     open_tags: list[tuple[str, bool, int]] = []  # name, in furniture, article
     parts: list[str] = []
     linked = links = articles = at = 0
@@ -125,8 +140,8 @@ def _blocks(page: str) -> list[tuple[str, int, bool, int]]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            _, furniture, body = open_tags[-1] if open_tags else ("", False, 0)
-            found.append((text, linked, furniture, body))
+            name, furniture, body = open_tags[-1] if open_tags else ("", False, 0)
+            found.append((text, linked, furniture, body, name in HEADINGS))
         parts.clear()
         linked = 0
 

@@ -26,6 +26,13 @@ def test_pages_without_an_article_go_by_their_blocks():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+def test_single_links_belong_to_the_article_and_lists_of_links_do_not():
+    menu = "".join(f"<li><a href=/{i}>Page {i}</a>" for i in range(5))
+    page = f"""<article><h1><a href=/1>Linked headline</a></h1><ul>{menu}</ul><p>{RUNNING}</p><ul><li>One<li><a href=/2>Two</a></ul>
+    <p>{RUNNING}</p><p><a href=/s>The source of it all</a></p></article><p><a href=/next>Next page</a></p>"""
+    assert html_text.main_text(page).split("\n") == ["Linked headline", RUNNING, "One", "Two", RUNNING, "The source of it all"]
+
+
 def test_long_blocks_with_few_stop_words_follow_the_text_around_them():
     names = "Members: " + ", ".join(["Anna Berg", "Carl Dahl", "Emil Frost", "Greta Holm", "Ivar Jensen", "Karin Lund", "Mats Nilsson"]) + "."
     page = f"<nav>Menu</nav><p>{names}</p><p>{names}</p><p>{RUNNING}</p><div class=ad>Buy</div><p>{names}</p><div class=ad>Buy</div><p>{RUNNING}</p>"
