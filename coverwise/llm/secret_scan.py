@@ -12,6 +12,8 @@ import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -51,10 +53,13 @@ BASE_RULES = (
     # a run of 24 or more is the whole of a maximal run, so shorter runs need not be matched and dropped
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+_KEY_BEGIN, _KEY_END = (rf"-----{side} [A-Z ]*PRIVATE KEY-----" for side in ("BEGIN", "END"))
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?",
-         hints=("private key-----",)),
+    # up to the END line, whatever is between; without one, header lines and base64 with plain or escaped line ends
+    Rule("private_key", rf"{_KEY_BEGIN}(?:[^-]*+(?:-(?!----BEGIN\x20|{_KEY_END[1:]})[^-]*+)*+{_KEY_END}"
+                        r"|(?:(?:\s|\\+[nr])*+[A-Za-z][A-Za-z0-9-]*+:[^\r\n\\]*+)*+[A-Za-z0-9+/=\\\s]*+)",
+         hints=("private key-----",), version=2),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", hints=("eyj",)),
 )
 
@@ -85,10 +90,13 @@ def scan_texts(texts: DataFrame, ledger: str | None = None, rules: tuple[Rule, .
         "blob", "text", F.array_except(wanted, F.coalesce("scanned", F.array().cast("array<string>"))).alias("scanned")
     ).filter(F.size("scanned") > 0)
     unseen.mapInArrow(lambda batches: _scan(batches, rules), schema).write.mode("append").parquet(ledger)
-    ours = F.array(*[F.lit(r.kind) for r in rules])
+
+    def current(span: Column) -> Column:
+        """Found by one of the rules, not by an older version of it."""
+        return reduce(or_, [(span["kind"] == r.kind) & F.array_contains("scanned", r.name) for r in rules])
+
     return spark.read.schema(schema).parquet(ledger).filter(F.arrays_overlap("scanned", wanted)).groupBy("blob").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(
-            F.filter("spans", lambda s: F.array_contains(ours, s["kind"])))))).alias("spans"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.filter("spans", current))))).alias("spans"))
 
 
 def _findings(docs: DataFrame, ledger: str | None, rules: tuple[Rule, ...], text_col: str) -> DataFrame:
