@@ -2,7 +2,8 @@
 
 Every slot of the filter holds one bit per language.  An n-gram of a language
 sets that language's bit in a few slots; the bitwise AND of an n-gram's slots
-gives all languages that contain it, in one look-up.  A text is in the language
+gives all languages that contain it, in one look-up.  Each 64 languages have
+slots of their own, so the filter grows in proportion to the languages.  A text is in the language
 that contains most of its n-grams, after each language's count is corrected
 for the filter's false positives.
 
@@ -33,6 +34,7 @@ SHORT_GRAM = 2
 # Code points of syllables and ideographs: Ethiopic to Canadian, kana to Vai, Hangul and compatibility forms, rare ideographs.
 MANY_LETTERS = ((0x1200, 0x1680), (0x3040, 0xA640), (0xAC00, 0xFB00), (0x20000, 0x110000))
 HASHES = 3
+SLOT_BITS = 64
 SLOTS_PER_GRAM = 12
 CHUNK_CHARS = 1 << 19
 _CODES = mix(np.arange(101, 101 + GRAM, dtype="u8")) | np.uint64(1)
@@ -40,10 +42,10 @@ _CODES = mix(np.arange(101, 101 + GRAM, dtype="u8")) | np.uint64(1)
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """Language names, slots of language bits, and each language's false-positive rate."""
+    """Language names, slots of language bits for each SLOT_BITS languages, and each language's false-positive rate."""
 
     languages: tuple[str, ...]
-    slots: np.ndarray
+    slots: tuple[np.ndarray, ...]
     false_positive: np.ndarray
 
 
@@ -54,35 +56,45 @@ def fit_language_filter(labelled: DataFrame, sample_per_language: int = 4000, mi
     About ``sample_per_language`` rows of each language are read, drawn over
     the whole table.  An n-gram belongs to a language if it makes up at least
     ``min_share`` of the language's n-grams, which bounds the filter to
-    ``1 / min_share`` n-grams for each of at most 64 languages.  Null texts
+    ``1 / min_share`` n-grams for each language.  Null texts
     and null languages are ignored; without labelled rows no language is known.
     """
     start(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
         "text is not null and lang is not null")
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).limit(65).collect()}
-    if len(sizes) > 64:
-        raise ValueError("a language filter holds at most 64 languages")
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
-        return LanguageFilter((), np.zeros(1, "u8"), np.zeros(0))
+        return LanguageFilter((), (), np.zeros(0))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_per_language / n))])
     counts = rows.filter(F.rand(7) < share[F.col("lang")]).mapInArrow(_count, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     if not totals:
-        return LanguageFilter((), np.zeros(1, "u8"), np.zeros(0))
+        return LanguageFilter((), (), np.zeros(0))
     languages = tuple(sorted(totals, key=lambda lang: (-sizes[lang], lang)))
     least = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, n * min_share)])
     kept = counts.filter(F.col("n") >= least[F.col("lang")]).select("lang", "gram").toArrow()
     grams = kept.column("gram").to_numpy().view("u8")
     number = {lang: i for i, lang in enumerate(languages)}
-    bits = np.uint64(1) << np.array([number[x] for x in kept.column("lang").to_pylist()], "u8")
+    of_gram = np.array([number[x] for x in kept.column("lang").to_pylist()], "i8")
+    slots, rates = [], []
+    for first in range(0, len(languages), SLOT_BITS):
+        ours = (of_gram >= first) & (of_gram < first + SLOT_BITS)
+        part, filled = _fill(grams[ours], of_gram[ours] - first, min(SLOT_BITS, len(languages) - first))
+        slots.append(part)
+        rates.append(filled ** HASHES)
+    return LanguageFilter(languages, tuple(slots), np.concatenate(rates))
+
+
+def _fill(grams: np.ndarray, numbers: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of up to SLOT_BITS languages, and the share of them that each language fills."""
     slots = np.zeros(1 << int(np.ceil(np.log2(max(64, SLOTS_PER_GRAM * len(grams))))), "u8")
+    bits = np.uint64(1) << numbers.astype("u8")
     for at in _slots(grams, len(slots)):
         np.bitwise_or.at(slots, at, bits)
-    filled = np.array([np.mean(slots >> np.uint64(i) & np.uint64(1)) for i in range(len(languages))])
-    width = next(w for w in (8, 16, 32, 64) if len(languages) <= w)
-    return LanguageFilter(languages, slots.astype(f"u{width // 8}"), filled ** HASHES)
+    filled = np.array([np.mean(slots >> np.uint64(i) & np.uint64(1)) for i in range(languages)])
+    width = next(w for w in (8, 16, 32, SLOT_BITS) if languages <= w)
+    return slots.astype(f"u{width // 8}"), filled
 
 
 def identify_language(docs: DataFrame, known: LanguageFilter, text_col: str = "text") -> DataFrame:
@@ -108,11 +120,14 @@ def identify_language(docs: DataFrame, known: LanguageFilter, text_col: str = "t
                 rows = np.flatnonzero(np.diff(starts))
                 if not rows.size or not known.languages:
                     continue
-                found = None
-                for at in _slots(grams, len(known.slots)):
-                    found = known.slots[at] if found is None else found & known.slots[at]
-                hits = np.stack([np.add.reduceat(found >> i & 1, starts[rows], dtype="i8")
-                                 for i in range(len(known.languages))], axis=1)
+                hits = []
+                for number, slots in enumerate(known.slots):
+                    found = None
+                    for at in _slots(grams, len(slots)):
+                        found = slots[at] if found is None else found & slots[at]
+                    hits += [np.add.reduceat(found >> found.dtype.type(i) & found.dtype.type(1), starts[rows], dtype="i8")
+                             for i in range(min(SLOT_BITS, len(known.languages) - number * SLOT_BITS))]
+                hits = np.stack(hits, axis=1)
                 share = hits / np.diff(starts)[rows][:, None]
                 share = np.clip((share - known.false_positive) / (1 - known.false_positive), 0, 1)
                 best = share.argmax(axis=1)
