@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverwise.llm import (html_text, jaccard_join, language_id, mixing, nearest, packing, secret_scan, url_rules,
-                           vector_dedup, warc)
+from coverwise.llm import (byte_tokens, html_text, jaccard_join, language_id, mixing, nearest, packing, secret_scan,
+                           url_rules, vector_dedup, warc)
 from coverwise.llm.runtime import start
 from coverwise.session import work_root
 
@@ -88,3 +88,13 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(spark, folder).select(
         F.col("record_id").cast(number).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(number).alias("refers_to"), "error")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Token ids of every whole document, decoded again; digests stand for both."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    tokens = byte_tokens.encode_texts(docs, rank_file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"))
+    return byte_tokens.decode_tokens(tokens, rank_file).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
