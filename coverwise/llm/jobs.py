@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverwise.llm import (byte_tokens, html_text, jaccard_join, language_id, mixing, nearest, packing, secret_scan,
-                           url_rules, vector_dedup, warc)
+from coverwise.llm import (byte_tokens, html_text, jaccard_join, language_id, lexical_search, mixing,
+                           nearest, packing, secret_scan, url_rules, vector_dedup, warc)
 from coverwise.llm.runtime import start
 from coverwise.session import work_root
 
@@ -98,3 +98,8 @@ def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None =
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"))
     return byte_tokens.decode_tokens(tokens, rank_file).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that answer best to the words of each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
