@@ -121,3 +121,6 @@ DEFAULT_RULES = Rules()
 
 # Fixed evaluation day used by the reproducible report jobs.
 REPORT_AS_OF = dt.date(2024, 6, 30)
+
+# Last day that the feeds cover, used by reproducible reports on the whole book.
+BOOK_AS_OF = dt.date(2025, 12, 31)

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverwise.config import DEFAULT_RULES, INCIDENT_DATE_FORMATS_MONTH_DAY, REPORT_AS_OF, Rules
+from coverwise.config import BOOK_AS_OF, DEFAULT_RULES, INCIDENT_DATE_FORMATS_MONTH_DAY, REPORT_AS_OF, Rules
 from coverwise.functions.business import credit_band
 from coverwise.plans import (
     bronze,
@@ -27,8 +27,10 @@ from coverwise.plans import (
     ingest,
     models,
     portfolio,
+    pricing,
     quality,
     refresh,
+    reserving,
     silver,
     telematics,
 )
@@ -244,6 +246,12 @@ def fleet_exposure_report(spark, raw_dir):
     return telematics.fleet_exposure_report(lay.bronze_policies, lay.bronze_iot_telematics)
 
 
+def fleet_premium_allocation(spark, raw_dir):
+    """Fleet premiums shared over the devices by miles and risk."""
+    lay = _report_layers(spark, raw_dir)
+    return pricing.fleet_premium_allocation(lay.bronze_policies, lay.bronze_iot_telematics)
+
+
 def claim_incident_telematics(spark, raw_dir):
     """Claims beside their policy's readings around the incident."""
     lay = _report_layers(spark, raw_dir)
@@ -281,6 +289,18 @@ def payment_method_monthly(spark, raw_dir):
     return claims.payment_method_monthly(_report_layers(spark, raw_dir).bronze_payouts)
 
 
+def claim_settlement_survival(spark, raw_dir, as_of=BOOK_AS_OF):
+    """How long claims of each type stay unsettled, as known on ``as_of`` (None: today)."""
+    lay = _report_layers(spark, raw_dir)
+    return reserving.claim_settlement_survival(lay.bronze_claims, lay.bronze_payouts, as_of or dt.date.today())
+
+
+def reinsurance_recoveries(spark, raw_dir):
+    """What an excess-of-loss reinsurer owes, payment by payment."""
+    lay = _report_layers(spark, raw_dir)
+    return reserving.reinsurance_recoveries(lay.bronze_claims, lay.bronze_payouts)
+
+
 # Telematics ------------------------------------------------------------------
 
 def approx_distinct_devices_monthly(spark, raw_dir):
@@ -372,6 +392,13 @@ def loss_ratio_by_risk_category(spark, raw_dir):
     return portfolio.loss_ratio_by_risk_category(lay.fact_policy_risk_profile, lay.fact_claims_lifecycle)
 
 
+def credibility_loss_ratios(spark, raw_dir):
+    """Loss ratios by state and policy type, drawn towards the whole book where they are uncertain."""
+    lay = _report_layers(spark, raw_dir)
+    return pricing.credibility_loss_ratios(
+        pricing.segment_years(lay.fact_policy_risk_profile, lay.bronze_claims, lay.bronze_payouts))
+
+
 def earned_premium_monthly(spark, raw_dir):
     """Premium earned per calendar month and policy type."""
     return portfolio.earned_premium_monthly(_report_layers(spark, raw_dir).bronze_policies)

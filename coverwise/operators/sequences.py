@@ -107,3 +107,18 @@ def next_point(points: DataFrame, key: str, ts: str) -> DataFrame:
     earliest = timed.groupBy(key).agg(F.min(ts).alias(f"next_{ts}"))
     untimed = points.filter(F.col(ts).isNull()).select(key, ts)
     return with_next.unionByName(join_null_safe(untimed, earliest, [key], "left"))
+
+
+def running_total(rows: DataFrame, key: str, ts: str, tie: str, value: str, total: str) -> DataFrame:
+    """Add ``total``: the sum of ``value`` over the rows of a key up to each row, by ``ts`` and then ``tie``.
+
+    ``ts`` is never NULL, and (key, ts, tie) differs from row to row.  Sums run
+    inside each hour of a key and start from the sum of its earlier hours.
+    """
+    timed = rows.withColumn("__hour", _bucket(ts))
+    in_hour = Window.partitionBy(key, "__hour").orderBy(ts, tie).rowsBetween(Window.unboundedPreceding, 0)
+    hours = timed.groupBy(key, "__hour").agg(F.sum(value).alias("__sum"))
+    earlier = Window.partitionBy(key).orderBy("__hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select(key, "__hour", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__carry"))
+    return join_null_safe(timed.withColumn("__local", F.sum(value).over(in_hour)), carried, [key, "__hour"]).select(
+        *rows.columns, (F.col("__carry") + F.col("__local")).alias(total))

@@ -912,3 +912,89 @@ growth AS (SELECT d, CASE WHEN later > 0 AND sooner > 0 THEN later / sooner ELSE
 final AS (
   SELECT m.*, m.paid_to_date * coalesce((SELECT product(f) FROM growth WHERE d >= m.n), 1.0) AS ultimate_cost FROM months m)
 SELECT accident_month, paid_to_date, ultimate_cost, round(ultimate_cost - paid_to_date, 2) AS still_to_pay, paid_later FROM final"""
+
+
+CLAIM_SETTLEMENT_SURVIVAL = f"""WITH {BRONZE_CTES},
+per_claim AS (
+  SELECT claim_id, trim(claim_type) AS claim_type, min(filed_date) AS filed, DATE '2025-12-31' AS as_of,
+    count(*) FILTER (WHERE trim(status) = 'CLOSED') = count(*) AS closed,
+    count(*) FILTER (WHERE status IS NULL OR trim(status) IN ('OPEN', 'REOPENED', 'PENDING')) > 0 AS open
+  FROM bronze_claims GROUP BY 1, 2),
+dated AS (
+  SELECT c.*, (SELECT max(payment_date) FROM bronze_payouts p WHERE p.claim_id = c.claim_id) AS paid FROM per_claim c),
+lives AS (
+  SELECT claim_type, CASE WHEN open OR paid > as_of THEN as_of - filed ELSE paid - filed END AS days,
+    NOT (open OR paid > as_of) AS settled
+  FROM dated WHERE filed <= as_of AND (open OR (closed AND paid >= filed))),
+deaths AS (SELECT claim_type, days, count(*) AS settled FROM lives WHERE settled GROUP BY 1, 2),
+risk AS (
+  SELECT d.*, (SELECT count(*) FROM lives l WHERE l.claim_type IS NOT DISTINCT FROM d.claim_type AND l.days >= d.days) AS at_risk
+  FROM deaths d)
+SELECT claim_type, CAST(days AS INTEGER) AS days, at_risk, settled,
+  product(1 - settled / at_risk) OVER (PARTITION BY claim_type ORDER BY days) AS unsettled_share FROM risk"""
+
+REINSURANCE_RECOVERIES = f"""WITH {BRONZE_CTES},
+years AS (SELECT claim_id, year(min(incident_date)) AS accident_year FROM bronze_claims WHERE claim_id IS NOT NULL
+          GROUP BY 1 HAVING min(incident_date) IS NOT NULL),
+{_FIRST_PAYMENTS.format(cond='amount_paid IS NOT NULL AND payment_id IS NOT NULL AND claim_id IN (SELECT claim_id FROM years)').strip()},
+sums AS (
+  SELECT payment_id, claim_id, accident_year, received_at, CAST(round(amount_paid * 100) AS BIGINT) AS cents,
+    sum(CAST(round(amount_paid * 100) AS BIGINT)) OVER (PARTITION BY claim_id ORDER BY received_at, payment_id
+      ROWS UNBOUNDED PRECEDING) AS total
+  FROM first_payments JOIN years USING (claim_id)),
+covered AS (
+  SELECT *, least(greatest(total - 1000000, 0), 4000000) - least(greatest(total - cents - 1000000, 0), 4000000) AS change FROM sums),
+yearly AS (
+  SELECT *, sum(change) OVER (PARTITION BY accident_year ORDER BY received_at, payment_id ROWS UNBOUNDED PRECEDING) AS year_total
+  FROM covered WHERE change <> 0)
+SELECT payment_id, claim_id, CAST(accident_year AS INTEGER) AS accident_year, received_at, CAST(change / 100 AS DOUBLE) AS covered_change,
+  CAST((least(year_total, 8000000) - least(year_total - change, 8000000)) / 100 AS DOUBLE) AS recovery,
+  CAST(least(year_total, 8000000) / 100 AS DOUBLE) AS recovered_to_date FROM yearly"""
+
+FLEET_PREMIUM_ALLOCATION = f"""WITH {BRONZE_CTES},
+fleets AS (SELECT policy_id, round(max(premium_amount) FILTER (WHERE premium_amount > 0) * 100) AS cents FROM bronze_policies
+           GROUP BY 1 HAVING bool_or(upper(trim(vehicle_id)) LIKE 'FLEET%')),
+readings AS (SELECT DISTINCT * EXCLUDE (received_at, invalid_speed, invalid_mileage, invalid_timestamp) FROM bronze_iot_telematics),
+driven AS (
+  SELECT policy_id, device_id, any_value(cents) AS cents,
+    max(mileage) FILTER (WHERE mileage > 0) - min(mileage) FILTER (WHERE mileage > 0) AS miles,
+    count(*) FILTER (WHERE hard_braking_event) + count(*) FILTER (WHERE speed > 80) AS events
+  FROM readings JOIN fleets USING (policy_id) GROUP BY 1, 2),
+scored AS (SELECT *, CASE WHEN miles > 0 THEN events / (miles / 100) ELSE 0.0 END AS risk_score FROM driven),
+rated AS (
+  SELECT *, CASE WHEN risk_score <= 2 THEN 'LOW' WHEN risk_score <= 5 THEN 'MEDIUM' ELSE 'HIGH' END AS risk_category,
+    CASE WHEN risk_score <= 2 THEN 400 WHEN risk_score <= 5 THEN 650 ELSE 1150 END AS expected FROM scored),
+shares AS (
+  SELECT *, cents * (coalesce(miles, 0) * expected / nullif(sum(coalesce(miles, 0) * expected) OVER (PARTITION BY policy_id), 0)) AS share
+  FROM rated),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY policy_id ORDER BY share - floor(share) DESC, device_id) AS place,
+    cents - sum(floor(share)) OVER (PARTITION BY policy_id) AS left_over FROM shares),
+paid AS (SELECT *, (floor(share) + CASE WHEN place <= left_over THEN 1 ELSE 0 END) / 100 AS allocated FROM ranked)
+SELECT policy_id, device_id, miles, risk_score, risk_category, expected AS expected_premium_midpoint,
+  allocated AS allocated_premium, expected - allocated AS premium_leakage_amount FROM paid"""
+
+CREDIBILITY_LOSS_RATIOS = f"""WITH {SILVER_CTES},
+book AS (
+  SELECT policy_id, min(coalesce(trim(state), 'UNKNOWN')) AS state, min(coalesce(trim(policy_type), 'UNKNOWN')) AS policy_type,
+    min(year(start_date)) AS t, max(premium_amount) AS w
+  FROM fact_policy_risk_profile WHERE policy_id IS NOT NULL AND start_date IS NOT NULL AND premium_amount IS NOT NULL GROUP BY 1),
+{_FIRST_PAYMENTS.format(cond='amount_paid IS NOT NULL AND payment_id IS NOT NULL').strip()},
+losses AS (
+  SELECT c.policy_id, sum(amount_paid) AS loss
+  FROM first_payments JOIN (SELECT claim_id, min(policy_id) AS policy_id FROM bronze_claims GROUP BY 1) c USING (claim_id) GROUP BY 1),
+cells AS (
+  SELECT state, policy_type, t, sum(w) AS w, sum(coalesce(loss, 0)) / nullif(sum(w), 0) AS x
+  FROM book LEFT JOIN losses USING (policy_id) GROUP BY 1, 2, 3),
+segments AS (
+  SELECT state, policy_type, sum(w) AS bw, sum(w * x) / nullif(sum(w), 0) AS bx, count(*) AS years FROM cells GROUP BY 1, 2),
+whole AS (SELECT sum(bw) AS v, sum(bw * bx) / sum(bw) AS m, sum(bw * bw) AS squares, count(*) AS n, sum(years - 1) AS freedom FROM segments),
+noise AS (SELECT coalesce(sum(w * (x - bx) ** 2) / nullif(any_value(freedom), 0), 0) AS s
+          FROM cells JOIN segments USING (state, policy_type), whole),
+signal AS (
+  SELECT s, greatest(coalesce((sum(bw * (bx - m) ** 2) - (any_value(n) - 1) * s) / nullif(any_value(v - squares / v), 0), 0), 0) AS a
+  FROM segments, whole, noise GROUP BY s),
+weighed AS (SELECT *, CASE WHEN a = 0 THEN 0.0 ELSE bw / (bw + s / a) END AS z FROM segments, whole, signal),
+centred AS (SELECT *, CASE WHEN a = 0 THEN m ELSE sum(z * bx) OVER () / sum(z) OVER () END AS centre FROM weighed)
+SELECT state, policy_type, bw AS premiums, 100 * bx AS raw_loss_ratio_percentage, z AS credibility,
+  100 * (z * bx + (1 - z) * centre) AS loss_ratio_percentage FROM centred"""

@@ -54,6 +54,10 @@ ANALYTICS = [
     "orphan_records_report",
     "loss_ratio_reconciliation",
     "ultimate_claims_cost",
+    "claim_settlement_survival",
+    "reinsurance_recoveries",
+    "fleet_premium_allocation",
+    "credibility_loss_ratios",
 ]
 
 # Jobs that write tables, merge batches or run streams, checked on their final tables.
