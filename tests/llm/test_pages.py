@@ -3,6 +3,9 @@
 import base64
 import glob
 import hashlib
+import time
+
+import pytest
 
 from coverwise.llm import html_text, url_rules, warc
 
@@ -33,6 +36,35 @@ def test_single_links_belong_to_the_article_and_lists_of_links_do_not():
     assert html_text.main_text(page).split("\n") == ["Linked headline", RUNNING, "One", "Two", RUNNING, "The source of it all"]
 
 
+def test_names_made_from_headings_do_not_hide_an_article():
+    page = f"""<div class="content-wrapper page search-page"><article><h2 id="how-search-works">How search works</h2><p>{RUNNING}</p>
+    <section id="advertising-revenue"><h2>Revenue</h2><p class="lead promoter">{RUNNING}</p></section>
+    <div class="page-footer"><p>{RUNNING}</p></div><div class="cookieContent">{RUNNING}</div>
+    <div class="comment-content">{RUNNING}</div><div role="search">{RUNNING}</div></article></div>"""
+    assert html_text.main_text(page).split("\n") == ["How search works", RUNNING, "Revenue", RUNNING]
+
+
+@pytest.mark.parametrize("count", [3, 4, 40])
+def test_lists_of_references_stay_at_any_length(count):
+    short = "".join(f"<li><a href=/{i}>Source {i}</a>" for i in range(count))
+    long = "".join(f"<li><a href=/{i}>A book on the history of matters, volume {i}</a>" for i in range(count))
+    page = f"<article><p>{RUNNING}</p><ul>{long}</ul><h2>References</h2><ul>{short}</ul></article>"
+    assert len(html_text.main_text(page).split("\n")) == 2 + 2 * count
+
+
+@pytest.mark.parametrize("junk", ["<x ", "<div>", "</p>", "<div></p>", "<!", "<x '", '<x ">" ', "<head>", "<a<", "<li><p>", "&amp;<", "<b class=ad>",
+                                  "<x class=", "<!--", "<title>", '<p id="', "< "])
+def test_broken_pages_are_read_in_linear_time(junk):
+    begun = time.process_time()
+    text = html_text.main_text(f"<article><p>{RUNNING}</p>" + junk * (2_000_000 // len(junk)))
+    assert text.startswith(RUNNING) and time.process_time() - begun < 30
+
+
+def test_markup_inside_quotes_and_comments_is_no_text():
+    page = f"""<p title="a > b" id='<p>'>{RUNNING}</p><!-- <p>{RUNNING}</p> --><!--><p>1 < 2 <3 {RUNNING}</p><?x y?><!doctype z>"""
+    assert html_text.main_text(page).split("\n") == [RUNNING, f"1 < 2 <3 {RUNNING}"]
+
+
 def test_long_blocks_with_few_stop_words_follow_the_text_around_them():
     names = "Members: " + ", ".join(["Anna Berg", "Carl Dahl", "Emil Frost", "Greta Holm", "Ivar Jensen", "Karin Lund", "Mats Nilsson"]) + "."
     page = f"<nav>Menu</nav><p>{names}</p><p>{names}</p><p>{RUNNING}</p><div class=ad>Buy</div><p>{names}</p><div class=ad>Buy</div><p>{RUNNING}</p>"
