@@ -34,7 +34,8 @@ SAMPLE_PAGES = 2000  # pages, and the leading characters of each, that the dicti
 SAMPLE_CHARS = 8192
 READ_BYTES = 16 << 10
 ARCHIVE_BYTES = 64 << 20  # payload of one archive, about
-RECORD = ("offset long, record_id string, record_type string, uri string, payload_digest string, refers_to string, "
+FRAME_START = zstandard.FRAME_HEADER
+RECORD = ("offset long, warc_id string, record_id string, record_type string, uri string, payload_digest string, refers_to string, "
           "payload_bytes long, payload binary, error string")
 
 
@@ -81,17 +82,24 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0, id
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives in a folder: ``archive`` and the columns of RECORD.
 
-    Records are checked: version line, headers, content length, closing
-    line ends, and the digest of a full payload.  A frame that fails is a row
-    with its ``offset`` and ``error``; reading goes on behind it where its end
-    is known.  For a revisit, ``payload_bytes`` is the length of the page it
-    refers to and ``payload`` is null.  Empty files have no records.
+    Any archive of Zstandard frames with one record each can be read, with or
+    without a dictionary.  ``record_type`` is that of the record; the payload of
+    an HTTP message is its body, free of chunks, and of any other record its
+    whole block.  ``warc_id`` is the record's own id, ``record_id`` and
+    ``refers_to`` the page ids that :func:`write_archives` stores.
+
+    Records are checked: version line, headers, content length, closing line
+    ends, and the SHA-1 digest of a full payload.  A damaged record is a row with
+    its ``offset`` and ``error``, and reading goes on at the next one.  For a
+    revisit, ``payload_bytes`` is the length of the page it refers to, where it
+    is known, and ``payload`` is null.  Empty files have no records.  An archive
+    passes through a task in one piece, and so has less than 2 GB.
     """
     start(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = pa.schema([("archive", pa.string()), ("offset", pa.int64()), ("record_id", pa.string()), ("record_type", pa.string()),
+        kinds = pa.schema([("archive", pa.string()), ("offset", pa.int64()), ("warc_id", pa.string()), ("record_id", pa.string()), ("record_type", pa.string()),
                            ("uri", pa.string()), ("payload_digest", pa.string()), ("refers_to", pa.string()),
                            ("payload_bytes", pa.int64()), ("payload", pa.binary()), ("error", pa.string())])
         for batch in batches:
@@ -113,32 +121,54 @@ def parse_archive(data) -> Iterator[dict]:
     """Records of one archive held in memory, in order."""
     view, at = memoryview(data), 0
     reader = zstandard.ZstdDecompressor()
+    damaged = False  # from the last fault on, up to the next good frame
     while at < len(view):
         magic = int.from_bytes(view[at:at + 4], "little")
-        if magic in SKIPPABLE:
-            size = int.from_bytes(view[at + 4:at + 8], "little")
+        size = int.from_bytes(view[at + 4:at + 8], "little")
+        if magic in SKIPPABLE and at + 8 + size <= len(view):
             if at == 0 and magic == DICTIONARY_MAGIC:
                 dictionary = bytes(view[8:8 + size])
-                if dictionary[:4] == zstandard.FRAME_HEADER:  # the dictionary itself may be compressed
+                if dictionary[:4] == FRAME_START:  # the dictionary itself may be compressed
                     dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
                 reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
             at += 8 + size
             continue
-        frame, parts, end = reader.decompressobj(), [], at
         try:
-            while not frame.eof:
-                if end >= len(view):
-                    raise ValueError("the frame is cut off")
-                parts.append(frame.decompress(view[end:end + READ_BYTES]))
-                end = min(end + READ_BYTES, len(view))
+            record, end = _decode(reader, view, at)
         except (zstandard.ZstdError, ValueError) as fault:
-            yield {"offset": at, "error": str(fault)}
-            return
+            if not damaged:
+                yield {"offset": at, "error": str(fault)}
+            damaged = True
+            at = _next_frame(view, at + 1)
+            continue
+        damaged = False
         try:
-            yield {"offset": at, **_parse(b"".join(parts))}
+            yield {"offset": at, **_parse(record)}
         except (ValueError, KeyError) as fault:
             yield {"offset": at, "error": f"{type(fault).__name__}: {fault}"}
-        at = end - len(frame.unused_data)
+        at = end
+
+
+def _decode(reader: zstandard.ZstdDecompressor, view: memoryview, at: int) -> tuple[bytes, int]:
+    """Content of the frame that begins at ``at``, and its end."""
+    frame, parts, end = reader.decompressobj(), [], at
+    while not frame.eof:
+        if end >= len(view):
+            raise ValueError("the frame is cut off")
+        parts.append(frame.decompress(view[end:end + READ_BYTES]))
+        end = min(end + READ_BYTES, len(view))
+    return b"".join(parts), end - len(frame.unused_data)
+
+
+def _next_frame(view: memoryview, at: int) -> int:
+    """Where the next frame may begin; its first bytes can also occur by chance inside another."""
+    while at < len(view):
+        piece = bytes(view[at:at + READ_BYTES + 3])
+        found = piece.find(FRAME_START)
+        if found >= 0:
+            return at + found
+        at += READ_BYTES
+    return len(view)
 
 
 def _train(pages: list[str]) -> bytes:
@@ -170,35 +200,65 @@ def _record(id: str | None, url: str | None, html: str, sha1: bytes, refers_to:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def _headers(head: bytes) -> tuple[str, dict[str, str]]:
-    first, *lines = head.decode("utf-8", "replace").split("\r\n")
+def _headers(head: bytes, strict: bool = True) -> tuple[str, dict[str, str]]:
+    """First line and fields.  Web servers send all kinds of lines, of which those without a colon say nothing."""
+    first, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")
     fields = {}
     for line in lines:
         name, colon, value = line.partition(":")
         if not colon:
-            raise ValueError(f"a header line without a colon: {line[:80]}")
+            if strict:
+                raise ValueError(f"a header line without a colon: {line[:80]}")
+            continue
         fields[name.strip().lower()] = value.strip()
     return first, fields
 
 
+def _without_chunks(body: bytes) -> bytes:
+    """An HTTP body that was sent in chunks, in one piece."""
+    parts, at = [], 0
+    while True:
+        line = body.find(b"\r\n", at)
+        size = int(body[at:line].partition(b";")[0], 16) if line >= 0 else -1
+        if size < 0 or len(body) < line + 2 + size:
+            raise ValueError("a chunk of the page is cut off")
+        if size == 0:
+            return b"".join(parts)
+        parts.append(body[line + 2:line + 2 + size])
+        at = line + 4 + size
+
+
+def _same_digest(digest: str, payload: bytes) -> bool:
+    """Whether a digest fits; one that is no SHA-1 in base 32 or 16 cannot be told."""
+    kind, _, value = digest.rpartition(":")
+    if kind.lower() not in ("sha1", "") or len(value) not in (32, 40):
+        return True
+    own = hashlib.sha1(payload)
+    return value.upper() == (_digest(own.digest()) if len(value) == 32 else own.hexdigest().upper())
+
+
 def _parse(record: bytes) -> dict:
     head, gap, rest = record.partition(b"\r\n\r\n")
     version, fields = _headers(head)
-    if not gap or not version.startswith("WARC/1."):
+    if not gap or not version.startswith("WARC/"):
         raise ValueError("not a WARC record")
     size = int(fields["content-length"])
     if len(rest) != size + 4 or rest[size:] != b"\r\n\r\n":
         raise ValueError(f"content length is {size}, but the block has {len(rest) - 4} bytes")
-    kind = fields["warc-type"]
-    row = {"record_id": fields.get("x-page-id"), "record_type": kind, "uri": fields.get("warc-target-uri"),
-           "payload_digest": fields.get("warc-payload-digest", "").rpartition(":")[2] or None,
+    kind, digest = fields["warc-type"], fields.get("warc-payload-digest", "")
+    row = {"warc_id": fields.get("warc-record-id"), "record_id": fields.get("x-page-id"), "record_type": kind,
+           "uri": fields.get("warc-target-uri"), "payload_digest": digest.rpartition(":")[2] or None,
            "refers_to": fields.get("x-refers-to-page")}
-    http, _, payload = rest[:size].partition(b"\r\n\r\n")
-    length = int(_headers(http)[1]["content-length"])
-    if kind == "response":
-        if len(payload) != length:
-            raise ValueError(f"the page has {len(payload)} of {length} bytes")
-        if row["payload_digest"] != _digest(hashlib.sha1(payload).digest()):
-            raise ValueError("the payload does not match its digest")
-        row["payload"] = payload
-    return row | {"payload_bytes": length}
+    sent, http = rest[:size], {}
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        lines, _, sent = sent.partition(b"\r\n\r\n")
+        http = _headers(lines, strict=False)[1]
+    if kind == "revisit":
+        length = http.get("content-length", "")
+        return row | {"payload_bytes": int(length) if length.isdecimal() else None}
+    payload = _without_chunks(sent) if http.get("transfer-encoding", "").lower() == "chunked" else sent
+    # some writers take the digest of the chunks
+    if digest and not fields.get("warc-truncated") and not _same_digest(digest, payload) and not _same_digest(digest, sent):
+        raise ValueError("the payload does not match its digest")
+    return row | {"payload": payload, "payload_bytes": len(payload),
+                  "payload_digest": row["payload_digest"] or _digest(hashlib.sha1(payload).digest())}

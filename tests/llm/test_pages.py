@@ -6,6 +6,7 @@ import hashlib
 import time
 
 import pytest
+import zstandard
 
 from coverwise.llm import html_text, url_rules, warc
 
@@ -136,3 +137,54 @@ def test_damaged_archives_are_reported(spark, scratch_dir):
     assert all("error" not in r for r in whole)
     assert "error" in cut[-1] and cut[:-1] == whole[:-1]
     assert list(warc.parse_archive(b"")) == []
+
+
+def _record(kind, block, content_type="text/plain", **more):
+    """One record as other crawlers write it, in a frame of its own; all of it is made up."""
+    fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:{kind}>", "WARC-Date": "2024-01-01T00:00:00Z", "Content-Type": content_type,
+              "Content-Length": len(block), **{k.replace("_", "-"): v for k, v in more.items()}}
+    head = "WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items())
+    return zstandard.ZstdCompressor().compress(head.encode() + b"\r\n" + block + b"\r\n\r\n")
+
+
+def test_archives_of_other_crawlers_are_read(spark, scratch_dir):
+    http = "application/http;msgtype=response"
+    sha1 = lambda data: "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+    chunked = b"4;x=1\r\nWiki\r\n6\r\npedia.\r\n0\r\n\r\n"
+    folded = b"HTTP/1.1 200 OK\r\nX-Long: one\r\n  two\r\nnonsense\r\n\r\npage"
+    frames = [
+        _record("warcinfo", b"software: made up"), _record("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", "application/http;msgtype=request"),
+        _record("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked, http, WARC_Payload_Digest=sha1(b"Wikipedia.")),
+        _record("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked, http, WARC_Payload_Digest=sha1(chunked)),
+        _record("response", folded, http), _record("metadata", b""), _record("revisit", b"", WARC_Payload_Digest="md5:0"),
+        _record("response", folded, http, WARC_Payload_Digest=sha1(b"other")), _record("response", chunked, http, WARC_Payload_Digest="sha256:00")]
+    with open(f"{scratch_dir}/crawl.warc.zst", "wb") as file:
+        file.write(b"".join(frames))
+    found = sorted(warc.read_archives(spark, scratch_dir).collect(), key=lambda r: r.offset)
+    assert [(r.record_type, r.payload and bytes(r.payload)) for r in found if not r.error] == [
+        ("warcinfo", b"software: made up"), ("request", b""), ("response", b"Wikipedia."), ("response", b"Wikipedia."), ("response", b"page"),
+        ("metadata", b""), ("revisit", None), ("response", b"")]
+    assert [r.error for r in found if r.error] == ["ValueError: the payload does not match its digest"]
+    assert found[0].warc_id == "<urn:warcinfo>" and found[4].payload_digest == sha1(b"page")[5:]
+
+
+def test_a_damaged_record_costs_only_itself():
+    frames = [_record("resource", f"Text {i} {i * 7919} ".encode() * 300) for i in range(10)]
+    whole = list(warc.parse_archive(b"".join(frames)))
+    at = sum(map(len, frames[:3]))
+    for harm in (b"", b"\0" * 12, b"\x28\xb5\x2f\xfd", b"\xff" * 30):  # cut, or overwritten, also with the start of a frame
+        broken = frames[3][:20] + harm + frames[3][20 + max(len(harm), 5):]
+        found = list(warc.parse_archive(b"".join([*frames[:3], broken, *frames[4:]])))
+        assert [r.get("payload") for r in found if "error" not in r] == [r["payload"] for i, r in enumerate(whole) if i != 3]
+        assert [r["offset"] for r in found if "error" in r] == [at]
+
+
+def test_archives_keep_repeated_rows_and_empty_tables(spark, scratch_dir):
+    kinds = "page_id long, url string, html string, record_type string"
+    rows = [(1, "u", "same", "x"), (1, "u", "same", "x"), (2, None, "same", "x"), (3, "a b", None, "x"), (None, "u", "", "x")]
+    warc.write_archives(spark.createDataFrame(rows, kinds), f"{scratch_dir}/a")
+    found = warc.read_archives(spark, f"{scratch_dir}/a").collect()
+    assert sorted((r.record_id or "", r.record_type, r.payload_bytes, r.refers_to) for r in found) == [
+        ("", "revisit", 0, "3"), ("1", "revisit", 4, "2"), ("1", "revisit", 4, "2"), ("2", "response", 4, None), ("3", "response", 0, None)]
+    warc.write_archives(spark.createDataFrame([], kinds), f"{scratch_dir}/b")
+    assert warc.read_archives(spark, f"{scratch_dir}/b").count() == 0
