@@ -60,7 +60,8 @@ RULES = (
     Rule("private_key", rf"{_KEY_BEGIN}(?:[^-]*+(?:-(?!----BEGIN\x20|{_KEY_END[1:]})[^-]*+)*+{_KEY_END}"
                         r"|(?:(?:\s|\\+[nr])*+[A-Za-z][A-Za-z0-9-]*+:[^\r\n\\]*+)*+[A-Za-z0-9+/=\\\s]*+)",
          hints=("private key-----",), version=2),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", hints=("eyj",)),
+    # only from the start of a run of its characters, so that no run is read twice
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+", hints=("eyj",), version=2),
 )
 
 
