@@ -22,6 +22,7 @@ from coverwise.functions.business import credit_band
 from coverwise.plans import (
     bronze,
     claims,
+    customers,
     gold,
     incremental,
     ingest,
@@ -30,12 +31,13 @@ from coverwise.plans import (
     pricing,
     quality,
     refresh,
+    renewals,
     reserving,
     silver,
     telematics,
 )
 from coverwise.plans.layers import BRONZE_OF_FEED, BRONZE_TABLES, COMMENTS, SILVER_TABLES, Layers
-from coverwise.session import prepare, work_root
+from coverwise.session import computed_once, prepare, work_root
 from coverwise.sources.feeds import FEEDS
 from coverwise.sources.tables import TableStore
 from coverwise.streaming import jobs as streaming
@@ -425,6 +427,21 @@ def customer_identity_clusters(spark, raw_dir):
     return portfolio.customer_identity_clusters(_report_layers(spark, raw_dir).bronze_customers)
 
 
+def customer_master(spark, raw_dir, store=None):
+    """One master record per person; publishes policies and claims under master ids."""
+    lay = layers(spark, raw_dir)
+    return customers.customer_master(lay.bronze_customers, lay.bronze_policies, lay.bronze_claims,
+                                     store or TableStore.in_work_root(spark))
+
+
+def renewal_run(spark, raw_dir, store=None, as_of=REPORT_AS_OF):
+    """Offers for policies that end soon after ``as_of`` (None: today); each is published once, however often the job runs."""
+    lay = _report_layers(spark, raw_dir)
+    due = computed_once(renewals.due_renewals(lay.fact_policy_risk_profile, lay.bronze_policies, as_of or dt.date.today()))
+    renewals.publish_offers(due, store or TableStore.in_work_root(spark))
+    return due
+
+
 def policy_renewal_chains(spark, raw_dir):
     """Successive policy terms linked into renewal chains."""
     return portfolio.policy_renewal_chains(_report_layers(spark, raw_dir).bronze_policies)
@@ -507,6 +524,16 @@ def refresh_all_layers(spark, raw_dir, store=None, rules=REPORT_RULES):
     return refresh.refresh_all_layers(spark, raw_dir, store or TableStore.in_work_root(spark), rules)
 
 
+def erase_customers(spark, raw_dir, asked, store=None, feeds_dir=None):
+    """Erase the customers whose ids are in ``asked`` from all feeds and tables; returns row counts per feed.
+
+    By default the clean feeds and tables get a new folder in the shared work folder.
+    """
+    prepare(spark)
+    store = store or _run_store(spark, "erase_customers")
+    return customers.erase_customers(spark, raw_dir, asked, store, feeds_dir or f"{store.root}/feeds", REPORT_RULES)
+
+
 UPSERT_CUTOFF = "2023-07-01 00:00:00"
 MERGE_CUTOFF = "2024-01-01 00:00:00"
 

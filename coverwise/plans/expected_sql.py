@@ -998,3 +998,39 @@ weighed AS (SELECT *, CASE WHEN a = 0 THEN 0.0 ELSE bw / (bw + s / a) END AS z F
 centred AS (SELECT *, CASE WHEN a = 0 THEN m ELSE sum(z * bx) OVER () / sum(z) OVER () END AS centre FROM weighed)
 SELECT state, policy_type, bw AS premiums, 100 * bx AS raw_loss_ratio_percentage, z AS credibility,
   100 * (z * bx + (1 - z) * centre) AS loss_ratio_percentage FROM centred"""
+
+CUSTOMER_MASTER = f"""WITH RECURSIVE {BRONZE_CTES},
+people AS (
+  SELECT DISTINCT customer_id AS id, lower(trim(name)) AS name, dob FROM bronze_customers
+  WHERE customer_id IS NOT NULL AND trim(name) <> '' AND dob IS NOT NULL),
+links AS (SELECT DISTINCT a.id AS a, b.id AS b FROM people a JOIN people b ON a.name = b.name AND a.dob = b.dob),
+reached AS (SELECT DISTINCT customer_id AS id, customer_id AS r FROM bronze_customers WHERE customer_id IS NOT NULL
+            UNION SELECT reached.id, links.b FROM reached JOIN links ON links.a = reached.r),
+masters AS (SELECT id AS customer_id, min(r) AS master_customer_id FROM reached GROUP BY id),
+scored AS (SELECT *, CASE WHEN credit_score BETWEEN 300 AND 850 THEN credit_score END AS score, address_struct.state AS state
+           FROM bronze_customers JOIN masters USING (customer_id))
+SELECT master_customer_id, count(DISTINCT customer_id) AS merged_ids,
+  first(name ORDER BY updated_at DESC NULLS LAST, name DESC) FILTER (WHERE name IS NOT NULL) AS name,
+  first(dob ORDER BY updated_at DESC NULLS LAST, dob DESC) FILTER (WHERE dob IS NOT NULL) AS dob,
+  first(score ORDER BY updated_at DESC NULLS LAST, score DESC) FILTER (WHERE score IS NOT NULL) AS credit_score,
+  first(state ORDER BY updated_at DESC NULLS LAST, state DESC) FILTER (WHERE state IS NOT NULL) AS state,
+  (SELECT count(DISTINCT policy_id) FROM bronze_policies p JOIN masters m USING (customer_id)
+   WHERE m.master_customer_id = scored.master_customer_id) AS policies,
+  (SELECT count(DISTINCT claim_id) FROM bronze_claims c JOIN masters m USING (customer_id)
+   WHERE m.master_customer_id = scored.master_customer_id) AS claims
+FROM scored GROUP BY master_customer_id"""
+
+RENEWAL_RUN = f"""WITH {SILVER_CTES},
+last_terms AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY policy_id
+      ORDER BY end_date DESC, premium_amount DESC NULLS LAST, customer_id DESC) AS rn
+    FROM fact_policy_risk_profile WHERE policy_id IS NOT NULL AND end_date >= start_date) WHERE rn = 1),
+priced AS (
+  SELECT *, CASE risk_category WHEN 'LOW' THEN 400 WHEN 'MEDIUM' THEN 650 ELSE 1150 END AS expected_premium FROM last_terms
+  WHERE end_date BETWEEN DATE '2024-07-01' AND DATE '2024-08-29')
+SELECT policy_id, customer_id, end_date, risk_category, premium_amount, expected_premium,
+  greatest(premium_amount, CAST(expected_premium AS DOUBLE)) AS offered_premium
+FROM priced d
+WHERE NOT EXISTS (SELECT 1 FROM bronze_policies p WHERE p.policy_id = d.policy_id AND upper(trim(p.status)) IN ('CANCELLED', 'CANCELED'))
+  AND NOT EXISTS (SELECT 1 FROM bronze_policies p WHERE p.policy_id <> d.policy_id AND p.customer_id = d.customer_id
+    AND p.vehicle_id = d.vehicle_id AND p.start_date BETWEEN d.end_date - 30 AND d.end_date + 31)"""

@@ -58,6 +58,8 @@ ANALYTICS = [
     "reinsurance_recoveries",
     "fleet_premium_allocation",
     "credibility_loss_ratios",
+    "customer_master",
+    "renewal_run",
 ]
 
 # Jobs that write tables, merge batches or run streams, checked on their final tables.
