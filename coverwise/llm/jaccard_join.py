@@ -167,19 +167,9 @@ def _compare(keyed: DataFrame, texts: DataFrame, tiles: DataFrame, threshold: fl
     places = places.join(texts.select("text_key", "copies"), "text_key")
     unique = keyed.groupBy("text_key").agg(F.first("text").alias("text"))
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, hashes, starts in shingles(batch.column("text")):
-                rows = range(first, first + len(starts) - 1)
-                sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(starts[:-1], starts[1:])]
-                part = batch.slice(first, len(rows)).drop_columns(["text"])
-                yield part.append_column("shingles", pa.array(sets, pa.binary()))
-
-    place = dict(places.dtypes)["places"]
-    sets = places.join(unique, "text_key").select("text_key", "copies", "met", "places", "text").mapInArrow(
-        gather, f"text_key binary, copies long, met array<long>, places {place}, shingles binary")
     keys = ["run", "bucket", "tile_a", "tile_b"]
-    placed = sets.select("text_key", "copies", "met", "shingles", F.inline("places"))
+    # the texts travel, as they take less room than their shingle sets
+    placed = places.join(unique, "text_key").select("text_key", "copies", "met", "text", F.inline("places"))
     return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
         lambda batches: _link_tiles(batches, keys, threshold), "text_key binary, links long, low binary")
 
@@ -190,7 +180,8 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], keys: list[str], threshold: f
         if tile.num_rows < 2:
             continue
         run, a, b = (tile.column(c)[0].as_py() for c in ("run", "tile_a", "tile_b"))
-        sets = [np.frombuffer(s, "u8") for s in tile.column("shingles").to_pylist()]
+        sets = [np.unique(hashes[i:j]) for _, hashes, starts in shingles(tile.column("text").cast(pa.large_string()).combine_chunks())
+                for i, j in zip(starts[:-1], starts[1:])]
         linked = _similar(sets, threshold)
         if a != b:  # members of one part met in their own tile
             part = tile.column("part").to_numpy()
