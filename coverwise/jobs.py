@@ -597,8 +597,7 @@ def stream_bronze_payouts(spark, raw_dir, folder=None):
 def stream_speeding_windows_hourly(spark, raw_dir, folder=None):
     """Hourly per-policy counts from the reading stream, readings up to a day late."""
     out, ckpt = _stream_dirs(prepare(spark), "stream_speeding_windows_hourly", folder)
-    state = TableStore(spark, out.rsplit("/", 1)[0] + "/state", register=False)
-    return streaming.stream_speeding_windows_hourly(spark, raw_dir, state, out, ckpt)
+    return streaming.stream_speeding_windows_hourly(spark, raw_dir, out, ckpt)
 
 
 def stream_late_arrival_monitor(spark, raw_dir, folder=None):
@@ -610,14 +609,13 @@ def stream_late_arrival_monitor(spark, raw_dir, folder=None):
 def stream_trip_sessions(spark, raw_dir, folder=None):
     """Per-device trips from the reading stream, readings up to two hours late."""
     out, ckpt = _stream_dirs(prepare(spark), "stream_trip_sessions", folder)
-    state = TableStore(spark, out.rsplit("/", 1)[0] + "/state", register=False)
-    return streaming.stream_trip_sessions(spark, raw_dir, state, out, ckpt)
+    return streaming.stream_trip_sessions(spark, raw_dir, out, ckpt)
 
 
 def stream_payout_totals(spark, raw_dir, folder=None):
     """Per-claim payout totals kept current from the payment stream."""
     out, ckpt = _stream_dirs(prepare(spark), "stream_payout_totals", folder)
-    return streaming.stream_payout_totals(spark, raw_dir, TableStore(spark, out, register=False), ckpt)
+    return streaming.stream_payout_totals(spark, raw_dir, out, ckpt)
 
 
 def stream_policy_risk_running(spark, raw_dir, folder=None):

@@ -5,19 +5,17 @@ restarted between micro-batches:
 
 * append-only ingestion writes through Spark's file sink, whose commit log
   makes each batch land exactly once;
-* windowed counts and trips use event-time watermarks, so state stays
-  bounded and each window or trip is written once, when it is final;
-* running tables are maintained with ``foreachBatch`` writes that are
-  idempotent per batch id (the id is stored atomically with each table
-  version, or names the batch's folder of a change log), so a batch replayed
-  after a failure changes nothing.
-
-Windows on reading time and trips are finalised by arrival time (the latest
-``received_at`` seen), not by reading time: some readings carry times far
-ahead of their arrival, and an event-time watermark would let them close
-other windows early.  With ``available_now`` a job processes everything
-present and stops; what is still open then is returned alongside the final
-rows.  Otherwise it returns the running query, which the caller may stop.
+* hourly windows, trips and known payments live in Spark's state store, which
+  a watermark keeps bounded; each window or trip is written once, when final;
+* running tables are change logs written with ``foreachBatch``: a batch names
+  its own folder, so a batch replayed after a failure changes nothing.
+
+The watermark of windows and trips follows arrival time (the latest
+``received_at`` seen), not reading time: some readings carry times far ahead
+of their arrival, which would close other windows early.  With
+``available_now`` a job processes everything present and stops; what is still
+open then is read from the state store and returned alongside the final rows.
+Otherwise it returns the running query, which the caller may stop.
 """
 
 from __future__ import annotations
@@ -25,14 +23,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from coverwise.config import DEFAULT_RULES, Rules
 from coverwise.functions.business import risk_category, risk_score
-from coverwise.operators.keys import join_null_safe, latest_per_group
-from coverwise.operators.sequences import session_start
-from coverwise.plans import bronze, claims, telematics
+from coverwise.operators.keys import latest_per_group
+from coverwise.plans import bronze, telematics
 from coverwise.sources.feeds import RAW_SCHEMAS, is_dir, stream_feed
-from coverwise.sources.tables import TableStore
 
 
 def _hour():
@@ -74,6 +71,34 @@ def _typed_readings(spark: SparkSession, source_dir: str, rules: Rules, max_file
     return bronze.bronze_iot_telematics(stream_feed(spark, source_dir, "iot_telematics", max_files), rules)
 
 
+def _closed_by_arrival(rows: DataFrame, arrivals: DataFrame, tolerance_minutes: int) -> DataFrame:
+    """Rows with a watermark on ``closes_at`` that moves with the latest ``received_at`` of ``arrivals``.
+
+    Spark takes the lower of two watermarks.  The second comes from the arrival
+    times, whose own rows are dropped behind it, so a ``closes_at`` far in the
+    future closes nothing.  Files may land out of order by the tolerance.
+    """
+    delay = f"{tolerance_minutes} minutes"
+    clock = arrivals.select(*[
+        (F.col("received_at") if name == "closes_at" else F.lit(None)).cast(kind).alias(name) for name, kind in rows.dtypes
+    ]).withWatermark("closes_at", delay).filter(F.col("closes_at") < F.lit("0001-01-01").cast("timestamp"))
+    return rows.withWatermark("closes_at", delay).unionByName(clock)
+
+
+def _final_and_open(spark: SparkSession, out_dir: str, checkpoint: str, schema: StructType) -> DataFrame:
+    """Rows written by an aggregating stream, and those that its state still holds."""
+    columns = [StructField(f.name, f.dataType) for f in schema]  # written columns may all be null
+    state = spark.read.format("statestore").load(checkpoint)
+    # State values are named after their functions, some alike, so they are taken by place; the key holds what they lack.
+    keys = len(columns) - len(state.schema["value"].dataType)
+    still_open = state.select(
+        *[F.col("key")[f.name].alias(f.name) for f in columns[:keys]],
+        F.col("value").cast(StructType(columns[keys:])).alias("value")).select(*[f.name for f in columns[:keys]], "value.*")
+    if not is_dir(spark, out_dir):
+        return still_open
+    return spark.read.schema(StructType(columns)).parquet(out_dir).unionByName(still_open)
+
+
 def hourly_policy_windows(readings: DataFrame, lateness_hours: int = 24, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per policy and hour of reading time: readings, speeding, braking, top speed.
 
@@ -81,77 +106,34 @@ def hourly_policy_windows(readings: DataFrame, lateness_hours: int = 24, rules:
     window closed; this rule is applied on arrival time, so the result does
     not depend on how the input was cut into micro-batches.
     """
+    return _window_counts(_window_input(readings, lateness_hours), rules).select(*WINDOW_COLUMNS)
+
+
+def _window_input(readings: DataFrame, lateness_hours: int) -> DataFrame:
+    """Readings that count, with their hour and the time until which it takes readings."""
     valid = readings.filter(F.col("policy_id").isNotNull() & F.col("timestamp").isNotNull())
     start = F.date_trunc("hour", F.col("timestamp"))
-    deadline = start + _hour() + F.expr(f"INTERVAL {lateness_hours} HOURS")
-    counted = valid.filter(F.col("received_at") <= deadline)
-    return counted.groupBy("policy_id", F.window("timestamp", "1 hour").alias("w")).agg(
+    return valid.select(
+        "policy_id", "speed", "hard_braking_event", "received_at", start.alias("window_start"),
+        (start + _hour()).alias("window_end"), (start + _hour() + F.expr(f"INTERVAL {lateness_hours} HOURS")).alias("closes_at"),
+    ).filter("received_at <= closes_at")
+
+
+def _window_counts(counted: DataFrame, rules: Rules) -> DataFrame:
+    return counted.groupBy("policy_id", "window_start", "window_end", "closes_at").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("speed") > rules.speeding_mph).alias("speeding_readings"),
         F.count_if(F.col("hard_braking_event")).alias("braking_events"),
         F.max("speed").alias("max_speed"),
-    ).select("policy_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-             "readings", "speeding_readings", "braking_events", "max_speed")
-
-
-WINDOW_STATE = "open_policy_windows"
-CLOCK = "arrival_clock"
-
-
-def _arrival_mark(store: TableStore, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Latest arrival time seen up to and including this batch, as a one-row frame."""
-    seen = batch.agg(F.max("received_at").alias("mark"))
-    if store.exists(CLOCK):
-        seen = seen.unionByName(store.read(CLOCK)).agg(F.max("mark").alias("mark"))
-    return seen
-
-
-def _write_output(out_dir: str, df: DataFrame, batch_id: int) -> None:
-    """Write one batch's final rows; a replayed batch overwrites its own folder."""
-    df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
-
-
-def _read_output(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame | None:
-    return spark.read.parquet(out_dir).select(*columns) if is_dir(spark, out_dir) else None
-
-
-def windows_batch(store: TableStore, out_dir: str, batch: DataFrame, batch_id: int, lateness_hours: int,
-                  tolerance_minutes: int, rules: Rules = DEFAULT_RULES) -> None:
-    """Fold one micro-batch into the open hourly windows; emit the windows now final.
-
-    A window is final once arrival time has passed its deadline (window end
-    plus the lateness limit) by the tolerance for out-of-order files.  The
-    clock is arrival time, so readings stamped far in the future cannot close
-    other windows early.
-    """
-    if not _apply_once(store, WINDOW_STATE, batch_id):
-        return
-    part = hourly_policy_windows(batch, lateness_hours, rules)
-    mark = _arrival_mark(store, batch, batch_id).first()["mark"]
-    if store.exists(WINDOW_STATE):
-        old = store.read(WINDOW_STATE)
-        part = old.unionByName(part).groupBy("policy_id", "window_start", "window_end").agg(
-            F.sum("readings").alias("readings"), F.sum("speeding_readings").alias("speeding_readings"),
-            F.sum("braking_events").alias("braking_events"), F.max("max_speed").alias("max_speed"),
-        )
-    deadline = F.col("window_end") + F.expr(f"INTERVAL {lateness_hours} HOURS") + F.expr(
-        f"INTERVAL {tolerance_minutes} MINUTES")
-    final = F.lit(mark) > deadline if mark is not None else F.lit(False)
-    part = part.withColumn("__final", final).persist()
-    _write_output(out_dir, part.filter("__final").drop("__final"), batch_id)
-    if mark is not None:
-        store.write(batch.sparkSession.createDataFrame([(mark,)], "mark timestamp"), CLOCK, tag=batch_id)
-    store.write(part.filter(~F.col("__final")).drop("__final"), WINDOW_STATE, "Hourly windows still open",
-                tag=batch_id)
-    part.unpersist()
+    )
 
 
 WINDOW_COLUMNS = ["policy_id", "window_start", "window_end", "readings", "speeding_readings", "braking_events",
                   "max_speed"]
 
 
-def stream_speeding_windows_hourly(spark: SparkSession, source_dir: str, store: TableStore, out_dir: str,
-                                   checkpoint: str, lateness_hours: int = 24, tolerance_minutes: int = 60,
+def stream_speeding_windows_hourly(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                                   lateness_hours: int = 24, tolerance_minutes: int = 60,
                                    rules: Rules = DEFAULT_RULES, available_now: bool = True,
                                    max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Hourly per-policy reading counts, each window written once when final.
@@ -160,18 +142,13 @@ def stream_speeding_windows_hourly(spark: SparkSession, source_dir: str, store:
     open when the input ended.
     """
     readings = _typed_readings(spark, source_dir, rules, max_files_per_trigger)
-    writer = readings.writeStream.foreachBatch(
-        lambda df, bid: windows_batch(store, out_dir, df, bid, lateness_hours, tolerance_minutes, rules)
-    ).option("checkpointLocation", checkpoint)
+    counts = _window_counts(_closed_by_arrival(_window_input(readings, lateness_hours), readings, tolerance_minutes), rules)
+    writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_dir).option(
+        "checkpointLocation", checkpoint)
     query = _run(writer, available_now)
     if not available_now:
         return query
-    parts = [df for df in (_read_output(spark, out_dir, WINDOW_COLUMNS),
-                           store.read(WINDOW_STATE) if store.exists(WINDOW_STATE) else None) if df is not None]
-    result = parts[0]
-    for df in parts[1:]:
-        result = result.unionByName(df.select(*WINDOW_COLUMNS))
-    return result
+    return _final_and_open(spark, out_dir, checkpoint, counts.schema).select(*WINDOW_COLUMNS)
 
 
 def arrival_hour_health(readings: DataFrame) -> DataFrame:
@@ -226,129 +203,96 @@ def trip_input(readings: DataFrame, lateness_hours: int = 2) -> DataFrame:
     ).select(*telematics.READING_COLUMNS)
 
 
-TRIP_STATE = "open_trip_readings"
 TRIP_COLUMNS = ["device_id", "trip_start", "trip_end", "readings", "policy_id", "distance", "max_speed",
                 "braking_events"]
 
 
-def trips_batch(store: TableStore, out_dir: str, batch: DataFrame, batch_id: int, gap_seconds: int,
-                lateness_hours: int, tolerance_minutes: int) -> None:
-    """Fold one micro-batch into the open trips; emit the trips now closed.
-
-    Open trips are kept as their distinct readings, so exact repeats collapse
-    and a late reading can still join or bridge them.  A trip is closed once
-    arrival time has passed its last reading by the gap plus the lateness
-    limit (and the tolerance): no admissible reading can reach it any more.
-    """
-    if not _apply_once(store, TRIP_STATE, batch_id):
-        return
-    fresh = trip_input(batch, lateness_hours)
-    mark = _arrival_mark(store, batch, batch_id).first()["mark"]
-    pending = store.read(TRIP_STATE).unionByName(fresh) if store.exists(TRIP_STATE) else fresh
-    pending = pending.dropDuplicates().persist()
-    points = session_start(telematics.reading_points(pending), "device_id", "timestamp", gap_seconds).persist()
-    trips = telematics.summed_trips(points)
-    horizon = F.expr(f"INTERVAL {gap_seconds} SECONDS") + F.expr(f"INTERVAL {lateness_hours} HOURS") + F.expr(
-        f"INTERVAL {tolerance_minutes} MINUTES")
-    closed = (trips.filter(F.lit(mark) > F.col("trip_end") + horizon) if mark is not None else trips.limit(0)).persist()
-    _write_output(out_dir, closed, batch_id)
-    # Equality on device and time keeps a label shared by many devices spread over all tasks.
-    done = join_null_safe(points, closed.select("device_id", F.col("trip_start").alias("session_start")),
-                          ["device_id", "session_start"], "left_semi")
-    still_open = join_null_safe(pending, done.select("device_id", "timestamp"), ["device_id", "timestamp"], "left_anti")
-    if mark is not None:
-        store.write(batch.sparkSession.createDataFrame([(mark,)], "mark timestamp"), CLOCK, tag=batch_id)
-    store.write(still_open, TRIP_STATE, "Readings of trips still open", tag=batch_id)
-    for held in (closed, points, pending):
-        held.unpersist()
-
-
-def stream_trip_sessions(spark: SparkSession, source_dir: str, store: TableStore, out_dir: str, checkpoint: str,
+def stream_trip_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                          gap_seconds: int = 1800, lateness_hours: int = 2, tolerance_minutes: int = 60,
                          rules: Rules = DEFAULT_RULES, available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Per-device trips closed by ``gap_seconds`` of silence, each written once when closed.
 
-    Returns the closed trips plus, for a finite input, the trips still open
-    when the input ended.
+    Exact repeats are dropped while a copy may still arrive.  An open trip is
+    one row of sums in the state store, however many readings it has.  Returns
+    the closed trips plus, for a finite input, the trips still open when the
+    input ended.
     """
     readings = _typed_readings(spark, source_dir, rules, max_files_per_trigger)
-    writer = readings.writeStream.foreachBatch(
-        lambda df, bid: trips_batch(store, out_dir, df, bid, gap_seconds, lateness_hours, tolerance_minutes)
-    ).option("checkpointLocation", checkpoint)
+    usable = trip_input(readings, lateness_hours).withColumn(
+        "closes_at", F.col("timestamp") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+    distinct = _closed_by_arrival(usable, readings, tolerance_minutes).dropDuplicates()
+    miles = F.when(F.col("mileage") >= 0, F.col("mileage"))
+    trips = distinct.groupBy("device_id", F.session_window("closes_at", f"{gap_seconds} seconds").alias("open")).agg(
+        F.min("timestamp").alias("trip_start"),
+        F.max("timestamp").alias("trip_end"),
+        F.count(F.lit(1)).alias("readings"),
+        F.min("policy_id").alias("policy_id"),
+        F.min(miles).alias("min_miles"),
+        F.max(miles).alias("max_miles"),
+        F.max(F.when(F.col("speed") >= 0, F.col("speed"))).alias("max_speed"),
+        F.count_if(F.col("hard_braking_event")).alias("braking_events"),
+    )
+    writer = trips.writeStream.outputMode("append").format("parquet").option("path", out_dir).option(
+        "checkpointLocation", checkpoint)
     query = _run(writer, available_now)
     if not available_now:
         return query
-    closed = _read_output(spark, out_dir, TRIP_COLUMNS)
-    still_open = telematics.trip_sessions(store.read(TRIP_STATE), gap_seconds) if store.exists(TRIP_STATE) else None
-    parts = [df for df in (closed, still_open) if df is not None]
-    result = parts[0]
-    for df in parts[1:]:
-        result = result.unionByName(df.select(*TRIP_COLUMNS))
-    return result
+    return _final_and_open(spark, out_dir, checkpoint, trips.schema).withColumn(
+        "distance", F.col("max_miles") - F.col("min_miles")).select(*TRIP_COLUMNS)
 
 
 # Running upserts -----------------------------------------------------------------------------
 
-def _apply_once(store: TableStore, table: str, batch_id: int) -> bool:
-    """True when ``batch_id`` is not yet part of the current version of ``table``."""
-    tag = store.current_tag(table) if store.exists(table) else None
-    return tag is None or tag < batch_id
+PAYOUT_COLUMNS = ["claim_id", "total_paid", "payments", "last_payment_date", "last_received_at"]
 
 
-PAYOUT_COLUMNS = ["claim_id", "total_paid", "payments", "last_payment_date", "last_received_at"]
+def first_payments(payouts: DataFrame) -> DataFrame:
+    """Each payment's earliest-received row, and the times of the first and last batch that brought it."""
+    # current_timestamp is one fixed time in each micro-batch, also when it is replayed
+    known = payouts.filter(F.col("claim_id").isNotNull() & F.col("payment_id").isNotNull()).withColumn(
+        "batch_time", F.current_timestamp())
+    return known.groupBy("payment_id").agg(
+        F.min(F.struct(F.col("received_at").isNull().alias("unknown"), "received_at", "claim_id", "amount_paid",
+                       "payment_date")).alias("first"),
+        F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
 
 
-def payout_totals_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch of typed payouts into the payment ledger and claim totals.
+def payout_totals_batch(log_dir: str, payments: DataFrame, batch_id: int) -> None:
+    """Add the payments that a micro-batch brought for the first time to the totals of their claims.
 
-    Payments new to the ledger are added to the totals of their claims; only
-    these claims are written.
+    Only these claims are written.
     """
-    spark = batch.sparkSession
-    ledger_dir = f"{store.root}/payment_ledger"
-    rows = batch.filter(F.col("claim_id").isNotNull())
-    first = claims.distinct_payments(rows)
-    seen = _ledger(spark, ledger_dir, before=batch_id)
-    if seen is not None:
-        first = first.join(seen.select("payment_id"), "payment_id", "left_anti")
-    first.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{ledger_dir}/batch={batch_id:012d}")
-    counted = spark.read.parquet(f"{ledger_dir}/batch={batch_id:012d}").groupBy("claim_id").agg(
-        F.sum("amount_paid").alias("total_paid"), F.count(F.lit(1)).alias("payments"),
-        F.max("payment_date").alias("last_payment_date"), F.max("received_at").alias("last_received_at"))
-    log_dir = f"{store.root}/claim_payout_totals"
-    earlier = read_changes(spark, log_dir, before=batch_id)
+    totals = [F.sum("total_paid").alias("total_paid"), F.sum("payments").alias("payments"),
+              F.max("last_payment_date").alias("last_payment_date"), F.max("last_received_at").alias("last_received_at")]
+    counted = payments.filter("first_batch = last_batch").select("first.*").select(
+        "claim_id", F.col("amount_paid").alias("total_paid"), F.lit(1).cast("long").alias("payments"),
+        F.col("payment_date").alias("last_payment_date"), F.col("received_at").alias("last_received_at"),
+    ).groupBy("claim_id").agg(*totals).persist()
+    changed = counted
+    earlier = read_changes(payments.sparkSession, log_dir, before=batch_id)
     if earlier is not None:
         touched = earlier.join(counted.select("claim_id"), "claim_id", "left_semi")
-        counted = counted.unionByName(latest_rows(touched, ["claim_id"], counted.columns)).groupBy("claim_id").agg(
-            F.sum("total_paid").alias("total_paid"), F.sum("payments").alias("payments"),
-            F.max("last_payment_date").alias("last_payment_date"), F.max("last_received_at").alias("last_received_at"))
-    write_changes(log_dir, counted, batch_id, ["claim_id"])
+        changed = counted.unionByName(latest_rows(touched, ["claim_id"], counted.columns)).groupBy("claim_id").agg(*totals)
+    write_changes(log_dir, changed, batch_id, ["claim_id"])
+    counted.unpersist()
 
 
-def _ledger(spark: SparkSession, ledger_dir: str, before: int) -> DataFrame | None:
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ledger_dir)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return None
-    return spark.read.parquet(ledger_dir).filter(F.col("batch") < before)
-
-
-def stream_payout_totals(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
+def stream_payout_totals(spark: SparkSession, source_dir: str, log_dir: str, checkpoint: str,
                          rules: Rules = DEFAULT_RULES, available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Per-claim payout totals kept current from the payment stream.
 
-    Each payment id counts once with its first-received row: a batch keeps the
-    earliest row per payment id and drops ids already in the ledger.
+    Each payment id counts once with its first-received row: the state store
+    remembers the payments seen, and later rows of them change nothing.
     """
     typed = bronze.bronze_payouts(stream_feed(spark, source_dir, "payouts", max_files_per_trigger), rules)
-    writer = typed.writeStream.foreachBatch(lambda df, bid: payout_totals_batch(store, df, bid)).option(
-        "checkpointLocation", checkpoint)
+    writer = first_payments(typed).writeStream.outputMode("update").foreachBatch(
+        lambda payments, batch_id: payout_totals_batch(log_dir, payments, batch_id)).option("checkpointLocation", checkpoint)
     query = _run(writer, available_now)
     if not available_now:
         return query
-    return latest_rows(read_changes(spark, f"{store.root}/claim_payout_totals"), ["claim_id"], PAYOUT_COLUMNS)
+    return latest_rows(read_changes(spark, log_dir), ["claim_id"], PAYOUT_COLUMNS)
 
 
 def policy_summary_aggregates(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -383,7 +327,7 @@ def write_changes(log_dir: str, changed: DataFrame, batch_id: int, keys: list[st
         if earlier is not None:
             rows = earlier.unionByName(changed.withColumn("batch", F.lit(batch_id)))
             changed = latest_rows(rows, keys, changed.columns)
-    _write_output(log_dir, changed, batch_id)
+    changed.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id:012d}")
 
 
 def read_changes(spark: SparkSession, log_dir: str, before: int | None = None) -> DataFrame | None:

@@ -1,14 +1,14 @@
 """Streams stopped and restarted between micro-batches equal their batch results."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from coverwise import jobs
 from coverwise.plans import bronze, claims, telematics
-from coverwise.sources.feeds import read_feed
-from coverwise.sources.tables import TableStore
+from coverwise.sources.feeds import RAW_SCHEMAS, read_feed
 from coverwise.streaming import jobs as streaming
 from tests.compare import rows_match
 from tests.conftest import data_dir
@@ -54,9 +54,8 @@ def test_bronze_ingest_survives_restart(spark, scratch_dir):
 
 def test_hourly_windows_survive_restart(spark, scratch_dir):
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    state = TableStore(spark, os.path.join(scratch_dir, "state"), register=False)
     result = run_twice(spark, "iot_telematics", scratch_dir, lambda src, first_run: (
-        streaming.stream_speeding_windows_hourly(spark, src, state, out, ckpt, max_files_per_trigger=1)))
+        streaming.stream_speeding_windows_hourly(spark, src, out, ckpt, max_files_per_trigger=1)))
     readings = bronze.bronze_iot_telematics(read_feed(spark, data_dir("sf0.01"), "iot_telematics"))
     expected = streaming.hourly_policy_windows(readings)
     assert rows_match(rows(result), rows(expected))
@@ -72,19 +71,56 @@ def test_arrival_monitor_survives_restart(spark, scratch_dir):
 
 def test_trips_survive_restart(spark, scratch_dir):
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    state = TableStore(spark, os.path.join(scratch_dir, "state"), register=False)
     result = run_twice(spark, "iot_telematics", scratch_dir, lambda src, first_run: (
-        streaming.stream_trip_sessions(spark, src, state, out, ckpt, max_files_per_trigger=1)))
+        streaming.stream_trip_sessions(spark, src, out, ckpt, max_files_per_trigger=1)))
     readings = bronze.bronze_iot_telematics(read_feed(spark, data_dir("sf0.01"), "iot_telematics"))
     expected = telematics.trip_sessions(streaming.trip_input(readings))
     assert rows_match(rows(result), rows(expected))
 
 
+def _reading(policy_id, taken, received, mileage="10"):
+    """A made-up telematics reading."""
+    row = {"policy_id": policy_id, "device_id": f"D{policy_id}", "timestamp": taken, "received_at": received,
+           "speed": "90", "mileage": mileage, "hard_braking_event": "true"}
+    return row
+
+
+def _land_readings(spark, folder, readings):
+    """Write one file for each list of readings."""
+    schema = RAW_SCHEMAS["iot_telematics"]
+    for part in readings:
+        strings = spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in part],
+                                        ", ".join(f"{f.name} string" for f in schema))
+        strings.select(*[F.col(f.name).cast(f.dataType) for f in schema]).coalesce(1).write.mode("append").parquet(
+            f"{folder}/iot_telematics")
+        time.sleep(0.05)  # files are read by their time of change
+
+
+def test_files_out_of_order_write_no_window_twice(spark, scratch_dir):
+    first = _reading(1, "2024-01-01 10:05:00", "2024-01-01 10:06:00")
+    ahead = _reading(2, "2024-09-01 00:00:00", "2024-01-01 10:07:00")  # stamped months ahead: closes nothing
+    later = _reading(3, "2024-03-01 08:00:00", "2024-03-01 08:01:00")
+    stray = _reading(1, "2024-01-01 10:55:00", "2024-01-01 10:56:00")  # arrived in time, but its file lands last
+    _land_readings(spark, scratch_dir, [[first, ahead], [dict(first, speed="20")], [later], [later], [stray]])
+    found = rows(streaming.stream_speeding_windows_hourly(
+        spark, scratch_dir, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", max_files_per_trigger=1))
+    assert sorted((r[0], r[3], r[4]) for r in found) == [(1, 2, 1), (2, 1, 1), (3, 2, 2)]
+
+
+def test_trips_end_after_more_than_the_gap(spark, scratch_dir):
+    times = ["10:00:00", "10:30:00", "11:00:01", "11:30:01"]
+    readings = [_reading(1, f"2024-01-01 {t}", "2024-01-01 11:40:00", str(i)) for i, t in enumerate(times)]
+    _land_readings(spark, scratch_dir, [[*readings, readings[0]], [readings[1]]])
+    found = rows(streaming.stream_trip_sessions(
+        spark, scratch_dir, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", max_files_per_trigger=1))
+    assert sorted((f"{r[1]:%H:%M:%S}", f"{r[2]:%H:%M:%S}", r[3], r[5]) for r in found) == [
+        ("10:00:00", "10:30:00", 2, 1.0), ("11:00:01", "11:30:01", 2, 1.0)]
+
+
 def test_payout_totals_survive_restart(spark, scratch_dir):
-    store = TableStore(spark, os.path.join(scratch_dir, "tables"), register=False)
-    ckpt = os.path.join(scratch_dir, "ckpt")
+    log_dir, ckpt = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "ckpt")
     result = run_twice(spark, "payouts", scratch_dir, lambda src, first_run: streaming.stream_payout_totals(
-        spark, src, store, ckpt, max_files_per_trigger=1))
+        spark, src, log_dir, ckpt, max_files_per_trigger=1))
     payouts = bronze.bronze_payouts(read_feed(spark, data_dir("sf0.01"), "payouts"))
     first = claims.distinct_payments(payouts.filter(F.col("claim_id").isNotNull()))
     expected = first.groupBy("claim_id").agg(
