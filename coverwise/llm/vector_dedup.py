@@ -3,9 +3,10 @@
 Unit vectors within cosine ``t`` of each other are at most
 ``sqrt(2 - 2 t)`` apart.  Vectors are projected on leading principal
 directions, put in grid cells of that width, sorted by cell and cut into
-sequence blocks.  Blocks whose bounding boxes are provably farther apart are
-never joined; the others are joined recursively, halving both sequences and
-skipping distant halves, down to small matrix products in double precision.
+sequence blocks.  Blocks meet only in grid cells that both may reach, and those
+whose bounding boxes are provably farther apart are never joined; the others
+are joined recursively, halving both sequences and skipping distant halves,
+down to small matrix products in double precision.
 
 Each block pair returns link counts and one star of links per cluster, never
 its pairs, so a large group of copies costs arithmetic but no rows.
@@ -27,6 +28,8 @@ from coverwise.llm.vectors import pack, unit, unpack, usable
 from coverwise.operators.components import connected_components
 
 GRID_DIMS = 6  # leading principal directions that order and bound the blocks
+MEETING_DIMS = 2  # of these, the directions whose cells two blocks must share to be compared
+LEAST_CELL = 0.25  # bounds the cells of a block, as coordinates of unit vectors lie between -1 and 1
 BLOCK_ROWS = 1024
 LEAF_ROWS = 512
 FIT_ROWS = 4096  # vectors that the directions are fitted on; they affect speed, never results
@@ -126,19 +129,41 @@ def _project(matrix: np.ndarray, axes: np.ndarray) -> np.ndarray:
     return np.pad(spots, ((0, 0), (0, GRID_DIMS - spots.shape[1])))
 
 
-def _join_blocks(blocks: DataFrame, threshold: float) -> DataFrame:
-    """Link counts and cluster stars of every pair of blocks that may hold links."""
-    kind = dict(blocks.dtypes)["ids"][6:-1]
-    reach = 2 - 2 * threshold + 1e-9
-    box = ["block", "label", "dim", "low", "high"]
-    a = blocks.select(*[F.col(c).alias(f"a_{c}") for c in box])
-    b = blocks.select(*[F.col(c).alias(f"b_{c}") for c in box])
+def _near_blocks(blocks: DataFrame, reach: float) -> DataFrame:
+    """Pairs of blocks of one label whose bounding boxes are at most ``sqrt(reach)`` apart, each pair once.
+
+    One box of a pair is widened by that distance.  The boxes then overlap,
+    and the pair is taken in the cell of their overlap's lowest corner.
+    """
+    gap = float(np.sqrt(reach)) + 1e-6
+    width = max(gap, LEAST_CELL)
+
+    def in_cells(side: str, margin: float) -> DataFrame:
+        first = [F.floor((F.col("low")[k] - margin) / width) for k in range(MEETING_DIMS)]
+        last = [F.floor((F.col("high")[k] + margin) / width) for k in range(MEETING_DIMS)]
+        rows = blocks.select(
+            "label", "dim", *[F.col(c).alias(f"{side}_{c}") for c in ("block", "low", "high")],
+            *[x.alias(f"{side}_first{k}") for k, x in enumerate(first)],
+            *[F.sequence(x, y).alias(f"cell{k}") for k, (x, y) in enumerate(zip(first, last))])
+        for k in range(MEETING_DIMS):
+            rows = rows.withColumn(f"cell{k}", F.explode(f"cell{k}"))
+        return rows
+
+    met = in_cells("a", gap).join(in_cells("b", 0.0), ["label", "dim", *[f"cell{k}" for k in range(MEETING_DIMS)]])
     apart = sum(
         F.pow(F.greatest(F.lit(0.0), F.col("a_low")[k] - F.col("b_high")[k], F.col("b_low")[k] - F.col("a_high")[k]), 2)
         for k in range(GRID_DIMS)
     )
-    pairs = a.join(b, (F.col("a_label") == F.col("b_label")) & (F.col("a_dim") == F.col("b_dim"))
-                   & (F.col("a_block") <= F.col("b_block")) & (apart <= reach)).select("a_block", "b_block")
+    for k in range(MEETING_DIMS):
+        met = met.filter(F.col(f"cell{k}") == F.greatest(f"a_first{k}", f"b_first{k}"))
+    return met.filter((F.col("a_block") <= F.col("b_block")) & (apart <= reach)).select("a_block", "b_block")
+
+
+def _join_blocks(blocks: DataFrame, threshold: float) -> DataFrame:
+    """Link counts and cluster stars of every pair of blocks that may hold links."""
+    kind = dict(blocks.dtypes)["ids"][6:-1]
+    reach = 2 - 2 * threshold + 1e-9
+    pairs = _near_blocks(blocks, reach)
     left = blocks.select(F.col("block").alias("a_block"), F.col("ids").alias("a_ids"), F.col("data").alias("a_data"))
     right = blocks.select(F.col("block").alias("b_block"), F.col("ids").alias("b_ids"), F.col("data").alias("b_data"))
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverwise.llm.nearest import nearest_vectors
-from coverwise.llm.vector_dedup import near_duplicate_vectors
+from coverwise.llm.vector_dedup import _near_blocks, near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<double>, label int, component string"
 
@@ -50,6 +50,19 @@ def test_links_and_components_match_brute_force(spark, rows):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (len(near), min(reached), i == min(reached))
 
 
+def test_near_blocks_are_each_paired_once(spark):
+    rng = np.random.default_rng(8)
+    low = rng.uniform(-1, 0.9, size=(300, 6))
+    high = np.minimum(1, low + rng.uniform(0, 0.6, size=low.shape))
+    blocks = spark.createDataFrame([(i, i % 2, 6, low[i].tolist(), high[i].tolist()) for i in range(300)],
+                                   "block long, label int, dim int, low array<double>, high array<double>")
+    for reach in (0.14, 1e-9):
+        gap = np.maximum(0, np.maximum(low[:, None] - high, low - high[:, None]))
+        near = {(i, j) for i, j in np.argwhere((gap ** 2).sum(axis=2) <= reach).tolist() if i <= j and i % 2 == j % 2}
+        found = [tuple(r) for r in _near_blocks(blocks, reach).collect()]
+        assert len(near) >= 300 and sorted(found) == sorted(near)
+
+
 def test_nearest_match_brute_force(spark, rows):
     rows = [r for r in rows if r[0] not in (607, 608)]
     found = nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0, 10).collect()
