@@ -169,6 +169,16 @@ def test_a_job_goes_on_in_its_folder(spark, scratch_dir, name):
     assert first and rows_match(first, rows(getattr(jobs, name)(spark, raw, folder=scratch_dir)))
 
 
+@pytest.mark.parametrize("name, feed", [
+    ("stream_bronze_iot_telematics", "iot_telematics"),
+])
+def test_a_feed_may_be_a_folder_of_files(spark, scratch_dir, name, feed):
+    raw = data_dir("sf0.001")
+    read_feed(spark, raw, feed).repartition(3).write.parquet(f"{scratch_dir}/{feed}.parquet")
+    found = rows(getattr(jobs, name)(spark, scratch_dir))
+    assert found and rows_match(found, rows(getattr(jobs, name)(spark, raw)))
+
+
 def test_continuous_ingestion_returns_the_running_query(spark, scratch_dir):
     query = streaming.ingest_bronze(spark, data_dir("sf0.001"), "payouts", f"{scratch_dir}/out", f"{scratch_dir}/ckpt",
                                     available_now=False)
