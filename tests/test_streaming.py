@@ -176,6 +176,7 @@ def test_a_job_goes_on_in_its_folder(spark, scratch_dir, name):
     ("stream_payout_totals", "payouts"),
     ("stream_policy_risk_running", "iot_telematics"),
     ("stream_speeding_windows_hourly", "iot_telematics"),
+    ("stream_trip_sessions", "iot_telematics"),
 ])
 def test_a_feed_may_be_a_folder_of_files(spark, scratch_dir, name, feed):
     raw = data_dir("sf0.001")
