@@ -236,6 +236,7 @@ def adjuster_note_keywords(claims: DataFrame, min_letters: int = 4) -> DataFrame
     words = F.regexp_extract_all("notes", F.lit(rf"([\p{{L}}\p{{M}}]{{{min_letters},}})"), F.lit(1))
     mentioned = claims.select("claim_id", F.explode(F.array_distinct(F.transform(words, F.lower))).alias("keyword")).distinct()
     amounts = claims.groupBy("claim_id").agg(F.max("claim_amount").alias("amount"))
-    return mentioned.join(amounts, "claim_id").groupBy("keyword").agg(
+    # Both sides grow with the claims but look small in compressed files, so neither may be broadcast.
+    return mentioned.join(amounts.hint("merge"), "claim_id").groupBy("keyword").agg(
         F.count(F.lit(1)).alias("claims"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_claim_amount"),
         F.avg("amount").alias("avg_claim_amount"))

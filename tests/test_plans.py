@@ -31,6 +31,10 @@ def test_reports_without_flags_scan_policies_and_claims_once(spark, name):
     assert scans(report, "policies") == 1 and scans(report, "claims") <= 1
 
 
+def test_keywords_of_many_claims_are_not_broadcast(spark):
+    assert "Broadcast" not in plan_of(jobs.adjuster_note_keywords(spark, data_dir("sf0.001")))
+
+
 @pytest.fixture(scope="module")
 def published(spark, tmp_path_factory):
     store = TableStore(spark, str(tmp_path_factory.mktemp("tables")), register=False)
